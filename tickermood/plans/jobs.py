@@ -169,3 +169,22 @@ def resume_enrichment(spark: SparkSession, posts: DataFrame, scored_table: Versi
     version = scored_table.write(combined, check=checker(SCORED_POSTS_SPEC))
     log.info("resumed enrichment: %s posts newly scored", obs.get.get("scored_rows"))
     return scored_table.read(version)
+
+
+# ------------------------------------------------------------- forecast
+
+def run_forecast_prices(spark: SparkSession, data_dir: str, periods: int | None = None,
+                        table_name: str = "forecast") -> DataFrame:
+    """Tune, fit and predict every symbol from the raw candles and replace the forecast table."""
+    from tickermood.plans.forecasting import forecast_prices
+    from tickermood.schemas import FORECAST, FORECAST_SPEC
+    S.prepare_session(spark)
+    candles = ingest.ingest_candles(read_raw(spark, data_dir, "candle_responses"),
+                                    read_raw(spark, data_dir, "markets"))
+    forecast, short = forecast_prices(candles, periods)
+    t = table(spark, data_dir, table_name, FORECAST)
+    version = t.write(forecast, check=checker(FORECAST_SPEC))
+    names = [r[0] for r in short.limit(50).collect()]
+    if names:
+        log.warning("forecast: series too short to tune, default priors used: %s", names)
+    return t.read(version)

@@ -335,3 +335,80 @@ def sentiment_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def enrich_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
     from tickermood.plans import jobs
     return jobs.run_enrich_sentiment(spark, data_dir).select(*SCORED_COLS)
+
+
+# ------------------------------------------------------------ forecasting
+
+def _series(spark, data_dir) -> DataFrame:
+    from tickermood.plans.forecasting import price_series
+    return price_series(_candles(spark, data_dir))
+
+
+def prepare_series(spark: SparkSession, data_dir: str) -> DataFrame:
+    from tickermood.operators.forecast import spark_ops as FO
+    return FO.prepare_series(_candles(spark, data_dir))
+
+
+def chronological_split(spark: SparkSession, data_dir: str) -> DataFrame:
+    return indicators.chronological_split(_series(spark, data_dir)).select("symbol", "ds", "y", "split")
+
+
+def future_frame(spark: SparkSession, data_dir: str) -> DataFrame:
+    from tickermood.operators.forecast import spark_ops as FO
+    return FO.future_frame(_series(spark, data_dir))
+
+
+def fit_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    from tickermood.operators.forecast import spark_ops as FO
+    return FO.fit_forecast(_series(spark, data_dir)).select("symbol", *FO.PUBLIC_MODEL_COLUMNS)
+
+
+def predict_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    from tickermood.operators.forecast import spark_ops as FO
+    series = _series(spark, data_dir)
+    return FO.predict_forecast(FO.fit_forecast(series), FO.future_frame(series), series)
+
+
+def backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    from tickermood.operators.forecast import spark_ops as FO
+    from tickermood.plans.forecasting import training_rows
+    train = training_rows(_series(spark, data_dir))
+    short = FO.series_without_folds(train)
+    _log_short(short, "backtest")
+    return FO.backtest(train)
+
+
+def _log_short(short: DataFrame, what: str) -> None:
+    import logging
+    names = [r[0] for r in short.limit(50).collect()]
+    if names:
+        logging.getLogger(__name__).warning("%s: series too short for a fold: %s", what, names)
+
+
+def tune_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    from tickermood.operators.forecast import spark_ops as FO
+    from tickermood.plans.forecasting import training_rows
+    return FO.tune_forecast(training_rows(_series(spark, data_dir)))
+
+
+def linear_trend_fit(spark: SparkSession, data_dir: str) -> DataFrame:
+    from tickermood.operators.forecast import spark_ops as FO
+    series = _series(spark, data_dir)
+    return FO.linear_trend_fit(series, FO.future_frame(series))
+
+
+def forecast_prices(spark: SparkSession, data_dir: str) -> DataFrame:
+    from tickermood.plans import jobs
+    return jobs.run_forecast_prices(spark, data_dir).select(
+        "symbol", "ds", "y", "yhat", "yhat_lower", "yhat_upper", "year", "month")
+
+
+def forecast_30_days(spark: SparkSession, data_dir: str) -> DataFrame:
+    from tickermood.plans import jobs
+    return jobs.run_forecast_prices(spark, data_dir, periods=30, table_name="forecast_30_days").select(
+        "symbol", "ds", "y", "yhat", "yhat_lower", "yhat_upper", "year", "month")
+
+
+def split_history_future(spark: SparkSession, data_dir: str) -> DataFrame:
+    from tickermood.plans.forecasting import split_history_future as split
+    return split(forecast_prices(spark, data_dir))
