@@ -188,3 +188,59 @@ def run_forecast_prices(spark: SparkSession, data_dir: str, periods: int | None
     if names:
         log.warning("forecast: series too short to tune, default priors used: %s", names)
     return t.read(version)
+
+
+# ---------------------------------------------------------------- merges
+
+def upsert_candles(spark: SparkSession, stored: VersionedTable, responses: DataFrame,
+                   markets: DataFrame) -> DataFrame:
+    """Merge newly saved candle responses into a stored candles table and return it.
+
+    Rerunning with the same responses, or after a stop before the new snapshot
+    was committed, gives the same table.
+    """
+    S.prepare_session(spark)
+    merged = ingest.merge_candles(stored.read_or_empty(), responses, markets)
+    return stored.read(stored.write(merged, check=checker(CANDLES_SPEC)))
+
+
+def upsert_index(spark: SparkSession, stored: VersionedTable, responses: DataFrame) -> DataFrame:
+    """Merge newly saved index responses into a stored index table and return it."""
+    S.prepare_session(spark)
+    merged = ingest.merge_index(stored.read_or_empty(), responses)
+    return stored.read(stored.write(merged, check=checker(INDEX_SPEC)))
+
+
+# --------------------------------------------------------- daily refresh
+
+DAILY_TABLES = ("candles", "sentiment_index", "posts", "scored_posts", "forecast")
+
+
+def daily_refresh(spark: SparkSession, data_dir: str, as_of: dt.datetime = AS_OF,
+                  scorer_factory=sentiment.text_length_scorer) -> DataFrame:
+    """The scheduled job: ingest the three feeds, enrich posts, forecast prices.
+
+    Stages run in order and each replaces its stored table after its checks;
+    enrichment reads the stored posts and the forecast the stored candles.  A
+    failing stage raises, leaving earlier tables written and later ones as
+    they were.  Returns (table_name, row_count) for the five tables.
+    """
+    from tickermood.plans.forecasting import forecast_prices
+    from tickermood.schemas import FORECAST, FORECAST_SPEC
+    S.prepare_session(spark)
+    counts = []
+    candles = run_ingest_candles(spark, data_dir)
+    counts.append(("candles", candles.count()))
+    index = run_ingest_index(spark, data_dir)
+    counts.append(("sentiment_index", index.count()))
+    posts = run_ingest_posts(spark, data_dir, as_of)
+    counts.append(("posts", posts.count()))
+    scored, obs = score_posts(posts, scorer_factory)
+    scored_rows = store_scored(spark, data_dir, scored, obs)
+    counts.append(("scored_posts", scored_rows.count()))
+    forecast, short = forecast_prices(candles.select(*[f.name for f in CANDLES.fields]))
+    ft = table(spark, data_dir, "forecast", FORECAST)
+    fc = ft.read(ft.write(forecast, check=checker(FORECAST_SPEC)))
+    counts.append(("forecast", fc.count()))
+    log.info("daily refresh done: %s", counts)
+    return spark.createDataFrame(counts, "table_name string, row_count bigint")

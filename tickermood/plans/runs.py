@@ -412,3 +412,81 @@ def forecast_30_days(spark: SparkSession, data_dir: str) -> DataFrame:
 def split_history_future(spark: SparkSession, data_dir: str) -> DataFrame:
     from tickermood.plans.forecasting import split_history_future as split
     return split(forecast_prices(spark, data_dir))
+
+
+# ------------------------------------------------------------------ tables
+
+def _catalog_name(spark: SparkSession, data_dir: str, table_name: str) -> str:
+    db = S.namespace_for(data_dir)
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {db}")
+    return f"{db}.{table_name}"
+
+
+def scan_partitioned(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the index partitioned by year and month, then read back November and
+    December 2024 only (partition folders outside them are never listed)."""
+    idx = _index(spark, data_dir).select(*INDEX_COLS)
+    path = S.table_path(spark, data_dir, "index_by_month")
+    tables.write_partitioned(idx, path)
+    return tables.scan_partitioned(spark, path, SENTIMENT_INDEX, years=[2024], months=[11, 12]).select(*INDEX_COLS)
+
+
+def write_partitioned(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the posts table twice to the same partitioned folder; the second write
+    replaces the first."""
+    posts = _posts(spark, data_dir).select(*POST_COLS)
+    path = S.table_path(spark, data_dir, "posts_by_month")
+    tables.write_partitioned(posts, path)
+    tables.write_partitioned(posts, path)
+    return tables.scan_partitioned(spark, path, POSTS).select(*POST_COLS)
+
+
+def replace_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Save the candles as a named table, then replace it with the BTCUSDT rows only."""
+    candles = _candles(spark, data_dir).select(*CANDLE_COLS)
+    name = _catalog_name(spark, data_dir, "candles_named")
+    t = tables.VersionedTable(spark, S.table_path(spark, data_dir, "candles_named"), CANDLES, ("year", "month"))
+    tables.replace_table(candles, name, t)
+    tables.replace_table(spark.table(name).where(F.col("symbol") == "BTCUSDT"), name, t)
+    return tables.scan_table(spark, name).select(*CANDLE_COLS)
+
+
+def rewrite_in_place(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Save the posts as a named table, then enrich it with sentiment under the same name."""
+    posts = _posts(spark, data_dir).select(*POST_COLS)
+    name = _catalog_name(spark, data_dir, "posts_named")
+    t = tables.VersionedTable(spark, S.table_path(spark, data_dir, "posts_named"), None, ("year", "month"))
+    tables.replace_table(posts, name, t)
+
+    def enrich(df: DataFrame) -> DataFrame:
+        return sentiment.enrich_with_sentiment(df.select(*POST_COLS)).select(*SCORED_COLS)
+
+    tables.rewrite_in_place(spark, name, t, enrich)
+    return tables.scan_table(spark, name).select(*SCORED_COLS)
+
+
+def daily_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    from tickermood.plans import jobs
+    return jobs.daily_refresh(spark, data_dir)
+
+
+# --------------------------------------------------------------- streaming
+
+def stream_candle_upserts(spark: SparkSession, data_dir: str) -> DataFrame:
+    from tickermood.streaming import upserts
+    return upserts.stream_candle_upserts(spark, data_dir)
+
+
+def stream_index_upserts(spark: SparkSession, data_dir: str) -> DataFrame:
+    from tickermood.streaming import upserts
+    return upserts.stream_index_upserts(spark, data_dir)
+
+
+def stream_post_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+    from tickermood.streaming import upserts
+    return upserts.stream_post_ingest(spark, data_dir)
+
+
+def stream_post_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
+    from tickermood.streaming import upserts
+    return upserts.stream_post_scoring(spark, data_dir)

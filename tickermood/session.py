@@ -45,11 +45,16 @@ def _ship_package(spark: SparkSession) -> None:
 
 
 def checkpoint_dir(spark: SparkSession) -> str | None:
-    """The shared checkpoint folder the cluster configured, if any."""
-    found = spark.sparkContext.getCheckpointDir()
-    if found:
-        return found
-    return spark.conf.get("spark.checkpoint.dir", None) or None
+    """The shared checkpoint folder the cluster configured, if any.
+
+    The configured folder is preferred over the context's own subfolder, which
+    changes with every application and so cannot hold state across restarts.
+    """
+    configured = spark.sparkContext.getConf().get("spark.checkpoint.dir", None) or \
+        spark.conf.get("spark.checkpoint.dir", None)
+    if configured:
+        return configured
+    return spark.sparkContext.getCheckpointDir() or None
 
 
 def storage_root(spark: SparkSession) -> str:
@@ -66,10 +71,31 @@ def storage_root(spark: SparkSession) -> str:
     return warehouse.rstrip("/") + "/tickermood"
 
 
+_CODE_DIGEST: str | None = None
+
+
+def code_digest() -> str:
+    """A digest of this package's source, so stored state written by other code
+    (another release, another rule) is never mistaken for this code's."""
+    global _CODE_DIGEST
+    if _CODE_DIGEST is None:
+        h = hashlib.sha1()
+        pkg_dir = os.path.dirname(os.path.abspath(__file__))
+        for root, dirs, files in sorted(os.walk(pkg_dir)):
+            dirs.sort()
+            for name in sorted(files):
+                if name.endswith((".py", ".sql")):
+                    with open(os.path.join(root, name), "rb") as fh:
+                        h.update(name.encode())
+                        h.update(fh.read())
+        _CODE_DIGEST = h.hexdigest()[:10]
+    return _CODE_DIGEST
+
+
 def namespace_for(data_dir: str) -> str:
-    """A stable namespace for the tables derived from one raw folder."""
+    """A stable namespace for the tables derived from one raw folder by this code."""
     key = os.path.realpath(data_dir) if "://" not in data_dir else data_dir
-    return "ns_" + hashlib.sha1(key.encode("utf-8")).hexdigest()[:12]
+    return "ns_" + hashlib.sha1(key.encode("utf-8")).hexdigest()[:12] + "_" + code_digest()
 
 
 def table_path(spark: SparkSession, data_dir: str, name: str) -> str:

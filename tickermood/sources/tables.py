@@ -177,10 +177,15 @@ class VersionedTable:
         fs.create(jpath, True).close()
 
 
-def register_table(spark: SparkSession, name: str, location: str) -> None:
+def register_table(spark: SparkSession, name: str, location: str, schema: T.StructType,
+                   partition_by: Sequence[str] = ()) -> None:
     """Point the session catalog's table ``name`` at ``location`` (a metadata swap)."""
+    cols = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
+    parts = f" PARTITIONED BY ({', '.join(partition_by)})" if partition_by else ""
     spark.sql(f"DROP TABLE IF EXISTS {name}")
-    spark.catalog.createTable(name, path=location, source="parquet")
+    spark.sql(f"CREATE TABLE {name} ({cols}) USING parquet{parts} LOCATION '{location}'")
+    if partition_by:
+        spark.catalog.recoverPartitions(name)
 
 
 def replace_table(df: DataFrame, name: str, table: VersionedTable) -> int:
@@ -190,7 +195,8 @@ def replace_table(df: DataFrame, name: str, table: VersionedTable) -> int:
     the write succeeded, so a failed job leaves the old table in place.
     """
     version = table.write(df)
-    register_table(df.sparkSession, name, table.version_path(version))
+    schema = table.schema or df.schema
+    register_table(df.sparkSession, name, table.version_path(version), schema, table.partition_by)
     return version
 
 
