@@ -2,7 +2,7 @@
 
 Every job expects a UTC session (all stored times are UTC) and Python workers
 that can import this package.  Stored tables and streaming checkpoints live in
-shared storage: the folder named by ``tickermood.storage.dir`` if set, else the
+shared storage: the folder named by ``spark.tickermood.storage.dir`` if set, else the
 session's ``spark.checkpoint.dir``, else its ``spark.sql.warehouse.dir``.
 """
 
@@ -15,7 +15,7 @@ import zipfile
 
 from pyspark.sql import SparkSession
 
-STORAGE_CONF = "tickermood.storage.dir"
+STORAGE_CONF = "spark.tickermood.storage.dir"
 _SHIPPED_CONF = "tickermood.package.shipped"
 
 
