@@ -102,38 +102,51 @@ class Fit:
     sigma: float       # noise standard deviation, scaled units
 
 
-def _solve(gram: np.ndarray, xty: np.ndarray, yty: float, n: int, n_cp: int,
-           changepoint_prior: float, seasonality_prior: float) -> np.ndarray:
+def _solve_all(gram: np.ndarray, xty: np.ndarray, yty: float, n: int, n_cp: int,
+               priors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """MAP coefficients for every prior setting at once.
+
+    ``priors`` is (C, 2): changepoint and seasonality prior scales.  Each
+    iteration solves the C penalized normal equations as one batched solve;
+    the L1 term is handled by reweighting (``|d| ~ d^2 / |d_prev|``) and the
+    noise variance is re-estimated from the residual sum of squares.
+    Returns (C, p) coefficients and (C,) noise standard deviations.
+    """
+    c = priors.shape[0]
     p = gram.shape[0]
-    base = np.zeros(p)
-    base[0] = base[1] = 1.0 / TREND_PRIOR_SCALE ** 2
-    base[2 + n_cp:] = 1.0 / seasonality_prior ** 2
+    cps = priors[:, 0]
+    base = np.zeros((c, p))
+    base[:, 0] = base[:, 1] = 1.0 / TREND_PRIOR_SCALE ** 2
+    base[:, 2 + n_cp:] = (1.0 / priors[:, 1] ** 2)[:, None]
     cp = slice(2, 2 + n_cp)
-    delta_abs = np.full(n_cp, changepoint_prior)
-    sigma2 = max(yty / max(n, 1), _EPS)
-    beta = np.zeros(p)
+    delta_abs = np.repeat(cps[:, None], n_cp, axis=1)
+    sigma2 = np.full(c, max(yty / max(n, 1), _EPS))
+    beta = np.zeros((c, p))
+    eye = np.eye(p)
     for _ in range(_ITERATIONS):
         pen = base.copy()
-        pen[cp] = 1.0 / (changepoint_prior * np.maximum(delta_abs, 1e-6))
+        if n_cp:
+            pen[:, cp] = 1.0 / (cps[:, None] * np.maximum(delta_abs, 1e-6))
+        a = gram[None, :, :] + (sigma2[:, None] * pen)[:, :, None] * eye[None, :, :]
         try:
-            new = np.linalg.solve(gram + sigma2 * np.diag(pen), xty)
+            new = np.linalg.solve(a, np.broadcast_to(xty, (c, p))[:, :, None])[:, :, 0]
         except np.linalg.LinAlgError:
-            new = np.linalg.lstsq(gram + sigma2 * np.diag(pen), xty, rcond=None)[0]
-        rss = max(yty - 2.0 * new @ xty + new @ gram @ new, 0.0)
-        sigma2 = max(rss / max(n, 1), _EPS)
+            new = np.stack([np.linalg.lstsq(a[i], xty, rcond=None)[0] for i in range(c)])
+        rss = yty - 2.0 * new @ xty + np.einsum("cp,pq,cq->c", new, gram, new)
+        sigma2 = np.maximum(np.maximum(rss, 0.0) / max(n, 1), _EPS)
         converged = np.max(np.abs(new - beta)) < 1e-7
         beta = new
-        delta_abs = np.abs(beta[cp])
+        delta_abs = np.abs(beta[:, cp])
         if converged:
             break
-    return np.append(beta, np.sqrt(sigma2))
+    return beta, np.sqrt(sigma2)
 
 
 def fit_many(times: np.ndarray, y: np.ndarray, priors: list[tuple[float, float]]):
     """Fit one history under several (changepoint, seasonality) prior scales.
 
     Returns the layout, the y scale and one ``Fit`` per prior setting.  The
-    Gram matrix is built once and shared.
+    Gram matrix is built once and shared by all settings.
     """
     lay = layout(times)
     y_scale = float(np.max(np.abs(y))) if len(y) else 1.0
@@ -142,15 +155,17 @@ def fit_many(times: np.ndarray, y: np.ndarray, priors: list[tuple[float, float]]
     x = design(times, lay)
     gram, xty, yty = x.T @ x, x.T @ ys, float(ys @ ys)
     n_cp = len(lay.cp_t)
-    fits = []
-    for cps, sps in priors:
-        sol = _solve(gram, xty, yty, len(ys), n_cp, cps, sps)
-        beta, sigma = sol[:-1], float(sol[-1])
-        fits.append(Fit(k=float(beta[1]), m=float(beta[0]), deltas=beta[2:2 + n_cp].copy(),
-                        seasonal=beta[2 + n_cp:].copy(), sigma=sigma))
+    betas, sigmas = _solve_all(gram, xty, yty, len(ys), n_cp, np.asarray(priors, dtype=float).reshape(-1, 2))
+    fits = [Fit(k=float(b[1]), m=float(b[0]), deltas=b[2:2 + n_cp].copy(), seasonal=b[2 + n_cp:].copy(),
+                sigma=float(sg)) for b, sg in zip(betas, sigmas)]
     return lay, y_scale, fits
 
 
+def coefficient_matrix(fits: list[Fit]) -> np.ndarray:
+    """(p, C) coefficients of several fits of one layout, in design-matrix order."""
+    return np.stack([np.concatenate([[f.m, f.k], f.deltas, f.seasonal]) for f in fits], axis=1)
+
+
 def predict(times: np.ndarray, lay: Layout, y_scale: float, fit: Fit) -> np.ndarray:
     """Point predictions (original units) at the given epoch-second times."""
     beta = np.concatenate([[fit.m, fit.k], fit.deltas, fit.seasonal])

@@ -83,6 +83,20 @@ MODEL_FIELDS = [
 PUBLIC_MODEL_COLUMNS = ["n_rows", "y_scale", "changepoints", "k", "m", "deltas", "seasonal", "sigma"]
 
 
+def spread_groups(df: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Hash-partition rows by ``keys`` over the cluster's full parallelism.
+
+    Model fitting is CPU-bound while its input is small, so adaptive execution
+    would coalesce the shuffle into a handful of partitions and serialize the
+    fits.  An explicit repartition keeps one group per key spread over all
+    cores, and the following ``groupBy(keys)`` reuses it without a second
+    shuffle.
+    """
+    spark = df.sparkSession
+    n = max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    return df.repartition(n, *keys)
+
+
 def _seconds(ts: pd.Series) -> np.ndarray:
     """Epoch seconds of a pandas timestamp column (naive values are UTC)."""
     s = pd.to_datetime(ts)
@@ -125,7 +139,7 @@ def fit_forecast(series: DataFrame, keys: Sequence[str] = ("symbol",),
         key_vals = {k: pdf[k].iloc[0] for k in keys}
         return pd.DataFrame([_model_record(key_vals, times, lay, y_scale, fits[0])])
 
-    return rows.groupBy(*keys).applyInPandas(fit_group, schema)
+    return spread_groups(rows, keys).groupBy(*keys).applyInPandas(fit_group, schema)
 
 
 def _seasonal_expr(td: str) -> str:
@@ -238,7 +252,7 @@ def backtest(train: DataFrame, keys: Sequence[str] = ("symbol",),
         out["yhat"] = M.predict(te_t, lay, y_scale, fits[0])
         return out
 
-    return folds.groupBy(*keys, "cutoff").applyInPandas(run, schema)
+    return spread_groups(folds, [*keys, "cutoff"]).groupBy(*keys, "cutoff").applyInPandas(run, schema)
 
 
 def horizon_sums(folds: DataFrame, keys: Sequence[str] = ("symbol",)) -> DataFrame:
@@ -326,25 +340,31 @@ def trial_horizon_sums(train: DataFrame, candidates: list[tuple[int, float, floa
     def run(pdf: pd.DataFrame) -> pd.DataFrame:
         tr_t, tr_y, te_t, te_y, test = _fold_arrays(pdf)
         cols = [*keys, "trial", "horizon", "err_sum", "err_n"]
-        if len(test) == 0 or len(tr_t) == 0:
+        keep = te_y != 0
+        if len(test) == 0 or len(tr_t) == 0 or not keep.any():
             return pd.DataFrame(columns=cols)
         cutoff_s = _seconds(test["cutoff"].iloc[:1])[0]
-        horizon = np.floor((te_t - cutoff_s) / SECONDS_PER_DAY).astype(int)
-        keep = te_y != 0
+        horizon = np.floor((te_t[keep] - cutoff_s) / SECONDS_PER_DAY).astype(int)
         lay, y_scale, fits = M.fit_many(tr_t, tr_y, priors)
-        parts = []
-        for tid, fit in zip(trial_ids, fits):
-            ape = np.abs(te_y - M.predict(te_t, lay, y_scale, fit)) / np.abs(te_y)
-            g = pd.DataFrame({"horizon": horizon[keep], "ape": ape[keep]}).groupby("horizon")["ape"]
-            agg = pd.DataFrame({"err_sum": g.sum(), "err_n": g.count()}).reset_index()
-            agg["trial"] = tid
-            parts.append(agg)
-        out = pd.concat(parts, ignore_index=True)
+        yhat = (M.design(te_t[keep], lay) @ M.coefficient_matrix(fits)) * y_scale   # (rows, trials)
+        ape = np.abs(te_y[keep][:, None] - yhat) / np.abs(te_y[keep])[:, None]
+        levels, pos = np.unique(horizon, return_inverse=True)
+        onehot = np.zeros((len(levels), len(horizon)))
+        onehot[pos, np.arange(len(horizon))] = 1.0
+        sums = onehot @ ape                                                         # (horizons, trials)
+        counts = onehot.sum(axis=1)
+        n_h, n_t = sums.shape
+        out = pd.DataFrame({
+            "trial": np.tile(np.asarray(trial_ids, dtype=np.int32), n_h),
+            "horizon": np.repeat(levels.astype(np.int32), n_t),
+            "err_sum": sums.reshape(-1),
+            "err_n": np.repeat(counts.astype(np.int64), n_t),
+        })
         for k in keys:
             out[k] = pdf[k].iloc[0]
         return out[cols]
 
-    per_fold = folds.groupBy(*keys, "cutoff").applyInPandas(run, schema)
+    per_fold = spread_groups(folds, [*keys, "cutoff"]).groupBy(*keys, "cutoff").applyInPandas(run, schema)
     return per_fold.groupBy(*keys, "trial", "horizon").agg(F.sum("err_sum").alias("err_sum"),
                                                            F.sum("err_n").alias("err_n"))
 

@@ -61,8 +61,8 @@ def forecast_prices(candles: DataFrame, periods: int | None = None, n_trials: in
     models = FO.fit_forecast(with_priors, KEYS, "changepoint_prior_scale", "seasonality_prior_scale")
     times = FO.future_frame(series, KEYS, periods)
     forecast = with_year_month(FO.predict_forecast(models, times, series, KEYS), "ds")
-    short = (series.select(*KEYS).distinct()
-             .join(tuning.where(F.col("trial") > 0).select(*KEYS).distinct(), list(KEYS), "left_anti"))
+    folded = FO.cutoffs(train, KEYS).select(*KEYS).distinct()
+    short = series.select(*KEYS).distinct().join(folded, list(KEYS), "left_anti")
     return forecast, short
 
 
