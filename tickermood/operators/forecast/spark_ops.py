@@ -143,18 +143,21 @@ def fit_forecast(series: DataFrame, keys: Sequence[str] = ("symbol",),
 
 
 def _seasonal_expr(td: str) -> str:
-    """SQL summing the seasonal weights times their Fourier terms at day number ``td``."""
+    """SQL summing the seasonal weights times their Fourier terms at day number ``td``.
+
+    Weight ``j`` is the sine (even ``j``) or cosine (odd ``j``) of order
+    ``j div 2 + 1``: weekly weights first, then yearly ones.
+    """
     nw = 2 * M.WEEKLY_ORDER
-    return (
-        "aggregate(sequence(0, size(seasonal) - 1), 0D, (acc, j) -> acc + seasonal[j] * ("
-        f"CASE WHEN weekly AND j < {nw} THEN "
-        f"  CASE WHEN j % 2 = 0 THEN sin(2 * pi() * (j div 2 + 1) * {td} / {M.WEEKLY_PERIOD}) "
-        f"       ELSE cos(2 * pi() * (j div 2 + 1) * {td} / {M.WEEKLY_PERIOD}) END "
-        f"ELSE CASE WHEN (j - CASE WHEN weekly THEN {nw} ELSE 0 END) % 2 = 0 "
-        f"  THEN sin(2 * pi() * ((j - CASE WHEN weekly THEN {nw} ELSE 0 END) div 2 + 1) * {td} / {M.YEARLY_PERIOD}) "
-        f"  ELSE cos(2 * pi() * ((j - CASE WHEN weekly THEN {nw} ELSE 0 END) div 2 + 1) * {td} / {M.YEARLY_PERIOD}) END "
-        "END))"
-    )
+    off = f"CASE WHEN weekly THEN {nw} ELSE 0 END"
+
+    def term(period: float, idx: str) -> str:
+        arg = f"2 * pi() * (({idx}) div 2 + 1) * {td} / {period}"
+        return f"CASE WHEN ({idx}) % 2 = 0 THEN sin({arg}) ELSE cos({arg}) END"
+
+    return ("aggregate(transform(seasonal, (w, j) -> w * "
+            f"CASE WHEN weekly AND j < {nw} THEN {term(M.WEEKLY_PERIOD, 'j')} "
+            f"ELSE {term(M.YEARLY_PERIOD, f'j - {off}')} END), 0D, (acc, x) -> acc + x)")
 
 
 def predict_forecast(models: DataFrame, times: DataFrame, series: DataFrame | None = None,
