@@ -80,9 +80,21 @@ def test_post_stream_matches_batch(spark, small_dir):
     src = tempfile.mkdtemp(prefix="stream-in-")
     publish(paths, src)
     root = tempfile.mkdtemp(prefix="stream-out-")
-    state = VersionedTable(spark, root + "/s", jobs.POST_STATE)
+    state = jobs.PostStateStore(spark, root + "/s")
     posts = VersionedTable(spark, root + "/p", POSTS, ("year", "month"))
     out = U.post_ingest_stream(spark, U.file_stream(spark, src, fetches.schema, 1), feeds, jobs.AS_OF, state,
                                posts, root + "/ckpt")
     cols = [f.name for f in POSTS.fields]
     assert same_rows(out.select(*cols), ingest.ingest_posts(fetches, feeds, jobs.AS_OF).select(*cols))
+
+
+def test_post_state_merge_is_idempotent(spark, small_dir):
+    fetches = read_raw(spark, small_dir, "post_fetches")
+    store = jobs.PostStateStore(spark, tempfile.mkdtemp(prefix="state-"))
+    half = fetches.where("fetched_at < timestamp'2024-10-01'")
+    store.merge(half)
+    once = store.merge(fetches)
+    twice = store.merge(fetches)
+    from tickermood.operators import dedupe
+    want = dedupe.merge_post_fetches(fetches)
+    assert same_rows(once, want.select(*once.columns)) and same_rows(twice, once)

@@ -97,13 +97,27 @@ def _score_batch(scorer: Scorer, texts: list) -> list[tuple[str, float, bool]]:
         return out
 
 
+def spread_rows(df: DataFrame) -> DataFrame:
+    """Deal rows round-robin over the cluster's full parallelism.
+
+    Scoring is CPU-bound while its input is often small in bytes, so adaptive
+    execution would otherwise pack it into a few partitions and leave most
+    cores idle.  Spark sorts before a round-robin exchange, so a retried task
+    sees the same rows.
+    """
+    spark = df.sparkSession
+    n = max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    return df.repartition(n)
+
+
 def score_text(df: DataFrame, text_col: str, scorer_factory: ScorerFactory = text_length_scorer,
                batch_size: int = 32, label_col: str = "label", confidence_col: str = "confidence",
-               failed_col: str = "failed") -> DataFrame:
+               failed_col: str = "failed", spread: bool = True) -> DataFrame:
     """Add label, confidence and failed columns from the scorer; every row is kept.
 
     Select only the columns you need before calling: the Python stage is
-    opaque to Catalyst, so pruning and filters must happen before it.
+    opaque to Catalyst, so pruning and filters must happen before it.  With
+    ``spread`` the rows are dealt over all cores first (see ``spread_rows``).
     """
     added = [T.StructField(label_col, T.StringType()), T.StructField(confidence_col, T.DoubleType()),
              T.StructField(failed_col, T.BooleanType())]
@@ -125,7 +139,7 @@ def score_text(df: DataFrame, text_col: str, scorer_factory: ScorerFactory = tex
             pdf[failed_col] = failed
             yield pdf
 
-    return base.mapInPandas(run, schema)
+    return (spread_rows(base) if spread else base).mapInPandas(run, schema)
 
 
 def sentiment_columns(label: Column, confidence: Column) -> list[Column]:

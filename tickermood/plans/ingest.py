@@ -181,12 +181,22 @@ def newest_posts(post_state: DataFrame, forum_feeds: DataFrame, max_limit: int |
 def select_posts(post_state: DataFrame, forum_feeds: DataFrame, as_of: dt.datetime,
                  max_limit: int | None = None) -> DataFrame:
     """Apply each forum's fetch settings to the current post state and shape the
-    rows as posts (before title deduplication)."""
-    top = newest_posts(post_state, forum_feeds, max_limit)
+    rows as posts (before title deduplication).
+
+    The recency filter runs before the newest-N selection: the recent posts of
+    a forum are a prefix of its newest-first order, so keeping the recent
+    ones among the newest N equals taking the newest N of the recent ones,
+    and filtering first shrinks the window's input.
+    """
+    if max_limit is None:
+        max_limit = max_post_limit(forum_feeds)
     as_of_s = _epoch_seconds(as_of)
-    recent = top.where(F.col("created_utc") >=
-                       F.lit(as_of_s) - F.col("months_back") * F.lit(DAYS_PER_MONTH * SECONDS_PER_DAY))
-    tracked = recent.where(title_has_keyword(F.col("title"), F.col("keywords")))
+    joined = post_state.join(forum_settings(forum_feeds), "subreddit")
+    recent = joined.where(F.col("created_utc") >=
+                          F.lit(as_of_s) - F.col("months_back") * F.lit(DAYS_PER_MONTH * SECONDS_PER_DAY))
+    top = top_n_per_group(recent, "subreddit", [F.col("created_utc").desc(), F.col("id").asc()],
+                          F.col("post_limit"), max(max_limit, 1))
+    tracked = top.where(title_has_keyword(F.col("title"), F.col("keywords")))
     body = fill_body(F.col("selftext"))
     shaped = tracked.select(
         F.col("id").alias("post_id"), "subreddit", fill_author(F.col("author")).alias("author"), "url", "title",
@@ -197,10 +207,14 @@ def select_posts(post_state: DataFrame, forum_feeds: DataFrame, as_of: dt.dateti
     return shaped
 
 
+POST_FIELDS_USED = ("id", "subreddit", "author", "title", "selftext", "score", "num_comments", "upvote_ratio",
+                    "url", "created_utc", "fetched_at")
+
+
 def ingest_posts(post_fetches: DataFrame, forum_feeds: DataFrame, as_of: dt.datetime,
                  max_limit: int | None = None) -> DataFrame:
     """The filtered, currency-tagged, title-deduplicated posts table."""
-    state = latest_fetch_per_post(post_fetches)
+    state = latest_fetch_per_post(post_fetches.select(*POST_FIELDS_USED))
     return posts_from_state(state, forum_feeds, as_of, max_limit)
 
 

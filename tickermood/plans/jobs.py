@@ -33,8 +33,10 @@ _LINEAGE_FIELDS = [T.StructField("src_requested_at", T.TimestampType()),
 STORED_CANDLES = T.StructType(CANDLES.fields + _LINEAGE_FIELDS)
 STORED_INDEX = T.StructType(SENTIMENT_INDEX.fields + _LINEAGE_FIELDS)
 POST_STATE = T.StructType(POST_FETCHES.fields + [
-    T.StructField("fetch_times", T.ArrayType(T.TimestampType())),
+    T.StructField("fetch_count", T.LongType()),
+    T.StructField("first_fetched_at", T.TimestampType()),
 ])
+FETCH_LOG = T.StructType([T.StructField("id", T.StringType()), T.StructField("fetched_at", T.TimestampType())])
 CANDLE_REJECTS = T.StructType([
     T.StructField("response_id", T.LongType()), T.StructField("item", T.IntegerType()),
     T.StructField("reason", T.StringType()), T.StructField("symbol", T.StringType()),
@@ -96,37 +98,59 @@ def run_ingest_posts(spark: SparkSession, data_dir: str, as_of: dt.datetime = AS
 
 # ----------------------------------------------------------- post state
 
-def merge_post_state(stored: DataFrame, post_fetches: DataFrame) -> DataFrame:
-    """Upsert fetched copies into the post-state table (one row per id).
+def merge_post_state(stored_state: DataFrame, stored_log: DataFrame,
+                     post_fetches: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Upsert fetched copies into the post state; returns (state, fetch log).
 
-    The newest copy wins whatever the arrival order; ``fetch_times`` keeps the
-    distinct fetch times of each post, so merging the same copies again
-    changes nothing.
+    The state holds one row per post: the newest copy (whatever the arrival
+    order), its fetch count and first fetch time.  The fetch log holds the
+    distinct (id, fetched_at) pairs seen so far, so counting stays exact when
+    the same copies are merged again.  Every step is a hash or sort
+    aggregation with map-side combining; nothing gathers one post's fetches
+    into a single value, so a post fetched a great many times stays cheap.
     """
     cols = [f.name for f in POST_FETCHES.fields]
-    incoming = post_fetches.select(*cols, F.array(F.col("fetched_at")).alias("fetch_times"))
-    both = stored.select(*cols, "fetch_times").unionByName(incoming)
-    merged = dedupe.latest_per_key(
-        both.drop("fetch_times"), ["id"], ["fetched_at"],
-    )
-    times = both.groupBy("id").agg(F.array_sort(F.array_distinct(F.flatten(F.collect_list("fetch_times"))))
-                                   .alias("fetch_times"))
-    return merged.join(times, "id").select(*cols, "fetch_times")
-
-
-def post_state_view(state: DataFrame) -> DataFrame:
-    """The published post state: newest copy plus fetch count and first fetch time."""
-    cols = [f.name for f in POST_FETCHES.fields]
-    return state.select(*cols, F.size("fetch_times").cast("long").alias("fetch_count"),
-                        F.array_min("fetch_times").alias("first_fetched_at"))
+    log = stored_log.select("id", "fetched_at").unionByName(
+        post_fetches.select("id", "fetched_at")).dropDuplicates(["id", "fetched_at"])
+    counts = log.groupBy("id").agg(F.count(F.lit(1)).alias("fetch_count"),
+                                   F.min("fetched_at").alias("first_fetched_at"))
+    winners = dedupe.latest_per_key(stored_state.select(*cols).unionByName(post_fetches.select(*cols)),
+                                    ["id"], ["fetched_at"])
+    state = winners.join(counts, "id").select(*cols, "fetch_count", "first_fetched_at")
+    return state, log
+
+
+class PostStateStore:
+    """The stored post state and its fetch log, written as paired snapshots."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        self.state = VersionedTable(spark, path + "/state", POST_STATE)
+        self.log = VersionedTable(spark, path + "/fetch_log", FETCH_LOG)
+
+    def merge(self, post_fetches: DataFrame, version: int | None = None, base_at_most: int | None = None) -> DataFrame:
+        """Merge copies into the newest snapshots (or those at most ``base_at_most``)
+        and write snapshot ``version``; returns the new state read back.
+
+        The log is written first: if the state write then fails, a rerun finds
+        the copies already logged and still counts them once.
+        """
+        base = self.state.current_version(at_most=base_at_most)
+        log_base = self.log.current_version(at_most=base_at_most)
+        stored = self.state.read(base) if base is not None else self.state.read_or_empty()
+        stored_log = self.log.read(log_base) if log_base is not None else self.log.read_or_empty()
+        state, log = merge_post_state(stored, stored_log, post_fetches)
+        if version is None:
+            version = max(base or 0, log_base or 0) + 1
+        self.log.write(log, version=version)
+        self.state.write(state, version=version)
+        return self.state.read(version)
 
 
 def run_merge_post_fetches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Upsert all fetched copies into the stored post state (a rerun changes nothing)."""
     S.prepare_session(spark)
-    t = table(spark, data_dir, "post_state", POST_STATE, False)
-    stored = t.read_or_empty()
-    merged = merge_post_state(stored, read_raw(spark, data_dir, "post_fetches"))
-    return post_state_view(t.read(t.write(merged)))
+    store = PostStateStore(spark, S.table_path(spark, data_dir, "post_state"))
+    return store.merge(read_raw(spark, data_dir, "post_fetches"))
 
 
 # ------------------------------------------------------------ sentiment

@@ -136,7 +136,7 @@ def rescore_changed(stored_scored: DataFrame, posts: DataFrame, scorer_factory)
 
 
 def post_ingest_stream(spark: SparkSession, source: DataFrame, forum_feeds: DataFrame, as_of: dt.datetime,
-                       state: VersionedTable, posts: VersionedTable, checkpoint: str,
+                       state: "jobs.PostStateStore", posts: VersionedTable, checkpoint: str,
                        scored: VersionedTable | None = None, scorer_factory=None,
                        name: str = "post_ingest") -> DataFrame:
     """Keep the post state, the posts table and (optionally) the scored table current.
@@ -151,9 +151,8 @@ def post_ingest_stream(spark: SparkSession, source: DataFrame, forum_feeds: Data
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         version = batch_id + 1
-        new_state = jobs.merge_post_state(_base(state, batch_id), batch)
-        state.write(new_state, version=version)
-        current = ingest.posts_from_state(state.read(version), forum_feeds, as_of, max_limit)
+        new_state = state.merge(batch, version=version, base_at_most=batch_id)
+        current = ingest.posts_from_state(new_state, forum_feeds, as_of, max_limit)
         posts.write(current, version=version)
         if scored is not None:
             result, obs = rescore_changed(_base(scored, batch_id), posts.read(version), scorer_factory)
@@ -167,7 +166,7 @@ def post_ingest_stream(spark: SparkSession, source: DataFrame, forum_feeds: Data
 
 def _post_tables(spark, data_dir, name):
     root = S.table_path(spark, data_dir, f"_streams/{name}")
-    state = VersionedTable(spark, root + "/state", jobs.POST_STATE)
+    state = jobs.PostStateStore(spark, root + "/state")
     posts = VersionedTable(spark, root + "/posts", POSTS, ("year", "month"))
     scored = VersionedTable(spark, root + "/scored", SCORED_POSTS, ("year", "month"))
     return root, state, posts, scored
