@@ -69,6 +69,7 @@ CASES = [
     ("sentiment_range_mean", R.SENTIMENT_WEEK_MEAN),
     ("gauge_percent", R.SENTIMENT_GAUGES),
     ("sentiment_timeline", R.CURRENCY_SENTIMENT_DAYS),
+    ("daily_sentiment_percent", R.DAILY_SENTIMENT_PERCENT),
     ("market_summary", R.HEADLINE_FIGURES),
     ("replace_table", R.INGESTED_CANDLES + "\nWHERE symbol = 'BTCUSDT'"),
 ]

@@ -107,10 +107,15 @@ def scale_to_percent(df: DataFrame, value_col: str, keys: Sequence[str], out_col
     per-series verdict is an aggregate joined back.
     """
     in_unit = F.coalesce(F.col(value_col).between(0, 1), F.lit(False))
+    keys = list(keys)
+    if not keys:
+        # One series: key every row by the same constant so the verdict joins back on equality.
+        df = df.withColumn("_series", F.lit(0))
+        keys = ["_series"]
     verdict = df.groupBy(*keys).agg(F.bool_and(in_unit).alias("_scale"))
-    return (df.join(verdict, list(keys))
+    return (df.join(verdict, keys)
             .withColumn(out_col, F.when(F.col("_scale"), F.col(value_col) * 100).otherwise(F.col(value_col)))
-            .drop("_scale"))
+            .drop("_scale", *[k for k in keys if k == "_series"]))
 
 
 def sentiment_timeline(scored: DataFrame, keys: Sequence[str] = ("currency",),
@@ -121,6 +126,14 @@ def sentiment_timeline(scored: DataFrame, keys: Sequence[str] = ("currency",),
     return scaled.select(*keys, "date", "positive_pct", F.col("n").alias("n_posts"))
 
 
+def daily_sentiment_percent(scored: DataFrame, value_col: str = "positive_score") -> DataFrame:
+    """The dashboard's sentiment panel: the daily mean positive score over all
+    posts, in percent when every daily mean is a fraction."""
+    days = daily_means(scored, value_col, "date")
+    scaled = scale_to_percent(days, "v", [], "positive_pct")
+    return scaled.select("date", "positive_pct", F.col("n").alias("n_posts"))
+
+
 def gauge_table(scored: DataFrame, value_col: str = "positive_score") -> DataFrame:
     """Per day, the mean positive score as a gauge: percentage, remainder, sign."""
     days = daily_means(scored, value_col, "date")

@@ -583,3 +583,8 @@ sent_mean AS (
 SELECT 'correlation' AS measure, symbol, r AS value, r * 100 AS pct FROM corr
 UNION ALL SELECT 'index_mean', NULL, v, v FROM idx_mean
 UNION ALL SELECT 'sentiment_mean', NULL, v, v * 100 FROM sent_mean"""
+
+DAILY_SENTIMENT_PERCENT = SCORED + DAILY_POSITIVE + """
+SELECT date, CASE WHEN bool_and(coalesce(v BETWEEN 0 AND 1, false)) OVER () THEN v * 100 ELSE v END AS positive_pct,
+       n AS n_posts
+FROM daily"""

@@ -279,6 +279,10 @@ def sentiment_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
     return stats.sentiment_timeline(_scored(spark, data_dir))
 
 
+def daily_sentiment_percent(spark: SparkSession, data_dir: str) -> DataFrame:
+    return stats.daily_sentiment_percent(_scored(spark, data_dir))
+
+
 def previous_close(spark: SparkSession, data_dir: str) -> DataFrame:
     c = _candles(spark, data_dir).select("symbol", "open_time", "close")
     return indicators.previous_close(c)
