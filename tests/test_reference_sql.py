@@ -80,10 +80,7 @@ def test_query_matches_sql(spark, small_dir, name, sql):
     assert_same_rows(getattr(runs, name)(spark, small_dir), sql, small_dir)
 
 
-ODD_CASES = [c for c in CASES if c[0] in {
-    "ingest_candles", "candle_rejects", "ingest_index", "index_rejects", "ingest_posts", "merge_post_fetches",
-    "newest_posts", "dedupe_titles", "tag_currency", "filter_keywords", "correlate_metrics", "candle_indicators",
-    "volume_profile", "enrich_sentiment", "market_summary", "sentiment_timeline", "check_table", "days_since"}]
+ODD_CASES = [c for c in CASES if c[0] not in {"write_partitioned", "rewrite_in_place", "replace_table"}]
 
 
 @pytest.mark.parametrize("name,sql", ODD_CASES, ids=[c[0] for c in ODD_CASES])
