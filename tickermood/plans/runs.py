@@ -426,11 +426,17 @@ def _catalog_name(spark: SparkSession, data_dir: str, table_name: str) -> str:
     return f"{db}.{table_name}"
 
 
+def _fresh_folder(spark: SparkSession, data_dir: str, name: str) -> str:
+    """A folder of this run's own under the storage root."""
+    import uuid
+    return S.table_path(spark, data_dir, f"{name}/{uuid.uuid4().hex}")
+
+
 def scan_partitioned(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the index partitioned by year and month, then read back November and
     December 2024 only (partition folders outside them are never listed)."""
     idx = _index(spark, data_dir).select(*INDEX_COLS)
-    path = S.table_path(spark, data_dir, "index_by_month")
+    path = _fresh_folder(spark, data_dir, "index_by_month")
     tables.write_partitioned(idx, path)
     return tables.scan_partitioned(spark, path, SENTIMENT_INDEX, years=[2024], months=[11, 12]).select(*INDEX_COLS)
 
@@ -439,7 +445,7 @@ def write_partitioned(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the posts table twice to the same partitioned folder; the second write
     replaces the first."""
     posts = _posts(spark, data_dir).select(*POST_COLS)
-    path = S.table_path(spark, data_dir, "posts_by_month")
+    path = _fresh_folder(spark, data_dir, "posts_by_month")
     tables.write_partitioned(posts, path)
     tables.write_partitioned(posts, path)
     return tables.scan_partitioned(spark, path, POSTS).select(*POST_COLS)

@@ -20,15 +20,18 @@ _SHIPPED_CONF = "tickermood.package.shipped"
 
 
 def prepare_session(spark: SparkSession) -> SparkSession:
-    """Pin the session zone to UTC and make the package importable on workers."""
+    """Pin the session zone to UTC and, in local mode, make the package importable
+    by the Python workers.  On a cluster the package is deployed with the job
+    (``--py-files`` or an archive), like any other dependency."""
     spark.conf.set("spark.sql.session.timeZone", "UTC")
-    _ship_package(spark)
+    if spark.sparkContext.master.startswith("local"):
+        _ship_package(spark)
     return spark
 
 
 def _ship_package(spark: SparkSession) -> None:
     sc = spark.sparkContext
-    if sc.getConf().get(_SHIPPED_CONF, "") == "1" or spark.conf.get(_SHIPPED_CONF, "") == "1":
+    if spark.conf.get(_SHIPPED_CONF, "") == "1":
         return
     pkg_dir = os.path.dirname(os.path.abspath(__file__))
     out_dir = tempfile.mkdtemp(prefix="tickermood-pkg-")

@@ -4,8 +4,10 @@ Two kinds of storage are offered:
 
 * ``write_partitioned`` / ``scan_partitioned`` - a plain Parquet folder partitioned
   by year and month, replaced whole on every write.
-* ``VersionedTable`` - a folder of immutable snapshots ``v00000001``,
-  ``v00000002``, ...; a snapshot counts once it holds a ``_COMMITTED`` marker,
+* ``VersionedTable`` - a folder of immutable snapshots ``v00000001-<attempt>``,
+  ``v00000002-<attempt>``, ...; every write goes to a fresh attempt folder, so
+  nothing is ever overwritten, and a snapshot counts once it holds a
+  ``_COMMITTED`` marker,
   written after Spark's job commit and after the caller's checks of the
   written rows passed.  Replacing a table writes the next snapshot, so a job
   that fails midway (or whose checks fail) leaves the previous snapshot as the
@@ -18,6 +20,7 @@ Two kinds of storage are offered:
 from __future__ import annotations
 
 import re
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -25,7 +28,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 PARTITION_COLUMNS = ("year", "month")
-_VERSION = re.compile(r"^v(\d{8})$")
+_VERSION = re.compile(r"^v(\d{8})-([0-9a-f]{12})$")
 COMMIT_MARKER = "_COMMITTED"
 
 
@@ -115,16 +118,23 @@ class VersionedTable:
         self.schema = schema
         self.partition_by = tuple(partition_by)
 
+    def _attempts(self) -> dict[int, str]:
+        """Committed attempt folder per snapshot number (the last one written wins)."""
+        found: dict[int, str] = {}
+        for name in sorted(list_children(self.spark, self.path)):
+            m = _VERSION.match(name)
+            if m and path_exists(self.spark, f"{self.path}/{name}/{COMMIT_MARKER}"):
+                found[int(m.group(1))] = name
+        return found
+
     def version_path(self, version: int) -> str:
-        return f"{self.path}/v{version:08d}"
+        attempts = self._attempts()
+        if version not in attempts:
+            raise FileNotFoundError(f"snapshot {version} of {self.path} is not committed")
+        return f"{self.path}/{attempts[version]}"
 
     def committed_versions(self) -> list[int]:
-        found = []
-        for name in list_children(self.spark, self.path):
-            m = _VERSION.match(name)
-            if m and path_exists(self.spark, f"{self.path}/{name}/{COMMIT_MARKER}"):
-                found.append(int(m.group(1)))
-        return sorted(found)
+        return sorted(self._attempts())
 
     def current_version(self, at_most: int | None = None) -> int | None:
         versions = [v for v in self.committed_versions() if at_most is None or v <= at_most]
@@ -137,10 +147,7 @@ class VersionedTable:
         v = self.current_version() if version is None else version
         if v is None:
             raise FileNotFoundError(f"no committed snapshot under {self.path}")
-        reader = self.spark.read
-        if self.schema is not None:
-            reader = reader.schema(self.schema)
-        return reader.parquet(self.version_path(v))
+        return self._read_folder(self.version_path(v))
 
     def read_or_empty(self, version: int | None = None) -> DataFrame:
         if version is None and not self.exists():
@@ -159,22 +166,26 @@ class VersionedTable:
         if version is None:
             current = self.current_version()
             version = 1 if current is None else current + 1
+        target = f"{self.path}/v{version:08d}-{uuid.uuid4().hex[:12]}"
         out = df
         if self.schema is not None:
             out = out.select(*[F.col(f.name).cast(f.dataType) for f in self.schema.fields])
         writer_df = out.hint("rebalance", *self.partition_by) if self.partition_by else out
-        writer = writer_df.write.mode("overwrite")
+        writer = writer_df.write.mode("errorifexists")
         if self.partition_by:
-            writer = writer.option("partitionOverwriteMode", "static").partitionBy(*self.partition_by)
-        writer.parquet(self.version_path(version))
+            writer = writer.partitionBy(*self.partition_by)
+        writer.parquet(target)
         if check is not None:
-            check(self.read(version))
-        self._commit(version)
+            check(self._read_folder(target))
+        fs, jpath = _fs(self.spark, f"{target}/{COMMIT_MARKER}")
+        fs.create(jpath, False).close()
         return version
 
-    def _commit(self, version: int) -> None:
-        fs, jpath = _fs(self.spark, f"{self.version_path(version)}/{COMMIT_MARKER}")
-        fs.create(jpath, True).close()
+    def _read_folder(self, folder: str) -> DataFrame:
+        reader = self.spark.read
+        if self.schema is not None:
+            reader = reader.schema(self.schema)
+        return reader.parquet(folder)
 
 
 def register_table(spark: SparkSession, name: str, location: str, schema: T.StructType,
@@ -195,7 +206,8 @@ def replace_table(df: DataFrame, name: str, table: VersionedTable) -> int:
     the write succeeded, so a failed job leaves the old table in place.
     """
     version = table.write(df)
-    schema = table.schema or df.schema
+    schema = table.schema or df.select(*[c for c in df.columns if c not in table.partition_by],
+                                       *table.partition_by).schema
     register_table(df.sparkSession, name, table.version_path(version), schema, table.partition_by)
     return version
 
@@ -205,6 +217,16 @@ def scan_table(spark: SparkSession, name: str) -> DataFrame:
     return spark.table(name)
 
 
+def scan_tables(spark: SparkSession, names: Sequence[str]) -> dict[str, DataFrame]:
+    """Read several named tables at once, keyed by name."""
+    return {n: spark.table(n) for n in names}
+
+
+def scan_partitioned_many(spark: SparkSession, *paths: str | None) -> tuple[DataFrame | None, ...]:
+    """Read several partitioned datasets; an omitted (None) path gives None."""
+    return tuple(None if p is None else scan_partitioned(spark, p) for p in paths)
+
+
 def rewrite_in_place(spark: SparkSession, name: str, table: VersionedTable, transform) -> int:
     """Read the named table, apply ``transform`` and store the result under the same name.
 
