@@ -48,7 +48,7 @@ def test_candle_stream_matches_batch_in_any_order(spark, small_dir):
     src = tempfile.mkdtemp(prefix="stream-in-")
     publish(paths, src)
     root = tempfile.mkdtemp(prefix="stream-out-")
-    table = VersionedTable(spark, root + "/t", jobs.STORED_CANDLES, ("year", "month"))
+    table = jobs.candle_store(spark, root + "/t")
     rejects = VersionedTable(spark, root + "/r", jobs.CANDLE_REJECTS)
     stream = U.file_stream(spark, src, responses.schema, 1)
     out = U.candle_upserts(spark, stream, markets, table, rejects, root + "/ckpt")
@@ -61,7 +61,7 @@ def test_index_stream_restarts_from_checkpoint(spark, small_dir):
     _, paths = split_into_files(spark, responses, 6, seed=2)
     src = tempfile.mkdtemp(prefix="stream-in-")
     root = tempfile.mkdtemp(prefix="stream-out-")
-    table = VersionedTable(spark, root + "/t", jobs.STORED_INDEX, ("year", "month"))
+    table = jobs.index_store(spark, root + "/t")
     rejects = VersionedTable(spark, root + "/r", jobs.INDEX_REJECTS)
     publish(paths[:3], src)
     U.index_upserts(spark, U.file_stream(spark, src, responses.schema, 2), table, rejects, root + "/ckpt")

@@ -107,3 +107,24 @@ def test_conform_schema_casts_and_fails_fast(spark):
     assert [f.dataType for f in out.schema.fields] == [f.dataType for f in POSTS.fields]
     r = out.first()
     assert r.score == 5 and r.upvote_ratio is None and r.post_id is None
+
+
+def test_incremental_upsert_rewrites_only_touched_months(spark):
+    schema = "k string, year int, month int, v int"
+    root = tempfile.mkdtemp(prefix="incr-")
+    from pyspark.sql import types as T
+    st = T.StructType([T.StructField("k", T.StringType()), T.StructField("year", T.IntegerType()),
+                       T.StructField("month", T.IntegerType()), T.StructField("v", T.IntegerType())])
+    t = tables.IncrementalTable(spark, root, st)
+    first = spark.createDataFrame([("a", 2024, 1, 1), ("b", 2024, 2, 1), ("c", 2024, 3, 1)], schema)
+    v1 = t.write_all(first)
+    before = {(y, m): leaf for y, m, leaf in t.entries(v1)}
+    change = spark.createDataFrame([("b", 2024, 2, 2), ("d", 2024, 2, 5)], schema)
+    v2 = t.write_partitions(change, {(2024, 2)}, v1)
+    after = {(y, m): leaf for y, m, leaf in t.entries(v2)}
+    assert after[(2024, 1)] == before[(2024, 1)] and after[(2024, 3)] == before[(2024, 3)]
+    assert after[(2024, 2)] != before[(2024, 2)]
+    assert sorted(tuple(r) for r in t.read().collect()) == [("a", 2024, 1, 1), ("b", 2024, 2, 2),
+                                                          ("c", 2024, 3, 1), ("d", 2024, 2, 5)]
+    assert sorted(tuple(r) for r in t.read(v1).collect()) == sorted(tuple(r) for r in first.collect())
+    assert [r.k for r in t.read(partitions={(2024, 3)}).collect()] == ["c"]

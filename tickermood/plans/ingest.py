@@ -106,9 +106,13 @@ def merge_candles(stored: DataFrame, responses: DataFrame, markets: DataFrame) -
     and a larger response id) arrives; merging the same responses again changes
     nothing.
     """
-    incoming = candle_candidates(responses, markets)
-    base = stored.select(*[c for c in CANDLE_COLUMNS if c not in ("year", "month")], *CANDLE_LINEAGE)
-    return latest_candles(base.unionByName(incoming))
+    return merge_candle_rows(stored, candle_candidates(responses, markets))
+
+
+def merge_candle_rows(stored: DataFrame, incoming: DataFrame) -> DataFrame:
+    """``merge_candles`` for already typed and filtered candidate rows."""
+    cols = [c for c in CANDLE_COLUMNS if c not in ("year", "month")] + list(CANDLE_LINEAGE)
+    return latest_candles(stored.select(*cols).unionByName(incoming.select(*cols)))
 
 
 # -------------------------------------------------------------------- index
@@ -148,8 +152,13 @@ def ingest_index(responses: DataFrame) -> DataFrame:
 def merge_index(stored: DataFrame, responses: DataFrame) -> DataFrame:
     """Upsert the readings of ``responses`` into a stored index table; the
     latest request wins per date, so a provisional reading yields to the final one."""
-    base = stored.select("date", "value", "classification", *INDEX_LINEAGE)
-    return latest_readings(base.unionByName(index_candidates(responses)))
+    return merge_index_rows(stored, index_candidates(responses))
+
+
+def merge_index_rows(stored: DataFrame, incoming: DataFrame) -> DataFrame:
+    """``merge_index`` for already typed candidate readings."""
+    cols = ["date", "value", "classification", *INDEX_LINEAGE]
+    return latest_readings(stored.select(*cols).unionByName(incoming.select(*cols)))
 
 
 # -------------------------------------------------------------------- posts

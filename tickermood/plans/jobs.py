@@ -21,7 +21,8 @@ from tickermood.plans import ingest
 from tickermood.schemas import (CANDLES, CANDLES_SPEC, INDEX_SPEC, POST_FETCHES, POSTS, POSTS_SPEC,
                                 SCORED_POSTS, SCORED_POSTS_SPEC, SENTIMENT_INDEX, TableSpec)
 from tickermood.sources.raw import read_raw
-from tickermood.sources.tables import VersionedTable
+from tickermood.functions.time import epoch_seconds_to_day, with_year_month, year_month
+from tickermood.sources.tables import IncrementalTable, VersionedTable, touched_partitions
 
 log = logging.getLogger(__name__)
 
@@ -35,8 +36,12 @@ STORED_INDEX = T.StructType(SENTIMENT_INDEX.fields + _LINEAGE_FIELDS)
 POST_STATE = T.StructType(POST_FETCHES.fields + [
     T.StructField("fetch_count", T.LongType()),
     T.StructField("first_fetched_at", T.TimestampType()),
+    T.StructField("year", T.IntegerType()),
+    T.StructField("month", T.IntegerType()),
 ])
-FETCH_LOG = T.StructType([T.StructField("id", T.StringType()), T.StructField("fetched_at", T.TimestampType())])
+FETCH_LOG = T.StructType([T.StructField("id", T.StringType()), T.StructField("fetched_at", T.TimestampType()),
+                          T.StructField("year", T.IntegerType()), T.StructField("month", T.IntegerType())])
+POST_STATE_COLUMNS = [f.name for f in POST_FETCHES.fields] + ["fetch_count", "first_fetched_at"]
 CANDLE_REJECTS = T.StructType([
     T.StructField("response_id", T.LongType()), T.StructField("item", T.IntegerType()),
     T.StructField("reason", T.StringType()), T.StructField("symbol", T.StringType()),
@@ -98,52 +103,83 @@ def run_ingest_posts(spark: SparkSession, data_dir: str, as_of: dt.datetime = AS
 
 # ----------------------------------------------------------- post state
 
-def merge_post_state(stored_state: DataFrame, stored_log: DataFrame,
-                     post_fetches: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Upsert fetched copies into the post state; returns (state, fetch log).
+def _created_month(df: DataFrame) -> DataFrame:
+    y, m = year_month(epoch_seconds_to_day(F.col("created_utc")))
+    return df.withColumn("year", y).withColumn("month", m)
 
-    The state holds one row per post: the newest copy (whatever the arrival
-    order), its fetch count and first fetch time.  The fetch log holds the
-    distinct (id, fetched_at) pairs seen so far, so counting stays exact when
-    the same copies are merged again.  Every step is a hash or sort
-    aggregation with map-side combining; nothing gathers one post's fetches
-    into a single value, so a post fetched a great many times stays cheap.
-    """
-    cols = [f.name for f in POST_FETCHES.fields]
-    log = stored_log.select("id", "fetched_at").unionByName(
-        post_fetches.select("id", "fetched_at")).dropDuplicates(["id", "fetched_at"])
-    counts = log.groupBy("id").agg(F.count(F.lit(1)).alias("fetch_count"),
-                                   F.min("fetched_at").alias("first_fetched_at"))
-    winners = dedupe.latest_per_key(stored_state.select(*cols).unionByName(post_fetches.select(*cols)),
-                                    ["id"], ["fetched_at"])
-    state = winners.join(counts, "id").select(*cols, "fetch_count", "first_fetched_at")
-    return state, log
+
+def _fetched_month(df: DataFrame) -> DataFrame:
+    y, m = year_month(F.col("fetched_at"))
+    return df.withColumn("year", y).withColumn("month", m)
 
 
 class PostStateStore:
-    """The stored post state and its fetch log, written as paired snapshots."""
+    """The stored post state (one row per post) and its fetch log.
+
+    * state: the newest copy of every post, its fetch count and first fetch
+      time, partitioned by the month the post was created;
+    * fetch log: the distinct (id, fetched_at) pairs seen so far, partitioned
+      by fetch month, so counts stay exact when the same copies arrive again.
+
+    A merge reads only the log months its fetches fall in, finds where the
+    affected posts are stored by scanning the narrow (id, year, month) columns
+    of the state, and rewrites just those state months plus the months its
+    copies were created in; every other partition is reused.  Winner and
+    count rules make merging the same copies again a no-op.
+    """
 
     def __init__(self, spark: SparkSession, path: str):
-        self.state = VersionedTable(spark, path + "/state", POST_STATE)
-        self.log = VersionedTable(spark, path + "/fetch_log", FETCH_LOG)
-
-    def merge(self, post_fetches: DataFrame, version: int | None = None, base_at_most: int | None = None) -> DataFrame:
-        """Merge copies into the newest snapshots (or those at most ``base_at_most``)
-        and write snapshot ``version``; returns the new state read back.
-
-        The log is written first: if the state write then fails, a rerun finds
-        the copies already logged and still counts them once.
-        """
-        base = self.state.current_version(at_most=base_at_most)
-        log_base = self.log.current_version(at_most=base_at_most)
-        stored = self.state.read(base) if base is not None else self.state.read_or_empty()
-        stored_log = self.log.read(log_base) if log_base is not None else self.log.read_or_empty()
-        state, log = merge_post_state(stored, stored_log, post_fetches)
+        self.spark = spark
+        self.state = IncrementalTable(spark, path + "/state", POST_STATE)
+        self.log = IncrementalTable(spark, path + "/fetch_log", FETCH_LOG)
+
+    def read(self) -> DataFrame:
+        return self.state.read().select(*POST_STATE_COLUMNS)
+
+    def read_recent(self, since: dt.datetime) -> DataFrame:
+        """State rows of posts created in the month of ``since`` or later."""
+        lo = (since.year, since.month)
+        return self.state.read(partitions=lambda y, m: y is None or (y, m) >= lo).select(*POST_STATE_COLUMNS)
+
+    def merge(self, post_fetches: DataFrame, version: int | None = None,
+              base_at_most: int | None = None) -> DataFrame:
+        cols = [f.name for f in POST_FETCHES.fields]
+        base_v = self.state.current_version(at_most=base_at_most)
+        log_base = self.log.current_version(at_most=base_v if base_at_most is None else base_at_most)
+        if base_at_most is None and base_v is None:
+            log_base = None
         if version is None:
-            version = max(base or 0, log_base or 0) + 1
-        self.log.write(log, version=version)
-        self.state.write(state, version=version)
-        return self.state.read(version)
+            version = max(base_v or 0, self.log.current_version() or 0) + 1
+        incoming = _created_month(post_fetches.select(*cols)).persist()
+        try:
+            pairs = _fetched_month(incoming.select("id", "fetched_at")).dropDuplicates(["id", "fetched_at"]).persist()
+            log_touched = touched_partitions(pairs)
+            old_pairs = self.log.read(log_base, log_touched)
+            new_pairs = pairs.join(old_pairs.select("id", "fetched_at"), ["id", "fetched_at"], "left_anti")
+            self.log.write_partitions(old_pairs.unionByName(new_pairs), log_touched, log_base, version)
+
+            ids = incoming.select("id").distinct()
+            stored_at = self.state.read(base_v).select("id", "year", "month").join(ids, "id", "left_semi")
+            touched = touched_partitions(incoming) | touched_partitions(stored_at)
+            old_state = self.state.read(base_v, touched)
+            untouched_ids = old_state.join(ids, "id", "left_anti")
+            affected = old_state.join(ids, "id", "left_semi")
+            added = new_pairs.groupBy("id").agg(F.count(F.lit(1)).alias("_n"),
+                                                F.min("fetched_at").alias("_first"))
+            winners = dedupe.latest_per_key(affected.select(*cols).unionByName(incoming.select(*cols)),
+                                            ["id"], ["fetched_at"])
+            updated = (winners
+                       .join(affected.select("id", F.col("fetch_count").alias("_old_n"),
+                                             F.col("first_fetched_at").alias("_old_first")), "id", "left")
+                       .join(added, "id", "left")
+                       .withColumn("fetch_count", F.coalesce("_old_n", F.lit(0)) + F.coalesce("_n", F.lit(0)))
+                       .withColumn("first_fetched_at", F.least("_old_first", "_first")))
+            merged = untouched_ids.select(*POST_STATE_COLUMNS).unionByName(updated.select(*POST_STATE_COLUMNS))
+            self.state.write_partitions(_created_month(merged), touched, base_v, version)
+            pairs.unpersist()
+        finally:
+            incoming.unpersist()
+        return self.state.read(version).select(*POST_STATE_COLUMNS)
 
 
 def run_merge_post_fetches(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -216,23 +252,50 @@ def run_forecast_prices(spark: SparkSession, data_dir: str, periods: int | None
 
 # ---------------------------------------------------------------- merges
 
-def upsert_candles(spark: SparkSession, stored: VersionedTable, responses: DataFrame,
-                   markets: DataFrame) -> DataFrame:
+def candle_store(spark: SparkSession, path: str) -> IncrementalTable:
+    """A stored candles table that upserts touch only the months they change."""
+    return IncrementalTable(spark, path, STORED_CANDLES)
+
+
+def index_store(spark: SparkSession, path: str) -> IncrementalTable:
+    return IncrementalTable(spark, path, STORED_INDEX)
+
+
+def upsert_candles(spark: SparkSession, stored: IncrementalTable, responses: DataFrame, markets: DataFrame,
+                   version: int | None = None, base_at_most: int | None = None) -> DataFrame:
     """Merge newly saved candle responses into a stored candles table and return it.
 
-    Rerunning with the same responses, or after a stop before the new snapshot
-    was committed, gives the same table.
+    Only the months holding incoming candles are read, merged and rewritten;
+    the other months of the base snapshot are reused as they are.  Rerunning
+    with the same responses, or after a stop before the new snapshot was
+    committed, gives the same table.
     """
     S.prepare_session(spark)
-    merged = ingest.merge_candles(stored.read_or_empty(), responses, markets)
-    return stored.read(stored.write(merged, check=checker(CANDLES_SPEC)))
-
-
-def upsert_index(spark: SparkSession, stored: VersionedTable, responses: DataFrame) -> DataFrame:
-    """Merge newly saved index responses into a stored index table and return it."""
+    incoming = with_year_month(ingest.candle_candidates(responses, markets), "open_time").persist()
+    try:
+        touched = touched_partitions(incoming)
+        base_v = stored.current_version(at_most=base_at_most)
+        merged = ingest.merge_candle_rows(stored.read(base_v, touched), incoming)
+        v = stored.write_partitions(merged, touched, base_v, version, check=checker(CANDLES_SPEC))
+    finally:
+        incoming.unpersist()
+    return stored.read(v)
+
+
+def upsert_index(spark: SparkSession, stored: IncrementalTable, responses: DataFrame,
+                 version: int | None = None, base_at_most: int | None = None) -> DataFrame:
+    """Merge newly saved index responses into a stored index table and return it;
+    only the months holding incoming readings are rewritten."""
     S.prepare_session(spark)
-    merged = ingest.merge_index(stored.read_or_empty(), responses)
-    return stored.read(stored.write(merged, check=checker(INDEX_SPEC)))
+    incoming = with_year_month(ingest.index_candidates(responses), "date").persist()
+    try:
+        touched = touched_partitions(incoming)
+        base_v = stored.current_version(at_most=base_at_most)
+        merged = ingest.merge_index_rows(stored.read(base_v, touched), incoming)
+        v = stored.write_partitions(merged, touched, base_v, version, check=checker(INDEX_SPEC))
+    finally:
+        incoming.unpersist()
+    return stored.read(v)
 
 
 # --------------------------------------------------------- daily refresh

@@ -237,3 +237,133 @@ def rewrite_in_place(spark: SparkSession, name: str, table: VersionedTable, tran
     source = spark.table(name)
     result = transform(source)
     return replace_table(result, name, table)
+
+
+# -------------------------------------------------- incrementally upserted
+
+_SNAPSHOT = re.compile(r"^v(\d{8})-([0-9a-f]{12})$")
+_DEFAULT_PART = "__HIVE_DEFAULT_PARTITION__"
+
+
+class IncrementalTable:
+    """A year/month-partitioned table whose snapshots share unchanged partitions.
+
+    Layout::
+
+        <path>/data/w<version>-<attempt>/part_year=Y/part_month=M/*.parquet
+        <path>/snapshots/v<version>-<attempt>/   (manifest rows: year, month, leaf) + _COMMITTED
+
+    Data files keep every column (``year`` and ``month`` included); the
+    ``part_*`` folders only group them.  A snapshot's manifest lists the leaf
+    folder of each live partition.  An upsert writes new folders for the
+    partitions it touches and a manifest that reuses every other partition of
+    the base snapshot, so its cost follows the touched partitions, not the
+    table.  Nothing is overwritten or deleted; a snapshot is visible once its
+    manifest is committed, so a failed write leaves the previous one current.
+    """
+
+    MANIFEST_SCHEMA = "year int, month int, leaf string"
+
+    def __init__(self, spark: SparkSession, path: str, schema: T.StructType,
+                 partition_cols: tuple[str, str] = ("year", "month")):
+        self.spark = spark
+        self.path = path.rstrip("/")
+        self.schema = schema
+        self.partition_cols = partition_cols
+
+    # snapshots
+    def _snapshots(self) -> dict[int, str]:
+        root = f"{self.path}/snapshots"
+        found: dict[int, str] = {}
+        for name in sorted(list_children(self.spark, root)):
+            m = _SNAPSHOT.match(name)
+            if m and path_exists(self.spark, f"{root}/{name}/{COMMIT_MARKER}"):
+                found[int(m.group(1))] = f"{root}/{name}"
+        return found
+
+    def committed_versions(self) -> list[int]:
+        return sorted(self._snapshots())
+
+    def current_version(self, at_most: int | None = None) -> int | None:
+        versions = [v for v in self.committed_versions() if at_most is None or v <= at_most]
+        return versions[-1] if versions else None
+
+    def entries(self, version: int | None) -> list[tuple[int | None, int | None, str]]:
+        """The live partitions of a snapshot (one small row each)."""
+        if version is None:
+            return []
+        folder = self._snapshots()[version]
+        rows = self.spark.read.schema(self.MANIFEST_SCHEMA).json(folder).collect()
+        return [(r["year"], r["month"], r["leaf"]) for r in rows]
+
+    # reads
+    def empty(self) -> DataFrame:
+        return self.spark.createDataFrame([], self.schema)
+
+    def read(self, version: int | None = None, partitions=None) -> DataFrame:
+        """Rows of a snapshot (default: the current one), optionally only the
+        given (year, month) partitions or those a predicate on (year, month) keeps."""
+        v = self.current_version() if version is None else version
+        leaves = []
+        for y, m, leaf in self.entries(v):
+            if partitions is None or (callable(partitions) and partitions(y, m)) or \
+                    (not callable(partitions) and (y, m) in partitions):
+                leaves.append(leaf)
+        if not leaves:
+            return self.empty()
+        return self.spark.read.schema(self.schema).parquet(*leaves)
+
+    # writes
+    def _written_leaves(self, target: str) -> list[tuple[int | None, int | None, str]]:
+        def value(name: str):
+            raw = name.split("=", 1)[1]
+            return None if raw == _DEFAULT_PART else int(raw)
+
+        out = []
+        for ydir in list_children(self.spark, target):
+            if not ydir.startswith("part_year="):
+                continue
+            for mdir in list_children(self.spark, f"{target}/{ydir}"):
+                if mdir.startswith("part_month="):
+                    out.append((value(ydir), value(mdir), f"{target}/{ydir}/{mdir}"))
+        return out
+
+    def write_partitions(self, df: DataFrame, touched, base_version: int | None,
+                         version: int | None = None, check=None) -> int:
+        """Write ``df`` as the new content of the ``touched`` partitions (plus any
+        partition it holds rows for) on top of snapshot ``base_version``.
+
+        ``check`` receives the written rows and raises to reject them before
+        the snapshot is committed.
+        """
+        if version is None:
+            current = self.current_version()
+            version = 1 if current is None else current + 1
+        attempt = uuid.uuid4().hex[:12]
+        target = f"{self.path}/data/w{version:08d}-{attempt}"
+        y, m = self.partition_cols
+        out = (df.select(*[F.col(f.name).cast(f.dataType) for f in self.schema.fields])
+               .withColumn("part_year", F.col(y)).withColumn("part_month", F.col(m)))
+        (out.hint("rebalance", "part_year", "part_month").write.mode("errorifexists")
+         .partitionBy("part_year", "part_month").parquet(target))
+        written = self._written_leaves(target)
+        if check is not None:
+            leaves = [leaf for _y, _m, leaf in written]
+            check(self.spark.read.schema(self.schema).parquet(*leaves) if leaves else self.empty())
+        replaced = set(touched) | {(wy, wm) for wy, wm, _ in written}
+        kept = [e for e in self.entries(base_version) if (e[0], e[1]) not in replaced]
+        manifest = f"{self.path}/snapshots/v{version:08d}-{attempt}"
+        (self.spark.createDataFrame(kept + written, self.MANIFEST_SCHEMA).coalesce(1)
+         .write.mode("errorifexists").json(manifest))
+        fs, jpath = _fs(self.spark, f"{manifest}/{COMMIT_MARKER}")
+        fs.create(jpath, False).close()
+        return version
+
+    def write_all(self, df: DataFrame, version: int | None = None, check=None) -> int:
+        """Replace the whole table."""
+        return self.write_partitions(df, set(), None, version, check)
+
+
+def touched_partitions(df: DataFrame, year_col: str = "year", month_col: str = "month") -> set:
+    """The distinct (year, month) pairs of ``df`` (at most one row per month)."""
+    return {(r[0], r[1]) for r in df.select(year_col, month_col).distinct().collect()}

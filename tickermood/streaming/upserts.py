@@ -26,7 +26,7 @@ from tickermood.plans import ingest, jobs
 from tickermood.schemas import (CANDLE_RESPONSES, CANDLES, INDEX_RESPONSES, POST_FETCHES, POSTS, SCORED_POSTS,
                                 SENTIMENT_INDEX)
 from tickermood.sources.raw import raw_path, read_raw
-from tickermood.sources.tables import VersionedTable
+from tickermood.sources.tables import IncrementalTable, VersionedTable
 
 log = logging.getLogger(__name__)
 
@@ -64,15 +64,17 @@ def _base(table: VersionedTable, batch_id: int) -> DataFrame:
 
 # ------------------------------------------------------------------ candles
 
-def candle_upserts(spark: SparkSession, source: DataFrame, markets: DataFrame, table: VersionedTable,
+def candle_upserts(spark: SparkSession, source: DataFrame, markets: DataFrame, table: IncrementalTable,
                    rejects: VersionedTable, checkpoint: str, name: str = "candle_upserts") -> DataFrame:
-    """Upsert streamed candle responses into ``table``; quarantine rejects per batch."""
+    """Upsert streamed candle responses into ``table``; quarantine rejects per batch.
+
+    Each batch rewrites only the months its candles fall in.
+    """
     def apply(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
         try:
             rejects.write(ingest.candle_rejects(batch), version=batch_id + 1)
-            merged = ingest.merge_candles(_base(table, batch_id), batch, markets)
-            table.write(merged, version=batch_id + 1)
+            jobs.upsert_candles(spark, table, batch, markets, version=batch_id + 1, base_at_most=batch_id)
         finally:
             batch.unpersist()
 
@@ -85,7 +87,7 @@ def stream_candle_upserts(spark: SparkSession, data_dir: str, max_files_per_trig
     """Apply candle responses as they arrive; the table converges to the batch ingest."""
     S.prepare_session(spark)
     root = S.table_path(spark, data_dir, "_streams/candles")
-    table = VersionedTable(spark, root + "/table", jobs.STORED_CANDLES, ("year", "month"))
+    table = jobs.candle_store(spark, root + "/table")
     rejects = VersionedTable(spark, root + "/rejects", jobs.CANDLE_REJECTS)
     src = file_stream(spark, source_path or raw_path(data_dir, "candle_responses"), CANDLE_RESPONSES,
                       max_files_per_trigger)
@@ -95,13 +97,13 @@ def stream_candle_upserts(spark: SparkSession, data_dir: str, max_files_per_trig
 
 # -------------------------------------------------------------------- index
 
-def index_upserts(spark: SparkSession, source: DataFrame, table: VersionedTable, rejects: VersionedTable,
+def index_upserts(spark: SparkSession, source: DataFrame, table: IncrementalTable, rejects: VersionedTable,
                   checkpoint: str, name: str = "index_upserts") -> DataFrame:
     def apply(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
         try:
             rejects.write(ingest.index_rejects(batch), version=batch_id + 1)
-            table.write(ingest.merge_index(_base(table, batch_id), batch), version=batch_id + 1)
+            jobs.upsert_index(spark, table, batch, version=batch_id + 1, base_at_most=batch_id)
         finally:
             batch.unpersist()
 
@@ -114,7 +116,7 @@ def stream_index_upserts(spark: SparkSession, data_dir: str, max_files_per_trigg
     """Apply index responses as they arrive, one reading per day, latest request winning."""
     S.prepare_session(spark)
     root = S.table_path(spark, data_dir, "_streams/index")
-    table = VersionedTable(spark, root + "/table", jobs.STORED_INDEX, ("year", "month"))
+    table = jobs.index_store(spark, root + "/table")
     rejects = VersionedTable(spark, root + "/rejects", jobs.INDEX_REJECTS)
     src = file_stream(spark, source_path or raw_path(data_dir, "index_responses"), INDEX_RESPONSES,
                       max_files_per_trigger)
@@ -148,11 +150,15 @@ def post_ingest_stream(spark: SparkSession, source: DataFrame, forum_feeds: Data
     posts are rescored and unchanged ones keep their scores.
     """
     max_limit = ingest.max_post_limit(forum_feeds)
+    # Posts older than the longest look-back can never be selected, so only the
+    # state months from that point on are read when re-deriving the posts.
+    longest = forum_feeds.agg(F.max("months_back")).first()[0] or 0
+    oldest_kept = as_of - dt.timedelta(days=30 * int(longest))
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         version = batch_id + 1
-        new_state = state.merge(batch, version=version, base_at_most=batch_id)
-        current = ingest.posts_from_state(new_state, forum_feeds, as_of, max_limit)
+        state.merge(batch, version=version, base_at_most=batch_id)
+        current = ingest.posts_from_state(state.read_recent(oldest_kept), forum_feeds, as_of, max_limit)
         posts.write(current, version=version)
         if scored is not None:
             result, obs = rescore_changed(_base(scored, batch_id), posts.read(version), scorer_factory)
