@@ -60,6 +60,8 @@ def broken_scorer():
 
 def test_daily_refresh_stops_on_failing_stage(spark, small_dir):
     def version(name, schema):
+        if name == "candles":
+            return jobs.candle_store(spark, S.table_path(spark, small_dir, name)).current_version()
         return VersionedTable(spark, S.table_path(spark, small_dir, name), schema).current_version()
 
     before = {n: version(n, s) for n, s in [("candles", CANDLES), ("scored_posts", SCORED_POSTS),

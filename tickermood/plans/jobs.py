@@ -73,8 +73,9 @@ class ScoringReport:
 # ------------------------------------------------------------ ingestion
 
 def store_candles(spark: SparkSession, data_dir: str, candles: DataFrame) -> DataFrame:
-    t = table(spark, data_dir, "candles", STORED_CANDLES)
-    return t.read(t.write(candles, check=checker(CANDLES_SPEC)))
+    """Replace the stored candles table (later upserts rewrite only the months they touch)."""
+    t = candle_store(spark, S.table_path(spark, data_dir, "candles"))
+    return t.read(t.write_all(candles, check=checker(CANDLES_SPEC)))
 
 
 def run_ingest_candles(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -89,8 +90,8 @@ def run_ingest_index(spark: SparkSession, data_dir: str) -> DataFrame:
     S.prepare_session(spark)
     responses = read_raw(spark, data_dir, "index_responses")
     table(spark, data_dir, "index_rejects", INDEX_REJECTS, False).write(ingest.index_rejects(responses))
-    t = table(spark, data_dir, "sentiment_index", STORED_INDEX)
-    return t.read(t.write(ingest.ingest_index(responses), check=checker(INDEX_SPEC)))
+    t = index_store(spark, S.table_path(spark, data_dir, "sentiment_index"))
+    return t.read(t.write_all(ingest.ingest_index(responses), check=checker(INDEX_SPEC)))
 
 
 def run_ingest_posts(spark: SparkSession, data_dir: str, as_of: dt.datetime = AS_OF) -> DataFrame:
