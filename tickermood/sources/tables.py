@@ -19,6 +19,7 @@ Two kinds of storage are offered:
 
 from __future__ import annotations
 
+import json
 import re
 import uuid
 from collections.abc import Sequence
@@ -56,6 +57,25 @@ def list_children(spark: SparkSession, path: str) -> list[str]:
     return [st.getPath().getName() for st in fs.listStatus(jpath)]
 
 
+def write_small_file(spark: SparkSession, path: str, data: bytes) -> None:
+    """Create a small file (never replacing an existing one)."""
+    fs, jpath = _fs(spark, path)
+    out = fs.create(jpath, False)
+    try:
+        out.write(bytearray(data))
+    finally:
+        out.close()
+
+
+def read_small_file(spark: SparkSession, path: str) -> bytes:
+    fs, jpath = _fs(spark, path)
+    stream = fs.open(jpath)
+    try:
+        return bytes(spark.sparkContext._jvm.org.apache.commons.io.IOUtils.toByteArray(stream))
+    finally:
+        stream.close()
+
+
 def _qualified(spark: SparkSession, path: str) -> str:
     fs, jpath = _fs(spark, path)
     return str(fs.makeQualified(jpath)).rstrip("/")
@@ -254,22 +274,22 @@ class IncrementalTable:
         <path>/snapshots/v<version>-<attempt>/   (manifest rows: year, month, leaf) + _COMMITTED
 
     Data files keep every column (``year`` and ``month`` included); the
-    ``part_*`` folders only group them.  A snapshot's manifest lists the leaf
-    folder of each live partition.  An upsert writes new folders for the
+    ``part_*`` folders only group them.  A snapshot's manifest (one small JSON
+    file) lists the leaf folder of each live partition; committed manifests
+    never change, so they are cached once read.  An upsert writes new folders for the
     partitions it touches and a manifest that reuses every other partition of
     the base snapshot, so its cost follows the touched partitions, not the
     table.  Nothing is overwritten or deleted; a snapshot is visible once its
     manifest is committed, so a failed write leaves the previous one current.
     """
 
-    MANIFEST_SCHEMA = "year int, month int, leaf string"
-
     def __init__(self, spark: SparkSession, path: str, schema: T.StructType,
                  partition_cols: tuple[str, str] = ("year", "month")):
         self.spark = spark
         self.path = path.rstrip("/")
         self.schema = schema
         self.partition_cols = partition_cols
+        self._manifests: dict[int, list] = {}
 
     # snapshots
     def _snapshots(self) -> dict[int, str]:
@@ -292,9 +312,11 @@ class IncrementalTable:
         """The live partitions of a snapshot (one small row each)."""
         if version is None:
             return []
-        folder = self._snapshots()[version]
-        rows = self.spark.read.schema(self.MANIFEST_SCHEMA).json(folder).collect()
-        return [(r["year"], r["month"], r["leaf"]) for r in rows]
+        if version not in self._manifests:
+            folder = self._snapshots()[version]
+            rows = json.loads(read_small_file(self.spark, f"{folder}/manifest.json").decode("utf-8"))
+            self._manifests[version] = [(r[0], r[1], r[2]) for r in rows]
+        return list(self._manifests[version])
 
     # reads
     def empty(self) -> DataFrame:
@@ -353,10 +375,9 @@ class IncrementalTable:
         replaced = set(touched) | {(wy, wm) for wy, wm, _ in written}
         kept = [e for e in self.entries(base_version) if (e[0], e[1]) not in replaced]
         manifest = f"{self.path}/snapshots/v{version:08d}-{attempt}"
-        (self.spark.createDataFrame(kept + written, self.MANIFEST_SCHEMA).coalesce(1)
-         .write.mode("errorifexists").json(manifest))
-        fs, jpath = _fs(self.spark, f"{manifest}/{COMMIT_MARKER}")
-        fs.create(jpath, False).close()
+        write_small_file(self.spark, f"{manifest}/manifest.json", json.dumps(kept + written).encode("utf-8"))
+        write_small_file(self.spark, f"{manifest}/{COMMIT_MARKER}", b"")
+        self._manifests.pop(version, None)
         return version
 
     def write_all(self, df: DataFrame, version: int | None = None, check=None) -> int:
