@@ -45,7 +45,13 @@ def typed_candles(responses: DataFrame) -> DataFrame:
 
     ``symbol`` is trimmed and upper-cased; ``stored_symbol`` keeps it as stored.
     """
-    rows = read_candle_payloads(responses)
+    return typed_from_parsed(parse_candle_payload(
+        responses.select("response_id", "symbol", "requested_at", "payload")))
+
+
+def typed_from_parsed(parsed: DataFrame) -> DataFrame:
+    """``typed_candles`` for responses whose payload is already parsed (``candles``)."""
+    rows = read_candle_payloads(parsed)
     typed = normalize_candles(rows, keep=("requested_at",))
     return (typed.withColumnRenamed("symbol", "stored_symbol")
             .withColumn("symbol", F.upper(F.trim(F.col("stored_symbol")))))
@@ -59,11 +65,15 @@ def candle_rejects(responses: DataFrame) -> DataFrame:
     """Responses whose payload is not an array of arrays (reason ``payload``) and
     candles with a null or non-finite open time, close time or open (reason
     ``candle``), so bad payloads can be re-fetched.  Empty arrays are not rejects."""
-    bad_payloads = (parse_candle_payload(responses.select("response_id", "symbol", "requested_at", "payload"))
-                    .where(F.col("candles").isNull())
+    return rejects_from_parsed(parse_candle_payload(
+        responses.select("response_id", "symbol", "requested_at", "payload")))
+
+
+def rejects_from_parsed(parsed: DataFrame) -> DataFrame:
+    bad_payloads = (parsed.where(F.col("candles").isNull())
                     .select("response_id", F.lit(None).cast("int").alias("item"), F.lit("payload").alias("reason"),
                             "symbol", "requested_at"))
-    bad_candles = (typed_candles(responses).where(~_valid_candle())
+    bad_candles = (typed_from_parsed(parsed).where(~_valid_candle())
                    .select("response_id", "item", F.lit("candle").alias("reason"),
                            F.col("stored_symbol").alias("symbol"), "requested_at"))
     return bad_payloads.unionByName(bad_candles)
@@ -76,9 +86,13 @@ def market_starts(markets: DataFrame) -> DataFrame:
             .groupBy("symbol").agg(F.min("start_ts").alias("start_ts")))
 
 
-def candle_candidates(responses: DataFrame, markets: DataFrame) -> DataFrame:
-    """Valid typed candles inside their market's history window, with lineage columns."""
-    valid = typed_candles(responses).where(_valid_candle())
+def candle_candidates(responses: DataFrame, markets: DataFrame, parsed: DataFrame | None = None) -> DataFrame:
+    """Valid typed candles inside their market's history window, with lineage columns.
+
+    ``parsed`` may pass responses whose payloads were already parsed.
+    """
+    typed = typed_from_parsed(parsed) if parsed is not None else typed_candles(responses)
+    valid = typed.where(_valid_candle())
     starts = market_starts(markets)
     kept = (valid.join(starts, "symbol", "left")
             .where(F.col("start_ts").isNull() | (F.col("open_time") >= F.col("start_ts"))))

@@ -82,8 +82,15 @@ def run_ingest_candles(spark: SparkSession, data_dir: str) -> DataFrame:
     S.prepare_session(spark)
     responses = read_raw(spark, data_dir, "candle_responses")
     markets = read_raw(spark, data_dir, "markets")
-    table(spark, data_dir, "candle_rejects", CANDLE_REJECTS, False).write(ingest.candle_rejects(responses))
-    return store_candles(spark, data_dir, ingest.ingest_candles(responses, markets))
+    # Both outputs come from one parse of the payloads, kept for the two writes.
+    parsed = ingest.parse_candle_payload(
+        responses.select("response_id", "symbol", "requested_at", "payload")).drop("payload").persist()
+    try:
+        table(spark, data_dir, "candle_rejects", CANDLE_REJECTS, False).write(ingest.rejects_from_parsed(parsed))
+        candles = ingest.latest_candles(ingest.candle_candidates(responses, markets, parsed))
+        return store_candles(spark, data_dir, candles)
+    finally:
+        parsed.unpersist()
 
 
 def run_ingest_index(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -23,11 +23,14 @@ def parse_candle_payload(responses: DataFrame) -> DataFrame:
 def read_candle_payloads(responses: DataFrame) -> DataFrame:
     """One row per candle array, fields named by position and kept as text.
 
+    Accepts raw responses, or responses already parsed by ``parse_candle_payload``.
+
     Integer positions (times, trade count) are read as bigint; decimal fields
     keep their exact text, including ``NaN`` and the empty string.  A missing
     position gives null and the twelfth position is dropped.
     """
-    parsed = parse_candle_payload(responses.select("response_id", "symbol", "requested_at", "payload"))
+    parsed = responses if "candles" in responses.columns else parse_candle_payload(
+        responses.select("response_id", "symbol", "requested_at", "payload"))
     exploded = parsed.select("response_id", "symbol", "requested_at",
                              F.posexplode("candles").alias("item", "arr"))
     fields = []
