@@ -1,4 +1,4 @@
-"""Every query that SQL can state, compared with its reference SQL on the same
+"""Every query that SQL can state, compared with its expected-result SQL on the same
 raw tables: the regular sample and the sample with nulls, repeated rows and
 repeated keys."""
 
@@ -7,7 +7,7 @@ from __future__ import annotations
 import pytest
 
 from tests.compare import assert_same_rows
-from tickermood.plans import reference_sql as R
+from tickermood.plans import expected_sql as R
 from tickermood.plans import runs
 
 CASES = [

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the queries whose result SQL can state.
+"""Expected-result SQL (DuckDB dialect) for the queries whose result SQL can state.
 
 Each constant computes one query's result from the raw tables, registered as
 views under their own names (``candle_responses``, ``markets``,
