@@ -80,3 +80,12 @@ def test_daily_refresh_reports_row_counts(spark, tiny_dir):
     assert list(out) == ["candles", "sentiment_index", "posts", "scored_posts", "forecast"]
     assert out["candles"] == runs.ingest_candles(spark, tiny_dir).count()
     assert out["posts"] == out["scored_posts"]
+
+
+def test_large_limits_keep_the_partial_top_n(spark):
+    from pyspark.sql import functions as F
+    from tickermood.operators.ranking import top_n_per_group
+    df = spark.range(5000).select((F.col("id") % 3).alias("g"), F.col("id").alias("v"))
+    out = top_n_per_group(df, "g", [F.col("v").desc()], 1500, 1500)
+    assert out.count() == 4500
+    assert plan_of(out).count("WindowGroupLimit") >= 2

@@ -14,7 +14,13 @@ def top_n_per_group(df: DataFrame, group: str, order: list[Column], limit: Colum
     literal upper bound for it.  Filtering on the literal bound first lets Spark
     plan a window group limit, which keeps only the top rows of each group in
     every partition *before* the shuffle, so a hot group never ships whole.
+    Spark plans that limit only up to ``spark.sql.optimizer.windowGroupLimitThreshold``,
+    so the session's threshold is raised to ``max_limit`` when it is lower.
     """
+    conf = df.sparkSession.conf
+    key = "spark.sql.optimizer.windowGroupLimitThreshold"
+    if max_limit > int(conf.get(key, "1000")):
+        conf.set(key, str(max_limit))
     w = Window.partitionBy(group).orderBy(*order)
     ranked = df.withColumn(rank_col, F.row_number().over(w)).where(F.col(rank_col) <= F.lit(max_limit))
     if isinstance(limit, int):
