@@ -4,7 +4,6 @@ own rows, nothing is dropped, and model-load errors fail the job."""
 from __future__ import annotations
 
 import pytest
-from pyspark.sql import functions as F
 
 from tickermood.operators import sentiment as S
 

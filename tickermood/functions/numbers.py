@@ -12,10 +12,6 @@ def finite_double(text: Column) -> Column:
     return F.when(~F.isnan(d) & (F.abs(d) != F.lit(float("inf"))), d)
 
 
-def nan_to_null(x: Column) -> Column:
-    return F.when(~F.isnan(x), x)
-
-
 def strict_int(text: Column) -> Column:
     """Integer text to an int; decimals, NaN, empty or unreadable text gives null."""
     return F.when(F.trim(text).rlike(r"^[+-]?[0-9]+$"), F.trim(text).try_cast("int"))

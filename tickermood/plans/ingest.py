@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from tickermood.functions.text import combine_title_body, fill_author, fill_body, tag_currency, title_has_keyword
 from tickermood.functions.time import (SECONDS_PER_DAY, date_to_timestamp, epoch_seconds_to_day, loose_date,
-                                       parse_day_first, with_year_month)
+                                       with_year_month)
 from tickermood.operators.dedupe import dedupe_titles, latest_fetch_per_post, latest_per_key
 from tickermood.operators.filters import DAYS_PER_MONTH, _epoch_seconds
 from tickermood.operators.normalize import normalize_candles, normalize_index

@@ -9,7 +9,6 @@ from __future__ import annotations
 
 import datetime as dt
 import logging
-from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -64,12 +63,6 @@ def checker(spec: TableSpec):
     return check
 
 
-@dataclass
-class ScoringReport:
-    rows: int
-    failed_rows: int
-
-
 # ------------------------------------------------------------ ingestion
 
 def store_candles(spark: SparkSession, data_dir: str, candles: DataFrame) -> DataFrame:

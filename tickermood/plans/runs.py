@@ -15,7 +15,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickermood import session as S
-from tickermood.functions import numbers as N
 from tickermood.functions import text as X
 from tickermood.functions import time as TM
 from tickermood.operators import dedupe, filters, indicators, joins, normalize, quality, ranking, sentiment, stats
