@@ -178,3 +178,29 @@ def test_spark_prediction_equals_numpy_prediction(spark):
         want = M.predict(times, lay, ys, fits[0])
         got = pred[pred.symbol == sym].sort_values("ds").yhat.to_numpy()
         assert np.allclose(got, want, rtol=1e-9, atol=1e-9)
+
+
+def brute_folds(pdf, initial=60, period=30, horizon=30):
+    """Fold rows (symbol, cutoff, ds, y) of every test window, from the cutoff rule."""
+    out = []
+    for sym, g in pdf.groupby("symbol"):
+        lo, hi = g.ds.min(), g.ds.max()
+        cutoff = hi - dt.timedelta(days=horizon)
+        while cutoff >= lo + dt.timedelta(days=initial):
+            part = g[(g.ds > cutoff) & (g.ds <= cutoff + dt.timedelta(days=horizon))]
+            out += [(sym, cutoff.to_pydatetime(), d.to_pydatetime(), y) for d, y in zip(part.ds, part.y)]
+            cutoff -= dt.timedelta(days=period)
+    return sorted(out)
+
+
+def test_backtest_rows_follow_the_cutoff_rule(spark):
+    rng = np.random.default_rng(8)
+    # made-up daily series with gaps: 200 days with every seventh day missing, and a 95-day one
+    days_a = [i for i in range(200) if i % 7 != 3]
+    rows = [("A", START + i * DAY, float(10 + i + rng.normal())) for i in days_a]
+    rows += [("B", START + i * DAY, float(5 + rng.normal())) for i in range(95)]
+    df = spark.createDataFrame(rows, "symbol string, ds timestamp, y double")
+    got = FO.backtest(df).toPandas()
+    assert got.yhat.notna().all()
+    got_rows = sorted((r.symbol, r.cutoff.to_pydatetime(), r.ds.to_pydatetime(), r.y) for r in got.itertuples())
+    assert got_rows == brute_folds(df.toPandas())

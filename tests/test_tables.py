@@ -128,3 +128,30 @@ def test_incremental_upsert_rewrites_only_touched_months(spark):
                                                           ("c", 2024, 3, 1), ("d", 2024, 2, 5)]
     assert sorted(tuple(r) for r in t.read(v1).collect()) == sorted(tuple(r) for r in first.collect())
     assert [r.k for r in t.read(partitions={(2024, 3)}).collect()] == ["c"]
+
+
+def test_scan_many_gives_none_for_omitted_paths(spark):
+    path = tempfile.mkdtemp(prefix="parts-")
+    tables.write_partitioned(sample(spark), path)
+    a, b, c = tables.scan_partitioned_many(spark, path, None, path)
+    assert a.count() == 6 and b is None and c.count() == 6
+
+
+def test_time_range_filter_prunes_month_partitions(spark):
+    from tickermood.operators import filters
+    path = tempfile.mkdtemp(prefix="parts-")
+    tables.write_partitioned(sample(spark, 9), path)
+    df = tables.scan_partitioned(spark, path)
+    kept = filters.filter_time_range(df, D(2024, 2, 1), D(2024, 2, 28), "date", prune_partitions=True)
+    assert {r.month for r in kept.collect()} == {2}
+    plan = kept._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [" in plan and "month" in plan.split("PartitionFilters: [")[1].split("]")[0]
+
+
+def test_named_tables_read_together(spark):
+    root = tempfile.mkdtemp(prefix="named-")
+    spark.sql("CREATE DATABASE IF NOT EXISTS tests_db")
+    t = tables.VersionedTable(spark, root + "/a", None, ("year", "month"))
+    tables.replace_table(sample(spark), "tests_db.many_a", t)
+    got = tables.scan_tables(spark, ["tests_db.many_a"])
+    assert list(got) == ["tests_db.many_a"] and got["tests_db.many_a"].count() == 6
