@@ -64,3 +64,9 @@ def test_rerun_replaces_sentiment_columns(spark):
     twice = S.enrich_with_sentiment(once).drop("_failed")
     assert twice.columns == once.columns
     assert twice.collect() == once.collect()
+
+
+def test_pass_through_when_the_model_cannot_load(spark):
+    out = S.score_text(texts(spark), "text", broken_factory, pass_through_on_error=True).collect()
+    assert len(out) == 11
+    assert all(r.label is None and r.confidence is None and r.failed for r in out)

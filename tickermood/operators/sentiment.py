@@ -112,12 +112,16 @@ def spread_rows(df: DataFrame) -> DataFrame:
 
 def score_text(df: DataFrame, text_col: str, scorer_factory: ScorerFactory = text_length_scorer,
                batch_size: int = 32, label_col: str = "label", confidence_col: str = "confidence",
-               failed_col: str = "failed", spread: bool = True) -> DataFrame:
+               failed_col: str = "failed", spread: bool = True, pass_through_on_error: bool = False) -> DataFrame:
     """Add label, confidence and failed columns from the scorer; every row is kept.
 
     Select only the columns you need before calling: the Python stage is
     opaque to Catalyst, so pruning and filters must happen before it.  With
     ``spread`` the rows are dealt over all cores first (see ``spread_rows``).
+
+    A scorer that cannot be built (the model fails to load) fails the job.
+    With ``pass_through_on_error`` the task's rows pass through unscored
+    instead: null label and confidence, ``failed`` true.
     """
     added = [T.StructField(label_col, T.StringType()), T.StructField(confidence_col, T.DoubleType()),
              T.StructField(failed_col, T.BooleanType())]
@@ -125,7 +129,17 @@ def score_text(df: DataFrame, text_col: str, scorer_factory: ScorerFactory = tex
     schema = T.StructType(base.schema.fields + added)
 
     def run(batches: Iterator) -> Iterator:
-        scorer = scorer_factory()
+        try:
+            scorer = scorer_factory()
+        except Exception:
+            if not pass_through_on_error:
+                raise
+            for pdf in batches:
+                pdf[label_col] = None
+                pdf[confidence_col] = float("nan")
+                pdf[failed_col] = True
+                yield pdf
+            return
         for pdf in batches:
             texts = pdf[text_col].tolist()
             labels, confs, failed = [], [], []
