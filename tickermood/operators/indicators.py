@@ -1,9 +1,10 @@
 """Per-series window indicators over daily candles.
 
 Each series is one window partition ordered by time; a daily series holds at
-most one row per day, so a partition is bounded by the calendar span, not by
-the data volume.  Totals use an aggregate joined back instead of an unbounded
-window.
+most one row per day, so a partition is bounded by the calendar span.  The
+longest series is checked first, and series above ``MAX_SERIES_ROWS`` rows are
+split into overlapping blocks (see ``operators.series``).  Totals use an
+aggregate joined back instead of an unbounded window.
 """
 
 from __future__ import annotations
@@ -14,6 +15,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickermood.operators.filters import filter_time_range
+from tickermood.operators.series import MAX_SERIES_ROWS, longest_series, series_positions, trailing_columns
 from tickermood.operators.stats import volume_profile
 
 DEFAULT_PERIODS = (10, 20, 30)
@@ -24,9 +26,10 @@ def series_window(keys: Sequence[str], time_col: str):
 
 
 def previous_close(df: DataFrame, keys: Sequence[str] = ("symbol",), time_col: str = "open_time",
-                   close: str = "close", out_col: str = "prev_close") -> DataFrame:
+                   close: str = "close", out_col: str = "prev_close",
+                   max_series_rows: int | None = MAX_SERIES_ROWS) -> DataFrame:
     """The previous row's close in each series, whatever the gap; null on the first row."""
-    return df.withColumn(out_col, F.lag(close).over(series_window(keys, time_col)))
+    return trailing_columns(df, keys, time_col, 1, lambda w: {out_col: F.lag(close).over(w)}, max_series_rows)
 
 
 def classify_candles(df: DataFrame, keys: Sequence[str] = ("symbol",), time_col: str = "open_time") -> DataFrame:
@@ -39,14 +42,17 @@ def classify_candles(df: DataFrame, keys: Sequence[str] = ("symbol",), time_col:
 
 
 def moving_averages(df: DataFrame, periods: Sequence[int] = DEFAULT_PERIODS, keys: Sequence[str] = ("symbol",),
-                    time_col: str = "open_time", close: str = "close") -> DataFrame:
+                    time_col: str = "open_time", close: str = "close",
+                    max_series_rows: int | None = MAX_SERIES_ROWS) -> DataFrame:
     """Trailing mean of ``n`` rows per period, null unless all ``n`` rows have a close."""
-    w = series_window(keys, time_col)
-    out = df
-    for n in periods:
-        frame = w.rowsBetween(1 - n, 0)
-        out = out.withColumn(f"ma_{n}", F.when(F.count(close).over(frame) == n, F.avg(close).over(frame)))
-    return out
+    def build(w):
+        cols = {}
+        for n in periods:
+            frame = w.rowsBetween(1 - n, 0)
+            cols[f"ma_{n}"] = F.when(F.count(close).over(frame) == n, F.avg(close).over(frame))
+        return cols
+
+    return trailing_columns(df, keys, time_col, max(periods) - 1, build, max_series_rows)
 
 
 def volume_share(df: DataFrame, keys: Sequence[str] = ("symbol",), volume: str = "volume",
@@ -59,10 +65,14 @@ def volume_share(df: DataFrame, keys: Sequence[str] = ("symbol",), volume: str =
 
 
 def chronological_split(df: DataFrame, ratio: float = 0.8, keys: Sequence[str] = ("symbol",),
-                        time_col: str = "ds", out_col: str = "split") -> DataFrame:
+                        time_col: str = "ds", out_col: str = "split",
+                        max_series_rows: int | None = MAX_SERIES_ROWS) -> DataFrame:
     """The first ``floor(n x ratio)`` rows of each series are 'train', the rest 'test'."""
     counts = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"))
-    ranked = df.withColumn("_rn", F.row_number().over(series_window(keys, time_col)))
+    if max_series_rows is not None and longest_series(df, keys) > max_series_rows:
+        ranked = series_positions(df, keys, time_col, "_rn")
+    else:
+        ranked = df.withColumn("_rn", F.row_number().over(series_window(keys, time_col)))
     return (ranked.join(counts, list(keys))
             .withColumn(out_col, F.when(F.col("_rn") <= F.floor(F.col("_n") * F.lit(ratio)), F.lit("train"))
                         .otherwise(F.lit("test")))

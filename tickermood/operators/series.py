@@ -1,0 +1,72 @@
+"""Row positions and trailing windows for series of any length.
+
+A window partitioned by the series key sends each series to one task.  For
+daily series that is bounded by the calendar span, but a very long series
+(or one key holding a large share of all rows) would land whole in a single
+task.  ``trailing_columns`` therefore checks the longest series first and,
+above ``max_series_rows``, splits every series into fixed-size blocks of rows
+that overlap by the look-back length:
+
+1. ``series_positions`` numbers the rows of each series without a per-series
+   window: a range-partitioned sort on (keys, time), a local index inside
+   each partition, and per-(partition, key) offsets from a small aggregate.
+2. Rows are dealt to blocks of ``block_rows`` positions; the last
+   ``lookback`` rows of each block are copied into the next block as history.
+3. The window runs per (keys, block), ordered by position, and the history
+   copies are dropped.  Every row sees exactly the rows a whole-series window
+   would show it.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Callable, Sequence
+
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import functions as F
+
+MAX_SERIES_ROWS = 1_000_000
+BLOCK_ROWS = 100_000
+
+
+def longest_series(df: DataFrame, keys: Sequence[str]) -> int:
+    """Rows of the longest series (one small aggregation)."""
+    row = df.groupBy(*keys).count().agg(F.max("count").alias("m")).first()
+    return int(row["m"] or 0)
+
+
+def series_positions(df: DataFrame, keys: Sequence[str], time_col: str, pos_col: str = "_pos") -> DataFrame:
+    """1-based position of every row within its series in time order."""
+    keys = list(keys)
+    ordered = df.repartitionByRange(*keys, time_col).sortWithinPartitions(*keys, time_col)
+    tagged = (ordered.withColumn("_pid", F.spark_partition_id())
+              .withColumn("_li", F.monotonically_increasing_id())
+              .withColumn("_li", F.col("_li") - F.shiftleft(F.col("_pid").cast("long"), 33)))
+    spans = tagged.groupBy("_pid", *keys).agg(F.min("_li").alias("_first"), F.count(F.lit(1)).alias("_n"))
+    before = Window.partitionBy(*keys).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
+    spans = spans.withColumn("_off", F.coalesce(F.sum("_n").over(before), F.lit(0))).drop("_n")
+    out = tagged.join(spans, ["_pid", *keys]).withColumn(
+        pos_col, F.col("_off") + F.col("_li") - F.col("_first") + 1)
+    return out.drop("_pid", "_li", "_first", "_off")
+
+
+def trailing_columns(df: DataFrame, keys: Sequence[str], time_col: str, lookback: int,
+                     build: Callable[[WindowSpec], dict[str, Column]],
+                     max_series_rows: int | None = MAX_SERIES_ROWS, block_rows: int = BLOCK_ROWS) -> DataFrame:
+    """Add the columns ``build(w)`` returns, for windows ``w`` ordered by time
+    within each series whose frames reach back at most ``lookback`` rows.
+
+    Series up to ``max_series_rows`` rows use one window partition each
+    (``None`` skips the check); longer ones are split into overlapping blocks.
+    """
+    keys = list(keys)
+    if max_series_rows is None or longest_series(df, keys) <= max_series_rows:
+        return df.withColumns(build(Window.partitionBy(*keys).orderBy(time_col)))
+    block_rows = max(block_rows, lookback + 1)
+    pos = series_positions(df, keys, time_col)
+    block = F.floor((F.col("_pos") - 1) / F.lit(block_rows))
+    own = pos.withColumn("_block", block).withColumn("_hist", F.lit(False))
+    tail = (pos.where(F.pmod(F.col("_pos") - 1, F.lit(block_rows)) >= F.lit(block_rows - lookback))
+            .withColumn("_block", block + 1).withColumn("_hist", F.lit(True)))
+    w = Window.partitionBy(*keys, "_block").orderBy("_pos")
+    out = own.unionByName(tail).withColumns(build(w)).where(~F.col("_hist"))
+    return out.drop("_pos", "_block", "_hist")
