@@ -245,12 +245,18 @@ def run_forecast_prices(spark: SparkSession, data_dir: str, periods: int | None
     forecast, short = forecast_prices(candles, periods)
     t = table(spark, data_dir, table_name, FORECAST)
     version = t.write(forecast, check=checker(FORECAST_SPEC))
-    names = [r[0] for r in short.limit(50).collect()]
-    if names:
-        log.warning("forecast: series too short to tune, default priors used: %s", names)
+    report_short_series(spark, data_dir, short, f"{table_name}_short_series")
     return t.read(version)
 
 
+def report_short_series(spark: SparkSession, data_dir: str, short: DataFrame, name: str) -> None:
+    """Store the series too short to tune (default priors were used) and log how many."""
+    t = table(spark, data_dir, name, T.StructType([T.StructField("symbol", T.StringType())]), False)
+    n = t.read(t.write(short)).count()
+    if n:
+        log.warning("%s: %d series too short to tune; default priors used (see table %s)", data_dir, n, name)
+
+
 # ---------------------------------------------------------------- merges
 
 def candle_store(spark: SparkSession, path: str) -> IncrementalTable:

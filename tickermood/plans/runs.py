@@ -375,19 +375,12 @@ def predict_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
 def backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     from tickermood.operators.forecast import spark_ops as FO
     from tickermood.plans.forecasting import training_rows
+    from tickermood.plans import jobs
     train = training_rows(_series(spark, data_dir))
-    short = FO.series_without_folds(train)
-    _log_short(short, "backtest")
+    jobs.report_short_series(spark, data_dir, FO.series_without_folds(train), "backtest_short_series")
     return FO.backtest(train)
 
 
-def _log_short(short: DataFrame, what: str) -> None:
-    import logging
-    names = [r[0] for r in short.limit(50).collect()]
-    if names:
-        logging.getLogger(__name__).warning("%s: series too short for a fold: %s", what, names)
-
-
 def tune_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     from tickermood.operators.forecast import spark_ops as FO
     from tickermood.plans.forecasting import training_rows
