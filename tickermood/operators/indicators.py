@@ -32,10 +32,12 @@ def previous_close(df: DataFrame, keys: Sequence[str] = ("symbol",), time_col: s
     return trailing_columns(df, keys, time_col, 1, lambda w: {out_col: F.lag(close).over(w)}, max_series_rows)
 
 
-def classify_candles(df: DataFrame, keys: Sequence[str] = ("symbol",), time_col: str = "open_time") -> DataFrame:
+def classify_candles(df: DataFrame, keys: Sequence[str] = ("symbol",), time_col: str = "open_time",
+                     max_series_rows: int | None = MAX_SERIES_ROWS) -> DataFrame:
     """``is_up``: close above the previous close; ``is_hollow``: close above open.
     Ties and nulls are false."""
-    with_prev = df if "prev_close" in df.columns else previous_close(df, keys, time_col)
+    with_prev = df if "prev_close" in df.columns else previous_close(df, keys, time_col,
+                                                                      max_series_rows=max_series_rows)
     return (with_prev
             .withColumn("is_up", F.coalesce(F.col("close") > F.col("prev_close"), F.lit(False)))
             .withColumn("is_hollow", F.coalesce(F.col("close") > F.col("open"), F.lit(False))))
@@ -79,6 +81,11 @@ def chronological_split(df: DataFrame, ratio: float = 0.8, keys: Sequence[str] =
             .drop("_rn", "_n"))
 
 
+# The candles table holds one row per symbol and day, so a series is at most
+# the calendar span long: its windows need no length check.
+DAILY_SERIES = None
+
+
 def candle_indicators(candles: DataFrame, start, end, periods: Sequence[int] = DEFAULT_PERIODS,
                       keys: Sequence[str] = ("symbol",)) -> tuple[DataFrame, DataFrame]:
     """The candle chart's table and its volume profile over one date range.
@@ -88,9 +95,9 @@ def candle_indicators(candles: DataFrame, start, end, periods: Sequence[int] = D
     """
     in_range = filter_time_range(candles.select(*keys, "open_time", "open", "close", "volume"),
                                  start, end, "open_time")
-    table = classify_candles(previous_close(in_range, keys), keys)
+    table = classify_candles(previous_close(in_range, keys, max_series_rows=DAILY_SERIES), keys)
     table = volume_share(table, keys)
-    table = moving_averages(table, periods, keys)
+    table = moving_averages(table, periods, keys, max_series_rows=DAILY_SERIES)
     cols = [*keys, "open_time", "open", "close", "volume", "prev_close", "is_up", "is_hollow",
             "volume_pct", *[f"ma_{n}" for n in periods]]
     return table.select(*cols), volume_profile(in_range, keys)

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from tickermood.functions.time import with_year_month
 from tickermood.operators.forecast import model as M
 from tickermood.operators.forecast import spark_ops as FO
+from tickermood.operators.indicators import DAILY_SERIES
 from tickermood.session import checkpoint_dir
 
 log = logging.getLogger(__name__)
@@ -39,7 +40,9 @@ def price_series(candles: DataFrame) -> DataFrame:
 
 
 def training_rows(series: DataFrame, ratio: float = FO.TRAIN_RATIO) -> DataFrame:
-    return FO.chronological_split(series, ratio, KEYS).where(F.col("split") == "train").drop("split")
+    """The first 80% of each daily series (one row per day, so no length check)."""
+    return (FO.chronological_split(series, ratio, KEYS, max_series_rows=DAILY_SERIES)
+            .where(F.col("split") == "train").drop("split"))
 
 
 def forecast_prices(candles: DataFrame, periods: int | None = None, n_trials: int = FO.N_TRIALS,

@@ -284,17 +284,19 @@ def daily_sentiment_percent(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def previous_close(spark: SparkSession, data_dir: str) -> DataFrame:
     c = _candles(spark, data_dir).select("symbol", "open_time", "close")
-    return indicators.previous_close(c)
+    return indicators.previous_close(c, max_series_rows=indicators.DAILY_SERIES)
 
 
 def classify_candles(spark: SparkSession, data_dir: str) -> DataFrame:
     c = _candles(spark, data_dir).select("symbol", "open_time", "open", "close")
-    return indicators.classify_candles(c).select("symbol", "open_time", "is_up", "is_hollow")
+    return indicators.classify_candles(c, max_series_rows=indicators.DAILY_SERIES).select(
+        "symbol", "open_time", "is_up", "is_hollow")
 
 
 def moving_averages(spark: SparkSession, data_dir: str) -> DataFrame:
     c = _candles(spark, data_dir).select("symbol", "open_time", "close")
-    return indicators.moving_averages(c).select("symbol", "open_time", "ma_10", "ma_20", "ma_30")
+    return indicators.moving_averages(c, max_series_rows=indicators.DAILY_SERIES).select(
+        "symbol", "open_time", "ma_10", "ma_20", "ma_30")
 
 
 def volume_share(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -353,7 +355,8 @@ def prepare_series(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def chronological_split(spark: SparkSession, data_dir: str) -> DataFrame:
-    return indicators.chronological_split(_series(spark, data_dir)).select("symbol", "ds", "y", "split")
+    return indicators.chronological_split(_series(spark, data_dir), max_series_rows=indicators.DAILY_SERIES).select(
+        "symbol", "ds", "y", "split")
 
 
 def future_frame(spark: SparkSession, data_dir: str) -> DataFrame:
