@@ -61,12 +61,16 @@ def _valid_candle() -> F.Column:
     return F.col("open_time").isNotNull() & F.col("close_time").isNotNull() & F.col("open").isNotNull()
 
 
+def parsed_candles(responses: DataFrame) -> DataFrame:
+    """Responses with their payload parsed (``candles``), ready for both outputs."""
+    return parse_candle_payload(responses.select("response_id", "symbol", "requested_at", "payload")).drop("payload")
+
+
 def candle_rejects(responses: DataFrame) -> DataFrame:
     """Responses whose payload is not an array of arrays (reason ``payload``) and
     candles with a null or non-finite open time, close time or open (reason
     ``candle``), so bad payloads can be re-fetched.  Empty arrays are not rejects."""
-    return rejects_from_parsed(parse_candle_payload(
-        responses.select("response_id", "symbol", "requested_at", "payload")))
+    return rejects_from_parsed(parsed_candles(responses))
 
 
 def rejects_from_parsed(parsed: DataFrame) -> DataFrame:
@@ -131,23 +135,31 @@ def merge_candle_rows(stored: DataFrame, incoming: DataFrame) -> DataFrame:
 
 # -------------------------------------------------------------------- index
 
+def parsed_index(responses: DataFrame) -> DataFrame:
+    """Responses with their payload parsed (``doc``), ready for both outputs."""
+    return parse_index_payload(responses.select("response_id", "requested_at", "payload")).drop("payload")
+
+
 def typed_readings(responses: DataFrame) -> DataFrame:
+    """Typed readings of raw or already parsed (``doc``) responses."""
     return normalize_index(read_index_payloads(responses))
 
 
 def index_rejects(responses: DataFrame) -> DataFrame:
     """Responses that did not parse or report an error (reason ``response``) and
-    readings whose date is not a strict ``dd-MM-yyyy`` day (reason ``date``)."""
-    parsed = parse_index_payload(responses.select("response_id", "requested_at", "payload"))
+    readings whose date is not a strict ``dd-MM-yyyy`` day (reason ``date``).
+    Accepts raw or already parsed responses."""
+    parsed = responses if "doc" in responses.columns else parsed_index(responses)
     bad_responses = (parsed.where(F.col("doc.data").isNull() | F.col("doc.metadata.error").isNotNull())
                      .select("response_id", F.lit(None).cast("int").alias("item"),
                              F.lit("response").alias("reason"), "requested_at"))
-    bad_dates = (typed_readings(responses).where(F.col("date").isNull())
+    bad_dates = (typed_readings(parsed).where(F.col("date").isNull())
                  .select("response_id", "item", F.lit("date").alias("reason"), "requested_at"))
     return bad_responses.unionByName(bad_dates)
 
 
 def index_candidates(responses: DataFrame) -> DataFrame:
+    """Typed readings with a valid date, with lineage columns (raw or parsed responses)."""
     return typed_readings(responses).where(F.col("date").isNotNull()).select(
         "date", "value", "classification", F.col("requested_at").alias("src_requested_at"),
         F.col("response_id").alias("src_response_id"), F.col("item").alias("src_item"))

@@ -76,8 +76,7 @@ def run_ingest_candles(spark: SparkSession, data_dir: str) -> DataFrame:
     responses = read_raw(spark, data_dir, "candle_responses")
     markets = read_raw(spark, data_dir, "markets")
     # Both outputs come from one parse of the payloads, kept for the two writes.
-    parsed = ingest.parse_candle_payload(
-        responses.select("response_id", "symbol", "requested_at", "payload")).drop("payload").persist()
+    parsed = ingest.parsed_candles(responses).persist()
     try:
         table(spark, data_dir, "candle_rejects", CANDLE_REJECTS, False).write(ingest.rejects_from_parsed(parsed))
         candles = ingest.latest_candles(ingest.candle_candidates(responses, markets, parsed))
@@ -89,9 +88,13 @@ def run_ingest_candles(spark: SparkSession, data_dir: str) -> DataFrame:
 def run_ingest_index(spark: SparkSession, data_dir: str) -> DataFrame:
     S.prepare_session(spark)
     responses = read_raw(spark, data_dir, "index_responses")
-    table(spark, data_dir, "index_rejects", INDEX_REJECTS, False).write(ingest.index_rejects(responses))
-    t = index_store(spark, S.table_path(spark, data_dir, "sentiment_index"))
-    return t.read(t.write_all(ingest.ingest_index(responses), check=checker(INDEX_SPEC)))
+    parsed = ingest.parsed_index(responses).persist()
+    try:
+        table(spark, data_dir, "index_rejects", INDEX_REJECTS, False).write(ingest.index_rejects(parsed))
+        t = index_store(spark, S.table_path(spark, data_dir, "sentiment_index"))
+        return t.read(t.write_all(ingest.ingest_index(parsed), check=checker(INDEX_SPEC)))
+    finally:
+        parsed.unpersist()
 
 
 def run_ingest_posts(spark: SparkSession, data_dir: str, as_of: dt.datetime = AS_OF) -> DataFrame:
@@ -278,7 +281,8 @@ def upsert_candles(spark: SparkSession, stored: IncrementalTable, responses: Dat
     committed, gives the same table.
     """
     S.prepare_session(spark)
-    incoming = with_year_month(ingest.candle_candidates(responses, markets), "open_time").persist()
+    parsed = responses if "candles" in responses.columns else None
+    incoming = with_year_month(ingest.candle_candidates(responses, markets, parsed), "open_time").persist()
     try:
         touched = touched_partitions(incoming)
         base_v = stored.current_version(at_most=base_at_most)

@@ -49,8 +49,12 @@ def parse_index_payload(responses: DataFrame) -> DataFrame:
 
 
 def read_index_payloads(responses: DataFrame) -> DataFrame:
-    """One row per reading of the ``data`` array, fields kept as the feed's strings."""
-    parsed = parse_index_payload(responses.select("response_id", "requested_at", "payload"))
+    """One row per reading of the ``data`` array, fields kept as the feed's strings.
+
+    Accepts raw responses, or responses already parsed by ``parse_index_payload``.
+    """
+    parsed = responses if "doc" in responses.columns else parse_index_payload(
+        responses.select("response_id", "requested_at", "payload"))
     exploded = parsed.select("response_id", "requested_at",
                              F.posexplode("doc.data").alias("item", "r"))
     return exploded.select(

@@ -71,12 +71,12 @@ def candle_upserts(spark: SparkSession, source: DataFrame, markets: DataFrame, t
     Each batch rewrites only the months its candles fall in.
     """
     def apply(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
+        parsed = ingest.parsed_candles(batch).persist()
         try:
-            rejects.write(ingest.candle_rejects(batch), version=batch_id + 1)
-            jobs.upsert_candles(spark, table, batch, markets, version=batch_id + 1, base_at_most=batch_id)
+            rejects.write(ingest.rejects_from_parsed(parsed), version=batch_id + 1)
+            jobs.upsert_candles(spark, table, parsed, markets, version=batch_id + 1, base_at_most=batch_id)
         finally:
-            batch.unpersist()
+            parsed.unpersist()
 
     run_until_caught_up(source, apply, checkpoint, name)
     return table.read()
@@ -100,12 +100,12 @@ def stream_candle_upserts(spark: SparkSession, data_dir: str, max_files_per_trig
 def index_upserts(spark: SparkSession, source: DataFrame, table: IncrementalTable, rejects: VersionedTable,
                   checkpoint: str, name: str = "index_upserts") -> DataFrame:
     def apply(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
+        parsed = ingest.parsed_index(batch).persist()
         try:
-            rejects.write(ingest.index_rejects(batch), version=batch_id + 1)
-            jobs.upsert_index(spark, table, batch, version=batch_id + 1, base_at_most=batch_id)
+            rejects.write(ingest.index_rejects(parsed), version=batch_id + 1)
+            jobs.upsert_index(spark, table, parsed, version=batch_id + 1, base_at_most=batch_id)
         finally:
-            batch.unpersist()
+            parsed.unpersist()
 
     run_until_caught_up(source, apply, checkpoint, name)
     return table.read()
