@@ -89,3 +89,16 @@ def test_large_limits_keep_the_partial_top_n(spark):
     out = top_n_per_group(df, "g", [F.col("v").desc()], 1500, 1500)
     assert out.count() == 4500
     assert plan_of(out).count("WindowGroupLimit") >= 2
+
+
+CROSS_NODES = ("CartesianProduct", "BroadcastNestedLoopJoin")
+
+
+@pytest.mark.parametrize("name", ["ingest_posts", "newest_posts", "correlate_metrics", "market_summary",
+                                  "candle_indicators", "volume_profile", "scale_to_percent", "sentiment_timeline",
+                                  "daily_sentiment_percent", "future_frame", "linear_trend_fit", "tune_forecast",
+                                  "sort_by_time", "join_on_day", "candle_rejects", "index_rejects"])
+def test_no_cross_joins(spark, tiny_dir, name):
+    df = getattr(runs, name)(spark, tiny_dir)
+    plan = df._jdf.queryExecution().executedPlan().toString()
+    assert not any(node in plan for node in CROSS_NODES), plan

@@ -104,18 +104,19 @@ def scale_to_percent(df: DataFrame, value_col: str, keys: Sequence[str], out_col
     """Multiply a series by 100 only when every one of its values is in [0, 1].
 
     One null or one value outside [0, 1] leaves the whole series unchanged.  The
-    per-series verdict is an aggregate joined back.
+    per-series verdict is an aggregate joined back; with no keys it is a scalar
+    subquery.
     """
     in_unit = F.coalesce(F.col(value_col).between(0, 1), F.lit(False))
     keys = list(keys)
     if not keys:
-        # One series: key every row by the same constant so the verdict joins back on equality.
-        df = df.withColumn("_series", F.lit(0))
-        keys = ["_series"]
+        # One series: the verdict is a scalar subquery, evaluated once.
+        verdict = df.agg(F.bool_and(in_unit)).scalar()
+        return df.withColumn(out_col, F.when(verdict, F.col(value_col) * 100).otherwise(F.col(value_col)))
     verdict = df.groupBy(*keys).agg(F.bool_and(in_unit).alias("_scale"))
     return (df.join(verdict, keys)
             .withColumn(out_col, F.when(F.col("_scale"), F.col(value_col) * 100).otherwise(F.col(value_col)))
-            .drop("_scale", *[k for k in keys if k == "_series"]))
+            .drop("_scale"))
 
 
 def sentiment_timeline(scored: DataFrame, keys: Sequence[str] = ("currency",),
