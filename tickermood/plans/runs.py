@@ -327,9 +327,18 @@ def score_text(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def score_with_fallback(spark: SparkSession, data_dir: str) -> DataFrame:
-    scored = sentiment.score_text(_post_texts(spark, data_dir), "text")
-    observed, _obs = sentiment.observe_failures(scored)
-    return observed.select("id", "fetched_at", "label", "confidence", "failed")
+    """Score every fetched post's text, store the labels and report how many rows failed."""
+    import logging
+    from pyspark.sql import types as T
+    scored = sentiment.score_text(_post_texts(spark, data_dir), "text").select(
+        "id", "fetched_at", "label", "confidence", "failed")
+    observed, obs = sentiment.observe_failures(scored)
+    t = tables.VersionedTable(spark, S.table_path(spark, data_dir, "scored_texts"), T.StructType(
+        [scored.schema[c] for c in scored.columns]))
+    version = t.write(observed)
+    logging.getLogger(__name__).info("scored %s texts, %s failed", obs.get.get("scored_rows"),
+                                     obs.get.get("failed_rows"))
+    return t.read(version)
 
 
 def sentiment_scores(spark: SparkSession, data_dir: str) -> DataFrame:
