@@ -98,3 +98,25 @@ def test_post_state_merge_is_idempotent(spark, small_dir):
     from tickermood.operators import dedupe
     want = dedupe.merge_post_fetches(fetches)
     assert same_rows(once, want.select(*once.columns)) and same_rows(twice, once)
+
+
+def test_post_stream_resumes_from_checkpoint(spark, small_dir):
+    fetches = read_raw(spark, small_dir, "post_fetches")
+    feeds = read_raw(spark, small_dir, "forum_feeds")
+    _, paths = split_into_files(spark, fetches, 6, seed=4)
+    src = tempfile.mkdtemp(prefix="stream-in-")
+    root = tempfile.mkdtemp(prefix="stream-out-")
+    state = jobs.PostStateStore(spark, root + "/s")
+    posts = VersionedTable(spark, root + "/p", POSTS, ("year", "month"))
+    publish(paths[:3], src)
+    U.post_ingest_stream(spark, U.file_stream(spark, src, fetches.schema, 2), feeds, jobs.AS_OF, state, posts,
+                         root + "/ckpt")
+    publish(paths[3:], src)
+    out = U.post_ingest_stream(spark, U.file_stream(spark, src, fetches.schema, 2), feeds, jobs.AS_OF, state,
+                               posts, root + "/ckpt")
+    cols = [f.name for f in POSTS.fields]
+    assert same_rows(out.select(*cols), ingest.ingest_posts(fetches, feeds, jobs.AS_OF).select(*cols))
+    from tickermood.operators import dedupe
+    want_state = dedupe.merge_post_fetches(fetches)
+    got_state = state.read()
+    assert same_rows(got_state, want_state.select(*got_state.columns))
