@@ -154,6 +154,8 @@ class PostStateStore:
             log_base = None
         if version is None:
             version = max(base_v or 0, self.log.current_version() or 0) + 1
+        if base_v is None and log_base is None:
+            return self._first_load(post_fetches.select(*cols), version)
         incoming = _created_month(post_fetches.select(*cols)).persist()
         try:
             pairs = _fetched_month(incoming.select("id", "fetched_at")).dropDuplicates(["id", "fetched_at"]).persist()
@@ -185,6 +187,15 @@ class PostStateStore:
             incoming.unpersist()
         return self.state.read(version).select(*POST_STATE_COLUMNS)
 
+    def _first_load(self, post_fetches: DataFrame, version: int) -> DataFrame:
+        """With nothing stored yet, build the log and the state in one pass each."""
+        cols = [f.name for f in POST_FETCHES.fields]
+        log = _fetched_month(post_fetches.select("id", "fetched_at").dropDuplicates(["id", "fetched_at"]))
+        self.log.write_all(log, version)
+        state = dedupe.merge_post_fetches(post_fetches).select(*cols, "fetch_count", "first_fetched_at")
+        self.state.write_all(_created_month(state), version)
+        return self.state.read(version).select(*POST_STATE_COLUMNS)
+
 
 def run_merge_post_fetches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Upsert all fetched copies into the stored post state (a rerun changes nothing)."""
