@@ -116,3 +116,16 @@ def test_post_ingest_rules(spark):
     wbtc = out["WBTC news"]
     assert wbtc.author == "Deleted" and wbtc.body == "" and wbtc.title_body == "WBTC news\n"
     assert out["a ₿ sign"].currency == "Ethereum"
+
+
+def test_upsert_of_only_failed_responses_keeps_the_table(spark):
+    import tempfile
+    from tickermood.plans import jobs
+    markets = spark.createDataFrame([("BTCUSDT", "BTC", "USDT", None, "TRADING")], MARKETS)
+    store = jobs.candle_store(spark, tempfile.mkdtemp(prefix="candles-"))
+    first = responses(spark, [(1, "BTCUSDT", D(2024, 1, 3), [candle(0), candle(1)])])
+    jobs.upsert_candles(spark, store, first, markets)
+    errors = responses(spark, [(2, "BTCUSDT", D(2024, 1, 4), {"code": -1, "msg": "made-up failure"}),
+                               (3, "BTCUSDT", D(2024, 1, 4, 1), [])])
+    out = jobs.upsert_candles(spark, store, errors, markets)
+    assert out.count() == 2 and store.current_version() == 2

@@ -369,7 +369,8 @@ class IncrementalTable:
         (out.hint("rebalance", "part_year", "part_month").write.mode("errorifexists")
          .partitionBy("part_year", "part_month").parquet(target))
         written = self._written_leaves(target)
-        if check is not None:
+        if check is not None and (written or base_version is None):
+            # An upsert that changed no partition leaves the checked base as it was.
             leaves = [leaf for _y, _m, leaf in written]
             check(self.spark.read.schema(self.schema).parquet(*leaves) if leaves else self.empty())
         replaced = set(touched) | {(wy, wm) for wy, wm, _ in written}
