@@ -155,3 +155,11 @@ def test_named_tables_read_together(spark):
     tables.replace_table(sample(spark), "tests_db.many_a", t)
     got = tables.scan_tables(spark, ["tests_db.many_a"])
     assert list(got) == ["tests_db.many_a"] and got["tests_db.many_a"].count() == 6
+
+
+def test_check_can_allow_an_empty_table(spark):
+    from tickermood.schemas import POSTS_SPEC
+    empty = spark.createDataFrame([], POSTS)
+    quality.assert_table_ok(quality.check_table(empty, POSTS_SPEC), allow_empty=True)
+    with pytest.raises(ValueError):
+        quality.assert_table_ok(quality.check_table(empty, POSTS_SPEC))

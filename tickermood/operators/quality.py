@@ -64,8 +64,14 @@ def check_table(df: DataFrame, spec: TableSpec) -> DataFrame:
     return counts.select(F.inline(F.array(*entries)))
 
 
-def assert_table_ok(report: DataFrame) -> None:
-    """Raise when any check of a ``check_table`` report fails (one small action)."""
-    bad = [r["column_name"] for r in report.where(~F.col("ok")).select("column_name").collect()]
+def assert_table_ok(report: DataFrame, allow_empty: bool = False) -> None:
+    """Raise when any check of a ``check_table`` report fails (one small action).
+
+    With ``allow_empty`` an empty table passes; columns must still be present.
+    """
+    failing = ~F.col("ok")
+    if allow_empty:
+        failing = ~F.col("present") | (F.col("required") & (F.col("null_count") > 0))
+    bad = [r["column_name"] for r in report.where(failing).select("column_name").collect()]
     if bad:
         raise ValueError(f"table check failed for columns: {bad}")

@@ -56,10 +56,11 @@ def table(spark: SparkSession, data_dir: str, name: str, schema: T.StructType, p
     return VersionedTable(spark, S.table_path(spark, data_dir, name), schema, PARTS if partitioned else ())
 
 
-def checker(spec: TableSpec):
-    """A snapshot check: non-empty, declared columns present, required columns non-null."""
+def checker(spec: TableSpec, non_empty: bool = False):
+    """A snapshot check: declared columns present, required columns non-null and,
+    with ``non_empty``, at least one row."""
     def check(df: DataFrame) -> None:
-        quality.assert_table_ok(quality.check_table(df, spec))
+        quality.assert_table_ok(quality.check_table(df, spec), allow_empty=not non_empty)
     return check
 
 
@@ -68,7 +69,7 @@ def checker(spec: TableSpec):
 def store_candles(spark: SparkSession, data_dir: str, candles: DataFrame) -> DataFrame:
     """Replace the stored candles table (later upserts rewrite only the months they touch)."""
     t = candle_store(spark, S.table_path(spark, data_dir, "candles"))
-    return t.read(t.write_all(candles, check=checker(CANDLES_SPEC)))
+    return t.read(t.write_all(candles, check=checker(CANDLES_SPEC, non_empty=True)))
 
 
 def run_ingest_candles(spark: SparkSession, data_dir: str) -> DataFrame:
