@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 import random
 
+import numpy as np
 import pandas as pd
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -226,3 +227,61 @@ def test_series_positions_without_a_series_window(spark):
     split = indicators.chronological_split(df.withColumnRenamed("open_time", "ds"), max_series_rows=10)
     counts = {(r.symbol, r.split): r["count"] for r in split.groupBy("symbol", "split").count().collect()}
     assert counts == {("A", "train"): 80, ("A", "test"): 20, ("B", "train"): 24, ("B", "test"): 6}
+
+
+values = st.one_of(st.none(), st.floats(-50, 50, allow_nan=False).map(lambda v: round(v, 3)))
+
+
+@settings(max_examples=12, deadline=None)
+@given(st.lists(st.tuples(st.integers(0, 400), values), min_size=1, max_size=40))
+def test_resample_matches_pandas(spark, rows):
+    data = [(D(2023, 1, 1) + dt.timedelta(days=d), v) for d, v in rows]
+    df = spark.createDataFrame(data, "date timestamp, v double")
+    got = {r.period: r.mean_value for r in stats.resample_mean(df, "v", "date", "month").collect()}
+    pdf = pd.DataFrame(data, columns=["date", "v"])
+    pdf["period"] = pdf.date + pd.offsets.MonthEnd(0)
+    want = pdf.dropna().groupby("period").v.mean()
+    assert set(got) == {p.to_pydatetime() for p in want.index}
+    for p, m in want.items():
+        assert abs(got[p.to_pydatetime()] - m) < 1e-9
+
+
+@settings(max_examples=12, deadline=None)
+@given(st.lists(st.tuples(st.integers(0, 30), values, values), min_size=1, max_size=30, unique_by=lambda r: r[0]))
+def test_correlation_matches_pandas(spark, rows):
+    c = spark.createDataFrame([("A", D(2024, 1, 1) + dt.timedelta(days=d), D(2024, 1, 1, 23, 59, 59) +
+                                dt.timedelta(days=d), x) for d, x, _ in rows],
+                              "symbol string, open_time timestamp, close_time timestamp, close double")
+    i = spark.createDataFrame([(D(2024, 1, 1) + dt.timedelta(days=d), None if y is None else int(y))
+                               for d, _, y in rows], "date timestamp, value int")
+    got = stats.correlate_pair(c, i).collect()
+    pairs = pd.DataFrame([(x, None if y is None else int(y)) for _, x, y in rows], columns=["x", "y"]).dropna()
+    assert got[0].n_pairs == len(pairs)
+    want = None
+    if len(pairs) >= 2 and pairs.x.std() > 0 and pairs.y.std() > 0:
+        want = float(np.corrcoef(pairs.x, pairs.y.astype(float))[0, 1])
+    r = got[0].r
+    if want is None:
+        assert r is None or abs(r) <= 1 + 1e-9
+    else:
+        assert r is not None and abs(r - want) < 1e-6
+
+
+@settings(max_examples=12, deadline=None)
+@given(st.lists(st.tuples(values, st.one_of(st.none(), st.floats(0, 100, allow_nan=False))), min_size=1, max_size=30))
+def test_volume_profile_matches_pandas(spark, rows):
+    df = spark.createDataFrame([("A", D(2024, 1, 1) + dt.timedelta(days=k), c, v) for k, (c, v) in enumerate(rows)],
+                               "symbol string, open_time timestamp, close double, volume double")
+    got = {r.bin: (r.volume, r.pct) for r in stats.volume_profile(df).collect()}
+    pdf = pd.DataFrame(rows, columns=["close", "volume"]).dropna(subset=["close"])
+    pdf["bin"] = np.round(pdf.close)  # numpy rounds halves to even
+    sums = pdf.groupby("bin").volume.sum(min_count=1)
+    total = sums.sum()
+    assert set(got) == set(sums.index)
+    for b, v in sums.items():
+        gv, gp = got[b]
+        assert (pd.isna(v) and gv is None) or abs(gv - v) < 1e-9
+        if pd.isna(v) or total == 0:
+            assert gp is None
+        else:
+            assert abs(gp - v * 100 / total) < 1e-9
