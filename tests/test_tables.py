@@ -73,16 +73,16 @@ def test_failed_transform_keeps_named_table(spark):
 
 
 def test_failed_check_does_not_commit(spark):
+    from tickermood.schemas import TableSpec
     root = tempfile.mkdtemp(prefix="snap-")
     t = tables.VersionedTable(spark, root + "/c")
     good = sample(spark)
-    v1 = t.write(good)
-
-    def reject(df):
-        raise ValueError("check failed")
-
-    with pytest.raises(ValueError):
-        t.write(good.limit(1), check=reject)
+    spec = TableSpec("sample", good.schema, ("post_id",), ("post_id", "date"))
+    v1 = t.write(good, check=quality.WriteCheck(spec, non_empty=True))
+    with pytest.raises(ValueError, match="date"):
+        t.write(good.withColumn("date", F.lit(None).cast("timestamp")), check=quality.WriteCheck(spec))
+    with pytest.raises(ValueError, match="no rows"):
+        t.write(good.limit(0), check=quality.WriteCheck(spec, non_empty=True))
     assert t.current_version() == v1 and t.read().count() == 6
 
 
@@ -163,3 +163,14 @@ def test_check_can_allow_an_empty_table(spark):
     quality.assert_table_ok(quality.check_table(empty, POSTS_SPEC), allow_empty=True)
     with pytest.raises(ValueError):
         quality.assert_table_ok(quality.check_table(empty, POSTS_SPEC))
+
+
+def test_checks_of_empty_writes(spark):
+    from tickermood.plans import jobs
+    from tickermood.schemas import CANDLES_SPEC
+    t = tables.IncrementalTable(spark, tempfile.mkdtemp(prefix="incr-"), jobs.STORED_CANDLES)
+    empty = spark.createDataFrame([], jobs.STORED_CANDLES)
+    assert t.write_all(empty, check=quality.WriteCheck(CANDLES_SPEC)) == 1 and t.read().count() == 0
+    with pytest.raises(ValueError, match="no rows"):
+        t.write_all(empty, check=quality.WriteCheck(CANDLES_SPEC, non_empty=True))
+    assert t.current_version() == 1

@@ -75,3 +75,40 @@ def assert_table_ok(report: DataFrame, allow_empty: bool = False) -> None:
     bad = [r["column_name"] for r in report.where(failing).select("column_name").collect()]
     if bad:
         raise ValueError(f"table check failed for columns: {bad}")
+
+
+class WriteCheck:
+    """Table checks computed while the table is written, in the same pass.
+
+    ``wrap`` attaches row and null counters to the DataFrame being written
+    (``DataFrame.observe``); ``verify`` reads them once the write finished and
+    raises when a required column holds nulls, a declared column is missing,
+    or (with ``non_empty``) no row was written.  Nothing is read back.
+    """
+
+    def __init__(self, spec: TableSpec, non_empty: bool = False):
+        self.spec = spec
+        self.non_empty = non_empty
+        self._obs = None
+        self._missing: list[str] = []
+
+    def wrap(self, df: DataFrame) -> DataFrame:
+        from pyspark.sql import Observation
+        self._missing = [c for c in self.spec.columns if c not in df.columns]
+        required = [c for c in self.spec.required if c in df.columns]
+        self._obs = Observation(f"check_{self.spec.name}")
+        return df.observe(self._obs, F.count(F.lit(1)).alias("_rows"),
+                          *[F.count_if(F.col(c).isNull()).alias(f"_null_{c}") for c in required])
+
+    def verify(self) -> None:
+        try:
+            metrics = self._obs.get
+        except Exception:
+            # A write that ran no task (empty input) reports no metrics: no rows.
+            metrics = {"_rows": 0}
+        bad = list(self._missing)
+        bad += [k[len("_null_"):] for k, v in metrics.items() if k.startswith("_null_") and v > 0]
+        if self.non_empty and metrics.get("_rows", 0) == 0:
+            bad.append("(no rows)")
+        if bad:
+            raise ValueError(f"table check failed for {self.spec.name}: {bad}")

@@ -56,12 +56,10 @@ def table(spark: SparkSession, data_dir: str, name: str, schema: T.StructType, p
     return VersionedTable(spark, S.table_path(spark, data_dir, name), schema, PARTS if partitioned else ())
 
 
-def checker(spec: TableSpec, non_empty: bool = False):
-    """A snapshot check: declared columns present, required columns non-null and,
-    with ``non_empty``, at least one row."""
-    def check(df: DataFrame) -> None:
-        quality.assert_table_ok(quality.check_table(df, spec), allow_empty=not non_empty)
-    return check
+def checker(spec: TableSpec, non_empty: bool = False) -> quality.WriteCheck:
+    """A snapshot check computed during the write: declared columns present,
+    required columns non-null and, with ``non_empty``, at least one row."""
+    return quality.WriteCheck(spec, non_empty)
 
 
 # ------------------------------------------------------------ ingestion

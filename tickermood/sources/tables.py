@@ -179,9 +179,9 @@ class VersionedTable:
     def write(self, df: DataFrame, version: int | None = None, check=None) -> int:
         """Write ``df`` as snapshot ``version`` (default: the next one) and return it.
 
-        ``check`` receives the written snapshot read back and raises to reject
-        it; the snapshot becomes current only after the write and the check
-        succeeded.
+        ``check`` (a ``quality.WriteCheck``) is computed during the write and
+        verified before the commit; the snapshot becomes current only after
+        the write and the check succeeded.
         """
         if version is None:
             current = self.current_version()
@@ -190,13 +190,15 @@ class VersionedTable:
         out = df
         if self.schema is not None:
             out = out.select(*[F.col(f.name).cast(f.dataType) for f in self.schema.fields])
+        if check is not None:
+            out = check.wrap(out)
         writer_df = out.hint("rebalance", *self.partition_by) if self.partition_by else out
         writer = writer_df.write.mode("errorifexists")
         if self.partition_by:
             writer = writer.partitionBy(*self.partition_by)
         writer.parquet(target)
         if check is not None:
-            check(self._read_folder(target))
+            check.verify()
         fs, jpath = _fs(self.spark, f"{target}/{COMMIT_MARKER}")
         fs.create(jpath, False).close()
         return version
@@ -355,8 +357,8 @@ class IncrementalTable:
         """Write ``df`` as the new content of the ``touched`` partitions (plus any
         partition it holds rows for) on top of snapshot ``base_version``.
 
-        ``check`` receives the written rows and raises to reject them before
-        the snapshot is committed.
+        ``check`` (a ``quality.WriteCheck``) is computed over the written rows
+        during the write and verified before the snapshot is committed.
         """
         if version is None:
             current = self.current_version()
@@ -366,13 +368,14 @@ class IncrementalTable:
         y, m = self.partition_cols
         out = (df.select(*[F.col(f.name).cast(f.dataType) for f in self.schema.fields])
                .withColumn("part_year", F.col(y)).withColumn("part_month", F.col(m)))
+        if check is not None:
+            out = check.wrap(out)
         (out.hint("rebalance", "part_year", "part_month").write.mode("errorifexists")
          .partitionBy("part_year", "part_month").parquet(target))
         written = self._written_leaves(target)
         if check is not None and (written or base_version is None):
             # An upsert that changed no partition leaves the checked base as it was.
-            leaves = [leaf for _y, _m, leaf in written]
-            check(self.spark.read.schema(self.schema).parquet(*leaves) if leaves else self.empty())
+            check.verify()
         replaced = set(touched) | {(wy, wm) for wy, wm, _ in written}
         kept = [e for e in self.entries(base_version) if (e[0], e[1]) not in replaced]
         manifest = f"{self.path}/snapshots/v{version:08d}-{attempt}"
