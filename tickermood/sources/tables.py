@@ -138,27 +138,34 @@ class VersionedTable:
         self.schema = schema
         self.partition_by = tuple(partition_by)
 
-    def _attempts(self) -> dict[int, str]:
-        """Committed attempt folder per snapshot number (the last one written wins)."""
-        found: dict[int, str] = {}
-        for name in sorted(list_children(self.spark, self.path)):
+    def _candidates(self) -> list[tuple[int, str]]:
+        """(version, folder name) of every attempt, newest first (one listing)."""
+        found = []
+        for name in list_children(self.spark, self.path):
             m = _VERSION.match(name)
-            if m and path_exists(self.spark, f"{self.path}/{name}/{COMMIT_MARKER}"):
-                found[int(m.group(1))] = name
-        return found
+            if m:
+                found.append((int(m.group(1)), name))
+        return sorted(found, reverse=True)
+
+    def _committed(self, name: str) -> bool:
+        return path_exists(self.spark, f"{self.path}/{name}/{COMMIT_MARKER}")
 
     def version_path(self, version: int) -> str:
-        attempts = self._attempts()
-        if version not in attempts:
-            raise FileNotFoundError(f"snapshot {version} of {self.path} is not committed")
-        return f"{self.path}/{attempts[version]}"
+        for v, name in self._candidates():
+            if v == version and self._committed(name):
+                return f"{self.path}/{name}"
+        raise FileNotFoundError(f"snapshot {version} of {self.path} is not committed")
 
     def committed_versions(self) -> list[int]:
-        return sorted(self._attempts())
+        return sorted({v for v, name in self._candidates() if self._committed(name)})
 
     def current_version(self, at_most: int | None = None) -> int | None:
-        versions = [v for v in self.committed_versions() if at_most is None or v <= at_most]
-        return versions[-1] if versions else None
+        """The newest committed snapshot (at most ``at_most``); checks markers
+        from the newest attempt down and stops at the first committed one."""
+        for v, name in self._candidates():
+            if (at_most is None or v <= at_most) and self._committed(name):
+                return v
+        return None
 
     def exists(self) -> bool:
         return self.current_version() is not None
@@ -294,28 +301,40 @@ class IncrementalTable:
         self._manifests: dict[int, list] = {}
 
     # snapshots
-    def _snapshots(self) -> dict[int, str]:
+    def _candidates(self) -> list[tuple[int, str]]:
+        """(version, manifest folder) of every attempt, newest first (one listing)."""
         root = f"{self.path}/snapshots"
-        found: dict[int, str] = {}
-        for name in sorted(list_children(self.spark, root)):
+        found = []
+        for name in list_children(self.spark, root):
             m = _SNAPSHOT.match(name)
-            if m and path_exists(self.spark, f"{root}/{name}/{COMMIT_MARKER}"):
-                found[int(m.group(1))] = f"{root}/{name}"
-        return found
+            if m:
+                found.append((int(m.group(1)), f"{root}/{name}"))
+        return sorted(found, reverse=True)
+
+    def _committed(self, folder: str) -> bool:
+        return path_exists(self.spark, f"{folder}/{COMMIT_MARKER}")
+
+    def _manifest_folder(self, version: int) -> str:
+        for v, folder in self._candidates():
+            if v == version and self._committed(folder):
+                return folder
+        raise FileNotFoundError(f"snapshot {version} of {self.path} is not committed")
 
     def committed_versions(self) -> list[int]:
-        return sorted(self._snapshots())
+        return sorted({v for v, folder in self._candidates() if self._committed(folder)})
 
     def current_version(self, at_most: int | None = None) -> int | None:
-        versions = [v for v in self.committed_versions() if at_most is None or v <= at_most]
-        return versions[-1] if versions else None
+        for v, folder in self._candidates():
+            if (at_most is None or v <= at_most) and self._committed(folder):
+                return v
+        return None
 
     def entries(self, version: int | None) -> list[tuple[int | None, int | None, str]]:
         """The live partitions of a snapshot (one small row each)."""
         if version is None:
             return []
         if version not in self._manifests:
-            folder = self._snapshots()[version]
+            folder = self._manifest_folder(version)
             rows = json.loads(read_small_file(self.spark, f"{folder}/manifest.json").decode("utf-8"))
             self._manifests[version] = [(r[0], r[1], r[2]) for r in rows]
         return list(self._manifests[version])
