@@ -68,70 +68,84 @@ def _scored(spark, data_dir) -> DataFrame:
 # ------------------------------------------------------------ sources
 
 def read_candle_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every candle array of every saved response, fields named by position and kept as text."""
     return payloads.read_candle_payloads(_raw(spark, data_dir, "candle_responses"))
 
 
 def read_index_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every reading of every saved index response, fields kept as the feed's strings."""
     return payloads.read_index_payloads(_raw(spark, data_dir, "index_responses"))
 
 
 def read_post_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The post dumps of one forum, with the fields the posts job uses."""
     return payloads.read_post_payloads(_raw(spark, data_dir, "post_fetches"), SAMPLE_FORUM)
 
 
 # ------------------------------------------------------- projections
 
 def normalize_candles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Exploded candle fields typed: whole-second UTC times, finite doubles, trade count."""
     return normalize.normalize_candles(read_candle_payloads(spark, data_dir))
 
 
 def normalize_index(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Exploded readings typed: strict day-first date, integer value, class as given."""
     return normalize.normalize_index(read_index_payloads(spark, data_dir))
 
 
 def normalize_posts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Post dumps under the posts table's names, with the creation day as a timestamp."""
     return normalize.normalize_posts(_raw(spark, data_dir, "post_fetches"))
 
 
 def fill_post_defaults(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Author 'Deleted' when missing and an empty body when missing, per fetched row."""
     p = _raw(spark, data_dir, "post_fetches")
     return p.select("id", "fetched_at", X.fill_author(F.col("author")).alias("author"),
                     X.fill_body(F.col("selftext")).alias("body"))
 
 
 def combine_title_body(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The classifier's text per fetched row: the title, a newline and the body."""
     p = _raw(spark, data_dir, "post_fetches")
     return p.select("id", "fetched_at", X.combine_title_body(F.col("title"), F.col("selftext")).alias("title_body"))
 
 
 def tag_currency(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The currency each fetched post mentions, first matching rule wins."""
     p = _raw(spark, data_dir, "post_fetches")
     return p.select("id", "fetched_at", X.tag_currency(F.col("title"), F.col("selftext")).alias("currency"))
 
 
 def filter_keywords(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fetched rows whose title contains a tracked keyword, ignoring case."""
     p = _raw(spark, data_dir, "post_fetches")
     return filters.filter_keywords(p.select("id", "fetched_at", "title"), X.DEFAULT_KEYWORDS)
 
 
 def filter_recent(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fetched rows created within the last six thirty-day months before the run time."""
     p = _raw(spark, data_dir, "post_fetches")
     return filters.filter_recent(p.select("id", "fetched_at", "created_utc"), AS_OF, RECENT_MONTHS)
 
 
 def filter_day_range(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fetched rows created on the dashboard's days, the whole last day included."""
     p = _raw(spark, data_dir, "post_fetches")
     return filters.filter_day_range(p.select("id", "fetched_at", "created_utc"),
                                     SUMMARY_START_DAY, SUMMARY_END_DAY, "created_utc")
 
 
 def filter_since(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Typed candle rows of the tracked symbols from their start day on."""
     rows = normalize_candles(spark, data_dir)
     return filters.filter_since(rows, TRACKED_SYMBOLS, TRACKED_SINCE).select(
         "response_id", "item", "symbol", "open_time", "close")
 
 
 def filter_time_range(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Candles between two inclusive time bounds."""
     c = _candles(spark, data_dir).select("symbol", "open_time", "close")
     return filters.filter_time_range(c, MONTH_RANGE_START, MONTH_RANGE_END, "open_time")
 
@@ -139,6 +153,7 @@ def filter_time_range(spark: SparkSession, data_dir: str) -> DataFrame:
 # -------------------------------------------------------------- scalars
 
 def epoch_millis_to_time(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Candle open and close times from epoch milliseconds, milliseconds dropped."""
     rows = read_candle_payloads(spark, data_dir)
     return rows.select("response_id", "item",
                        TM.epoch_millis_to_time(F.col("open_time_ms")).alias("open_time"),
@@ -146,31 +161,37 @@ def epoch_millis_to_time(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def to_utc_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Creation and fetch times of every fetched row truncated to their UTC day."""
     p = _raw(spark, data_dir, "post_fetches")
     return p.select("id", "fetched_at", TM.epoch_seconds_to_day(F.col("created_utc")).alias("created_day"),
                     TM.timestamp_to_day(F.col("fetched_at")).alias("fetched_day"))
 
 
 def parse_day_first(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The date of every index reading, null when the text is not a real dd-MM-yyyy day."""
     rows = read_index_payloads(spark, data_dir)
     return rows.select("response_id", "item", "timestamp", TM.parse_day_first(F.col("timestamp")).alias("date"))
 
 
 def add_year_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The year and month partition columns of every candle."""
     c = _candles(spark, data_dir).select("symbol", "open_time")
     return TM.with_year_month(c, "open_time")
 
 
 def days_since(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whole days from each market's start date to the run date: the history to request."""
     m = _raw(spark, data_dir, "markets")
     return m.select("symbol", "start_date", TM.days_since(F.col("start_date"), AS_OF).alias("days"))
 
 
 def gauge_percent(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The daily mean positive score as a gauge: percentage, remainder and sign."""
     return stats.gauge_table(_scored(spark, data_dir))
 
 
 def signed_percent(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each candle metric's correlation with the index as magnitude, remainder and signed percent."""
     return stats.signed_percent_table(correlate_metrics(spark, data_dir))
 
 
@@ -183,50 +204,60 @@ def ingest_candles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def candle_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The candle responses and candles that ingestion quarantines, with the reason."""
     return ingest.candle_rejects(_raw(spark, data_dir, "candle_responses"))
 
 
 def ingest_index(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ingest index responses, quarantine bad readings, check and replace the stored index table."""
     from tickermood.plans import jobs
     return jobs.run_ingest_index(spark, data_dir).select(*INDEX_COLS)
 
 
 def index_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The index responses and readings that ingestion rejects, with the reason."""
     return ingest.index_rejects(_raw(spark, data_dir, "index_responses"))
 
 
 def ingest_posts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ingest post dumps under each forum's settings, check and replace the stored posts table."""
     from tickermood.plans import jobs
     return jobs.run_ingest_posts(spark, data_dir).select(*POST_COLS)
 
 
 def merge_post_fetches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Upsert every fetched copy into the stored post state: newest copy, fetch count, first fetch."""
     from tickermood.plans import jobs
     return jobs.run_merge_post_fetches(spark, data_dir)
 
 
 def newest_posts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each listed forum's newest posts up to its limit, with their rank."""
     state = dedupe.latest_fetch_per_post(_raw(spark, data_dir, "post_fetches"))
     top = ingest.newest_posts(state, _raw(spark, data_dir, "forum_feeds"))
     return top.select("id", "subreddit", "created_utc", F.col("rank").cast("int").alias("rank"))
 
 
 def dedupe_titles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One fetched row per exact title: earliest day, then smallest id, then latest fetch."""
     rows = normalize.normalize_posts(_raw(spark, data_dir, "post_fetches"))
     return dedupe.dedupe_titles(rows).select("title", "post_id", "date", "fetched_at", "score")
 
 
 def latest_index_days(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 464 latest daily index readings."""
     idx = _index(spark, data_dir).select("date", "value", "classification")
     return ranking.latest_rows(idx, "date", LATEST_INDEX_DAYS)
 
 
 def sort_by_time(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The index in date order with each reading's position."""
     idx = _index(spark, data_dir).select("date", "value", "classification")
     return ranking.sort_by_time(idx, "date")
 
 
 def conform_schema(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Index readings given the stored index schema: typed columns and a null JSON column."""
     rows = read_index_payloads(spark, data_dir)
     quality.require_columns(rows, ["timestamp", "value", "value_classification"], "index readings")
     shaped = rows.select(TM.parse_day_first(F.col("timestamp")).alias("date"), F.col("value"),
@@ -235,81 +266,98 @@ def conform_schema(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def check_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A column-by-column report on the typed candle rows: present, required, nulls, ok."""
     return quality.check_table(normalize_candles(spark, data_dir), CANDLES_SPEC)
 
 
 # ----------------------------------------------------------- analytics
 
 def join_on_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each candle paired with the index reading of its close day."""
     return joins.join_on_day(_candles(spark, data_dir), _index(spark, data_dir))
 
 
 def correlate_pair(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per symbol, the Pearson correlation of the close with the index."""
     return stats.correlate_pair(_candles(spark, data_dir), _index(spark, data_dir))
 
 
 def correlate_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per symbol, the correlation of open, high, low, close and volume with the index."""
     return stats.correlate_metrics(_candles(spark, data_dir), _index(spark, data_dir))
 
 
 def resample_mean(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The monthly mean index value, labelled by the month's last day."""
     return stats.resample_mean(_index(spark, data_dir), "value", "date", "month")
 
 
 def volume_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Volume per whole-number price level and its share, per symbol, over 2024."""
     c = filters.filter_time_range(_candles(spark, data_dir), CHART_START, CHART_END, "open_time")
     return stats.volume_profile(c).select("symbol", "bin", "volume", "pct")
 
 
 def index_range_mean(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The mean index value over the dashboard's days."""
     return stats.index_range_mean(_index(spark, data_dir), SUMMARY_START_DAY, SUMMARY_END_DAY)
 
 
 def sentiment_range_mean(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The mean of the daily positive-score means over the dashboard's days."""
     return stats.sentiment_range_mean(_scored(spark, data_dir), SUMMARY_START_DAY, SUMMARY_END_DAY)
 
 
 def scale_to_percent(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each symbol's close, times 100 when every close is a fraction."""
     c = _candles(spark, data_dir).select("symbol", "open_time", "close")
     return stats.scale_to_percent(c, "close", ["symbol"], "value").select("symbol", "open_time", "value")
 
 
 def sentiment_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The daily positive score per currency, in percent."""
     return stats.sentiment_timeline(_scored(spark, data_dir))
 
 
 def daily_sentiment_percent(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The daily positive score over all posts, in percent: the dashboard's sentiment panel."""
     return stats.daily_sentiment_percent(_scored(spark, data_dir))
 
 
 def previous_close(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each candle's previous close in its series."""
     c = _candles(spark, data_dir).select("symbol", "open_time", "close")
     return indicators.previous_close(c, max_series_rows=indicators.DAILY_SERIES)
 
 
 def classify_candles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each candle's up flag (against the previous close) and hollow flag (against its open)."""
     c = _candles(spark, data_dir).select("symbol", "open_time", "open", "close")
     return indicators.classify_candles(c, max_series_rows=indicators.DAILY_SERIES).select(
         "symbol", "open_time", "is_up", "is_hollow")
 
 
 def moving_averages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 10-, 20- and 30-row trailing means of the close per symbol."""
     c = _candles(spark, data_dir).select("symbol", "open_time", "close")
     return indicators.moving_averages(c, max_series_rows=indicators.DAILY_SERIES).select(
         "symbol", "open_time", "ma_10", "ma_20", "ma_30")
 
 
 def volume_share(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each candle's share of its symbol's total volume, in percent."""
     c = _candles(spark, data_dir).select("symbol", "open_time", "volume")
     return indicators.volume_share(c).select("symbol", "open_time", "volume_pct")
 
 
 def candle_indicators(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The candle chart's table over 2024: previous close, flags, volume share, moving averages."""
     table, _profile = indicators.candle_indicators(_candles(spark, data_dir), CHART_START, CHART_END)
     return table
 
 
 def market_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The headline figures: correlations, and the index and sentiment means over the dashboard's days."""
     return stats.market_summary(_candles(spark, data_dir), _index(spark, data_dir), _scored(spark, data_dir),
                                 SUMMARY_START_DAY, SUMMARY_END_DAY)
 
@@ -322,6 +370,7 @@ def _post_texts(spark, data_dir) -> DataFrame:
 
 
 def score_text(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A label and confidence for every fetched post's text from the stand-in classifier."""
     scored = sentiment.score_text(_post_texts(spark, data_dir), "text")
     return scored.select("id", "fetched_at", "label", "confidence")
 
@@ -342,11 +391,13 @@ def score_with_fallback(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def sentiment_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The sentiment name and positive and negative scores of every fetched post's text."""
     scored = sentiment.score_text(_post_texts(spark, data_dir), "text")
     return sentiment.sentiment_scores(scored, ["id", "fetched_at"])
 
 
 def enrich_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score every post and replace the stored scored posts table, reporting failures."""
     from tickermood.plans import jobs
     return jobs.run_enrich_sentiment(spark, data_dir).select(*SCORED_COLS)
 
@@ -359,32 +410,38 @@ def _series(spark, data_dir) -> DataFrame:
 
 
 def prepare_series(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The forecast input per symbol: close time as ds and close as y."""
     from tickermood.operators.forecast import spark_ops as FO
     return FO.prepare_series(_candles(spark, data_dir))
 
 
 def chronological_split(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each daily series split in time order into its first 80% and the rest."""
     return indicators.chronological_split(_series(spark, data_dir), max_series_rows=indicators.DAILY_SERIES).select(
         "symbol", "ds", "y", "split")
 
 
 def future_frame(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each series' times plus its forecast horizon of further daily steps."""
     from tickermood.operators.forecast import spark_ops as FO
     return FO.future_frame(_series(spark, data_dir))
 
 
 def fit_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row of fitted model coefficients per symbol, default prior scales."""
     from tickermood.operators.forecast import spark_ops as FO
     return FO.fit_forecast(_series(spark, data_dir)).select("symbol", *FO.PUBLIC_MODEL_COLUMNS)
 
 
 def predict_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Predictions with an 80% band for every history and future time of each symbol."""
     from tickermood.operators.forecast import spark_ops as FO
     series = _series(spark, data_dir)
     return FO.predict_forecast(FO.fit_forecast(series), FO.future_frame(series), series)
 
 
 def backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rolling-origin backtest predictions of each symbol's training rows."""
     from tickermood.operators.forecast import spark_ops as FO
     from tickermood.plans.forecasting import training_rows
     from tickermood.plans import jobs
@@ -394,30 +451,35 @@ def backtest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def tune_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every tuning trial's loss per symbol and the chosen prior scales."""
     from tickermood.operators.forecast import spark_ops as FO
     from tickermood.plans.forecasting import training_rows
     return FO.tune_forecast(training_rows(_series(spark, data_dir)))
 
 
 def linear_trend_fit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A least-squares straight-line forecast per symbol."""
     from tickermood.operators.forecast import spark_ops as FO
     series = _series(spark, data_dir)
     return FO.linear_trend_fit(series, FO.future_frame(series))
 
 
 def forecast_prices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tune, fit and predict every symbol and replace the stored forecast table."""
     from tickermood.plans import jobs
     return jobs.run_forecast_prices(spark, data_dir).select(
         "symbol", "ds", "y", "yhat", "yhat_lower", "yhat_upper", "year", "month")
 
 
 def forecast_30_days(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The forecast with exactly thirty daily steps past each series' history."""
     from tickermood.plans import jobs
     return jobs.run_forecast_prices(spark, data_dir, periods=30, table_name="forecast_30_days").select(
         "symbol", "ds", "y", "yhat", "yhat_lower", "yhat_upper", "year", "month")
 
 
 def split_history_future(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The forecast split into history rows (actuals) and future rows (predictions)."""
     from tickermood.plans.forecasting import split_history_future as split
     return split(forecast_prices(spark, data_dir))
 
@@ -480,6 +542,7 @@ def rewrite_in_place(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def daily_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the whole daily refresh and report each stored table's row count."""
     from tickermood.plans import jobs
     return jobs.daily_refresh(spark, data_dir)
 
@@ -487,20 +550,24 @@ def daily_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
 # --------------------------------------------------------------- streaming
 
 def stream_candle_upserts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stream the candle responses into the candles table and return it."""
     from tickermood.streaming import upserts
     return upserts.stream_candle_upserts(spark, data_dir)
 
 
 def stream_index_upserts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stream the index responses into the index table and return it."""
     from tickermood.streaming import upserts
     return upserts.stream_index_upserts(spark, data_dir)
 
 
 def stream_post_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stream the post dumps into the posts table and return it."""
     from tickermood.streaming import upserts
     return upserts.stream_post_ingest(spark, data_dir)
 
 
 def stream_post_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stream the post dumps into the scored posts table and return it."""
     from tickermood.streaming import upserts
     return upserts.stream_post_scoring(spark, data_dir)
