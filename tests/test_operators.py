@@ -285,3 +285,11 @@ def test_volume_profile_matches_pandas(spark, rows):
             assert gp is None
         else:
             assert abs(gp - v * 100 / total) < 1e-9
+
+
+def test_positions_with_tied_times_are_stable(spark):
+    rows = [(D(2024, 1, 1 + i // 3), i % 5) for i in range(60)]
+    df = spark.createDataFrame(rows, "date timestamp, v int").repartition(4)
+    a = sorted(tuple(r) for r in ranking.sort_by_time(df, "date").collect())
+    b = sorted(tuple(r) for r in ranking.sort_by_time(df.repartition(7), "date").collect())
+    assert a == b and [r[0] for r in a] == list(range(1, 61))

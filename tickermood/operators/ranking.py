@@ -42,7 +42,11 @@ def sort_by_time(df: DataFrame, time_col: str, pos_col: str = "pos") -> DataFram
     partition count) is turned into running offsets and joined back.  No step
     moves the whole table into one partition.
     """
-    ordered = df.repartitionByRange(F.col(time_col).asc()).sortWithinPartitions(F.col(time_col).asc())
+    # Every other column breaks ties, so the order (and a retried task's
+    # positions) is the same on every run.
+    order = [F.col(time_col).asc()] + [F.col(c).asc() for c, t in df.dtypes
+                                       if c != time_col and not t.startswith("map")]
+    ordered = df.repartitionByRange(*order).sortWithinPartitions(*order)
     tagged = ordered.withColumn("_pid", F.spark_partition_id()).withColumn(
         "_local", F.monotonically_increasing_id())
     tagged = tagged.withColumn("_local", F.col("_local") - F.shiftleft(F.col("_pid").cast("long"), 33))

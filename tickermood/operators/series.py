@@ -37,7 +37,10 @@ def longest_series(df: DataFrame, keys: Sequence[str]) -> int:
 def series_positions(df: DataFrame, keys: Sequence[str], time_col: str, pos_col: str = "_pos") -> DataFrame:
     """1-based position of every row within its series in time order."""
     keys = list(keys)
-    ordered = df.repartitionByRange(*keys, time_col).sortWithinPartitions(*keys, time_col)
+    # Every other column breaks ties in time, so positions are the same on every run.
+    order = [*keys, time_col] + [c for c, t in df.dtypes
+                                 if c not in keys and c != time_col and not t.startswith("map")]
+    ordered = df.repartitionByRange(*order).sortWithinPartitions(*order)
     tagged = (ordered.withColumn("_pid", F.spark_partition_id())
               .withColumn("_li", F.monotonically_increasing_id())
               .withColumn("_li", F.col("_li") - F.shiftleft(F.col("_pid").cast("long"), 33)))
