@@ -120,3 +120,21 @@ def test_post_stream_resumes_from_checkpoint(spark, small_dir):
     want_state = dedupe.merge_post_fetches(fetches)
     got_state = state.read()
     assert same_rows(got_state, want_state.select(*got_state.columns))
+
+
+def test_rescoring_keeps_unchanged_posts(spark, small_dir):
+    from pyspark.sql import functions as F
+    from tickermood.operators.sentiment import text_length_scorer
+    from tickermood.schemas import SCORED_POSTS
+    posts = ingest.ingest_posts(read_raw(spark, small_dir, "post_fetches"),
+                                read_raw(spark, small_dir, "forum_feeds"), jobs.AS_OF).cache()
+    scored, _ = jobs.score_posts(posts)
+    scored = scored.cache()
+    same, obs = U.rescore_changed(scored, posts, text_length_scorer)
+    cols = [f.name for f in SCORED_POSTS.fields]
+    assert same_rows(same.select(*cols), scored.select(*cols)) and obs.get["scored_rows"] == 0
+    some = posts.limit(5).select("title")
+    mixed = posts.join(some, "title", "left_anti").unionByName(
+        posts.join(some, "title", "left_semi").withColumn("body", F.lit(None).cast("string")))
+    _, obs2 = U.rescore_changed(scored, mixed, text_length_scorer)
+    assert obs2.get["scored_rows"] == 5

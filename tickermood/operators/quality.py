@@ -96,7 +96,8 @@ class WriteCheck:
         from pyspark.sql import Observation
         self._missing = [c for c in self.spec.columns if c not in df.columns]
         required = [c for c in self.spec.required if c in df.columns]
-        self._obs = Observation(f"check_{self.spec.name}")
+        import uuid
+        self._obs = Observation(f"check_{self.spec.name}_{uuid.uuid4().hex[:8]}")
         return df.observe(self._obs, F.count(F.lit(1)).alias("_rows"),
                           *[F.count_if(F.col(c).isNull()).alias(f"_null_{c}") for c in required])
 

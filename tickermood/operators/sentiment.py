@@ -179,8 +179,12 @@ def sentiment_scores(scored: DataFrame, keep: Sequence[str], label_col: str = "l
 
 
 def observe_failures(df: DataFrame, failed_col: str = "failed", name: str = "scoring") -> tuple[DataFrame, Observation]:
-    """Attach a failed-row counter; read it with ``observation.get`` after an action."""
-    obs = Observation(name)
+    """Attach a failed-row counter; read it with ``observation.get`` after an action.
+
+    Each call gets its own metric name, so a plan may combine several scored frames.
+    """
+    import uuid
+    obs = Observation(f"{name}_{uuid.uuid4().hex[:8]}")
     return df.observe(obs, F.count_if(F.col(failed_col)).alias("failed_rows"),
                       F.count(F.lit(1)).alias("scored_rows")), obs
 

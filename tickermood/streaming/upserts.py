@@ -126,13 +126,26 @@ def stream_index_upserts(spark: SparkSession, data_dir: str, max_files_per_trigg
 
 # -------------------------------------------------------------------- posts
 
+def _same_post(cols: list[str]):
+    """Join condition for identical post rows: title and a row fingerprint as
+    equi-keys, then every column compared null-safely (so the match is exact)."""
+    cond = (F.col("l.title") == F.col("r.title")) & (F.col("l._fp") == F.col("r._fp"))
+    for c in cols:
+        cond = cond & F.col(f"l.{c}").eqNullSafe(F.col(f"r.{c}"))
+    return cond
+
+
 def rescore_changed(stored_scored: DataFrame, posts: DataFrame, scorer_factory) -> tuple[DataFrame, object]:
     """Scored rows for ``posts``: unchanged rows keep their stored scores, new or
     changed rows (any post column differs) are scored again."""
     cols = [f.name for f in POSTS.fields]
-    kept = stored_scored.join(posts.select(*cols), cols, "left_semi")
-    todo = posts.select(*cols).join(stored_scored.select(*cols), cols, "left_anti")
-    fresh, obs = jobs.score_posts(todo, scorer_factory)
+    fingerprint = F.xxhash64(*[F.col(c) for c in cols]).alias("_fp")
+    stored = stored_scored.select("*", fingerprint).alias("l")
+    current = posts.select(*cols, fingerprint).alias("r")
+    kept = stored.join(current, _same_post(cols), "left_semi").select(*[f"l.{c}" for c in
+                                                                          [f.name for f in SCORED_POSTS.fields]])
+    todo = current.join(stored, _same_post(cols), "left_anti")
+    fresh, obs = jobs.score_posts(todo.select(*[f"r.{c}" for c in cols]), scorer_factory)
     all_cols = [f.name for f in SCORED_POSTS.fields]
     return kept.select(*all_cols).unionByName(fresh.select(*all_cols)), obs
 
