@@ -2,8 +2,8 @@
 
 from __future__ import annotations
 
-import itertools
-import os
+import functools
+import struct
 import zlib
 from collections.abc import Callable, Iterator
 
@@ -19,35 +19,42 @@ GROUP_PIECES = 8_000
 #: Rounds in which groups above their bound exchange documents.
 ROUNDS = 4
 #: White-space separated words whose ids a worker remembers.
-KNOWN_WORDS = 400_000
+KNOWN_WORDS = 800_000
 
 
-class WordEncoder:
-    """Token ids as little-endian 32-bit numbers, by a tokenizer that drops white space.
+class WordIds(dict):
+    """Token ids of words, as little-endian 32-bit numbers, encoded when first asked for.
 
-    No token of such a tokenizer spans white space, so the ids of a text are those of its
-    words, and each distinct word is encoded once.
+    For a tokenizer that drops white space and case and keeps letters and signs apart: its
+    tokens never span white space, so the ids of a text are those of its words.  A full
+    memory keeps the words met first, which are the frequent ones.
     """
 
     def __init__(self, spec: str):
         from tokenizers import Tokenizer
 
-        self.tokenizer, self.known = Tokenizer.from_str(spec), {}
+        self.tokenizer = Tokenizer.from_str(spec)
 
-    def encode(self, texts: list[str]) -> Iterator[bytes]:
-        words = [t.encode().split() for t in texts]
-        new = set(itertools.chain.from_iterable(words)).difference(self.known)
-        if len(self.known) + len(new) > KNOWN_WORDS:
-            self.known = {}
-            new = set(itertools.chain.from_iterable(words))
-        new = list(new)
-        for at in range(0, len(new), 10_000):
-            part = new[at:at + 10_000]
-            encoded = self.tokenizer.encode_batch_fast([w.decode() for w in part], add_special_tokens=False)
-            self.known.update((w, np.array(e.ids, "<u4").tobytes()) for w, e in zip(part, encoded))
-        known = self.known
-        for text in words:
-            yield b"".join([known[w] for w in text])
+    def __missing__(self, word: bytes) -> bytes:
+        if word.isalpha():  # ASCII letters alone need no splitting, so the model takes them as they are
+            ids = [t.id for t in self.tokenizer.model.tokenize(word.lower().decode())]
+        elif word[-1:] in b".," and word[:-1].isalpha():
+            return self[word[:-1]] + self[word[-1:]]
+        else:
+            ids = self.tokenizer.encode(word.decode(), add_special_tokens=False).ids
+        found = struct.pack(f"<{len(ids)}I", *ids)
+        if len(self) < KNOWN_WORDS:
+            self[word] = found
+        return found
+
+    def encode(self, text: str) -> bytes:
+        return b"".join(map(self.__getitem__, text.encode().split()))
+
+
+@functools.lru_cache(maxsize=1)
+def _word_ids(spec: str) -> WordIds:
+    """The worker's own, kept from task to task."""
+    return WordIds(spec)
 
 
 def token_pieces(docs: DataFrame, tokenizer_file: str, end_id: int, capacity: int, id_col: str = "doc_id",
@@ -63,12 +70,11 @@ def token_pieces(docs: DataFrame, tokenizer_file: str, end_id: int, capacity: in
     end = np.array([end_id], "<u4").tobytes()
 
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        encoder = WordEncoder(spec.value)
+        known = _word_ids(spec.value)
         for batch in batches:
             rows = []
-            for doc_id, ids in zip(batch["id"], encoder.encode(batch["text"].tolist())):
-                ids += end
+            for doc_id, text in zip(batch["id"], batch["text"]):
+                ids = known.encode(text) + end
                 for piece, at in enumerate(range(0, len(ids), 4 * capacity)):
                     part = ids[at:at + 4 * capacity]
                     rows.append((doc_id, piece, at // 4, len(part) // 4, zlib.crc32(part)))
