@@ -204,3 +204,32 @@ def test_backtest_rows_follow_the_cutoff_rule(spark):
     assert got.yhat.notna().all()
     got_rows = sorted((r.symbol, r.cutoff.to_pydatetime(), r.ds.to_pydatetime(), r.y) for r in got.itertuples())
     assert got_rows == brute_folds(df.toPandas())
+
+
+def test_fit_is_converged(monkeypatch):
+    """A tolerance a hundred times finer hardly moves the forecast."""
+    rng = np.random.default_rng(4)
+    times = 1.6e9 + np.arange(300) * 86400.0
+    y = np.exp(np.cumsum(rng.normal(0, 0.03, 300)))
+    ahead = times[-1] + np.arange(1, 31) * 86400.0
+    priors = [(c, s) for _, c, s in FO.candidate_priors(12)]
+
+    def forecasts():
+        lay, scale, fits = M.fit_many(times, y, priors)
+        return np.array([M.predict(ahead, lay, scale, f) for f in fits])
+
+    usual = forecasts()
+    monkeypatch.setattr(M, "_TOLERANCE", 1e-7)
+    assert np.abs(usual / forecasts() - 1).max() < 0.005
+
+
+def test_every_series_has_one_chosen_setting(spark):
+    day = dt.datetime(2024, 1, 1)
+    rows = [("ZERO", day + dt.timedelta(days=k), 0.0) for k in range(200)]
+    rows += [("SHORT", day + dt.timedelta(days=k), 1.0 + k) for k in range(5)]
+    rows += [("LINE", day + dt.timedelta(days=k), 10.0 + k) for k in range(150)]
+    # No rows in any test window.
+    rows += [("GAP", day + dt.timedelta(days=k), 5.0) for k in [*range(61), 200]]
+    got = FO.tune_forecast(spark.createDataFrame(rows, "symbol string, ds timestamp, y double"), n_trials=3).collect()
+    assert sorted(r.symbol for r in got if r.chosen) == ["GAP", "LINE", "SHORT", "ZERO"]
+    assert {r.trial for r in got if r.symbol == "ZERO"} == {0} and {r.trial for r in got if r.symbol == "LINE"} == {1, 2, 3}

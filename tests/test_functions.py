@@ -119,3 +119,14 @@ def test_gauge_and_signed_percent(spark):
     r = spark.createDataFrame([(-0.25,), (None,)], "v double").select(mag, rest, signed, pos).collect()
     assert tuple(r[0]) == (25.0, 75.0, -25.0, False)
     assert tuple(r[1]) == (None, None, None, None)
+
+
+def test_numbers_and_dates_of_other_shapes_are_null(spark):
+    from tickermood.functions.numbers import finite_double
+    from tickermood.functions.time import loose_date
+    texts = ["1.5", "-2e3", ".5", " 7 ", "1.5d", "1.5f", "0x1p3", "NaN", "", "1e999"]
+    got = spark.createDataFrame([(t,) for t in texts], "t string").select(finite_double(F.col("t")).alias("v")).collect()
+    assert [r.v for r in got] == [1.5, -2000.0, 0.5, 7.0] + [None] * 6
+    days = ["2023-7-1", "2023-07-01", "2023", "2023-07-01 foo", "2023-02-30", None]
+    got = spark.createDataFrame([(t,) for t in days], "t string").select(loose_date(F.col("t")).cast("string").alias("v")).collect()
+    assert [r.v for r in got] == ["2023-07-01", "2023-07-01", None, None, None, None]

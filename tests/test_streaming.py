@@ -7,6 +7,8 @@ import os
 import random
 import tempfile
 
+from pyspark.sql import functions as F
+
 from tickermood.plans import ingest
 from tickermood.schemas import CANDLES, SENTIMENT_INDEX, POSTS
 from tickermood.sources.raw import read_raw
@@ -140,3 +142,14 @@ def test_rescoring_keeps_unchanged_posts(spark, small_dir):
     rows = out.join(some, "title", "left_semi").collect()
     assert len(rows) == 5 and all(r.body is None for r in rows)
     assert out.count() == posts.count()
+
+
+def test_quarantine_keeps_the_rejects_of_every_batch(spark, small_dir):
+    responses = read_raw(spark, small_dir, "candle_responses")
+    want = {(r.response_id, r.item) for r in ingest.rejects_from_parsed(ingest.parsed_candles(responses)).collect()}
+    table = VersionedTable(spark, tempfile.mkdtemp(prefix="rejects-") + "/r", jobs.CANDLE_REJECTS)
+    for batch in (0, 1, 2, 2):  # the last one is replayed
+        part = ingest.parsed_candles(responses.where(F.col("response_id") % 3 == batch))
+        U.add_rejects(table, ingest.rejects_from_parsed(part), batch)
+    got = [(r.response_id, r.item) for r in table.read().collect()]
+    assert len(got) == len(want) and set(got) == want

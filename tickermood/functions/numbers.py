@@ -8,7 +8,9 @@ from pyspark.sql import functions as F
 
 def finite_double(text: Column) -> Column:
     """Decimal text to a double; empty, NaN, infinite or unreadable text gives null."""
-    d = text.try_cast("double")
+    # A cast alone would also take Java's forms, such as 1.5d and 0x1p3.
+    shaped = text.rlike(r"^\s*[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\s*$")
+    d = F.when(shaped, text.try_cast("double"))
     return F.when(~F.isnan(d) & (F.abs(d) != F.lit(float("inf"))), d)
 
 

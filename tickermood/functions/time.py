@@ -62,7 +62,7 @@ def with_year_month(df, time_col: str):
 
 def loose_date(text: Column) -> Column:
     """``yyyy-M-d`` text, padded or not, to a date; null or unreadable text gives null."""
-    return F.trim(text).try_cast("date")
+    return F.when(F.trim(text).rlike(r"^[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}$"), F.trim(text).try_cast("date"))
 
 
 def days_since(start_text: Column, as_of: dt.datetime) -> Column:

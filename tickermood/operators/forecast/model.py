@@ -29,7 +29,8 @@ TREND_PRIOR_SCALE = 5.0
 DEFAULT_CHANGEPOINT_PRIOR = 0.05
 DEFAULT_SEASONALITY_PRIOR = 10.0
 BAND_Z = 1.2815515655446004  # two-sided 80% normal interval
-_ITERATIONS = 40
+# Rounds are a safeguard: nearly all settings meet the tolerance (in units of the scaled y) within 150.
+_ROUNDS, _TOLERANCE, _LONGEST_STEP, _LEAST_DELTA = 2_000, 1e-5, 8.0, 1e-6
 _EPS = 1e-8
 
 
@@ -106,40 +107,51 @@ def _solve_all(gram: np.ndarray, xty: np.ndarray, yty: float, n: int, n_cp: int,
                priors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """MAP coefficients for every prior setting at once.
 
-    ``priors`` is (C, 2): changepoint and seasonality prior scales.  Each
-    iteration solves the C penalized normal equations as one batched solve;
-    the L1 term is handled by reweighting (``|d| ~ d^2 / |d_prev|``) and the
-    noise variance is re-estimated from the residual sum of squares.
+    ``priors`` is (C, 2): changepoint and seasonality prior scales.  A step
+    solves the C penalized normal equations as one batch; the L1 term is handled
+    by reweighting (``|d| ~ d^2 / |d_prev|``) and the noise variance is
+    re-estimated from the residuals.  Such steps alone converge slowly, so each
+    round extrapolates from two of them (Varadhan and Roland, 2008), on the
+    logarithms of the weights and the variance.  A setting is done when its
+    coefficients change by less than the tolerance within a round.
     Returns (C, p) coefficients and (C,) noise standard deviations.
     """
-    c = priors.shape[0]
-    p = gram.shape[0]
-    cps = priors[:, 0]
-    base = np.zeros((c, p))
-    base[:, 0] = base[:, 1] = 1.0 / TREND_PRIOR_SCALE ** 2
-    base[:, 2 + n_cp:] = (1.0 / priors[:, 1] ** 2)[:, None]
-    cp = slice(2, 2 + n_cp)
-    delta_abs = np.repeat(cps[:, None], n_cp, axis=1)
-    sigma2 = np.full(c, max(yty / max(n, 1), _EPS))
-    beta = np.zeros((c, p))
-    eye = np.eye(p)
-    for _ in range(_ITERATIONS):
-        pen = base.copy()
-        if n_cp:
-            pen[:, cp] = 1.0 / (cps[:, None] * np.maximum(delta_abs, 1e-6))
-        a = gram[None, :, :] + (sigma2[:, None] * pen)[:, :, None] * eye[None, :, :]
+    c, p = len(priors), len(gram)
+    cp, diagonal = slice(2, 2 + n_cp), np.arange(p)
+    ridge = np.zeros((c, p))
+    ridge[:, :2] = 1.0 / TREND_PRIOR_SCALE ** 2
+    ridge[:, 2 + n_cp:] = (1.0 / priors[:, 1] ** 2)[:, None]
+    least = np.append(np.full(n_cp, np.log(_LEAST_DELTA)), np.log(_EPS))
+
+    def step(state: np.ndarray, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        penalty = ridge[rows]
+        penalty[:, cp] = 1.0 / (priors[rows, :1] * np.exp(state[:, :-1]))
+        a = np.repeat(gram[None], len(rows), axis=0)
+        a[:, diagonal, diagonal] += np.exp(state[:, -1:]) * penalty
         try:
-            new = np.linalg.solve(a, np.broadcast_to(xty, (c, p))[:, :, None])[:, :, 0]
+            new = np.linalg.solve(a, np.broadcast_to(xty, (len(rows), p))[:, :, None])[:, :, 0]
         except np.linalg.LinAlgError:
-            new = np.stack([np.linalg.lstsq(a[i], xty, rcond=None)[0] for i in range(c)])
-        rss = yty - 2.0 * new @ xty + np.einsum("cp,pq,cq->c", new, gram, new)
-        sigma2 = np.maximum(np.maximum(rss, 0.0) / max(n, 1), _EPS)
-        converged = np.max(np.abs(new - beta)) < 1e-7
-        beta = new
-        delta_abs = np.abs(beta[:, cp])
-        if converged:
+            new = np.stack([np.linalg.lstsq(one, xty, rcond=None)[0] for one in a])
+        rss = yty - 2.0 * new @ xty + np.einsum("cp,cp->c", new @ gram, new)
+        found = np.column_stack([np.abs(new[:, cp]), rss / max(n, 1)])
+        return new, np.log(np.maximum(found, np.exp(least)))
+
+    start = max(yty / max(n, 1), _EPS)
+    state = np.log(np.column_stack([np.repeat(priors[:, :1], n_cp, axis=1), np.full(c, start)]))
+    beta, rows = np.zeros((c, p)), np.arange(c)
+    for _ in range(_ROUNDS):
+        old = state[rows]
+        _, first = step(old, rows)
+        before, second = step(first, rows)
+        change = first - old
+        bend = second - first - change
+        length = np.sqrt((change ** 2).sum(axis=1) / np.maximum((bend ** 2).sum(axis=1), 1e-300)).clip(1.0, _LONGEST_STEP)[:, None]
+        ahead = np.clip(old + 2 * length * change + length ** 2 * bend, least, 5.0)
+        beta[rows], state[rows] = step(ahead, rows)
+        rows = rows[np.abs(beta[rows] - before).max(axis=1) >= _TOLERANCE]
+        if not len(rows):
             break
-    return beta, np.sqrt(sigma2)
+    return beta, np.exp(state[:, -1] / 2)
 
 
 def fit_many(times: np.ndarray, y: np.ndarray, priors: list[tuple[float, float]]):

@@ -374,8 +374,8 @@ def trial_horizon_sums(train: DataFrame, candidates: list[tuple[int, float, floa
 def tune_forecast(train: DataFrame, keys: Sequence[str] = ("symbol",), n_trials: int = N_TRIALS,
                   seed: int = TRIAL_SEED, **fold_kw) -> DataFrame:
     """Every trial's loss per series and the chosen one (lowest loss, ties to the
-    smaller trial).  A series without a fold gets trial 0 with the default
-    scales, a null loss and ``chosen`` true."""
+    smaller trial).  A series that no fold can score (too short, no rows to test or
+    only zeros) gets trial 0 with the default scales, a null loss and ``chosen`` true."""
     keys = list(keys)
     cands = candidate_priors(n_trials, seed)
     spark = train.sparkSession
@@ -385,14 +385,12 @@ def tune_forecast(train: DataFrame, keys: Sequence[str] = ("symbol",), n_trials:
               .join(F.broadcast(cand_df), "trial"))
     rank = F.struct(F.col("loss").isNull(), F.col("loss"), F.col("trial"))
     best = losses.groupBy(*keys).agg(F.min_by("trial", rank).alias("_best"))
-    tried = (losses.join(best, keys)
-             .withColumn("chosen", F.col("trial") == F.col("_best")).drop("_best"))
-    short = series_without_folds(train, keys, **fold_kw).select(
-        *keys, F.lit(0).alias("trial"), F.lit(M.DEFAULT_CHANGEPOINT_PRIOR).alias("changepoint_prior_scale"),
-        F.lit(M.DEFAULT_SEASONALITY_PRIOR).alias("seasonality_prior_scale"),
-        F.lit(None).cast("double").alias("loss"), F.lit(True).alias("chosen"))
-    cols = [*keys, "trial", "changepoint_prior_scale", "seasonality_prior_scale", "loss", "chosen"]
-    return tried.select(*cols).unionByName(short.select(*cols))
+    tried = losses.join(best, keys).withColumn("chosen", F.col("trial") == F.col("_best")).drop("_best")
+    default = {"trial": F.lit(0), "changepoint_prior_scale": F.lit(M.DEFAULT_CHANGEPOINT_PRIOR),
+               "seasonality_prior_scale": F.lit(M.DEFAULT_SEASONALITY_PRIOR), "chosen": F.lit(True)}
+    return train.select(*keys).distinct().join(tried, keys, "left").select(
+        *keys, *[F.coalesce(c, default[c]).alias(c) if c in default else F.col(c)
+                 for c in ("trial", "changepoint_prior_scale", "seasonality_prior_scale", "loss", "chosen")])
 
 
 def chosen_priors(tuning: DataFrame, keys: Sequence[str] = ("symbol",)) -> DataFrame:

@@ -1,7 +1,7 @@
 """Text scoring with a pluggable binary classifier.
 
-``score_text`` runs a caller-supplied scorer over a text column inside
-``mapInPandas``: Arrow batches stream through each Python worker, the scorer is
+``score_text`` runs a caller-supplied scorer over a text column in an iterator
+pandas UDF: Arrow batches of texts stream through each Python worker, the scorer is
 built once per task, and texts go to it in batches of ``batch_size``.  When a
 batch raises, its rows are retried one by one, so a failure marks only the rows
 whose own text fails (label ``Unknown``, confidence 0.0, ``failed`` true) and
@@ -13,11 +13,14 @@ The classifier's labels are ``LABEL_1`` (positive) and ``LABEL_0`` (negative).
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Callable, Iterator, Sequence
 
+import pandas as pd
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
+
+log = logging.getLogger(__name__)
 
 UNKNOWN = "Unknown"
 POSITIVE_LABEL = "LABEL_1"
@@ -97,63 +100,39 @@ def _score_batch(scorer: Scorer, texts: list) -> list[tuple[str, float, bool]]:
         return out
 
 
-def spread_rows(df: DataFrame) -> DataFrame:
-    """Deal rows round-robin over the cluster's full parallelism.
-
-    Scoring is CPU-bound while its input is often small in bytes, so adaptive
-    execution would otherwise pack it into a few partitions and leave most
-    cores idle.  Spark sorts before a round-robin exchange, so a retried task
-    sees the same rows.
-    """
-    spark = df.sparkSession
-    n = max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
-    return df.repartition(n)
-
-
 def score_text(df: DataFrame, text_col: str, scorer_factory: ScorerFactory = text_length_scorer,
                batch_size: int = 32, label_col: str = "label", confidence_col: str = "confidence",
-               failed_col: str = "failed", spread: bool = True, pass_through_on_error: bool = False) -> DataFrame:
+               failed_col: str = "failed", pass_through_on_error: bool = False) -> DataFrame:
     """Add label, confidence and failed columns from the scorer; every row is kept.
 
-    Select only the columns you need before calling: the Python stage is
-    opaque to Catalyst, so pruning and filters must happen before it.  With
-    ``spread`` the rows are dealt over all cores first (see ``spread_rows``).
+    Only the text goes to Python.  Filters on other columns and column pruning
+    pass below the scoring, so a report on a few days scores those days alone.
 
     A scorer that cannot be built (the model fails to load) fails the job.
     With ``pass_through_on_error`` the task's rows pass through unscored
     instead: null label and confidence, ``failed`` true.
     """
-    added = [T.StructField(label_col, T.StringType()), T.StructField(confidence_col, T.DoubleType()),
-             T.StructField(failed_col, T.BooleanType())]
-    base = df.drop(*[f.name for f in added if f.name in df.columns])
-    schema = T.StructType(base.schema.fields + added)
 
-    def run(batches: Iterator) -> Iterator:
+    @F.pandas_udf("label string, confidence double, failed boolean")
+    def score(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         try:
             scorer = scorer_factory()
         except Exception:
             if not pass_through_on_error:
                 raise
-            for pdf in batches:
-                pdf[label_col] = None
-                pdf[confidence_col] = float("nan")
-                pdf[failed_col] = True
-                yield pdf
+            for texts in batches:
+                yield pd.DataFrame({"label": [None] * len(texts), "confidence": [None] * len(texts), "failed": True})
             return
-        for pdf in batches:
-            texts = pdf[text_col].tolist()
-            labels, confs, failed = [], [], []
-            for start in range(0, len(texts), batch_size):
-                for lbl, conf, bad in _score_batch(scorer, texts[start:start + batch_size]):
-                    labels.append(lbl)
-                    confs.append(conf)
-                    failed.append(bad)
-            pdf[label_col] = labels
-            pdf[confidence_col] = confs
-            pdf[failed_col] = failed
-            yield pdf
-
-    return (spread_rows(base) if spread else base).mapInPandas(run, schema)
+        for texts in batches:
+            texts = texts.tolist()
+            rows = [row for start in range(0, len(texts), batch_size)
+                    for row in _score_batch(scorer, texts[start:start + batch_size])]
+            yield pd.DataFrame(rows, columns=["label", "confidence", "failed"])
+
+    base = df.drop(label_col, confidence_col, failed_col)
+    scored = base.withColumn("_scored", score(text_col))
+    return scored.select(*base.columns, F.col("_scored.label").alias(label_col),
+                         F.col("_scored.confidence").alias(confidence_col), F.col("_scored.failed").alias(failed_col))
 
 
 def sentiment_columns(label: Column, confidence: Column) -> list[Column]:
@@ -201,3 +180,12 @@ def enrich_with_sentiment(posts: DataFrame, scorer_factory: ScorerFactory = text
     base = posts.drop(*[c for c in SENTIMENT_NAMES if c in posts.columns])
     scored = score_text(base, text_col, scorer_factory, batch_size, "_label", "_confidence", "_failed")
     return scored.select(*base.columns, *sentiment_columns(F.col("_label"), F.col("_confidence")), "_failed")
+
+
+def report_failures(observation: Observation, what: str) -> int:
+    """Warn of the rows that an observed scoring marked as failed, and return their number."""
+    metrics = observation.get
+    failed = int(metrics.get("failed_rows") or 0)
+    log.log(logging.WARNING if failed else logging.INFO, "%s: %s of %s texts could not be scored", what, failed,
+            metrics.get("scored_rows"))
+    return failed

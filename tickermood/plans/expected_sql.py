@@ -154,8 +154,7 @@ stats AS (
 cols AS (
   SELECT * FROM (VALUES ('symbol', true), ('open_time', true), ('close_time', true), ('open', true),
     ('high', false), ('low', false), ('close', false), ('volume', false), ('quote_volume', false),
-    ('trade_count', false), ('taker_buy_base_volume', false), ('taker_buy_quote_volume', false),
-    ('year', false), ('month', false)) AS v(column_name, required)
+    ('trade_count', false), ('taker_buy_base_volume', false), ('taker_buy_quote_volume', false)) AS v(column_name, required)
 ),
 nulls AS (
   UNPIVOT (SELECT * EXCLUDE (n) FROM stats) ON COLUMNS(*) INTO NAME column_name VALUE null_count

@@ -215,8 +215,7 @@ def score_posts(posts: DataFrame, scorer_factory=sentiment.text_length_scorer):
 def store_scored(spark: SparkSession, data_dir: str, scored: DataFrame, obs) -> DataFrame:
     t = table(spark, data_dir, "scored_posts", SCORED_POSTS)
     version = t.write(scored, check=checker(SCORED_POSTS_SPEC))
-    metrics = obs.get
-    log.info("scored %s posts, %s failed", metrics.get("scored_rows"), metrics.get("failed_rows"))
+    sentiment.report_failures(obs, "scored_posts")
     return t.read(version)
 
 
@@ -234,14 +233,16 @@ def resume_enrichment(spark: SparkSession, posts: DataFrame, scored_table: Versi
                       scorer_factory=sentiment.text_length_scorer) -> DataFrame:
     """Finish a stopped enrichment: score only posts whose title is not stored yet
     and write the completed table as the next snapshot.  Stored rows are kept
-    as they are; once complete, a rerun scores nothing and keeps the rows."""
+    as they are; once complete, a rerun scores and writes nothing."""
     stored = scored_table.read_or_empty()
     todo = posts.join(stored.select("title"), "title", "left_anti")
+    if scored_table.current_version() is not None and todo.isEmpty():
+        return stored
     fresh, obs = score_posts(todo, scorer_factory)
     cols = [f.name for f in SCORED_POSTS.fields]
     combined = stored.select(*cols).unionByName(fresh.select(*cols))
     version = scored_table.write(combined, check=checker(SCORED_POSTS_SPEC))
-    log.info("resumed enrichment: %s posts newly scored", obs.get.get("scored_rows"))
+    sentiment.report_failures(obs, "resumed enrichment")
     return scored_table.read(version)
 
 
@@ -349,6 +350,7 @@ def daily_refresh(spark: SparkSession, data_dir: str, as_of: dt.datetime = AS_OF
     forecast, short = forecast_prices(candles.select(*[f.name for f in CANDLES.fields]))
     ft = table(spark, data_dir, "forecast", FORECAST)
     fc = ft.read(ft.write(forecast, check=checker(FORECAST_SPEC)))
+    report_short_series(spark, data_dir, short, "forecast_short_series")
     counts.append(("forecast", fc.count()))
     log.info("daily refresh done: %s", counts)
     return spark.createDataFrame(counts, "table_name string, row_count bigint")

@@ -19,7 +19,7 @@ from tickermood.functions import text as X
 from tickermood.functions import time as TM
 from tickermood.operators import dedupe, filters, indicators, joins, normalize, quality, ranking, sentiment, stats
 from tickermood.plans import ingest
-from tickermood.schemas import (CANDLES, CANDLES_SPEC, INDEX_DECLARED_SPEC, POSTS, SCORED_POSTS,
+from tickermood.schemas import (CANDLES, CANDLES_DECLARED_SPEC, INDEX_DECLARED_SPEC, POSTS, SCORED_POSTS,
                                 SENTIMENT_INDEX)
 from tickermood.sources import payloads, tables
 from tickermood.sources.raw import read_raw
@@ -267,7 +267,7 @@ def conform_schema(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def check_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """A column-by-column report on the typed candle rows: present, required, nulls, ok."""
-    return quality.check_table(normalize_candles(spark, data_dir), CANDLES_SPEC)
+    return quality.check_table(normalize_candles(spark, data_dir), CANDLES_DECLARED_SPEC)
 
 
 # ----------------------------------------------------------- analytics
@@ -351,8 +351,10 @@ def volume_share(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def candle_indicators(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The candle chart's table over 2024: previous close, flags, volume share, moving averages."""
-    table, _profile = indicators.candle_indicators(_candles(spark, data_dir), CHART_START, CHART_END)
+    """The candle chart's table over 2024: previous close, flags, volume share, moving averages.
+    The volume profile over the same days is stored as ``chart_volume_profile``."""
+    table, profile = indicators.candle_indicators(_candles(spark, data_dir), CHART_START, CHART_END)
+    tables.VersionedTable(spark, S.table_path(spark, data_dir, "chart_volume_profile"), profile.schema).write(profile)
     return table
 
 
@@ -377,7 +379,6 @@ def score_text(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def score_with_fallback(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score every fetched post's text, store the labels and report how many rows failed."""
-    import logging
     from pyspark.sql import types as T
     scored = sentiment.score_text(_post_texts(spark, data_dir), "text").select(
         "id", "fetched_at", "label", "confidence", "failed")
@@ -385,8 +386,7 @@ def score_with_fallback(spark: SparkSession, data_dir: str) -> DataFrame:
     t = tables.VersionedTable(spark, S.table_path(spark, data_dir, "scored_texts"), T.StructType(
         [scored.schema[c] for c in scored.columns]))
     version = t.write(observed)
-    logging.getLogger(__name__).info("scored %s texts, %s failed", obs.get.get("scored_rows"),
-                                     obs.get.get("failed_rows"))
+    sentiment.report_failures(obs, "scored_texts")
     return t.read(version)
 
 

@@ -176,6 +176,9 @@ class TableSpec:
 
 CANDLES_SPEC = TableSpec("candles", CANDLES, ("symbol", "open_time"),
                          ("symbol", "open_time", "close_time", "open"))
+# The columns of a candle as declared, without those that storage adds to partition by.
+CANDLES_DECLARED_SPEC = TableSpec("candles", T.StructType([f for f in CANDLES.fields if f.name not in ("year", "month")]),
+                                  ("symbol", "open_time"), ("symbol", "open_time", "close_time", "open"))
 # Readings with a good date but an unreadable value are kept, so only the
 # date is required of a stored index row.
 INDEX_SPEC = TableSpec("sentiment_index", SENTIMENT_INDEX, ("date",), ("date",))

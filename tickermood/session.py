@@ -69,36 +69,21 @@ def storage_root(spark: SparkSession) -> str:
     if ckpt:
         return ckpt.rstrip("/") + "/tickermood"
     warehouse = spark.conf.get("spark.sql.warehouse.dir")
+    if not spark.sparkContext.master.startswith("local") and (warehouse.startswith("file:") or "://" not in warehouse):
+        raise ValueError(f"set {STORAGE_CONF} to a folder that all executors share")
     if warehouse.startswith("file:"):
         warehouse = warehouse[len("file:"):]
     return warehouse.rstrip("/") + "/tickermood"
 
 
-_CODE_DIGEST: str | None = None
-
-
-def code_digest() -> str:
-    """A digest of this package's source, so stored state written by other code
-    (another release, another rule) is never mistaken for this code's."""
-    global _CODE_DIGEST
-    if _CODE_DIGEST is None:
-        h = hashlib.sha1()
-        pkg_dir = os.path.dirname(os.path.abspath(__file__))
-        for root, dirs, files in sorted(os.walk(pkg_dir)):
-            dirs.sort()
-            for name in sorted(files):
-                if name.endswith((".py", ".sql")):
-                    with open(os.path.join(root, name), "rb") as fh:
-                        h.update(name.encode())
-                        h.update(fh.read())
-        _CODE_DIGEST = h.hexdigest()[:10]
-    return _CODE_DIGEST
+#: Raised when a stored format or rule changes, so that older tables are left alone.
+STORED_FORMAT = 2
 
 
 def namespace_for(data_dir: str) -> str:
-    """A stable namespace for the tables derived from one raw folder by this code."""
+    """A stable namespace for the tables derived from one raw folder."""
     key = os.path.realpath(data_dir) if "://" not in data_dir else data_dir
-    return "ns_" + hashlib.sha1(key.encode("utf-8")).hexdigest()[:12] + "_" + code_digest()
+    return "ns_" + hashlib.sha1(key.encode("utf-8")).hexdigest()[:12] + f"_v{STORED_FORMAT}"
 
 
 def table_path(spark: SparkSession, data_dir: str, name: str) -> str:

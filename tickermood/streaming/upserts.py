@@ -15,21 +15,19 @@ compared; the published columns are selected when reading.
 from __future__ import annotations
 
 import datetime as dt
-import logging
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickermood import session as S
+from tickermood.operators.sentiment import report_failures
 from tickermood.plans import ingest, jobs
 from tickermood.schemas import (CANDLE_RESPONSES, CANDLES, INDEX_RESPONSES, POST_FETCHES, POSTS, SCORED_POSTS,
                                 SENTIMENT_INDEX)
 from tickermood.sources.raw import raw_path, read_raw
 from tickermood.sources.tables import IncrementalTable, VersionedTable
 
-log = logging.getLogger(__name__)
-
 MergeFn = Callable[[DataFrame, DataFrame, int], None]
 
 
@@ -56,6 +54,14 @@ def run_until_caught_up(stream: DataFrame, apply: MergeFn, checkpoint: str, name
         raise query.exception()
 
 
+def add_rejects(table: VersionedTable, rejects: DataFrame, batch_id: int) -> None:
+    """Add a batch's rejects to those of the batches before it.  A replayed batch
+    starts from the same ones, and a rejected item has one row however often it comes."""
+    known = _base(table, batch_id)
+    both = known.unionByName(rejects.select(*known.columns))
+    table.write(both.dropDuplicates(["response_id", "item"]), version=batch_id + 1)
+
+
 def _base(table: VersionedTable, batch_id: int) -> DataFrame:
     """The snapshot a batch builds on: the newest one committed before it."""
     v = table.current_version(at_most=batch_id)
@@ -66,14 +72,14 @@ def _base(table: VersionedTable, batch_id: int) -> DataFrame:
 
 def candle_upserts(spark: SparkSession, source: DataFrame, markets: DataFrame, table: IncrementalTable,
                    rejects: VersionedTable, checkpoint: str, name: str = "candle_upserts") -> DataFrame:
-    """Upsert streamed candle responses into ``table``; quarantine rejects per batch.
+    """Upsert streamed candle responses into ``table``; keep the rejects of all batches.
 
     Each batch rewrites only the months its candles fall in.
     """
     def apply(batch: DataFrame, batch_id: int) -> None:
         parsed = ingest.parsed_candles(batch).persist()
         try:
-            rejects.write(ingest.rejects_from_parsed(parsed), version=batch_id + 1)
+            add_rejects(rejects, ingest.rejects_from_parsed(parsed), batch_id)
             jobs.upsert_candles(spark, table, parsed, markets, version=batch_id + 1, base_at_most=batch_id)
         finally:
             parsed.unpersist()
@@ -102,7 +108,7 @@ def index_upserts(spark: SparkSession, source: DataFrame, table: IncrementalTabl
     def apply(batch: DataFrame, batch_id: int) -> None:
         parsed = ingest.parsed_index(batch).persist()
         try:
-            rejects.write(ingest.index_rejects(parsed), version=batch_id + 1)
+            add_rejects(rejects, ingest.index_rejects(parsed), batch_id)
             jobs.upsert_index(spark, table, parsed, version=batch_id + 1, base_at_most=batch_id)
         finally:
             parsed.unpersist()
@@ -176,8 +182,7 @@ def post_ingest_stream(spark: SparkSession, source: DataFrame, forum_feeds: Data
         if scored is not None:
             result, obs = rescore_changed(_base(scored, batch_id), posts.read(version), scorer_factory)
             scored.write(result, version=version)
-            log.info("batch %s: %s posts scored, %s failed", batch_id, obs.get.get("scored_rows"),
-                     obs.get.get("failed_rows"))
+            report_failures(obs, f"batch {batch_id}")
 
     run_until_caught_up(source, apply, checkpoint, name)
     return (scored or posts).read()
