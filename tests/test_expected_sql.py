@@ -20,6 +20,8 @@ CASES = [
     ("add_year_month", R.CANDLE_YEAR_MONTH),
     ("filter_time_range", R.CANDLES_IN_MARCH),
     ("check_table", R.CANDLE_CHECK),
+    ("candle_gaps", R.CANDLE_GAPS),
+    ("sentiment_by_period", R.SENTIMENT_BY_PERIOD),
     ("read_index_payloads", R.READ_INDEX_PAYLOADS),
     ("normalize_index", R.NORMALIZED_INDEX),
     ("parse_day_first", R.DAY_FIRST_DATES),

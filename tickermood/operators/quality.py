@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickermood.schemas import TableSpec
@@ -77,6 +77,18 @@ def assert_table_ok(report: DataFrame, allow_empty: bool = False) -> None:
         raise ValueError(f"table check failed for columns: {bad}")
 
 
+def candle_gaps(candles: DataFrame) -> DataFrame:
+    """Runs of days without any candle between a symbol's first and last, from rows of
+    ``symbol`` and ``open_time_ms``.  Symbols are compared trimmed and in upper case."""
+    day = F.floor(F.col("open_time_ms") / F.lit(86_400_000))
+    days = candles.select(F.upper(F.trim("symbol")).alias("symbol"), day.alias("day")).where("day is not null").distinct()
+    before = F.lag("day").over(Window.partitionBy("symbol").orderBy("day"))
+    gaps = days.withColumn("before", before).where("day > before + 1")
+    midnight = lambda d: F.timestamp_seconds(d * 86_400)
+    return gaps.select("symbol", midnight(F.col("before") + 1).alias("first_day"), midnight(F.col("day") - 1).alias("last_day"),
+                       (F.col("day") - F.col("before") - 1).alias("n_days"))
+
+
 class WriteCheck:
     """Table checks computed while the table is written, in the same pass.
 

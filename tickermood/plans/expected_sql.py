@@ -587,3 +587,27 @@ DAILY_SENTIMENT_PERCENT = SCORED + DAILY_POSITIVE + """
 SELECT date, CASE WHEN bool_and(coalesce(v BETWEEN 0 AND 1, false)) OVER () THEN v * 100 ELSE v END AS positive_pct,
        n AS n_posts
 FROM daily"""
+
+
+SENTIMENT_BY_PERIOD = SCORED + """,
+labelled_periods AS (
+  SELECT 'day' AS frequency, currency, date AS period, positive_score FROM scored
+  UNION ALL SELECT 'month', currency, last_day(date)::TIMESTAMP, positive_score FROM scored
+  UNION ALL SELECT 'year', currency, make_date(year(date), 12, 31)::TIMESTAMP, positive_score FROM scored
+)
+SELECT frequency, currency, period, avg(positive_score) AS mean_positive, count(positive_score) AS n_posts
+FROM labelled_periods GROUP BY ALL HAVING count(positive_score) > 0"""
+
+CANDLE_GAPS = """
+WITH good AS (
+  SELECT upper(trim(symbol)) AS symbol, payload FROM candle_responses
+  WHERE json_valid(payload) AND json_type(payload) = 'ARRAY'
+),
+days AS (
+  SELECT DISTINCT symbol, (json_extract_string(c, '$[0]')::BIGINT // 86400000) AS d
+  FROM (SELECT symbol, unnest(json_extract(payload, '$[*]')) AS c FROM good)
+),
+steps AS (SELECT symbol, d, lag(d) OVER (PARTITION BY symbol ORDER BY d) AS b FROM days)
+SELECT symbol, make_timestamp((b + 1) * 86400000000) AS first_day, make_timestamp((d - 1) * 86400000000) AS last_day,
+       d - b - 1 AS n_days
+FROM steps WHERE d > b + 1"""

@@ -354,3 +354,15 @@ def daily_refresh(spark: SparkSession, data_dir: str, as_of: dt.datetime = AS_OF
     counts.append(("forecast", fc.count()))
     log.info("daily refresh done: %s", counts)
     return spark.createDataFrame(counts, "table_name string, row_count bigint")
+
+
+def table_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Row count and time span of the dashboard's four stored tables, read by name, so that
+    an empty or stale one shows."""
+    times = {"candles": "close_time", "sentiment_index": "date", "scored_posts": "date", "forecast": "ds"}
+    spans = [IncrementalTable(spark, S.table_path(spark, data_dir, name), schema).read() if schema is not None
+             else VersionedTable(spark, S.table_path(spark, data_dir, name)).read()
+             for name, schema in zip(times, (STORED_CANDLES, STORED_INDEX, None, None))]
+    spans = [rows.agg(F.count("*").alias("row_count"), F.min(time).alias("first_time"), F.max(time).alias("last_time"))
+             .select(F.lit(name).alias("table_name"), "*") for rows, (name, time) in zip(spans, times.items())]
+    return spans[0].unionByName(spans[1]).unionByName(spans[2]).unionByName(spans[3])

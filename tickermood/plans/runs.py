@@ -324,6 +324,16 @@ def daily_sentiment_percent(spark: SparkSession, data_dir: str) -> DataFrame:
     return stats.daily_sentiment_percent(_scored(spark, data_dir))
 
 
+def sentiment_by_period(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The mean positive score per currency and day, month and year."""
+    return stats.sentiment_by_period(_scored(spark, data_dir))
+
+
+def candle_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The days missing from every saved candle response, so that they can be fetched again."""
+    return quality.candle_gaps(read_candle_payloads(spark, data_dir))
+
+
 def previous_close(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each candle's previous close in its series."""
     c = _candles(spark, data_dir).select("symbol", "open_time", "close")
