@@ -102,3 +102,13 @@ def test_no_cross_joins(spark, tiny_dir, name):
     df = getattr(runs, name)(spark, tiny_dir)
     plan = df._jdf.queryExecution().executedPlan().toString()
     assert not any(node in plan for node in CROSS_NODES), plan
+
+
+def test_scoring_gets_only_the_texts_of_the_chosen_days(spark):
+    from tickermood.operators import sentiment
+    posts = spark.range(10).selectExpr("cast(id as string) as text", "id as day", "id * 2 as other")
+    scored = sentiment.score_text(posts, "text").where("day = 3").select("day", "label")
+    lines = plan_of(scored).splitlines()
+    python = next(i for i, line in enumerate(lines) if "ArrowEvalPython" in line)
+    below = "\n".join(lines[python + 1:])
+    assert "= 3)" in below and "= 3)" not in "\n".join(lines[:python]) and "other" not in "\n".join(lines)
