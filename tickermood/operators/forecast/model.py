@@ -30,7 +30,7 @@ DEFAULT_CHANGEPOINT_PRIOR = 0.05
 DEFAULT_SEASONALITY_PRIOR = 10.0
 BAND_Z = 1.2815515655446004  # two-sided 80% normal interval
 # Rounds are a safeguard: nearly all settings meet the tolerance (in units of the scaled y) within 150.
-_ROUNDS, _TOLERANCE, _LONGEST_STEP, _LEAST_DELTA = 2_000, 1e-5, 8.0, 1e-6
+_ROUNDS, _TOLERANCE, _LONGEST_STEP, _LEAST_DELTA = 2_000, 1e-5, 32.0, 1e-6
 _EPS = 1e-8
 
 
