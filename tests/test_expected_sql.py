@@ -22,6 +22,9 @@ CASES = [
     ("check_table", R.CANDLE_CHECK),
     ("candle_gaps", R.CANDLE_GAPS),
     ("sentiment_by_period", R.SENTIMENT_BY_PERIOD),
+    ("market_panel", R.MARKET_PANEL),
+    ("mood_lead_lag", R.MOOD_LEAD_LAG),
+    ("rollup_candles", R.ROLLED_UP_CANDLES),
     ("read_index_payloads", R.READ_INDEX_PAYLOADS),
     ("normalize_index", R.NORMALIZED_INDEX),
     ("parse_day_first", R.DAY_FIRST_DATES),

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from tickermood.operators.forecast import model as M
 from tickermood.operators.forecast import spark_ops as FO
+from tickermood.plans import forecasting
 
 DAY = dt.timedelta(days=1)
 START = dt.datetime(2023, 1, 1, 23, 59, 59)
@@ -233,3 +234,15 @@ def test_every_series_has_one_chosen_setting(spark):
     got = FO.tune_forecast(spark.createDataFrame(rows, "symbol string, ds timestamp, y double"), n_trials=3).collect()
     assert sorted(r.symbol for r in got if r.chosen) == ["GAP", "LINE", "SHORT", "ZERO"]
     assert {r.trial for r in got if r.symbol == "ZERO"} == {0} and {r.trial for r in got if r.symbol == "LINE"} == {1, 2, 3}
+
+
+def test_accuracy_on_days_after_training(spark):
+    day = dt.datetime(2023, 1, 1)
+    rows = [("LINE", day + dt.timedelta(days=k), 10.0 + k) for k in range(150)]
+    rows += [("ONE", day, 3.0)] + [("ZEROS", day + dt.timedelta(days=k), 1.0 if k < 8 else 0.0) for k in range(10)]
+    schema = "symbol string, ds timestamp, y double"
+    got = {r.symbol: r for r in forecasting.forecast_accuracy(spark.createDataFrame(rows, schema), n_trials=3).collect()}
+    assert {s: (r.n_train, r.n_scored) for s, r in got.items()} == {"LINE": (120, 30), "ONE": (0, 1), "ZEROS": (8, 0)}
+    assert got["LINE"].mape < 0.01
+    assert got["LINE"].naive_mape == pytest.approx(np.mean([(k + 1) / (130.0 + k) for k in range(30)]))
+    assert [got[s][c] for s in ("ONE", "ZEROS") for c in ("mape", "naive_mape")] == [None] * 4

@@ -11,6 +11,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
+from tickermood.functions.numbers import pearson
 from tickermood.operators import dedupe, filters, indicators, joins, ranking, stats
 
 D = dt.datetime
@@ -190,45 +191,36 @@ def test_top_n_per_group_matches_brute_force(spark):
     assert got == sorted(want)
 
 
-def test_blocked_windows_equal_whole_series_windows(spark):
+def test_series_windows_match_brute_force(spark):
     rnd = random.Random(5)
-    rows = []
-    for sym, n in (("A", 257), ("B", 40), ("C", 1)):
-        for i in range(n):
-            rows.append((sym, D(2020, 1, 1) + dt.timedelta(days=i), 1.0, None if rnd.random() < 0.1 else rnd.random(), 1.0))
+    closes = {sym: [None if rnd.random() < 0.1 else rnd.random() for _ in range(n)] for sym, n in (("A", 257), ("B", 40), ("C", 1))}
+    rows = [(sym, D(2020, 1, 1) + dt.timedelta(days=i), 1.0, c, 1.0) for sym, own in closes.items() for i, c in enumerate(own)]
     df = candles(spark, rows).repartition(6)
-    whole = indicators.moving_averages(indicators.previous_close(df, max_series_rows=None), [3, 7],
-                                       max_series_rows=None)
-    from tickermood.operators import series
-    blocked = series.trailing_columns(df, ["symbol"], "open_time", 6, lambda w: {
-        "prev_close": F.lag("close").over(w),
-        "ma_3": F.when(F.count("close").over(w.rowsBetween(-2, 0)) == 3, F.avg("close").over(w.rowsBetween(-2, 0))),
-        "ma_7": F.when(F.count("close").over(w.rowsBetween(-6, 0)) == 7, F.avg("close").over(w.rowsBetween(-6, 0))),
-    }, max_series_rows=10, block_rows=16)
-    cols = ["symbol", "open_time", "prev_close", "ma_3", "ma_7"]
-    a = sorted(tuple(r) for r in whole.select(*cols).collect())
-    b = sorted(tuple(r) for r in blocked.select(*cols).collect())
-    assert len(a) == len(b) == 298
-    for x, y in zip(a, b):
-        assert x[:2] == y[:2]
-        for u, v in zip(x[2:], y[2:]):
-            assert (u is None and v is None) or abs(u - v) < 1e-12
-
-
-def test_series_positions_without_a_series_window(spark):
-    rows = [("A", D(2020, 1, 1) + dt.timedelta(days=i), 1.0, 1.0, 1.0) for i in range(100)]
-    rows += [("B", D(2020, 1, 1) + dt.timedelta(days=i), 1.0, 1.0, 1.0) for i in range(30)]
-    df = candles(spark, rows).repartition(5)
-    from tickermood.operators import series
-    pos = series.series_positions(df, ["symbol"], "open_time", "pos")
-    got = {(r.symbol, r.open_time): r.pos for r in pos.collect()}
-    assert all(got[("A", D(2020, 1, 1) + dt.timedelta(days=i))] == i + 1 for i in range(100))
-    assert all(got[("B", D(2020, 1, 1) + dt.timedelta(days=i))] == i + 1 for i in range(30))
-    split = indicators.chronological_split(df.withColumnRenamed("open_time", "ds"), max_series_rows=10)
+    whole = indicators.moving_averages(indicators.previous_close(df), [3, 7])
+    found = whole.select("symbol", "open_time", "prev_close", "ma_3", "ma_7").collect()
+    assert len(found) == 298
+    for r in found:
+        own, i = closes[r.symbol], (r.open_time - D(2020, 1, 1)).days
+        assert r.prev_close == (own[i - 1] if i else None)
+        for n, mean in ((3, r.ma_3), (7, r.ma_7)):
+            last = own[max(0, i + 1 - n):i + 1]
+            want = sum(last) / n if len(last) == n and None not in last else None
+            assert mean == want if want is None else abs(mean - want) < 1e-12
+
+
+def test_chronological_split_counts(spark):
+    rows = [(sym, D(2020, 1, 1) + dt.timedelta(days=i), 1.0, 1.0, 1.0) for sym, n in (("A", 100), ("B", 30)) for i in range(n)]
+    split = indicators.chronological_split(candles(spark, rows).repartition(5).withColumnRenamed("open_time", "ds"))
     counts = {(r.symbol, r.split): r["count"] for r in split.groupBy("symbol", "split").count().collect()}
     assert counts == {("A", "train"): 80, ("A", "test"): 20, ("B", "train"): 24, ("B", "test"): 6}
 
 
+def test_correlation_with_a_constant_side_is_null(spark):
+    rows = [(0.1, float(i % 7)) for i in range(1_000)]
+    df = spark.createDataFrame(rows, "x double, y double").repartition(7)
+    assert df.agg(pearson(F.col("x"), F.col("y"))).first()[0] is None
+
+
 values = st.one_of(st.none(), st.floats(-50, 50, allow_nan=False).map(lambda v: round(v, 3)))
 
 

@@ -22,9 +22,13 @@ def strict_int(text: Column) -> Column:
 def pearson(x: Column, y: Column) -> Column:
     """Pearson correlation over rows where both are non-null.
 
-    Null, never an error, for fewer than two pairs or a constant side.
+    Null, never an error, for fewer than two pairs or a constant side.  A constant side is
+    found by its bounds, since rounding can leave its variance just above 0.
     """
-    return F.try_divide(F.regr_sxy(y, x), F.sqrt(F.regr_sxx(y, x) * F.regr_syy(y, x)))
+    both = x.isNotNull() & y.isNotNull()
+    varied = [F.min(F.when(both, c)) < F.max(F.when(both, c)) for c in (x, y)]
+    r = F.try_divide(F.regr_sxy(y, x), F.sqrt(F.regr_sxx(y, x)) * F.sqrt(F.regr_syy(y, x)))
+    return F.when(varied[0] & varied[1], r)
 
 
 def gauge_percent(v: Column) -> tuple[Column, Column, Column]:

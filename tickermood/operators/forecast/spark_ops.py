@@ -7,17 +7,16 @@
 * ``predict_forecast`` - the model is joined to the times and evaluated with
   Spark expressions (``zip_with``/``aggregate`` over the changepoints, ``sin``/
   ``cos`` for the seasonal terms), so predicting stays in the JVM.
-* ``backtest`` / ``tune_forecast`` - cutoffs are exploded per series, each fold
-  is assembled with an equi-join on the key plus a time bound, and every
-  (series, cutoff) group is fitted once per candidate prior, reusing one Gram
-  matrix per group.  Tuning emits per-horizon error sums from each group, so
-  only small partial aggregates are shuffled.
+* ``backtest`` / ``tune_forecast`` - a series' folds are dealt to a few groups that
+  each get the series once and fit every fold once per candidate prior, reusing
+  one Gram matrix per fold.  Tuning emits per-horizon error sums, so only small
+  partial aggregates are shuffled.
 * ``forecast_error`` - rolling MAPE by horizon with range-frame windows.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 import numpy as np
 import pandas as pd
@@ -30,6 +29,8 @@ from tickermood.operators.indicators import chronological_split  # re-exported
 
 SECONDS_PER_DAY = 86400
 INITIAL_DAYS, PERIOD_DAYS, HORIZON_DAYS = 60, 30, 30
+#: Groups over which the backtest folds of one series are spread.
+FOLD_TASKS = 8
 TRAIN_RATIO = 0.8
 N_TRIALS = 100
 TRIAL_SEED = 20240101
@@ -38,7 +39,7 @@ SEASONALITY_PRIOR_RANGE = (10.0, 20.0)
 ROLLING_WINDOW = 0.1
 
 __all__ = ["prepare_series", "chronological_split", "future_frame", "fit_forecast", "predict_forecast",
-           "backtest_folds", "backtest", "forecast_error", "horizon_sums", "rolling_mape",
+           "fold_tests", "backtest", "forecast_error", "horizon_sums", "rolling_mape",
            "tune_forecast", "linear_trend_fit", "candidate_priors", "test_length_periods"]
 
 
@@ -167,10 +168,11 @@ def predict_forecast(models: DataFrame, times: DataFrame, series: DataFrame | No
     the trend's: ``2 * lambda^2 * S * h^3 / 3`` for ``S`` changepoints of mean
     absolute size ``lambda`` and a scaled distance ``h`` past the end, so it
     never narrows as the horizon grows.  ``y`` is the actual value from
-    ``series`` where given.
+    ``series`` where given, else that of ``times`` if it has one.
     """
     keys = list(keys)
-    joined = times.select(*keys, "ds").join(models, keys)
+    own_y = F.col("y") if series is None and "y" in times.columns else F.lit(None).cast("double").alias("y")
+    joined = times.select(*keys, "ds", own_y).join(models, keys)
     t = "((unix_micros(ds) / 1e6 - t0) / span)"
     td = "(unix_micros(ds) / 1e6 / 86400)"
     trend = (f"(m + k * {t} + aggregate(zip_with(deltas, cp_t, (d, s) -> d * greatest({t} - s, 0D)), 0D, "
@@ -179,31 +181,34 @@ def predict_forecast(models: DataFrame, times: DataFrame, series: DataFrame | No
     h = f"greatest({t} - 1D, 0D)"
     var = f"(sigma * sigma + 2D * {lam} * {lam} * size(deltas) * pow({h}, 3) / 3D)"
     out = joined.select(
-        *keys, "ds",
+        *keys, "ds", "y",
         (F.expr(f"({trend} + {_seasonal_expr(td)}) * y_scale")).alias("yhat"),
         (F.expr(f"sqrt({var}) * y_scale") * F.lit(band_z)).alias("_half"))
-    out = out.select(*keys, "ds", "yhat", (F.col("yhat") - F.col("_half")).alias("yhat_lower"),
+    out = out.select(*keys, "ds", "y", "yhat", (F.col("yhat") - F.col("_half")).alias("yhat_lower"),
                      (F.col("yhat") + F.col("_half")).alias("yhat_upper"))
     if series is not None:
         actual = series.where(F.col("y").isNotNull()).select(*keys, "ds", "y")
-        out = out.join(actual, [*keys, "ds"], "left")
-    else:
-        out = out.withColumn("y", F.lit(None).cast("double"))
+        out = out.drop("y").join(actual, [*keys, "ds"], "left")
     return out.select(*keys, "ds", "y", "yhat", "yhat_lower", "yhat_upper")
 
 
 # ---------------------------------------------------------------- backtests
 
-def cutoffs(train: DataFrame, keys: Sequence[str] = ("symbol",), initial_days: int = INITIAL_DAYS,
-            period_days: int = PERIOD_DAYS, horizon_days: int = HORIZON_DAYS) -> DataFrame:
-    """Cutoffs per series: from ``max(ds) - horizon`` back in ``period`` steps while
-    at least ``min(ds) + initial``.  Series with none get no rows."""
+def _fold_numbers(train: DataFrame, keys: Sequence[str], initial_days: int, period_days: int, horizon_days: int) -> DataFrame:
+    """Folds per series, numbered from the newest (0), with the series' last time ``_max``."""
     b = train.groupBy(*keys).agg(F.min("ds").alias("_min"), F.max("ds").alias("_max"))
     span = (F.unix_seconds(F.col("_max")) - F.unix_seconds(F.col("_min"))
             - F.lit((horizon_days + initial_days) * SECONDS_PER_DAY))
     k_max = F.floor(span / F.lit(period_days * SECONDS_PER_DAY))
     steps = F.when(k_max >= 0, F.sequence(F.lit(0), k_max.cast("int"))).otherwise(F.array().cast("array<int>"))
-    return b.select(*keys, "_max", F.explode(steps).alias("_k")).select(
+    return b.select(*keys, "_max", F.explode(steps).alias("_k"))
+
+
+def cutoffs(train: DataFrame, keys: Sequence[str] = ("symbol",), initial_days: int = INITIAL_DAYS,
+            period_days: int = PERIOD_DAYS, horizon_days: int = HORIZON_DAYS) -> DataFrame:
+    """Cutoffs per series: from ``max(ds) - horizon`` back in ``period`` steps while
+    at least ``min(ds) + initial``.  Series with none get no rows."""
+    return _fold_numbers(train, keys, initial_days, period_days, horizon_days).select(
         *keys, (F.col("_max") - F.make_dt_interval(F.lit(horizon_days) + F.col("_k") * F.lit(period_days)))
         .alias("cutoff"))
 
@@ -214,47 +219,59 @@ def series_without_folds(train: DataFrame, keys: Sequence[str] = ("symbol",), **
                                                list(keys), "left_anti")
 
 
-def backtest_folds(train: DataFrame, keys: Sequence[str] = ("symbol",), initial_days: int = INITIAL_DAYS,
-                   period_days: int = PERIOD_DAYS, horizon_days: int = HORIZON_DAYS) -> DataFrame:
-    """Rows of every fold: (keys, cutoff, ds, y, is_test); training rows have
-    ``ds <= cutoff``, test rows ``cutoff < ds <= cutoff + horizon``."""
-    keys = list(keys)
-    cuts = cutoffs(train, keys, initial_days, period_days, horizon_days)
+def fold_tests(train: DataFrame, keys: Sequence[str] = ("symbol",), horizon_days: int = HORIZON_DAYS, **kw) -> DataFrame:
+    """Test rows of every fold: (keys, cutoff, ds, y) with ``cutoff < ds <= cutoff + horizon``."""
+    cuts = cutoffs(train, keys, horizon_days=horizon_days, **kw)
+    end = F.col("cutoff") + F.make_dt_interval(F.lit(horizon_days))
     rows = train.where(F.col("y").isNotNull()).select(*keys, "ds", "y")
-    limit = F.col("cutoff") + F.make_dt_interval(F.lit(horizon_days))
-    return (rows.join(cuts, keys).where(F.col("ds") <= limit)
-            .select(*keys, "cutoff", "ds", "y", (F.col("ds") > F.col("cutoff")).alias("is_test")))
+    return rows.join(cuts, list(keys)).where((F.col("ds") > F.col("cutoff")) & (F.col("ds") <= end)).select(
+        *keys, "cutoff", "ds", "y")
 
 
-def _fold_arrays(pdf: pd.DataFrame):
-    pdf = pdf.sort_values("ds", kind="mergesort")
-    train = pdf[~pdf["is_test"]]
-    test = pdf[pdf["is_test"]]
-    return (_seconds(train["ds"]), train["y"].to_numpy(dtype=float),
-            _seconds(test["ds"]), test["y"].to_numpy(dtype=float), test)
+def _per_fold(train: DataFrame, keys: Sequence[str], run: Callable[[np.ndarray, np.ndarray, pd.DataFrame], pd.DataFrame | None],
+              schema: T.StructType, initial_days: int = INITIAL_DAYS, period_days: int = PERIOD_DAYS,
+              horizon_days: int = HORIZON_DAYS) -> DataFrame:
+    """What ``run`` returns for every fold with training and test rows.
+
+    It gets the training times and values and the test rows (keys, cutoff, ds, y).  A
+    series is sent to at most ``FOLD_TASKS`` groups, which cut their folds out of it, so
+    the rows sent grow with its length and not with its square.
+    """
+    keys = list(keys)
+    steps = _fold_numbers(train, keys, initial_days, period_days, horizon_days)
+    tasks = steps.groupBy(*keys, F.pmod("_k", F.lit(FOLD_TASKS)).alias("_task")).agg(
+        F.max("_k").alias("_last"), F.first("_max").alias("_max"))
+    rows = train.where(F.col("y").isNotNull()).select(*keys, "ds", "y").join(tasks, keys)
+
+    def cut(group: pd.DataFrame) -> pd.DataFrame:
+        group = group.sort_values("ds", kind="mergesort")
+        times, values = _seconds(group["ds"]), group["y"].to_numpy(dtype=float)
+        last, out = group["_max"].iloc[0], []
+        for k in range(int(group["_task"].iloc[0]), int(group["_last"].iloc[0]) + 1, FOLD_TASKS):
+            cutoff = last - pd.Timedelta(days=horizon_days + k * period_days)
+            n, end = (int(group["ds"].searchsorted(t, side="right")) for t in (cutoff, cutoff + pd.Timedelta(days=horizon_days)))
+            if 0 < n < end:
+                out.append(run(times[:n], values[:n], group.iloc[n:end][[*keys, "ds", "y"]].assign(cutoff=cutoff)))
+        out = [part for part in out if part is not None]
+        return pd.concat(out)[schema.names] if out else pd.DataFrame(columns=schema.names)
+
+    return spread_groups(rows, [*keys, "_task"]).groupBy(*keys, "_task").applyInPandas(cut, schema)
 
 
 def backtest(train: DataFrame, keys: Sequence[str] = ("symbol",),
              changepoint_prior_scale: float = M.DEFAULT_CHANGEPOINT_PRIOR,
              seasonality_prior_scale: float = M.DEFAULT_SEASONALITY_PRIOR, **fold_kw) -> DataFrame:
     """Rolling-origin validation: (keys, cutoff, ds, y, yhat) for every fold's test rows."""
-    keys = list(keys)
-    folds = backtest_folds(train, keys, **fold_kw)
     schema = T.StructType([train.schema[k] for k in keys] + [
         T.StructField("cutoff", T.TimestampType()), T.StructField("ds", T.TimestampType()),
         T.StructField("y", T.DoubleType()), T.StructField("yhat", T.DoubleType())])
     priors = [(changepoint_prior_scale, seasonality_prior_scale)]
 
-    def run(pdf: pd.DataFrame) -> pd.DataFrame:
-        tr_t, tr_y, te_t, _te_y, test = _fold_arrays(pdf)
-        out = test[[*keys, "cutoff", "ds", "y"]].copy()
-        if len(test) == 0 or len(tr_t) == 0:
-            return out.assign(yhat=np.nan).iloc[0:0]
-        lay, y_scale, fits = M.fit_many(tr_t, tr_y, priors)
-        out["yhat"] = M.predict(te_t, lay, y_scale, fits[0])
-        return out
+    def run(times: np.ndarray, values: np.ndarray, test: pd.DataFrame) -> pd.DataFrame:
+        lay, y_scale, fits = M.fit_many(times, values, priors)
+        return test.assign(yhat=M.predict(_seconds(test["ds"]), lay, y_scale, fits[0]))
 
-    return spread_groups(folds, [*keys, "cutoff"]).groupBy(*keys, "cutoff").applyInPandas(run, schema)
+    return _per_fold(train, keys, run, schema, **fold_kw)
 
 
 def horizon_sums(folds: DataFrame, keys: Sequence[str] = ("symbol",)) -> DataFrame:
@@ -328,47 +345,33 @@ def trial_horizon_sums(train: DataFrame, candidates: list[tuple[int, float, floa
                        keys: Sequence[str] = ("symbol",), **fold_kw) -> DataFrame:
     """Per (keys, trial, horizon): error sum and count over all folds.
 
-    Each (series, cutoff) group fits every candidate on one shared Gram matrix
-    and emits only per-horizon sums, which Spark then adds across folds.
+    Each fold fits every candidate on one shared Gram matrix and gives only
+    per-horizon sums, which Spark then adds across folds.
     """
     keys = list(keys)
-    folds = backtest_folds(train, keys, **fold_kw)
     schema = T.StructType([train.schema[k] for k in keys] + [
         T.StructField("trial", T.IntegerType()), T.StructField("horizon", T.IntegerType()),
         T.StructField("err_sum", T.DoubleType()), T.StructField("err_n", T.LongType())])
     priors = [(c, s) for _t, c, s in candidates]
-    trial_ids = [t for t, _c, _s in candidates]
-
-    def run(pdf: pd.DataFrame) -> pd.DataFrame:
-        tr_t, tr_y, te_t, te_y, test = _fold_arrays(pdf)
-        cols = [*keys, "trial", "horizon", "err_sum", "err_n"]
-        keep = te_y != 0
-        if len(test) == 0 or len(tr_t) == 0 or not keep.any():
-            return pd.DataFrame(columns=cols)
-        cutoff_s = _seconds(test["cutoff"].iloc[:1])[0]
-        horizon = np.floor((te_t[keep] - cutoff_s) / SECONDS_PER_DAY).astype(int)
-        lay, y_scale, fits = M.fit_many(tr_t, tr_y, priors)
-        yhat = (M.design(te_t[keep], lay) @ M.coefficient_matrix(fits)) * y_scale   # (rows, trials)
-        ape = np.abs(te_y[keep][:, None] - yhat) / np.abs(te_y[keep])[:, None]
-        levels, pos = np.unique(horizon, return_inverse=True)
-        onehot = np.zeros((len(levels), len(horizon)))
-        onehot[pos, np.arange(len(horizon))] = 1.0
-        sums = onehot @ ape                                                         # (horizons, trials)
-        counts = onehot.sum(axis=1)
-        n_h, n_t = sums.shape
-        out = pd.DataFrame({
-            "trial": np.tile(np.asarray(trial_ids, dtype=np.int32), n_h),
-            "horizon": np.repeat(levels.astype(np.int32), n_t),
-            "err_sum": sums.reshape(-1),
-            "err_n": np.repeat(counts.astype(np.int64), n_t),
-        })
-        for k in keys:
-            out[k] = pdf[k].iloc[0]
-        return out[cols]
-
-    per_fold = spread_groups(folds, [*keys, "cutoff"]).groupBy(*keys, "cutoff").applyInPandas(run, schema)
-    return per_fold.groupBy(*keys, "trial", "horizon").agg(F.sum("err_sum").alias("err_sum"),
-                                                           F.sum("err_n").alias("err_n"))
+    trial_ids = np.array([t for t, _c, _s in candidates], dtype=np.int32)
+
+    def run(times: np.ndarray, values: np.ndarray, test: pd.DataFrame) -> pd.DataFrame | None:
+        test = test[test["y"] != 0]
+        if not len(test):
+            return None
+        at, y = _seconds(test["ds"]), test["y"].to_numpy(dtype=float)[:, None]
+        horizon = np.floor((at - _seconds(test["cutoff"])) / SECONDS_PER_DAY).astype(np.int32)
+        lay, y_scale, fits = M.fit_many(times, values, priors)
+        yhat = (M.design(at, lay) @ M.coefficient_matrix(fits)) * y_scale   # (rows, trials)
+        # Rows are in time order, so those of one horizon lie together.
+        levels, first, counts = np.unique(horizon, return_index=True, return_counts=True)
+        sums = np.add.reduceat(np.abs(y - yhat) / np.abs(y), first, axis=0)  # (horizons, trials)
+        return pd.DataFrame({**{k: test[k].iloc[0] for k in keys}, "trial": np.tile(trial_ids, len(levels)),
+                             "horizon": np.repeat(levels, len(priors)), "err_sum": sums.ravel(),
+                             "err_n": np.repeat(counts, len(priors))})
+
+    return _per_fold(train, keys, run, schema, **fold_kw).groupBy(*keys, "trial", "horizon").agg(
+        F.sum("err_sum").alias("err_sum"), F.sum("err_n").alias("err_n"))
 
 
 def tune_forecast(train: DataFrame, keys: Sequence[str] = ("symbol",), n_trials: int = N_TRIALS,

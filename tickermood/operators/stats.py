@@ -39,15 +39,17 @@ def correlate_metrics(candles: DataFrame, index: DataFrame, metrics: Sequence[st
 
 
 def period_label(ts_col, period: str):
-    """Label of a time's calendar period: the day, or the last day of its month or year."""
+    """Label of a time's calendar period: the day, or the last day of its week (Sunday), month or year."""
     d = utc_date(ts_col)
     if period == "day":
         return date_to_timestamp(d)
+    if period == "week":
+        return date_to_timestamp(F.next_day(F.date_sub(d, 1), "Sunday"))
     if period == "month":
         return date_to_timestamp(F.last_day(d))
     if period == "year":
         return date_to_timestamp(F.make_date(F.year(d), F.lit(12), F.lit(31)))
-    raise ValueError(f"unknown period {period!r}; use day, month or year")
+    raise ValueError(f"unknown period {period!r}; use day, week, month or year")
 
 
 def resample_mean(df: DataFrame, value_col: str, time_col: str, period: str = "day",

@@ -611,3 +611,53 @@ steps AS (SELECT symbol, d, lag(d) OVER (PARTITION BY symbol ORDER BY d) AS b FR
 SELECT symbol, make_timestamp((b + 1) * 86400000000) AS first_day, make_timestamp((d - 1) * 86400000000) AS last_day,
        d - b - 1 AS n_days
 FROM steps WHERE d > b + 1"""
+
+
+# ------------------------------------------------------- panel and roll-ups
+
+PANEL = CANDLES_AND_INDEX + ",\n" + SCORED[len("WITH "):] + """,
+post_days AS (
+  SELECT date AS day, count(*) AS n_posts, avg(positive_score) AS mean_positive FROM scored GROUP BY date
+),
+returns AS (
+  SELECT c.symbol, c.open_time, date_trunc('day', c.close_time) AS day, c.close, c.volume,
+         CASE WHEN p.close <> 0 THEN c.close / p.close - 1 END AS daily_return
+  FROM candles c LEFT JOIN candles p ON p.symbol = c.symbol AND p.open_time = c.open_time - INTERVAL 1 DAY
+)"""
+
+MARKET_PANEL = PANEL + """
+SELECT symbol, open_time, r.day, close, volume, daily_return, i.value AS index_value, i.classification,
+       coalesce(n_posts, 0) AS n_posts, mean_positive, year(r.day)::INTEGER AS year, month(r.day)::INTEGER AS month
+FROM returns r LEFT JOIN idx i ON i.date = r.day LEFT JOIN post_days p ON p.day = r.day"""
+
+MOOD_LEAD_LAG = PANEL + """,
+signals AS (
+  SELECT 'index' AS signal, date AS day, value::DOUBLE AS v FROM idx
+  UNION ALL SELECT 'sentiment', day, mean_positive FROM post_days
+),
+grid AS (
+  SELECT symbol, signal, lag::INTEGER AS lag
+  FROM (SELECT DISTINCT symbol FROM candles), (VALUES ('index'), ('sentiment')) AS s(signal), range(-7, 8) AS l(lag)
+),
+pairs AS (
+  SELECT g.symbol, g.signal, g.lag, r.daily_return AS x, s.v
+  FROM grid g JOIN returns r ON r.symbol = g.symbol
+  JOIN signals s ON s.signal = g.signal AND s.day = r.day - to_days(g.lag)
+  WHERE r.daily_return IS NOT NULL AND s.v IS NOT NULL
+),
+found AS (
+  SELECT symbol, signal, lag, count(*) AS n_pairs,
+         CASE WHEN min(x) < max(x) AND min(v) < max(v) THEN corr(x, v) END AS r
+  FROM pairs GROUP BY ALL
+)
+SELECT symbol, signal, lag, r, coalesce(n_pairs, 0) AS n_pairs FROM grid LEFT JOIN found USING (symbol, signal, lag)"""
+
+ROLLED_UP_CANDLES = CANDLES + """,
+labelled AS (
+  SELECT 'week' AS frequency, (date_trunc('week', open_time) + INTERVAL 6 DAY)::TIMESTAMP AS period, * FROM candles
+  UNION ALL SELECT 'month', last_day(open_time)::TIMESTAMP, * FROM candles
+)
+SELECT frequency, symbol, period, arg_min(open, open_time) AS open, max(high) AS high, min(low) AS low,
+       arg_max(close, open_time) FILTER (close IS NOT NULL) AS close, sum(volume) AS volume,
+       sum(quote_volume) AS quote_volume, sum(trade_count)::BIGINT AS trade_count, count(*) AS n_candles
+FROM labelled GROUP BY frequency, symbol, period"""

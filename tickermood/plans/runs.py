@@ -17,7 +17,8 @@ from pyspark.sql import functions as F
 from tickermood import session as S
 from tickermood.functions import text as X
 from tickermood.functions import time as TM
-from tickermood.operators import dedupe, filters, indicators, joins, normalize, quality, ranking, sentiment, stats
+from tickermood.operators import (dedupe, filters, indicators, joins, normalize, panels, quality, ranking, sentiment,
+                                  stats)
 from tickermood.plans import ingest
 from tickermood.schemas import (CANDLES, CANDLES_DECLARED_SPEC, INDEX_DECLARED_SPEC, POSTS, SCORED_POSTS,
                                 SENTIMENT_INDEX)
@@ -329,6 +330,24 @@ def sentiment_by_period(spark: SparkSession, data_dir: str) -> DataFrame:
     return stats.sentiment_by_period(_scored(spark, data_dir))
 
 
+def market_panel(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build and store the daily panel: each candle with its return, index reading and posts."""
+    from tickermood.plans import jobs
+    panel = panels.market_panel(_candles(spark, data_dir), _index(spark, data_dir), _scored(spark, data_dir))
+    t = tables.VersionedTable(spark, S.table_path(spark, data_dir, "market_panel"), panel.schema, jobs.PARTS)
+    return t.read(t.write(panel)).select(*panel.columns)
+
+
+def mood_lead_lag(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether the mood index and forum sentiment lead or follow each symbol's daily returns."""
+    return panels.mood_lead_lag(_candles(spark, data_dir), _index(spark, data_dir), _scored(spark, data_dir))
+
+
+def rollup_candles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Weekly and monthly candles for charts over longer ranges."""
+    return panels.rollup_candles(_candles(spark, data_dir))
+
+
 def candle_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """The days missing from every saved candle response, so that they can be fetched again."""
     return quality.candle_gaps(read_candle_payloads(spark, data_dir))
@@ -337,20 +356,20 @@ def candle_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
 def previous_close(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each candle's previous close in its series."""
     c = _candles(spark, data_dir).select("symbol", "open_time", "close")
-    return indicators.previous_close(c, max_series_rows=indicators.DAILY_SERIES)
+    return indicators.previous_close(c)
 
 
 def classify_candles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each candle's up flag (against the previous close) and hollow flag (against its open)."""
     c = _candles(spark, data_dir).select("symbol", "open_time", "open", "close")
-    return indicators.classify_candles(c, max_series_rows=indicators.DAILY_SERIES).select(
+    return indicators.classify_candles(c).select(
         "symbol", "open_time", "is_up", "is_hollow")
 
 
 def moving_averages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 10-, 20- and 30-row trailing means of the close per symbol."""
     c = _candles(spark, data_dir).select("symbol", "open_time", "close")
-    return indicators.moving_averages(c, max_series_rows=indicators.DAILY_SERIES).select(
+    return indicators.moving_averages(c).select(
         "symbol", "open_time", "ma_10", "ma_20", "ma_30")
 
 
@@ -427,7 +446,7 @@ def prepare_series(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def chronological_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each daily series split in time order into its first 80% and the rest."""
-    return indicators.chronological_split(_series(spark, data_dir), max_series_rows=indicators.DAILY_SERIES).select(
+    return indicators.chronological_split(_series(spark, data_dir)).select(
         "symbol", "ds", "y", "split")
 
 
@@ -467,6 +486,12 @@ def tune_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     return FO.tune_forecast(training_rows(_series(spark, data_dir)))
 
 
+def forecast_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each symbol's forecast error on the days after its training rows, beside that of the last close."""
+    from tickermood.plans import forecasting
+    return forecasting.forecast_accuracy(_series(spark, data_dir))
+
+
 def linear_trend_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     """A least-squares straight-line forecast per symbol."""
     from tickermood.operators.forecast import spark_ops as FO
