@@ -110,30 +110,42 @@ def _solve_all(gram: np.ndarray, xty: np.ndarray, yty: float, n: int, n_cp: int,
     ``priors`` is (C, 2): changepoint and seasonality prior scales.  A step
     solves the C penalized normal equations as one batch; the L1 term is handled
     by reweighting (``|d| ~ d^2 / |d_prev|``) and the noise variance is
-    re-estimated from the residuals.  Such steps alone converge slowly, so each
-    round extrapolates from two of them (Varadhan and Roland, 2008), on the
-    logarithms of the weights and the variance.  A setting is done when its
-    coefficients change by less than the tolerance within a round.
-    Returns (C, p) coefficients and (C,) noise standard deviations.
+    re-estimated from the residuals.  Only the changepoints' weights and the
+    variance change between steps, so the other coefficients are diagonalized
+    once and eliminated, which leaves a system in the changepoints alone.
+
+    Such steps alone converge slowly, so each round extrapolates from two of
+    them (Varadhan and Roland, 2008), on the logarithms of the weights and the
+    variance.  A setting is done when its coefficients change by less than the
+    tolerance within a round.  Returns (C, p) coefficients and (C,) noise
+    standard deviations.
     """
     c, p = len(priors), len(gram)
-    cp, diagonal = slice(2, 2 + n_cp), np.arange(p)
-    ridge = np.zeros((c, p))
-    ridge[:, :2] = 1.0 / TREND_PRIOR_SCALE ** 2
-    ridge[:, 2 + n_cp:] = (1.0 / priors[:, 1] ** 2)[:, None]
+    cp, diagonal = slice(2, 2 + n_cp), np.arange(n_cp)
+    rest = np.r_[0:2, 2 + n_cp:p]
+    scale = np.repeat(priors[:, 1:], len(rest), axis=1)
+    scale[:, :2] = TREND_PRIOR_SCALE
+    values, vectors = np.linalg.eigh(gram[np.ix_(rest, rest)] * scale[:, :, None] * scale[:, None, :])
+    values, basis = np.maximum(values, 0.0), scale[:, :, None] * vectors
+    link, target = gram[cp][:, rest] @ basis, xty[rest] @ basis
     least = np.append(np.full(n_cp, np.log(_LEAST_DELTA)), np.log(_EPS))
 
     def step(state: np.ndarray, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        penalty = ridge[rows]
-        penalty[:, cp] = 1.0 / (priors[rows, :1] * np.exp(state[:, :-1]))
-        a = np.repeat(gram[None], len(rows), axis=0)
-        a[:, diagonal, diagonal] += np.exp(state[:, -1:]) * penalty
+        variance, own = np.exp(state[:, -1:]), link[rows]
+        shrink = 1.0 / (values[rows] + variance)
+        a = gram[cp, cp] - (own * shrink[:, None, :]) @ own.transpose(0, 2, 1)
+        a[:, diagonal, diagonal] += variance / (priors[rows, :1] * np.exp(state[:, :-1]))
+        right = xty[cp] - np.einsum("ckr,cr->ck", own, shrink * target[rows])
         try:
-            new = np.linalg.solve(a, np.broadcast_to(xty, (len(rows), p))[:, :, None])[:, :, 0]
+            deltas = np.linalg.solve(a, right[:, :, None])[:, :, 0]
         except np.linalg.LinAlgError:
-            new = np.stack([np.linalg.lstsq(one, xty, rcond=None)[0] for one in a])
+            deltas = np.stack([np.linalg.lstsq(one, r, rcond=None)[0] for one, r in zip(a, right)])
+        new = np.empty((len(rows), p))
+        new[:, cp] = deltas
+        others = shrink * (target[rows] - np.einsum("ckr,ck->cr", own, deltas))
+        new[:, rest] = np.einsum("cij,cj->ci", basis[rows], others)
         rss = yty - 2.0 * new @ xty + np.einsum("cp,cp->c", new @ gram, new)
-        found = np.column_stack([np.abs(new[:, cp]), rss / max(n, 1)])
+        found = np.column_stack([np.abs(deltas), rss / max(n, 1)])
         return new, np.log(np.maximum(found, np.exp(least)))
 
     start = max(yty / max(n, 1), _EPS)
