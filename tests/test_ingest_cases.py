@@ -121,11 +121,14 @@ def test_post_ingest_rules(spark):
 def test_upsert_of_only_failed_responses_keeps_the_table(spark):
     import tempfile
     from tickermood.plans import jobs
+    from tickermood.sources.tables import VersionedTable
     markets = spark.createDataFrame([("BTCUSDT", "BTC", "USDT", None, "TRADING")], MARKETS)
     store = jobs.candle_store(spark, tempfile.mkdtemp(prefix="candles-"))
     first = responses(spark, [(1, "BTCUSDT", D(2024, 1, 3), [candle(0), candle(1)])])
-    jobs.upsert_candles(spark, store, first, markets)
+    rejects = VersionedTable(spark, tempfile.mkdtemp(prefix="rejects-"), jobs.CANDLE_REJECTS)
+    jobs.upsert_candles(spark, store, first, markets, rejects)
     errors = responses(spark, [(2, "BTCUSDT", D(2024, 1, 4), {"code": -1, "msg": "made-up failure"}),
                                (3, "BTCUSDT", D(2024, 1, 4, 1), [])])
-    out = jobs.upsert_candles(spark, store, errors, markets)
+    out = jobs.upsert_candles(spark, store, errors, markets, rejects)
     assert out.count() == 2 and store.current_version() == 2
+    assert [(r.response_id, r.item, r.reason) for r in rejects.read().collect()] == [(2, None, "payload")]

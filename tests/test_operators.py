@@ -182,7 +182,7 @@ def test_top_n_per_group_matches_brute_force(spark):
     limits = {"a": 5, "b": 40, "c": 1}
     df = spark.createDataFrame(rows, "g string, id string, created double").withColumn(
         "lim", F.when(F.col("g") == "a", 5).when(F.col("g") == "b", 40).otherwise(1)).repartition(4)
-    got = ranking.top_n_per_group(df, "g", [F.col("created").desc(), F.col("id").asc()], F.col("lim"), 40)
+    got = ranking.top_n_per_group(df, "g", [F.col("created").desc(), F.col("id").asc()], F.col("lim"), 40, "id")
     got = sorted((r.g, r.id, r["rank"]) for r in got.collect())
     want = []
     for g in "abc":

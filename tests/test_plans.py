@@ -67,7 +67,7 @@ def test_daily_refresh_stops_on_failing_stage(spark, small_dir):
     before = {n: version(n, s) for n, s in [("candles", CANDLES), ("scored_posts", SCORED_POSTS),
                                              ("forecast", FORECAST)]}
     with pytest.raises(Exception, match="classifier failed to load"):
-        jobs.daily_refresh(spark, small_dir, scorer_factory=broken_scorer)
+        jobs.daily_refresh(spark, small_dir, runs.AS_OF, scorer_factory=broken_scorer)
     after = {n: version(n, s) for n, s in [("candles", CANDLES), ("scored_posts", SCORED_POSTS),
                                             ("forecast", FORECAST)]}
     assert after["candles"] == (before["candles"] or 0) + 1
@@ -76,7 +76,7 @@ def test_daily_refresh_stops_on_failing_stage(spark, small_dir):
 
 
 def test_daily_refresh_reports_row_counts(spark, tiny_dir):
-    out = {r.table_name: r.row_count for r in jobs.daily_refresh(spark, tiny_dir).collect()}
+    out = {r.table_name: r.row_count for r in jobs.daily_refresh(spark, tiny_dir, runs.AS_OF).collect()}
     assert list(out) == ["candles", "sentiment_index", "posts", "scored_posts", "forecast"]
     assert out["candles"] == runs.ingest_candles(spark, tiny_dir).count()
     assert out["posts"] == out["scored_posts"]
@@ -86,7 +86,7 @@ def test_large_limits_keep_the_partial_top_n(spark):
     from pyspark.sql import functions as F
     from tickermood.operators.ranking import top_n_per_group
     df = spark.range(5000).select((F.col("id") % 3).alias("g"), F.col("id").alias("v"))
-    out = top_n_per_group(df, "g", [F.col("v").desc()], 1500, 1500)
+    out = top_n_per_group(df, "g", [F.col("v").desc()], 1500, 1500, "v")
     assert out.count() == 4500
     assert plan_of(out).count("WindowGroupLimit") >= 2
 

@@ -9,12 +9,13 @@ import tempfile
 
 from pyspark.sql import functions as F
 
-from tickermood.plans import ingest
+from tickermood.plans import ingest, runs
 from tickermood.schemas import CANDLES, SENTIMENT_INDEX, POSTS
 from tickermood.sources.raw import read_raw
 from tickermood.sources.tables import VersionedTable
 from tickermood.streaming import upserts as U
 from tickermood.plans import jobs
+from tickermood.plans.runs import AS_OF
 
 
 def split_into_files(spark, df, parts, seed):
@@ -84,10 +85,10 @@ def test_post_stream_matches_batch(spark, small_dir):
     root = tempfile.mkdtemp(prefix="stream-out-")
     state = jobs.PostStateStore(spark, root + "/s")
     posts = VersionedTable(spark, root + "/p", POSTS, ("year", "month"))
-    out = U.post_ingest_stream(spark, U.file_stream(spark, src, fetches.schema, 1), feeds, jobs.AS_OF, state,
+    out = U.post_ingest_stream(spark, U.file_stream(spark, src, fetches.schema, 1), feeds, AS_OF, state,
                                posts, root + "/ckpt")
     cols = [f.name for f in POSTS.fields]
-    assert same_rows(out.select(*cols), ingest.ingest_posts(fetches, feeds, jobs.AS_OF).select(*cols))
+    assert same_rows(out.select(*cols), ingest.ingest_posts(fetches, feeds, AS_OF).select(*cols))
 
 
 def test_post_state_merge_is_idempotent(spark, small_dir):
@@ -111,13 +112,13 @@ def test_post_stream_resumes_from_checkpoint(spark, small_dir):
     state = jobs.PostStateStore(spark, root + "/s")
     posts = VersionedTable(spark, root + "/p", POSTS, ("year", "month"))
     publish(paths[:3], src)
-    U.post_ingest_stream(spark, U.file_stream(spark, src, fetches.schema, 2), feeds, jobs.AS_OF, state, posts,
+    U.post_ingest_stream(spark, U.file_stream(spark, src, fetches.schema, 2), feeds, AS_OF, state, posts,
                          root + "/ckpt")
     publish(paths[3:], src)
-    out = U.post_ingest_stream(spark, U.file_stream(spark, src, fetches.schema, 2), feeds, jobs.AS_OF, state,
+    out = U.post_ingest_stream(spark, U.file_stream(spark, src, fetches.schema, 2), feeds, AS_OF, state,
                                posts, root + "/ckpt")
     cols = [f.name for f in POSTS.fields]
-    assert same_rows(out.select(*cols), ingest.ingest_posts(fetches, feeds, jobs.AS_OF).select(*cols))
+    assert same_rows(out.select(*cols), ingest.ingest_posts(fetches, feeds, AS_OF).select(*cols))
     from tickermood.operators import dedupe
     want_state = dedupe.merge_post_fetches(fetches)
     got_state = state.read()
@@ -129,7 +130,7 @@ def test_rescoring_keeps_unchanged_posts(spark, small_dir):
     from tickermood.operators.sentiment import text_length_scorer
     from tickermood.schemas import SCORED_POSTS
     posts = ingest.ingest_posts(read_raw(spark, small_dir, "post_fetches"),
-                                read_raw(spark, small_dir, "forum_feeds"), jobs.AS_OF).cache()
+                                read_raw(spark, small_dir, "forum_feeds"), AS_OF).cache()
     scored, _ = jobs.score_posts(posts)
     scored = scored.cache()
     cols = [f.name for f in SCORED_POSTS.fields]
@@ -144,12 +145,17 @@ def test_rescoring_keeps_unchanged_posts(spark, small_dir):
     assert out.count() == posts.count()
 
 
+def test_streamed_scores_match_the_batch_job(spark, tiny_dir):
+    streamed, batch = (run(spark, tiny_dir) for run in (runs.stream_post_scoring, runs.enrich_sentiment))
+    assert streamed.count() > 0 and same_rows(streamed, batch)
+
+
 def test_quarantine_keeps_the_rejects_of_every_batch(spark, small_dir):
     responses = read_raw(spark, small_dir, "candle_responses")
     want = {(r.response_id, r.item) for r in ingest.rejects_from_parsed(ingest.parsed_candles(responses)).collect()}
     table = VersionedTable(spark, tempfile.mkdtemp(prefix="rejects-") + "/r", jobs.CANDLE_REJECTS)
     for batch in (0, 1, 2, 2):  # the last one is replayed
         part = ingest.parsed_candles(responses.where(F.col("response_id") % 3 == batch))
-        U.add_rejects(table, ingest.rejects_from_parsed(part), batch)
+        jobs.add_rejects(table, ingest.rejects_from_parsed(part), batch + 1, batch)
     got = [(r.response_id, r.item) for r in table.read().collect()]
     assert len(got) == len(want) and set(got) == want

@@ -72,6 +72,28 @@ def test_failed_transform_keeps_named_table(spark):
     assert spark.table(name).count() == 6 and "extra" in spark.table(name).columns
 
 
+@pytest.mark.parametrize("failing", [1, 2])
+def test_failed_swap_keeps_named_table(spark, monkeypatch, failing):
+    t = tables.VersionedTable(spark, tempfile.mkdtemp(prefix="named-"), None, ("year", "month"))
+    spark.sql("CREATE DATABASE IF NOT EXISTS tests_db")
+    name = f"tests_db.posts_failed_swap_{failing}"
+    tables.replace_table(sample(spark), name, t)
+    rename, calls = tables._rename_table, []
+
+    def sometimes(*args):
+        calls.append(args)
+        if len(calls) == failing:
+            raise RuntimeError("made-up catalog failure")
+        rename(*args)
+
+    monkeypatch.setattr(tables, "_rename_table", sometimes)
+    with pytest.raises(RuntimeError, match="catalog"):
+        tables.replace_table(sample(spark, 3), name, t)
+    assert spark.table(name).count() == 6
+    tables.replace_table(sample(spark, 3), name, t)
+    assert spark.table(name).count() == 3
+
+
 def test_failed_check_does_not_commit(spark):
     from tickermood.schemas import TableSpec
     root = tempfile.mkdtemp(prefix="snap-")

@@ -5,9 +5,12 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+#: Parts in which a group is limited before its rows meet in one task.
+BUCKETS = 64
+
 
 def top_n_per_group(df: DataFrame, group: str, order: list[Column], limit: Column | int,
-                    max_limit: int, rank_col: str = "rank") -> DataFrame:
+                    max_limit: int, spread: str, rank_col: str = "rank") -> DataFrame:
     """The first ``limit`` rows of each group under ``order`` with their 1-based rank.
 
     ``limit`` may be a per-row column (a per-group setting); ``max_limit`` is a
@@ -16,13 +19,21 @@ def top_n_per_group(df: DataFrame, group: str, order: list[Column], limit: Colum
     every partition *before* the shuffle, so a hot group never ships whole.
     Spark plans that limit only up to ``spark.sql.optimizer.windowGroupLimitThreshold``,
     so the session's threshold is raised to ``max_limit`` when it is lower.
+
+    The rows left by many partitions could still be too many for a hot group's one task.
+    Each group is therefore first limited in ``BUCKETS`` parts, by the hash of the column
+    ``spread``, so that the last task gets at most ``BUCKETS * max_limit`` rows.
     """
     conf = df.sparkSession.conf
     key = "spark.sql.optimizer.windowGroupLimitThreshold"
     if max_limit > int(conf.get(key, "1000")):
         conf.set(key, str(max_limit))
+    part = F.pmod(F.xxhash64(spread), F.lit(BUCKETS))
+    first = Window.partitionBy(group, "_part").orderBy(*order)
+    few = (df.withColumn("_part", part).withColumn("_first", F.row_number().over(first))
+           .where(F.col("_first") <= F.lit(max_limit)).drop("_part", "_first"))
     w = Window.partitionBy(group).orderBy(*order)
-    ranked = df.withColumn(rank_col, F.row_number().over(w)).where(F.col(rank_col) <= F.lit(max_limit))
+    ranked = few.withColumn(rank_col, F.row_number().over(w)).where(F.col(rank_col) <= F.lit(max_limit))
     if isinstance(limit, int):
         return ranked.where(F.col(rank_col) <= F.lit(limit))
     return ranked.where(F.col(rank_col) <= limit)

@@ -210,7 +210,7 @@ def newest_posts(post_state: DataFrame, forum_feeds: DataFrame, max_limit: int |
         max_limit = max_post_limit(forum_feeds)
     joined = post_state.join(forum_settings(forum_feeds), "subreddit")
     return top_n_per_group(joined, "subreddit", [F.col("created_utc").desc(), F.col("id").asc()],
-                           F.col("post_limit"), max(max_limit, 1))
+                           F.col("post_limit"), max(max_limit, 1), "id")
 
 
 def select_posts(post_state: DataFrame, forum_feeds: DataFrame, as_of: dt.datetime,
@@ -230,7 +230,7 @@ def select_posts(post_state: DataFrame, forum_feeds: DataFrame, as_of: dt.dateti
     recent = joined.where(F.col("created_utc") >=
                           F.lit(as_of_s) - F.col("months_back") * F.lit(DAYS_PER_MONTH * SECONDS_PER_DAY))
     top = top_n_per_group(recent, "subreddit", [F.col("created_utc").desc(), F.col("id").asc()],
-                          F.col("post_limit"), max(max_limit, 1))
+                          F.col("post_limit"), max(max_limit, 1), "id")
     tracked = top.where(title_has_keyword(F.col("title"), F.col("keywords")))
     body = fill_body(F.col("selftext"))
     shaped = tracked.select(

@@ -25,8 +25,6 @@ from tickermood.sources.tables import IncrementalTable, VersionedTable, touched_
 
 log = logging.getLogger(__name__)
 
-AS_OF = dt.datetime(2025, 1, 1)
-
 _LINEAGE_FIELDS = [T.StructField("src_requested_at", T.TimestampType()),
                    T.StructField("src_response_id", T.LongType()),
                    T.StructField("src_item", T.IntegerType())]
@@ -96,7 +94,7 @@ def run_ingest_index(spark: SparkSession, data_dir: str) -> DataFrame:
         parsed.unpersist()
 
 
-def run_ingest_posts(spark: SparkSession, data_dir: str, as_of: dt.datetime = AS_OF) -> DataFrame:
+def run_ingest_posts(spark: SparkSession, data_dir: str, as_of: dt.datetime) -> DataFrame:
     S.prepare_session(spark)
     posts = ingest.ingest_posts(read_raw(spark, data_dir, "post_fetches"),
                                 read_raw(spark, data_dir, "forum_feeds"), as_of)
@@ -219,8 +217,8 @@ def store_scored(spark: SparkSession, data_dir: str, scored: DataFrame, obs) ->
     return t.read(version)
 
 
-def run_enrich_sentiment(spark: SparkSession, data_dir: str, scorer_factory=sentiment.text_length_scorer,
-                         as_of: dt.datetime = AS_OF) -> DataFrame:
+def run_enrich_sentiment(spark: SparkSession, data_dir: str, as_of: dt.datetime,
+                         scorer_factory=sentiment.text_length_scorer) -> DataFrame:
     """Score every post and replace the scored posts table; a failed run keeps the old one."""
     S.prepare_session(spark)
     posts = ingest.ingest_posts(read_raw(spark, data_dir, "post_fetches"),
@@ -282,9 +280,19 @@ def index_store(spark: SparkSession, path: str) -> IncrementalTable:
     return IncrementalTable(spark, path, STORED_INDEX)
 
 
+def add_rejects(table: VersionedTable, rejects: DataFrame, version: int | None = None,
+                base_at_most: int | None = None) -> None:
+    """Add newly rejected items to those stored before.  An item has one row however often
+    it comes, so a replayed batch, which starts from the same ones, changes nothing."""
+    base = table.current_version(at_most=base_at_most)
+    known = table.read(base) if base is not None else table.spark.createDataFrame([], table.schema)
+    table.write(known.unionByName(rejects.select(*known.columns)).dropDuplicates(["response_id", "item"]), version=version)
+
+
 def upsert_candles(spark: SparkSession, stored: IncrementalTable, responses: DataFrame, markets: DataFrame,
-                   version: int | None = None, base_at_most: int | None = None) -> DataFrame:
-    """Merge newly saved candle responses into a stored candles table and return it.
+                   rejects: VersionedTable, version: int | None = None, base_at_most: int | None = None) -> DataFrame:
+    """Merge newly saved candle responses into a stored candles table and return it;
+    what can't be read or used is added to ``rejects``.
 
     Only the months holding incoming candles are read, merged and rewritten;
     the other months of the base snapshot are reused as they are.  Rerunning
@@ -292,7 +300,8 @@ def upsert_candles(spark: SparkSession, stored: IncrementalTable, responses: Dat
     committed, gives the same table.
     """
     S.prepare_session(spark)
-    parsed = responses if "candles" in responses.columns else None
+    parsed = responses if "candles" in responses.columns else ingest.parsed_candles(responses)
+    add_rejects(rejects, ingest.rejects_from_parsed(parsed), version, base_at_most)
     incoming = with_year_month(ingest.candle_candidates(responses, markets, parsed), "open_time").persist()
     try:
         touched = touched_partitions(incoming)
@@ -304,11 +313,12 @@ def upsert_candles(spark: SparkSession, stored: IncrementalTable, responses: Dat
     return stored.read(v)
 
 
-def upsert_index(spark: SparkSession, stored: IncrementalTable, responses: DataFrame,
+def upsert_index(spark: SparkSession, stored: IncrementalTable, responses: DataFrame, rejects: VersionedTable,
                  version: int | None = None, base_at_most: int | None = None) -> DataFrame:
     """Merge newly saved index responses into a stored index table and return it;
-    only the months holding incoming readings are rewritten."""
+    only the months holding incoming readings are rewritten, and rejected ones are added to ``rejects``."""
     S.prepare_session(spark)
+    add_rejects(rejects, ingest.index_rejects(responses), version, base_at_most)
     incoming = with_year_month(ingest.index_candidates(responses), "date").persist()
     try:
         touched = touched_partitions(incoming)
@@ -325,7 +335,7 @@ def upsert_index(spark: SparkSession, stored: IncrementalTable, responses: DataF
 DAILY_TABLES = ("candles", "sentiment_index", "posts", "scored_posts", "forecast")
 
 
-def daily_refresh(spark: SparkSession, data_dir: str, as_of: dt.datetime = AS_OF,
+def daily_refresh(spark: SparkSession, data_dir: str, as_of: dt.datetime,
                   scorer_factory=sentiment.text_length_scorer) -> DataFrame:
     """The scheduled job: ingest the three feeds, enrich posts, forecast prices.
 

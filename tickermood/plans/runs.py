@@ -223,7 +223,7 @@ def index_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
 def ingest_posts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ingest post dumps under each forum's settings, check and replace the stored posts table."""
     from tickermood.plans import jobs
-    return jobs.run_ingest_posts(spark, data_dir).select(*POST_COLS)
+    return jobs.run_ingest_posts(spark, data_dir, AS_OF).select(*POST_COLS)
 
 
 def merge_post_fetches(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -428,7 +428,7 @@ def sentiment_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def enrich_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score every post and replace the stored scored posts table, reporting failures."""
     from tickermood.plans import jobs
-    return jobs.run_enrich_sentiment(spark, data_dir).select(*SCORED_COLS)
+    return jobs.run_enrich_sentiment(spark, data_dir, AS_OF).select(*SCORED_COLS)
 
 
 # ------------------------------------------------------------ forecasting
@@ -579,7 +579,7 @@ def rewrite_in_place(spark: SparkSession, data_dir: str) -> DataFrame:
 def daily_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the whole daily refresh and report each stored table's row count."""
     from tickermood.plans import jobs
-    return jobs.daily_refresh(spark, data_dir)
+    return jobs.daily_refresh(spark, data_dir, AS_OF)
 
 
 # --------------------------------------------------------------- streaming
@@ -599,10 +599,10 @@ def stream_index_upserts(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_post_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the post dumps into the posts table and return it."""
     from tickermood.streaming import upserts
-    return upserts.stream_post_ingest(spark, data_dir)
+    return upserts.stream_post_ingest(spark, data_dir, AS_OF)
 
 
 def stream_post_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the post dumps into the scored posts table and return it."""
     from tickermood.streaming import upserts
-    return upserts.stream_post_scoring(spark, data_dir)
+    return upserts.stream_post_scoring(spark, data_dir, AS_OF)

@@ -87,9 +87,20 @@ def guard_self_overwrite(df: DataFrame, target: str) -> None:
     """Refuse to replace a folder that ``df`` reads from (it would delete its own input)."""
     spark = df.sparkSession
     root = _qualified(spark, target) + "/"
-    for f in df.inputFiles():
-        if (f.rstrip("/") + "/").startswith(root) or _qualified(spark, f).startswith(root):
-            raise SelfOverwriteError(f"refusing to overwrite {target}: the job reads {f}")
+    for read in _read_roots(df):
+        own = _qualified(spark, read) + "/"
+        if own.startswith(root) or root.startswith(own):
+            raise SelfOverwriteError(f"refusing to overwrite {target}: the job reads {read}")
+
+
+def _read_roots(df: DataFrame) -> list[str]:
+    """Folders and files that the frame's scans name; their content isn't listed."""
+    leaves, roots = df._jdf.queryExecution().analyzed().collectLeaves(), []
+    for leaf in (leaves.apply(i) for i in range(leaves.size())):
+        if leaf.getClass().getSimpleName() == "LogicalRelation" and leaf.relation().getClass().getSimpleName() == "HadoopFsRelation":
+            paths = leaf.relation().location().rootPaths()
+            roots += [paths.apply(i).toString() for i in range(paths.size())]
+    return roots
 
 
 def write_partitioned(df: DataFrame, path: str, partition_by: Sequence[str] = PARTITION_COLUMNS,
@@ -219,13 +230,35 @@ class VersionedTable:
 
 def register_table(spark: SparkSession, name: str, location: str, schema: T.StructType,
                    partition_by: Sequence[str] = ()) -> None:
-    """Point the session catalog's table ``name`` at ``location`` (a metadata swap)."""
+    """Point the session catalog's table ``name`` at ``location``.
+
+    The new entry is made ready under a name of its own and takes over by renaming.  A
+    failure at any step leaves the old entry, or one that the next call puts back.
+    """
+    ready, old = f"{name}__ready", f"{name}__old"
+    if spark.catalog.tableExists(old) and not spark.catalog.tableExists(name):
+        _rename_table(spark, old, name)
     cols = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
     parts = f" PARTITIONED BY ({', '.join(partition_by)})" if partition_by else ""
-    spark.sql(f"DROP TABLE IF EXISTS {name}")
-    spark.sql(f"CREATE TABLE {name} ({cols}) USING parquet{parts} LOCATION '{location}'")
+    spark.sql(f"DROP TABLE IF EXISTS {ready}")
+    spark.sql(f"CREATE TABLE {ready} ({cols}) USING parquet{parts} LOCATION '{location}'")
     if partition_by:
-        spark.catalog.recoverPartitions(name)
+        spark.catalog.recoverPartitions(ready)
+    replaced = spark.catalog.tableExists(name)
+    if replaced:
+        spark.sql(f"DROP TABLE IF EXISTS {old}")
+        _rename_table(spark, name, old)
+    try:
+        _rename_table(spark, ready, name)
+    except Exception:
+        if replaced:
+            _rename_table(spark, old, name)
+        raise
+    spark.sql(f"DROP TABLE IF EXISTS {old}")
+
+
+def _rename_table(spark: SparkSession, name: str, to: str) -> None:
+    spark.sql(f"ALTER TABLE {name} RENAME TO {to}")
 
 
 def replace_table(df: DataFrame, name: str, table: VersionedTable) -> int:

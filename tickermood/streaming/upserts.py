@@ -28,6 +28,9 @@ from tickermood.schemas import (CANDLE_RESPONSES, CANDLES, INDEX_RESPONSES, POST
 from tickermood.sources.raw import raw_path, read_raw
 from tickermood.sources.tables import IncrementalTable, VersionedTable
 
+#: Files taken per micro-batch, since every batch merges into stored tables.
+FILES_PER_BATCH = 1_000
+
 MergeFn = Callable[[DataFrame, DataFrame, int], None]
 
 
@@ -54,14 +57,6 @@ def run_until_caught_up(stream: DataFrame, apply: MergeFn, checkpoint: str, name
         raise query.exception()
 
 
-def add_rejects(table: VersionedTable, rejects: DataFrame, batch_id: int) -> None:
-    """Add a batch's rejects to those of the batches before it.  A replayed batch
-    starts from the same ones, and a rejected item has one row however often it comes."""
-    known = _base(table, batch_id)
-    both = known.unionByName(rejects.select(*known.columns))
-    table.write(both.dropDuplicates(["response_id", "item"]), version=batch_id + 1)
-
-
 def _base(table: VersionedTable, batch_id: int) -> DataFrame:
     """The snapshot a batch builds on: the newest one committed before it."""
     v = table.current_version(at_most=batch_id)
@@ -79,8 +74,7 @@ def candle_upserts(spark: SparkSession, source: DataFrame, markets: DataFrame, t
     def apply(batch: DataFrame, batch_id: int) -> None:
         parsed = ingest.parsed_candles(batch).persist()
         try:
-            add_rejects(rejects, ingest.rejects_from_parsed(parsed), batch_id)
-            jobs.upsert_candles(spark, table, parsed, markets, version=batch_id + 1, base_at_most=batch_id)
+            jobs.upsert_candles(spark, table, parsed, markets, rejects, version=batch_id + 1, base_at_most=batch_id)
         finally:
             parsed.unpersist()
 
@@ -88,7 +82,7 @@ def candle_upserts(spark: SparkSession, source: DataFrame, markets: DataFrame, t
     return table.read()
 
 
-def stream_candle_upserts(spark: SparkSession, data_dir: str, max_files_per_trigger: int | None = 1,
+def stream_candle_upserts(spark: SparkSession, data_dir: str, max_files_per_trigger: int | None = FILES_PER_BATCH,
                           source_path: str | None = None) -> DataFrame:
     """Apply candle responses as they arrive; the table converges to the batch ingest."""
     S.prepare_session(spark)
@@ -108,8 +102,7 @@ def index_upserts(spark: SparkSession, source: DataFrame, table: IncrementalTabl
     def apply(batch: DataFrame, batch_id: int) -> None:
         parsed = ingest.parsed_index(batch).persist()
         try:
-            add_rejects(rejects, ingest.index_rejects(parsed), batch_id)
-            jobs.upsert_index(spark, table, parsed, version=batch_id + 1, base_at_most=batch_id)
+            jobs.upsert_index(spark, table, parsed, rejects, version=batch_id + 1, base_at_most=batch_id)
         finally:
             parsed.unpersist()
 
@@ -117,7 +110,7 @@ def index_upserts(spark: SparkSession, source: DataFrame, table: IncrementalTabl
     return table.read()
 
 
-def stream_index_upserts(spark: SparkSession, data_dir: str, max_files_per_trigger: int | None = 1,
+def stream_index_upserts(spark: SparkSession, data_dir: str, max_files_per_trigger: int | None = FILES_PER_BATCH,
                          source_path: str | None = None) -> DataFrame:
     """Apply index responses as they arrive, one reading per day, latest request winning."""
     S.prepare_session(spark)
@@ -196,8 +189,8 @@ def _post_tables(spark, data_dir, name):
     return root, state, posts, scored
 
 
-def stream_post_ingest(spark: SparkSession, data_dir: str, as_of: dt.datetime = jobs.AS_OF,
-                       max_files_per_trigger: int | None = 1, source_path: str | None = None) -> DataFrame:
+def stream_post_ingest(spark: SparkSession, data_dir: str, as_of: dt.datetime,
+                       max_files_per_trigger: int | None = FILES_PER_BATCH, source_path: str | None = None) -> DataFrame:
     """Ingest post dumps as they arrive, keeping the posts table current."""
     S.prepare_session(spark)
     root, state, posts, _scored = _post_tables(spark, data_dir, "posts")
@@ -207,8 +200,8 @@ def stream_post_ingest(spark: SparkSession, data_dir: str, as_of: dt.datetime =
     return out.select(*[f.name for f in POSTS.fields])
 
 
-def stream_post_scoring(spark: SparkSession, data_dir: str, as_of: dt.datetime = jobs.AS_OF,
-                        max_files_per_trigger: int | None = 1, source_path: str | None = None,
+def stream_post_scoring(spark: SparkSession, data_dir: str, as_of: dt.datetime,
+                        max_files_per_trigger: int | None = FILES_PER_BATCH, source_path: str | None = None,
                         scorer_factory=None) -> DataFrame:
     """Ingest and score posts as they arrive, keeping the scored table current."""
     from tickermood.operators.sentiment import text_length_scorer
