@@ -70,6 +70,14 @@ def test_gapped_insults_and_odd_texts(toxic_model):
     assert (toxic >= 0.5).all() and (clean < 0.5).all() and (clean >= 0).all()
 
 
+def test_word_of_any_length_has_the_margin_of_its_strongest_window(toxic_model):
+    window = toxicity.WINDOW // 2
+    word = "".join(chr(97 + k * k % 26) for k in range(20_000 * window))  # made up for the test
+    windows = [word[at:at + 2 * window] for at in range(0, len(word) - window, window)]
+    model = toxic_model[2]
+    assert abs(model.margins([word])[0] - model.margins(sorted(set(windows))).max()) < 1e-5
+
+
 def test_toxicity_without_examples_of_both_labels(spark):
     docs = frame(spark)
     labels = spark.createDataFrame([(0, 0), (7, 0), (None, 1)], "doc_id long, toxic int")

@@ -144,8 +144,9 @@ class ToxicityModel:
         for at in range(0, len(words), 4_000):
             part = order[at:at + 4_000]
             codes, owner = _windows([words[k] for k in part])
-            features, weights = _sequences(codes)
-            np.maximum.at(out, part[owner], (self.weights[features] * weights).sum(axis=1) + self.bias)
+            for first in range(0, len(codes), 8_000):  # one very long word can have any number of windows
+                features, weights = _sequences(codes[first:first + 8_000])
+                np.maximum.at(out, part[owner[first:first + 8_000]], (self.weights[features] * weights).sum(axis=1) + self.bias)
         return out
 
     def scores(self, texts: Iterable[str]) -> np.ndarray:
