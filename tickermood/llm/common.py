@@ -5,7 +5,7 @@ from __future__ import annotations
 import tempfile
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tickermood.session import prepare_session
@@ -56,6 +56,23 @@ def without(df: DataFrame, *names: str) -> list[Column]:
     return [df[f"`{c}`"] for c in df.columns if c.lower() not in taken]
 
 
+def numbered(df: DataFrame, name: str, *order: Column) -> DataFrame:
+    """The rows with their 1-based place under ``order`` in the column ``name``.
+
+    The rows are sorted in ranges; each range then starts after the rows of those before
+    it.  Only one count per range is gathered.
+    """
+    place = F.monotonically_increasing_id()
+    ranges = settled(df.repartitionByRange(*order).sortWithinPartitions(*order).select("*", place.alias("_place")))
+    part = F.shiftright("_place", 33)
+    counts = ranges.groupBy(part.alias("_part")).agg(F.count("*").alias("_rows"))
+    before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    starts = counts.select("_part", F.coalesce(F.sum("_rows").over(before), F.lit(0)).alias("_start"))
+    ranked = ranges.withColumn("_part", part).join(F.broadcast(starts), "_part")
+    at = F.col("_place").bitwiseAND(F.lit((1 << 33) - 1)) + F.col("_start") + 1
+    return ranked.select(*df.columns, at.alias(name))
+
+
 def split_hot_buckets(rows: DataFrame, keys: Sequence[str], spread: Column, piece_rows: int) -> DataFrame:
     """Deal buckets out so that every two rows of a bucket still meet in some task.
 

@@ -3,14 +3,16 @@
 from __future__ import annotations
 
 import os
+import uuid
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickermood.llm import (exact_dedup, language_id, line_dedup, packing, sharding, simhash_dedup, source_mix, toxicity,
-                            url_filter, vector_dedup)
+from tickermood.llm import (exact_dedup, importance, language_id, line_dedup, packing, sharding, simhash_dedup, source_mix,
+                            spelling, toxicity, url_filter, vector_dedup, warc)
 from tickermood.llm.common import table
 from tickermood.llm.url_examples import EXAMPLES
+from tickermood.session import storage_root
 
 #: Which hosts and paths are let in or left out, whatever the classifier says.
 URL_RULES = (("block", "net/"), ("allow", "example.net/en/"), ("block", "example.com/de/"), ("allow", "org/fr/"))
@@ -93,3 +95,28 @@ def sharded_documents(spark: SparkSession, folder: str) -> DataFrame:
     text = F.coalesce("text", F.lit(""))
     return placed.select("doc_id", (F.octet_length(text) + 1).cast("long").alias("size"), F.crc32(text).alias("text_crc32"),
                          F.lit("bytes").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard"))
+
+
+def spelling_groups(docs: DataFrame) -> DataFrame:
+    """Words of five letters or more that occur three times or more, with their usual spelling."""
+    found = spelling.spelling_variants(spelling.count_words(docs))
+    return found.select("word", "form", "root", "n", "n_near", "form_n")
+
+
+def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """Write the pages as WARC archives and report what these hold."""
+    archives = f"{storage_root(spark)}/archives/{uuid.uuid4().hex}"
+    index = warc.write_pages(table(spark, folder, "pages"), archives)
+    held = F.col("payload").isNotNull()
+    return warc.read_pages(index).select(
+        F.col("id").cast("long").alias("page_id"),
+        F.when(held, F.octet_length("payload").cast("long")).otherwise(F.col("payload_bytes")).alias("payload_bytes"),
+        F.when(held, F.sha2("payload", 256)).otherwise(F.col("payload_digest")).alias("payload_digest"),
+        "record_type", F.col("refers_to").cast("long").alias("refers_to"))
+
+
+def documents_like_benchmark(spark: SparkSession, folder: str) -> DataFrame:
+    """A quarter of the longer documents, drawn to resemble the benchmark's texts."""
+    ranked = importance.rank_by_importance(table(spark, folder, "documents"), table(spark, folder, "benchmark"),
+                                           share=0.25, least_words=20, seed=7)
+    return ranked.select(F.col("id").alias("doc_id"), "n_features", "weight", "score", "rank")
