@@ -29,6 +29,7 @@ DICTIONARY_MAGIC = 0x184D2A5D
 #: Uncompressed bytes after which an archive is closed, its dictionary's size at most, and
 #: how many times that size the records hold that the dictionary is built from.
 ARCHIVE_BYTES, DICTIONARY_BYTES, SAMPLE_TIMES = 32 << 20, 64 << 10, 50
+LEVEL = 3
 #: Bytes read at a time, and bytes of payloads in one batch of records.
 BLOCK, BATCH_BYTES = 64 << 10, 8 << 20
 PAGE = "urn:page:"
@@ -79,7 +80,8 @@ def write_archive(file: BinaryIO, records: list[bytes]) -> Iterator[tuple[int, i
     if learned:
         content = learned.as_bytes()
         at += file.write(struct.pack("<II", DICTIONARY_MAGIC, len(content)) + content)
-    compressor = zstandard.ZstdCompressor(dict_data=learned)
+        learned.precompute_compress(level=LEVEL)  # once, not for every record
+    compressor = zstandard.ZstdCompressor(level=LEVEL, dict_data=learned)
     for record in records:
         length = file.write(compressor.compress(record))
         yield at, length
@@ -141,7 +143,8 @@ def write_pages(pages: DataFrame, folder: str, least_bytes: int = 100, id_col: s
         path = f"{folder.rstrip('/')}/{uuid.uuid4().hex}.warc.zst"
         store, place = _place(path)
         store.create_dir(place.rsplit("/", 1)[0], recursive=True)
-        with store.open_output_stream(place) as file:
+        # The file's ending would make Arrow compress it once more, as a whole.
+        with store.open_output_stream(place, compression=None) as file:
             places = list(write_archive(file, [record for _, record in pending]))
         return pd.DataFrame({"archive": path, "at": [a for a, _ in places], "length": [n for _, n in places], "id": [i for i, _ in pending]})
 
@@ -175,7 +178,7 @@ def read_pages(archives: DataFrame) -> DataFrame:
         for path in (path for batch in batches for path in batch["archive"]):
             store, place = _place(path)
             rows, size = [], 0
-            with store.open_input_stream(place) as file:
+            with store.open_input_stream(place, compression=None) as file:
                 for record in read_archive(file):
                     kind, name, other, *rest = parse_record(record)
                     rows.append((path, kind, name, other, *rest))
