@@ -45,6 +45,25 @@ def test_languages_of_odd_rows(spark):
         assert (r["lang_pred"] == "und") == no_letter and 0 <= r["score"] <= 1 and (r["score"] == 0) == no_letter
     nothing = language_id.train_language_model(frame(spark, []))
     assert {r["lang_pred"] for r in language_id.identify_languages(frame(spark, rows), nothing).collect()} == {"und"}
+    assert language_id.identify_languages(frame(spark, []).selectExpr("*", "1 as Score"), model).count() == 0
+
+
+def test_training_texts_are_few_and_none_is_too_long(spark, monkeypatch):
+    gathered = {}
+    monkeypatch.setattr(language_id, "LanguageModel", gathered.update)
+    rows = [(1, "en", f"same id {k}") for k in range(300)] + [(None, "en", "no id")] + [(k, "de", "ab" * k) for k in range(2, 90)]
+    docs = spark.createDataFrame([*rows, (500, None, "none"), (501, "fr", None), (502, "es", "long " * 900)], "doc_id long, lang string, text string")
+    language_id.train_language_model(docs, texts=40, chars=100)
+    assert set(gathered) == {"en", "de", "es"} and gathered["es"] == ["long " * 20]
+    assert len(gathered["de"]) == 40 and max(map(len, gathered["de"])) <= 100
+    assert set(gathered["en"]) <= {"same id 0", "no id"}
+
+
+def test_a_filter_on_the_language_scores_texts_once(spark):
+    docs = frame(spark)
+    found = language_id.identify_languages(docs, language_id.train_language_model(docs)).where("lang_pred = 'en' and score > 0.5")
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("ArrowEvalPython") == 1
 
 
 @pytest.fixture(scope="module")

@@ -14,10 +14,11 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tickermood.llm.common import small_side
+from tickermood.llm.common import small_side, without
+from tickermood.operators.ranking import top_n_per_group
 
 ORDER = 4
 #: What stands before a text's first byte.
@@ -141,14 +142,17 @@ class LanguageModel:
 
 def train_language_model(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                          lang_col: str = "lang", texts: int = TEXTS_PER_LANGUAGE, chars: int = TEXT_CHARS) -> LanguageModel:
-    """Learn from up to ``texts`` documents of each language that occurs, chosen by the hash
-    of their id, among those of at most ``chars`` characters.  Null languages teach nothing."""
-    rows = docs.where(F.col(lang_col).isNotNull() & (F.length(text_col) <= chars)).select(
+    """Learn from the first ``chars`` characters of up to ``texts`` documents of each language
+    that occurs, chosen by the hash of their id.  Null languages teach nothing, and of rows
+    that repeat an id in one language a single one teaches."""
+    rows = docs.where(F.col(lang_col).isNotNull() & F.col(text_col).isNotNull()).select(
         F.col(id_col).alias("id"), F.col(lang_col).alias("lang"), F.xxhash64(id_col).alias("order"), F.col(text_col).alias("text"))
-    first = Window.partitionBy("lang").orderBy("order", "id")
-    chosen = rows.select("id", "lang", "order").withColumn("n", F.row_number().over(first)).where(F.col("n") <= texts)
-    sample = rows.join(small_side(chosen.select("id", "lang").distinct()), ["id", "lang"], "left_semi").toPandas()
-    sample = sample.sort_values(["lang", "order", "id", "text"])
+    # Ids are chosen first, so that no more than the sample's texts move; equal ids are merged after.
+    chosen = top_n_per_group(rows.select("id", "lang", "order"), "lang", [F.col("order"), F.col("id")], texts, texts, "id")
+    chosen = chosen.select("id", "lang").distinct()
+    taught = rows.join(small_side(chosen), [rows["id"].eqNullSafe(chosen["id"]), rows["lang"] == chosen["lang"]], "left_semi")
+    sample = taught.groupBy("lang", "order", "id").agg(F.min(F.substring("text", 1, chars)).alias("text")).toPandas()
+    sample = sample.sort_values(["lang", "order", "id"])
     return LanguageModel({lang: own["text"].tolist() for lang, own in sample.groupby("lang")})
 
 
@@ -174,12 +178,13 @@ def language_of(text: Column, model: LanguageModel, spark) -> Column:
     if not model.languages:
         return none
     has_letter = F.coalesce(text.rlike(r"\p{L}"), F.lit(False))
-    return F.when(has_letter, predict(text)).otherwise(none)
+    # Otherwise a filter on the language would make Spark score every text a second time.
+    return F.when(has_letter, predict.asNondeterministic()(text)).otherwise(none)
 
 
 def identify_languages(docs: DataFrame, model: LanguageModel, text_col: str = "text") -> DataFrame:
     """All documents with their own columns and ``lang_pred``, ``score`` and ``bits``, as in
     ``language_of``.  Input columns of the same names are replaced."""
-    row = F.struct(*[F.col(f"`{c}`") for c in docs.columns if c not in ("lang_pred", "score", "bits")]).alias("row")
+    row = F.struct(*without(docs, "lang_pred", "score", "bits")).alias("row")
     found = docs.select(row, language_of(F.col(text_col), model, docs.sparkSession).alias("found"))
     return found.select("row.*", F.col("found.lang").alias("lang_pred"), F.col("found.score"), F.col("found.bits"))
