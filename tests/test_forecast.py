@@ -207,11 +207,34 @@ def test_backtest_rows_follow_the_cutoff_rule(spark):
     assert got_rows == brute_folds(df.toPandas())
 
 
-def test_fit_is_converged(monkeypatch):
-    """A tolerance a hundred times finer hardly moves the forecast."""
-    rng = np.random.default_rng(4)
-    times = 1.6e9 + np.arange(300) * 86400.0
-    y = np.exp(np.cumsum(rng.normal(0, 0.03, 300)))
+def made_up_prices(seed, n=300):
+    rng = np.random.default_rng(seed)
+    return 1.6e9 + np.arange(n) * 86400.0, np.exp(np.cumsum(rng.normal(0, 0.03, n)))
+
+
+def test_no_coefficients_are_better_than_the_fit():
+    """The log posterior of the fit is at most the tolerance below a bound for all coefficients
+    at its noise variance, from the dual problem."""
+    times, y = made_up_prices(4)
+    priors = [(c, s) for _, c, s in FO.candidate_priors(30)] + [(0.001, 10.0), (0.5, 20.0), (5.0, 0.1)]
+    lay, scale, fits = M.fit_many(times, y, priors)
+    x, ys = M.design(times, lay), y / scale
+    cp = slice(2, 2 + len(lay.cp_t))
+    for (change, season), fit in zip(priors, fits):
+        assert fit.converged
+        beta, variance = M.coefficient_matrix([fit])[:, 0], fit.sigma ** 2
+        ridge = np.full(len(beta), season ** -2.0)
+        ridge[:2], ridge[cp] = M.TREND_PRIOR_SCALE ** -2.0, 0
+        curve, pull = x.T @ x / variance + np.diag(ridge), x.T @ ys / variance
+        lost = beta @ curve @ beta / 2 - pull @ beta + np.abs(beta[cp]).sum() / change
+        bound = np.zeros(len(beta))  # any slopes within the L1 penalty's give a lower bound of the loss
+        bound[cp] = np.clip((pull - curve @ beta)[cp], -1 / change, 1 / change)
+        assert lost + (pull - bound) @ np.linalg.solve(curve, pull - bound) / 2 < 2e-3
+        assert variance == pytest.approx(np.mean((ys - x @ beta) ** 2), rel=1e-3)
+
+
+def test_fit_hardly_moves_with_a_finer_tolerance(monkeypatch):
+    times, y = made_up_prices(5)
     ahead = times[-1] + np.arange(1, 31) * 86400.0
     priors = [(c, s) for _, c, s in FO.candidate_priors(12)]
 
@@ -220,10 +243,37 @@ def test_fit_is_converged(monkeypatch):
         return np.array([M.predict(ahead, lay, scale, f) for f in fits])
 
     usual = forecasts()
-    monkeypatch.setattr(M, "_TOLERANCE", 1e-7)
+    monkeypatch.setattr(M, "_TOLERANCE", 1e-6)
     assert np.abs(usual / forecasts() - 1).max() < 0.005
 
 
+def test_unfinished_fits_are_reported(monkeypatch):
+    times, y = made_up_prices(6)
+    monkeypatch.setattr(M, "_ROUNDS", 3)
+    fits = M.fit_many(times, y, [(0.05, 10.0)])[2]
+    assert not fits[0].converged and np.isfinite(M.coefficient_matrix(fits)).all()
+
+
+@pytest.mark.parametrize("values", [np.zeros(200), np.full(100, 5.0), 10 + np.arange(150.0), np.ones(1), np.array([1.0, 2.0]),
+                                    np.array([1.0, 2.0, 5.0, 1.0]), np.repeat([1.0, 9.0], 60), np.append(np.zeros(99), 1e9)])
+def test_simple_series_converge(values):
+    times = 1.6e9 + np.arange(len(values)) * 86400.0
+    fits = M.fit_many(times, values, [(0.001, 10.0), (0.5, 20.0)])[2]
+    assert all(f.converged for f in fits) and np.isfinite(M.coefficient_matrix(fits)).all()
+
+
+def test_remarks_on_short_and_unfinished_series(spark, monkeypatch):
+    df = series_df(spark, {"LONG": made_up_prices(7, 150)[1], "SHORT": [1.0, 2.0, 4.0]}).select(
+        "symbol", F.col("ds").alias("close_time"), F.col("y").alias("close"))
+    usual = FO.fit_forecast
+    remarks = forecasting.forecast_prices(df, periods=1, n_trials=2)[1]
+    assert [tuple(r) for r in remarks.collect()] == [("SHORT", "too short to tune")]
+    # A fit that stopped early, made up for the test.
+    monkeypatch.setattr(FO, "fit_forecast", lambda *args: usual(*args).withColumn("converged", F.col("symbol") != "LONG"))
+    remarks = forecasting.forecast_prices(df, periods=1, n_trials=2)[1]
+    assert sorted(tuple(r) for r in remarks.collect()) == [("LONG", "not converged"), ("SHORT", "too short to tune")]
+
+
 def test_every_series_has_one_chosen_setting(spark):
     day = dt.datetime(2024, 1, 1)
     rows = [("ZERO", day + dt.timedelta(days=k), 0.0) for k in range(200)]

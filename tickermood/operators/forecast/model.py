@@ -6,9 +6,10 @@ with ``t`` the time scaled to [0, 1] over the fitted history and ``y`` divided
 by its largest magnitude.  Priors: normal(0, 5) on ``k`` and ``m``, Laplace(0,
 changepoint_prior_scale) on each ``delta``, normal(0, seasonality_prior_scale)
 on the Fourier weights.  The MAP fit is a least-squares problem with L1 and L2
-penalties; it is solved by iteratively reweighted ridge steps on the small Gram
-matrix, re-estimating the noise variance as it goes.  The Gram matrix depends
-only on the rows, so many prior settings reuse one (``fit_many``).
+penalties; an interior-point method solves it on the small Gram matrix,
+re-estimating the noise variance as it goes, and certifies the result by its
+duality gap.  The Gram matrix depends only on the rows, so many prior settings
+reuse one (``fit_many``).
 
 Based on the model of Taylor and Letham, *Forecasting at Scale* (2018); the
 numbers are not meant to equal any particular library's.
@@ -29,8 +30,8 @@ TREND_PRIOR_SCALE = 5.0
 DEFAULT_CHANGEPOINT_PRIOR = 0.05
 DEFAULT_SEASONALITY_PRIOR = 10.0
 BAND_Z = 1.2815515655446004  # two-sided 80% normal interval
-# Rounds are a safeguard: nearly all settings meet the tolerance (in units of the scaled y) within 150.
-_ROUNDS, _TOLERANCE, _LONGEST_STEP, _LEAST_DELTA = 2_000, 1e-5, 32.0, 1e-6
+# Rounds are a safeguard: nearly all settings meet the tolerance (in units of log posterior) within 60.
+_ROUNDS, _TOLERANCE = 500, 1e-4
 _EPS = 1e-8
 
 
@@ -101,24 +102,26 @@ class Fit:
     deltas: np.ndarray
     seasonal: np.ndarray
     sigma: float       # noise standard deviation, scaled units
+    converged: bool    # whether the fit is certified to be within the tolerance of the best one
 
 
 def _solve_all(gram: np.ndarray, xty: np.ndarray, yty: float, n: int, n_cp: int,
-               priors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+               priors: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """MAP coefficients for every prior setting at once.
 
-    ``priors`` is (C, 2): changepoint and seasonality prior scales.  A step
-    solves the C penalized normal equations as one batch; the L1 term is handled
-    by reweighting (``|d| ~ d^2 / |d_prev|``) and the noise variance is
-    re-estimated from the residuals.  Only the changepoints' weights and the
-    variance change between steps, so the other coefficients are diagonalized
-    once and eliminated, which leaves a system in the changepoints alone.
-
-    Such steps alone converge slowly, so each round extrapolates from two of
-    them (Varadhan and Roland, 2008), on the logarithms of the weights and the
-    variance.  A setting is done when its coefficients change by less than the
-    tolerance within a round.  Returns (C, p) coefficients and (C,) noise
-    standard deviations.
+    ``priors`` is (C, 2): changepoint and seasonality prior scales.  Only the noise
+    variance changes between rounds, so the coefficients without an L1 penalty are
+    diagonalized once and eliminated, which leaves a system in the changepoints alone.
+
+    That system is solved by a primal-dual interior-point method.  Each changepoint's
+    change of slope is ``up - down``, both positive, and each of the two has a positive
+    multiplier.  A round takes one Newton step towards products of the pairs that are
+    equal and smaller than before, then moves the variance as far towards that of the
+    residuals.  The products add up to the duality gap: no coefficients have a log
+    posterior better by more than that for this variance.  A setting is done when its gap,
+    what its equations are off and the change of its log variance are within the tolerance.
+
+    Returns (C, p) coefficients, (C,) noise standard deviations and (C,) whether each is done.
     """
     c, p = len(priors), len(gram)
     cp, diagonal = slice(2, 2 + n_cp), np.arange(n_cp)
@@ -128,42 +131,55 @@ def _solve_all(gram: np.ndarray, xty: np.ndarray, yty: float, n: int, n_cp: int,
     values, vectors = np.linalg.eigh(gram[np.ix_(rest, rest)] * scale[:, :, None] * scale[:, None, :])
     values, basis = np.maximum(values, 0.0), scale[:, :, None] * vectors
     link, target = gram[cp][:, rest] @ basis, xty[rest] @ basis
-    least = np.append(np.full(n_cp, np.log(_LEAST_DELTA)), np.log(_EPS))
 
-    def step(state: np.ndarray, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        variance, own = np.exp(state[:, -1:]), link[rows]
+    least = _TOLERANCE / (4 * max(n_cp, 1))  # smaller products would leave no room for a change of variance
+    log_variance = np.full(c, np.log(max(yty / max(n, 1), _EPS)))
+    up = np.repeat(priors[:, :1], n_cp, axis=1)
+    pairs = np.stack([up, up, 1 / up, 1 / up])
+    shrinking, beta, done = np.full((c, 1), 0.1), np.zeros((c, p)), np.zeros(c, bool)
+    rows = np.arange(c)
+    for _ in range(_ROUNDS):
+        variance, own = np.exp(log_variance[rows])[:, None], link[rows]
         shrink = 1.0 / (values[rows] + variance)
-        a = gram[cp, cp] - (own * shrink[:, None, :]) @ own.transpose(0, 2, 1)
-        a[:, diagonal, diagonal] += variance / (priors[rows, :1] * np.exp(state[:, :-1]))
-        right = xty[cp] - np.einsum("ckr,cr->ck", own, shrink * target[rows])
+        a = (gram[cp, cp] - (own * shrink[:, None, :]) @ own.transpose(0, 2, 1)) / variance[:, :, None]
+        right = (xty[cp] - np.einsum("ckr,cr->ck", own, shrink * target[rows])) / variance
+        up, down, low, high = pairs[:, rows]
+        slope = np.einsum("ckl,cl->ck", a, up - down) - right
+        off_low, off_high = 1 / priors[rows, :1] + slope - low, 1 / priors[rows, :1] - slope - high
+        goal = np.maximum((up * low + down * high).sum(axis=1, keepdims=True) / (2 * max(n_cp, 1)) * shrinking[rows], least)
+        room = up / low + down / high
+        wanted = (goal - up * off_low) / low - up - (goal - down * off_high) / high + down
+        system = a.copy()
+        system[:, diagonal, diagonal] += 1 / room
         try:
-            deltas = np.linalg.solve(a, right[:, :, None])[:, :, 0]
+            step = np.linalg.solve(system, (wanted / room)[:, :, None])[:, :, 0]
         except np.linalg.LinAlgError:
-            deltas = np.stack([np.linalg.lstsq(one, r, rcond=None)[0] for one, r in zip(a, right)])
+            step = np.stack([np.linalg.lstsq(one, r, rcond=None)[0] for one, r in zip(system, wanted / room)])
+        turn = np.einsum("ckl,cl->ck", a, step)
+        to_low, to_high = turn + off_low, off_high - turn
+        moves = np.stack([(goal - up * to_low) / low - up, (goal - down * to_high) / high - down, to_low, to_high])
+        steepest = (-moves / pairs[:, rows]).max(axis=(0, 2), initial=0.99)
+        length = (0.99 / steepest)[:, None]
+        moved = pairs[:, rows] + length * moves
+
         new = np.empty((len(rows), p))
-        new[:, cp] = deltas
-        others = shrink * (target[rows] - np.einsum("ckr,ck->cr", own, deltas))
-        new[:, rest] = np.einsum("cij,cj->ci", basis[rows], others)
+        new[:, cp] = moved[0] - moved[1]
+        new[:, rest] = np.einsum("cij,cj->ci", basis[rows], shrink * (target[rows] - np.einsum("ckr,ck->cr", own, new[:, cp])))
         rss = yty - 2.0 * new @ xty + np.einsum("cp,cp->c", new @ gram, new)
-        found = np.column_stack([np.abs(deltas), rss / max(n, 1)])
-        return new, np.log(np.maximum(found, np.exp(least)))
-
-    start = max(yty / max(n, 1), _EPS)
-    state = np.log(np.column_stack([np.repeat(priors[:, :1], n_cp, axis=1), np.full(c, start)]))
-    beta, rows = np.zeros((c, p)), np.arange(c)
-    for _ in range(_ROUNDS):
-        old = state[rows]
-        _, first = step(old, rows)
-        before, second = step(first, rows)
-        change = first - old
-        bend = second - first - change
-        length = np.sqrt((change ** 2).sum(axis=1) / np.maximum((bend ** 2).sum(axis=1), 1e-300)).clip(1.0, _LONGEST_STEP)[:, None]
-        ahead = np.clip(old + 2 * length * change + length ** 2 * bend, least, 5.0)
-        beta[rows], state[rows] = step(ahead, rows)
-        rows = rows[np.abs(beta[rows] - before).max(axis=1) >= _TOLERANCE]
+        change = np.log(np.maximum(rss / max(n, 1), _EPS)) - log_variance[rows]
+        gap = (moved[0] * moved[2] + moved[1] * moved[3]).sum(axis=1)
+        off = (1 - length[:, 0]) * np.maximum(np.abs(off_low), np.abs(off_high)).max(axis=1, initial=0) * priors[rows, 0]
+
+        sound = np.isfinite(new).all(axis=1) & np.isfinite(moved).all(axis=(0, 2))
+        at = rows[sound]
+        pairs[:, at], beta[at] = moved[:, sound], new[sound]
+        log_variance[at] += (length[:, 0] * change)[sound]
+        shrinking[at] = np.select([length[sound] > 0.9, length[sound] > 0.5], [0.01, 0.1], 0.4)
+        done[at] = (np.maximum(np.maximum(gap, np.abs(change)), off) <= _TOLERANCE)[sound]
+        rows = at[~done[at]]  # a setting that has left the range of numbers keeps its last sound coefficients
         if not len(rows):
             break
-    return beta, np.exp(state[:, -1] / 2)
+    return beta, np.exp(log_variance / 2), done
 
 
 def fit_many(times: np.ndarray, y: np.ndarray, priors: list[tuple[float, float]]):
@@ -179,9 +195,9 @@ def fit_many(times: np.ndarray, y: np.ndarray, priors: list[tuple[float, float]]
     x = design(times, lay)
     gram, xty, yty = x.T @ x, x.T @ ys, float(ys @ ys)
     n_cp = len(lay.cp_t)
-    betas, sigmas = _solve_all(gram, xty, yty, len(ys), n_cp, np.asarray(priors, dtype=float).reshape(-1, 2))
+    betas, sigmas, done = _solve_all(gram, xty, yty, len(ys), n_cp, np.asarray(priors, dtype=float).reshape(-1, 2))
     fits = [Fit(k=float(b[1]), m=float(b[0]), deltas=b[2:2 + n_cp].copy(), seasonal=b[2 + n_cp:].copy(),
-                sigma=float(sg)) for b, sg in zip(betas, sigmas)]
+                sigma=float(sg), converged=bool(ok)) for b, sg, ok in zip(betas, sigmas, done)]
     return lay, y_scale, fits
 
 

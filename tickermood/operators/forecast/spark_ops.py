@@ -79,6 +79,7 @@ MODEL_FIELDS = [
     T.StructField("t0", T.DoubleType()), T.StructField("span", T.DoubleType()),
     T.StructField("cp_t", T.ArrayType(T.DoubleType())),
     T.StructField("weekly", T.BooleanType()), T.StructField("yearly", T.BooleanType()),
+    T.StructField("converged", T.BooleanType()),
 ]
 PUBLIC_MODEL_COLUMNS = ["n_rows", "y_scale", "changepoints", "k", "m", "deltas", "seasonal", "sigma"]
 
@@ -109,13 +110,16 @@ def _model_record(key_vals: dict, times: np.ndarray, lay: M.Layout, y_scale: flo
     cps = [pd.Timestamp(times[i], unit="s") for i in lay.cp_index]
     return {**key_vals, "n_rows": len(times), "y_scale": y_scale, "changepoints": cps, "k": fit.k, "m": fit.m,
             "deltas": fit.deltas.tolist(), "seasonal": fit.seasonal.tolist(), "sigma": fit.sigma,
-            "t0": lay.t0, "span": lay.span, "cp_t": lay.cp_t.tolist(), "weekly": lay.weekly, "yearly": lay.yearly}
+            "t0": lay.t0, "span": lay.span, "cp_t": lay.cp_t.tolist(), "weekly": lay.weekly, "yearly": lay.yearly,
+            "converged": fit.converged}
 
 
 def fit_forecast(series: DataFrame, keys: Sequence[str] = ("symbol",),
                  changepoint_prior_scale: float | str = M.DEFAULT_CHANGEPOINT_PRIOR,
                  seasonality_prior_scale: float | str = M.DEFAULT_SEASONALITY_PRIOR) -> DataFrame:
-    """One row of fitted coefficients per series (null ``y`` rows are ignored).
+    """One row of fitted coefficients per series (null ``y`` rows are ignored), and whether
+    the fit ``converged``: its log posterior is then certified to be the best one's, but for
+    a small tolerance.
 
     The prior scales are numbers, or names of columns carried on the series
     rows (one value per series, as joined from a tuning result).

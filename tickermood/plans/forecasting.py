@@ -4,23 +4,19 @@ Per symbol the series is ``ds = close_time``, ``y = close`` (null closes
 dropped).  Tuning scores seeded random prior scales on the first 80% of rows
 with rolling-origin backtests; the chosen scales are refit on all rows, and the
 model predicts every history time plus a number of daily steps, with an 80%
-band.  Series too short for a backtest fold use the default scales and are
-reported.
+band.  Series too short for a backtest fold use the default scales.  They are
+reported, and so are series whose fit did not converge.
 """
 
 from __future__ import annotations
 
-import logging
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickermood.functions.time import with_year_month
 from tickermood.operators.forecast import model as M
 from tickermood.operators.forecast import spark_ops as FO
-from tickermood.session import checkpoint_dir
-
-log = logging.getLogger(__name__)
+from tickermood.session import settled
 
 KEYS = ("symbol",)
 
@@ -29,13 +25,9 @@ def price_series(candles: DataFrame) -> DataFrame:
     """Daily closes per symbol with null closes dropped.
 
     The series is small (one row per symbol and day) and feeds several
-    branches, so its lineage is cut with a reliable checkpoint when the
-    cluster configured a checkpoint folder.
+    branches, so it is computed once.
     """
-    series = FO.prepare_series(candles).where(F.col("y").isNotNull())
-    if checkpoint_dir(candles.sparkSession):
-        series = series.checkpoint(eager=True)
-    return series
+    return settled(FO.prepare_series(candles).where(F.col("y").isNotNull()))
 
 
 def training_rows(series: DataFrame, ratio: float = FO.TRAIN_RATIO) -> DataFrame:
@@ -76,19 +68,24 @@ def forecast_accuracy(series: DataFrame, n_trials: int = FO.N_TRIALS, seed: int
 
 def forecast_prices(candles: DataFrame, periods: int | None = None, n_trials: int = FO.N_TRIALS,
                     seed: int = FO.TRIAL_SEED) -> tuple[DataFrame, DataFrame]:
-    """(forecast table, series too short to tune).
+    """(forecast table, remarks on series).
+
+    A remark has the ``symbol`` and the ``remark``: ``too short to tune``, or ``not
+    converged`` for a fit that stopped before it met its tolerance.
 
     ``periods`` is the number of daily steps past each series' history; by
     default the test split's length plus three.
     """
     series = price_series(candles)
     train = training_rows(series)
-    models = fit_tuned(series, FO.tune_forecast(train, KEYS, n_trials, seed))
+    models = settled(fit_tuned(series, FO.tune_forecast(train, KEYS, n_trials, seed)))
     times = FO.future_frame(series, KEYS, periods)
     forecast = with_year_month(FO.predict_forecast(models, times, series, KEYS), "ds")
     folded = FO.cutoffs(train, KEYS).select(*KEYS).distinct()
     short = series.select(*KEYS).distinct().join(folded, list(KEYS), "left_anti")
-    return forecast, short
+    remarks = short.withColumn("remark", F.lit("too short to tune")).unionByName(
+        models.where("not converged").select(*KEYS, F.lit("not converged").alias("remark")))
+    return forecast, remarks
 
 
 def split_history_future(forecast: DataFrame) -> DataFrame:

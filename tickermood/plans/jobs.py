@@ -254,19 +254,18 @@ def run_forecast_prices(spark: SparkSession, data_dir: str, periods: int | None
     S.prepare_session(spark)
     candles = ingest.ingest_candles(read_raw(spark, data_dir, "candle_responses"),
                                     read_raw(spark, data_dir, "markets"))
-    forecast, short = forecast_prices(candles, periods)
+    forecast, remarks = forecast_prices(candles, periods)
     t = table(spark, data_dir, table_name, FORECAST)
     version = t.write(forecast, check=checker(FORECAST_SPEC))
-    report_short_series(spark, data_dir, short, f"{table_name}_short_series")
+    store_remarks(spark, data_dir, remarks, f"{table_name}_remarks")
     return t.read(version)
 
 
-def report_short_series(spark: SparkSession, data_dir: str, short: DataFrame, name: str) -> None:
-    """Store the series too short to tune (default priors were used) and log how many."""
-    t = table(spark, data_dir, name, T.StructType([T.StructField("symbol", T.StringType())]), False)
-    n = t.read(t.write(short)).count()
-    if n:
-        log.warning("%s: %d series too short to tune; default priors used (see table %s)", data_dir, n, name)
+def store_remarks(spark: SparkSession, data_dir: str, remarks: DataFrame, name: str) -> None:
+    """Store the remarks on forecast series and log how many there are of each kind."""
+    t = table(spark, data_dir, name, T.StructType([T.StructField(c, T.StringType()) for c in ("symbol", "remark")]), False)
+    for remark, n in t.read(t.write(remarks)).groupBy("remark").count().collect():
+        log.warning("%s: %d series %s (see table %s)", data_dir, n, remark, name)
 
 
 # ---------------------------------------------------------------- merges
@@ -357,10 +356,10 @@ def daily_refresh(spark: SparkSession, data_dir: str, as_of: dt.datetime,
     scored, obs = score_posts(posts, scorer_factory)
     scored_rows = store_scored(spark, data_dir, scored, obs)
     counts.append(("scored_posts", scored_rows.count()))
-    forecast, short = forecast_prices(candles.select(*[f.name for f in CANDLES.fields]))
+    forecast, remarks = forecast_prices(candles.select(*[f.name for f in CANDLES.fields]))
     ft = table(spark, data_dir, "forecast", FORECAST)
     fc = ft.read(ft.write(forecast, check=checker(FORECAST_SPEC)))
-    report_short_series(spark, data_dir, short, "forecast_short_series")
+    store_remarks(spark, data_dir, remarks, "forecast_remarks")
     counts.append(("forecast", fc.count()))
     log.info("daily refresh done: %s", counts)
     return spark.createDataFrame(counts, "table_name string, row_count bigint")

@@ -13,7 +13,7 @@ import os
 import tempfile
 import zipfile
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 STORAGE_CONF = "spark.tickermood.storage.dir"
 _SHIPPED_CONF = "tickermood.package.shipped"
@@ -60,6 +60,20 @@ def checkpoint_dir(spark: SparkSession) -> str | None:
     return spark.sparkContext.getCheckpointDir() or None
 
 
+def settled(df: DataFrame) -> DataFrame:
+    """The rows written once to the cluster's checkpoint folder and read from there, so
+    that later steps neither repeat the work nor depend on the executors that did it."""
+    context = df.sparkSession.sparkContext
+    if not context.getCheckpointDir():
+        folder = checkpoint_dir(df.sparkSession)
+        if not folder:
+            if not context.master.startswith("local"):
+                raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
+            folder = tempfile.mkdtemp(prefix="tickermood-checkpoints-")
+        context.setCheckpointDir(folder)
+    return df.checkpoint()
+
+
 def storage_root(spark: SparkSession) -> str:
     """Root folder for stored tables, quarantine tables and stream state."""
     explicit = spark.conf.get(STORAGE_CONF, None)
