@@ -374,7 +374,8 @@ def trial_horizon_sums(train: DataFrame, candidates: list[tuple[int, float, floa
                              "horizon": np.repeat(levels, len(priors)), "err_sum": sums.ravel(),
                              "err_n": np.repeat(counts, len(priors))})
 
-    return _per_fold(train, keys, run, schema, **fold_kw).groupBy(*keys, "trial", "horizon").agg(
+    # Dealt by series, so that all steps up to the choice of a trial need no further shuffle.
+    return spread_groups(_per_fold(train, keys, run, schema, **fold_kw), keys).groupBy(*keys, "trial", "horizon").agg(
         F.sum("err_sum").alias("err_sum"), F.sum("err_n").alias("err_n"))
 
 
@@ -390,9 +391,8 @@ def tune_forecast(train: DataFrame, keys: Sequence[str] = ("symbol",), n_trials:
     sums = trial_horizon_sums(train, cands, keys, **fold_kw)
     losses = (rolling_mape(sums, [*keys, "trial"]).groupBy(*keys, "trial").agg(F.first("loss").alias("loss"))
               .join(F.broadcast(cand_df), "trial"))
-    rank = F.struct(F.col("loss").isNull(), F.col("loss"), F.col("trial"))
-    best = losses.groupBy(*keys).agg(F.min_by("trial", rank).alias("_best"))
-    tried = losses.join(best, keys).withColumn("chosen", F.col("trial") == F.col("_best")).drop("_best")
+    best = F.row_number().over(Window.partitionBy(*keys).orderBy(F.col("loss").asc_nulls_last(), "trial"))
+    tried = losses.withColumn("chosen", best == 1)
     default = {"trial": F.lit(0), "changepoint_prior_scale": F.lit(M.DEFAULT_CHANGEPOINT_PRIOR),
                "seasonality_prior_scale": F.lit(M.DEFAULT_SEASONALITY_PRIOR), "chosen": F.lit(True)}
     return train.select(*keys).distinct().join(tried, keys, "left").select(
