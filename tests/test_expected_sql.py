@@ -25,6 +25,10 @@ CASES = [
     ("market_panel", R.MARKET_PANEL),
     ("mood_lead_lag", R.MOOD_LEAD_LAG),
     ("rollup_candles", R.ROLLED_UP_CANDLES),
+    ("returns_after_mood", R.RETURNS_AFTER_MOOD),
+    ("risk_profile", R.RISK_PROFILES),
+    ("crossover_returns", R.CROSSOVER_RETURNS),
+    ("price_peers", R.PRICE_PEERS),
     ("read_index_payloads", R.READ_INDEX_PAYLOADS),
     ("normalize_index", R.NORMALIZED_INDEX),
     ("parse_day_first", R.DAY_FIRST_DATES),

@@ -82,6 +82,50 @@ def test_daily_refresh_reports_row_counts(spark, tiny_dir):
     assert out["posts"] == out["scored_posts"]
 
 
+def test_spans_follow_the_names(spark, tiny_dir):
+    """Each table is read by its name, so a replaced one shows at once."""
+    jobs.daily_refresh(spark, tiny_dir, runs.AS_OF)
+    spans = {r.table_name: r for r in jobs.table_spans(spark, tiny_dir).collect()}
+    candles = runs.ingest_candles(spark, tiny_dir)
+    assert (spans["candles"].row_count, spans["candles"].last_time) == (candles.count(), max(r.close_time for r in candles.collect()))
+    assert spark.table(S.table_name(spark, tiny_dir, "candles")).columns == [f.name for f in CANDLES.fields]
+    jobs.store_candles(spark, tiny_dir, read_stored(spark, tiny_dir).where("month = 3"))
+    after = {r.table_name: r for r in jobs.table_spans(spark, tiny_dir).collect()}
+    assert 0 < after["candles"].row_count < spans["candles"].row_count and after["candles"].first_time.month == 3
+    assert all(after[name] == spans[name] for name in ("sentiment_index", "scored_posts", "forecast"))
+
+
+def read_stored(spark, data_dir):
+    return jobs.candle_store(spark, S.table_path(spark, data_dir, "candles")).read()
+
+
+def test_stored_volume_profile_of_the_chart(spark, small_dir):
+    from tests.compare import assert_same_rows
+    from tickermood.plans import expected_sql as R
+    chart = runs.candle_indicators(spark, small_dir)
+    stored = VersionedTable(spark, S.table_path(spark, small_dir, "chart_volume_profile")).read()
+    assert_same_rows(stored, R.VOLUME_PROFILE_2024, small_dir)
+    assert "from_json" not in plan_of(chart)  # the payloads have been read already
+
+
+def test_period_report_scores_each_text_once(spark, small_dir):
+    assert plan_of(runs.sentiment_by_period(spark, small_dir)).count("ArrowEvalPython") == 1
+
+
+def test_resumed_enrichment_adds_files_only(spark, small_dir, tmp_path):
+    posts = ingest.ingest_posts(read_raw(spark, small_dir, "post_fetches"), read_raw(spark, small_dir, "forum_feeds"), runs.AS_OF)
+    stored = VersionedTable(spark, str(tmp_path / "scored"), SCORED_POSTS, jobs.PARTS)
+    stored.write(jobs.score_posts(posts.where("month < 10"))[0])
+    files = lambda: {str(f): f.stat().st_mtime_ns for f in tmp_path.rglob("*.parquet")}
+    before = files()
+    rows = jobs.resume_enrichment(spark, posts, stored)
+    added = files()
+    assert rows.count() == posts.count() == rows.select("title").distinct().count()
+    assert before.items() < added.items()
+    jobs.resume_enrichment(spark, posts, stored)
+    assert files() == added
+
+
 def test_large_limits_keep_the_partial_top_n(spark):
     from pyspark.sql import functions as F
     from tickermood.operators.ranking import top_n_per_group

@@ -156,6 +156,6 @@ def test_quarantine_keeps_the_rejects_of_every_batch(spark, small_dir):
     table = VersionedTable(spark, tempfile.mkdtemp(prefix="rejects-") + "/r", jobs.CANDLE_REJECTS)
     for batch in (0, 1, 2, 2):  # the last one is replayed
         part = ingest.parsed_candles(responses.where(F.col("response_id") % 3 == batch))
-        jobs.add_rejects(table, ingest.rejects_from_parsed(part), batch + 1, batch)
+        jobs.add_rejects(table, ingest.rejects_from_parsed(part), f"batch{batch}")
     got = [(r.response_id, r.item) for r in table.read().collect()]
     assert len(got) == len(want) and set(got) == want

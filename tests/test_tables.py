@@ -72,26 +72,82 @@ def test_failed_transform_keeps_named_table(spark):
     assert spark.table(name).count() == 6 and "extra" in spark.table(name).columns
 
 
-@pytest.mark.parametrize("failing", [1, 2])
-def test_failed_swap_keeps_named_table(spark, monkeypatch, failing):
+@pytest.mark.parametrize("step", ["write", "check", "name"])
+@pytest.mark.parametrize("named_before", [True, False])
+def test_a_job_that_stops_leaves_old_or_new_rows_under_the_name(spark, monkeypatch, step, named_before):
+    """Made-up stops before each step; the next run then succeeds."""
     t = tables.VersionedTable(spark, tempfile.mkdtemp(prefix="named-"), None, ("year", "month"))
     spark.sql("CREATE DATABASE IF NOT EXISTS tests_db")
-    name = f"tests_db.posts_failed_swap_{failing}"
-    tables.replace_table(sample(spark), name, t)
-    rename, calls = tables._rename_table, []
+    name = f"tests_db.posts_stopped_{step}_{named_before}".lower()
+    if named_before:
+        tables.replace_table(sample(spark), name, t)
+
+    class Stopped(BaseException):
+        pass
+
+    def stop(*args, **kw):
+        raise Stopped
+
+    with monkeypatch.context() as at:
+        if step == "write":
+            at.setattr(tables.VersionedTable, "_write", stop)
+        elif step == "check":
+            at.setattr(tables, "path_exists", stop)
+        else:
+            at.setattr(type(spark), "sql", stop)
+        with pytest.raises(Stopped):
+            tables.replace_table(sample(spark, 3).withColumn("more", F.lit(1)), name, t)
+    assert spark.catalog.tableExists(name) == named_before
+    if named_before:
+        assert spark.table(name).count() == 6 and "more" not in spark.table(name).columns
+        tables.rewrite_in_place(spark, name, t, lambda df: df.where("score < 2"))
+        assert spark.table(name).count() == 2
+    tables.replace_table(sample(spark, 3).withColumn("more", F.lit(1)), name, t)
+    assert spark.table(name).count() == 3 and "more" in spark.table(name).columns
+
+
+def test_named_rows_are_pruned_by_partition_and_keep_their_types(spark):
+    t = tables.VersionedTable(spark, tempfile.mkdtemp(prefix="named-"), None, ("year", "month"))
+    spark.sql("CREATE DATABASE IF NOT EXISTS tests_db")
+    tables.replace_table(sample(spark, 9), "tests_db.pruned", t)
+    kept = spark.table("tests_db.pruned").where("month = 2")
+    assert kept.schema.simpleString() == sample(spark).schema.simpleString()
+    assert {r.month for r in kept.collect()} == {2}
+    assert "PartitionFilters: [isnotnull(month" in kept._jdf.queryExecution().executedPlan().toString()
+
 
-    def sometimes(*args):
-        calls.append(args)
-        if len(calls) == failing:
-            raise RuntimeError("made-up catalog failure")
-        rename(*args)
+def files_of(path):
+    return {os.path.join(d, f): os.path.getmtime(os.path.join(d, f)) for d, _, names in os.walk(path) for f in names if f.endswith(".parquet")}
 
-    monkeypatch.setattr(tables, "_rename_table", sometimes)
-    with pytest.raises(RuntimeError, match="catalog"):
-        tables.replace_table(sample(spark, 3), name, t)
-    assert spark.table(name).count() == 6
-    tables.replace_table(sample(spark, 3), name, t)
-    assert spark.table(name).count() == 3
+
+def test_added_rows_leave_stored_files_alone_and_come_once(spark):
+    t = tables.VersionedTable(spark, tempfile.mkdtemp(prefix="added-"), sample(spark).schema, ("year", "month"))
+    t.append(sample(spark, 2), "first")
+    t.write(sample(spark))
+    before = files_of(t.path)
+    more = sample(spark, 9).where("score >= 6")
+    for _ in range(2):
+        t.append(more, "more")
+        assert sorted(r.score for r in t.read().collect()) == list(range(9))
+    after = files_of(t.path)
+    assert before.items() <= after.items() and len(after) > len(before)
+    spark.sql("CREATE DATABASE IF NOT EXISTS tests_db")
+    tables.name_rows(spark, "tests_db.added", t, t.current_version(), t.schema)
+    assert spark.table("tests_db.added").count() == 9
+    assert t.read(t.write(t.read())).count() == 9 and len(t.paths(t.current_version())) == 1
+
+
+def test_a_stopped_addition_can_be_repeated(spark, monkeypatch):
+    from tickermood.schemas import TableSpec
+    schema = sample(spark).schema
+    t = tables.VersionedTable(spark, tempfile.mkdtemp(prefix="added-"), schema)
+    t.write(sample(spark))
+    spec = TableSpec("sample", schema, ("post_id",), ("post_id", "date"))
+    with pytest.raises(ValueError, match="date"):  # written, but not completed
+        t.append(sample(spark, 3).withColumn("date", F.lit(None).cast("timestamp")), "run", quality.WriteCheck(spec))
+    assert t.read().count() == 6
+    t.append(sample(spark, 3), "run", quality.WriteCheck(spec))
+    assert t.read().count() == 9
 
 
 def test_failed_check_does_not_commit(spark):
@@ -150,6 +206,12 @@ def test_incremental_upsert_rewrites_only_touched_months(spark):
                                                           ("c", 2024, 3, 1), ("d", 2024, 2, 5)]
     assert sorted(tuple(r) for r in t.read(v1).collect()) == sorted(tuple(r) for r in first.collect())
     assert [r.k for r in t.read(partitions={(2024, 3)}).collect()] == ["c"]
+    spark.sql("CREATE DATABASE IF NOT EXISTS tests_db")
+    for version in (v1, v2):
+        tables.name_rows(spark, "tests_db.incremental", t, version, st)
+        assert sorted(map(tuple, spark.table("tests_db.incremental").collect())) == sorted(map(tuple, t.read(version).collect()))
+    tables.name_rows(spark, "tests_db.incremental", t, t.write_all(first.limit(0)), st)
+    assert spark.table("tests_db.incremental").schema == st and spark.table("tests_db.incremental").count() == 0
 
 
 def test_scan_many_gives_none_for_omitted_paths(spark):

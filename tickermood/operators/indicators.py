@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from tickermood.operators.filters import filter_time_range
 from tickermood.operators.stats import volume_profile
+from tickermood.session import settled
 
 DEFAULT_PERIODS = (10, 20, 30)
 
@@ -69,11 +70,11 @@ def candle_indicators(candles: DataFrame, start, end, periods: Sequence[int] = D
                       keys: Sequence[str] = ("symbol",)) -> tuple[DataFrame, DataFrame]:
     """The candle chart's table and its volume profile over one date range.
 
-    The range filter runs first, so lags, averages and totals restart inside it.
-    Returns (indicators, profile).
+    The range filter runs first, so lags, averages and totals restart inside it.  Its rows
+    are computed once for both.  Returns (indicators, profile).
     """
-    in_range = filter_time_range(candles.select(*keys, "open_time", "open", "close", "volume"),
-                                 start, end, "open_time")
+    in_range = settled(filter_time_range(candles.select(*keys, "open_time", "open", "close", "volume"),
+                                         start, end, "open_time"))
     table = classify_candles(previous_close(in_range, keys), keys)
     table = volume_share(table, keys)
     table = moving_averages(table, periods, keys)

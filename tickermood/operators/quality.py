@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -116,8 +117,10 @@ class WriteCheck:
     def verify(self) -> None:
         try:
             metrics = self._obs.get
-        except Exception:
-            # A write that ran no task (empty input) reports no metrics: no rows.
+        except Py4JJavaError as error:
+            # A write without input runs no task.  Spark then has no metrics and says so in this way.
+            if error.java_exception.getClass().getName() != "java.lang.AssertionError":
+                raise
             metrics = {"_rows": 0}
         bad = list(self._missing)
         bad += [k[len("_null_"):] for k, v in metrics.items() if k.startswith("_null_") and v > 0]

@@ -63,12 +63,16 @@ def resample_mean(df: DataFrame, value_col: str, time_col: str, period: str = "d
 
 def sentiment_by_period(scored: DataFrame) -> DataFrame:
     """Mean positive score and number of scored posts per currency, for every day, month
-    and year that has any.  Each post weighs the same, so a month is not the mean of its days."""
+    and year that has any.  Each post weighs the same, so a month is not the mean of its days.
+
+    Periods without a score are dropped afterwards: a filter on the score itself would make
+    Spark score every post a second time."""
     periods = F.explode(F.array(*[F.struct(F.lit(p).alias("frequency"), period_label(F.col("date"), p).alias("period"))
                                   for p in ("day", "month", "year")])).alias("p")
-    return (scored.where(F.col("positive_score").isNotNull()).select("currency", "positive_score", periods)
+    return (scored.select("currency", "positive_score", periods)
             .groupBy("p.frequency", "currency", "p.period")
-            .agg(F.avg("positive_score").alias("mean_positive"), F.count("*").alias("n_posts")))
+            .agg(F.avg("positive_score").alias("mean_positive"), F.count("positive_score").alias("n_posts"))
+            .where("n_posts > 0"))
 
 
 def volume_profile(candles: DataFrame, keys: Sequence[str] = ("symbol",), price: str = "close",

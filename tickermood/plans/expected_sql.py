@@ -661,3 +661,74 @@ SELECT frequency, symbol, period, arg_min(open, open_time) AS open, max(high) AS
        arg_max(close, open_time) FILTER (close IS NOT NULL) AS close, sum(volume) AS volume,
        sum(quote_volume) AS quote_volume, sum(trade_count)::BIGINT AS trade_count, count(*) AS n_candles
 FROM labelled GROUP BY frequency, symbol, period"""
+
+
+# ------------------------------------------------------------------ trading
+
+RETURNS = CANDLES + """,
+returns AS (
+  SELECT c.symbol, c.open_time, c.close, CASE WHEN p.close <> 0 THEN c.close / p.close - 1 END AS r
+  FROM candles c LEFT JOIN candles p ON p.symbol = c.symbol AND p.open_time = c.open_time - INTERVAL 1 DAY
+)"""
+
+RETURNS_AFTER_MOOD = CANDLES_AND_INDEX + """,
+later AS (
+  SELECT c.symbol, lower(i.classification) AS mood, h.horizon::INTEGER AS horizon,
+         CASE WHEN c.close <> 0 THEN l.close / c.close - 1 END AS r
+  FROM candles c JOIN idx i ON i.date = date_trunc('day', c.close_time)
+  CROSS JOIN (VALUES (1), (7), (30)) AS h(horizon)
+  JOIN candles l ON l.symbol = c.symbol AND l.open_time = c.open_time + to_days(h.horizon)
+  WHERE i.classification IS NOT NULL
+)
+SELECT symbol, mood, horizon, count(*) AS n_days, avg(r) AS mean_return, avg((r > 0)::DOUBLE) AS share_up
+FROM later WHERE r IS NOT NULL GROUP BY symbol, mood, horizon"""
+
+RISK_PROFILES = RETURNS + """,
+beta AS (
+  SELECT a.symbol, CASE WHEN count(*) > 1 AND min(b.r) < max(b.r) THEN covar_samp(a.r, b.r) / var_samp(b.r) END AS beta
+  FROM returns a JOIN returns b ON b.symbol = 'BTCUSDT' AND b.open_time = a.open_time
+  WHERE a.r IS NOT NULL AND b.r IS NOT NULL GROUP BY a.symbol
+),
+falls AS (
+  SELECT a.symbol, a.open_time AS peak_time, b.open_time AS trough_time, (a.close - b.close) / a.close AS fall
+  FROM returns a JOIN returns b ON b.symbol = a.symbol AND b.open_time >= a.open_time
+  WHERE a.close > 0 AND b.close > 0
+),
+worst AS (
+  SELECT * FROM falls QUALIFY row_number() OVER (PARTITION BY symbol ORDER BY fall DESC, trough_time, peak_time) = 1
+)
+SELECT symbol, count(r) AS n_returns, stddev_samp(r) AS volatility, any_value(beta) AS beta,
+       any_value(fall) AS max_drawdown, any_value(CASE WHEN fall > 0 THEN peak_time END) AS peak_time,
+       any_value(CASE WHEN fall > 0 THEN trough_time END) AS trough_time
+FROM returns LEFT JOIN beta USING (symbol) LEFT JOIN worst USING (symbol) GROUP BY symbol"""
+
+CROSSOVER_RETURNS = CANDLES + """,
+closes AS (
+  SELECT symbol, close, row_number() OVER s AS n, lead(close) OVER s / close AS growth
+  FROM candles WHERE close > 0 WINDOW s AS (PARTITION BY symbol ORDER BY open_time)
+),
+periods AS (
+  SELECT unnest([3, 5, 7, 8, 10, 12, 13, 14, 20, 21, 26, 30, 34, 50, 55, 60, 89, 100, 120, 144, 200, 233, 365]) AS p
+),
+means AS (
+  SELECT a.symbol, a.n, a.growth, p, avg(b.close) AS mean
+  FROM closes a JOIN periods ON a.n >= p JOIN closes b ON b.symbol = a.symbol AND b.n BETWEEN a.n - p + 1 AND a.n
+  WHERE a.growth IS NOT NULL GROUP BY ALL
+),
+steps AS (
+  SELECT l.symbol, s.p AS short, l.p AS long, l.growth, s.mean > l.mean * (1 + 1e-9) AS held
+  FROM means l JOIN means s ON s.symbol = l.symbol AND s.n = l.n AND s.p < l.p
+)
+SELECT symbol, short, long, count(*) AS n_steps, count(*) FILTER (held) AS n_held,
+       product(CASE WHEN held THEN growth ELSE 1 END) - 1 AS rule_return, product(growth) - 1 AS hold_return
+FROM steps GROUP BY symbol, short, long"""
+
+PRICE_PEERS = RETURNS + """,
+pairs AS (
+  SELECT a.symbol, b.symbol AS peer, count(*) AS n_days, round(corr(a.r, b.r), 9) AS r
+  FROM returns a JOIN returns b ON b.open_time = a.open_time AND b.symbol <> a.symbol
+  WHERE a.r IS NOT NULL AND b.r IS NOT NULL GROUP BY a.symbol, b.symbol
+  HAVING count(*) >= 60 AND min(a.r) < max(a.r) AND min(b.r) < max(b.r)
+)
+SELECT symbol, peer, row_number() OVER (PARTITION BY symbol ORDER BY r DESC, peer)::INTEGER AS position, r, n_days
+FROM pairs QUALIFY position <= 5"""

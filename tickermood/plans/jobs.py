@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import datetime as dt
 import logging
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,7 +22,7 @@ from tickermood.schemas import (CANDLES, CANDLES_SPEC, INDEX_SPEC, POST_FETCHES,
                                 SCORED_POSTS, SCORED_POSTS_SPEC, SENTIMENT_INDEX, TableSpec)
 from tickermood.sources.raw import read_raw
 from tickermood.functions.time import epoch_seconds_to_day, with_year_month, year_month
-from tickermood.sources.tables import IncrementalTable, VersionedTable, touched_partitions
+from tickermood.sources.tables import IncrementalTable, VersionedTable, name_rows, scan_tables, touched_partitions
 
 log = logging.getLogger(__name__)
 
@@ -60,12 +61,19 @@ def checker(spec: TableSpec, non_empty: bool = False) -> quality.WriteCheck:
     return quality.WriteCheck(spec, non_empty)
 
 
+def publish(spark: SparkSession, data_dir: str, name: str, stored: VersionedTable | IncrementalTable, version: int,
+            schema: T.StructType) -> DataFrame:
+    """Let the table's name in the catalog read its new snapshot; returns the stored rows."""
+    name_rows(spark, S.table_name(spark, data_dir, name), stored, version, schema)
+    return stored.read(version)
+
+
 # ------------------------------------------------------------ ingestion
 
 def store_candles(spark: SparkSession, data_dir: str, candles: DataFrame) -> DataFrame:
     """Replace the stored candles table (later upserts rewrite only the months they touch)."""
     t = candle_store(spark, S.table_path(spark, data_dir, "candles"))
-    return t.read(t.write_all(candles, check=checker(CANDLES_SPEC, non_empty=True)))
+    return publish(spark, data_dir, "candles", t, t.write_all(candles, check=checker(CANDLES_SPEC, non_empty=True)), CANDLES)
 
 
 def run_ingest_candles(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -89,7 +97,8 @@ def run_ingest_index(spark: SparkSession, data_dir: str) -> DataFrame:
     try:
         table(spark, data_dir, "index_rejects", INDEX_REJECTS, False).write(ingest.index_rejects(parsed))
         t = index_store(spark, S.table_path(spark, data_dir, "sentiment_index"))
-        return t.read(t.write_all(ingest.ingest_index(parsed), check=checker(INDEX_SPEC)))
+        version = t.write_all(ingest.ingest_index(parsed), check=checker(INDEX_SPEC))
+        return publish(spark, data_dir, "sentiment_index", t, version, SENTIMENT_INDEX)
     finally:
         parsed.unpersist()
 
@@ -99,7 +108,7 @@ def run_ingest_posts(spark: SparkSession, data_dir: str, as_of: dt.datetime) ->
     posts = ingest.ingest_posts(read_raw(spark, data_dir, "post_fetches"),
                                 read_raw(spark, data_dir, "forum_feeds"), as_of)
     t = table(spark, data_dir, "posts", POSTS)
-    return t.read(t.write(posts, check=checker(POSTS_SPEC)))
+    return publish(spark, data_dir, "posts", t, t.write(posts, check=checker(POSTS_SPEC)), POSTS)
 
 
 # ----------------------------------------------------------- post state
@@ -214,7 +223,7 @@ def store_scored(spark: SparkSession, data_dir: str, scored: DataFrame, obs) ->
     t = table(spark, data_dir, "scored_posts", SCORED_POSTS)
     version = t.write(scored, check=checker(SCORED_POSTS_SPEC))
     sentiment.report_failures(obs, "scored_posts")
-    return t.read(version)
+    return publish(spark, data_dir, "scored_posts", t, version, SCORED_POSTS)
 
 
 def run_enrich_sentiment(spark: SparkSession, data_dir: str, as_of: dt.datetime,
@@ -230,16 +239,14 @@ def run_enrich_sentiment(spark: SparkSession, data_dir: str, as_of: dt.datetime,
 def resume_enrichment(spark: SparkSession, posts: DataFrame, scored_table: VersionedTable,
                       scorer_factory=sentiment.text_length_scorer) -> DataFrame:
     """Finish a stopped enrichment: score only posts whose title is not stored yet
-    and write the completed table as the next snapshot.  Stored rows are kept
-    as they are; once complete, a rerun scores and writes nothing."""
+    and add them to the stored table, whose files stay as they are.  A resumed run that
+    stops adds nothing; once the table is complete, a rerun scores and writes nothing."""
     stored = scored_table.read_or_empty()
     todo = posts.join(stored.select("title"), "title", "left_anti")
-    if scored_table.current_version() is not None and todo.isEmpty():
+    if scored_table.exists() and todo.isEmpty():
         return stored
     fresh, obs = score_posts(todo, scorer_factory)
-    cols = [f.name for f in SCORED_POSTS.fields]
-    combined = stored.select(*cols).unionByName(fresh.select(*cols))
-    version = scored_table.write(combined, check=checker(SCORED_POSTS_SPEC))
+    version = scored_table.append(fresh, uuid.uuid4().hex, checker(SCORED_POSTS_SPEC))
     sentiment.report_failures(obs, "resumed enrichment")
     return scored_table.read(version)
 
@@ -258,7 +265,7 @@ def run_forecast_prices(spark: SparkSession, data_dir: str, periods: int | None
     t = table(spark, data_dir, table_name, FORECAST)
     version = t.write(forecast, check=checker(FORECAST_SPEC))
     store_remarks(spark, data_dir, remarks, f"{table_name}_remarks")
-    return t.read(version)
+    return publish(spark, data_dir, table_name, t, version, FORECAST)
 
 
 def store_remarks(spark: SparkSession, data_dir: str, remarks: DataFrame, name: str) -> None:
@@ -279,13 +286,14 @@ def index_store(spark: SparkSession, path: str) -> IncrementalTable:
     return IncrementalTable(spark, path, STORED_INDEX)
 
 
-def add_rejects(table: VersionedTable, rejects: DataFrame, version: int | None = None,
-                base_at_most: int | None = None) -> None:
-    """Add newly rejected items to those stored before.  An item has one row however often
-    it comes, so a replayed batch, which starts from the same ones, changes nothing."""
-    base = table.current_version(at_most=base_at_most)
-    known = table.read(base) if base is not None else table.spark.createDataFrame([], table.schema)
-    table.write(known.unionByName(rejects.select(*known.columns)).dropDuplicates(["response_id", "item"]), version=version)
+def add_rejects(table: VersionedTable, rejects: DataFrame, run: str | None = None) -> None:
+    """Add newly rejected items to those stored before, whose files stay as they are.  An
+    item has one row however often it comes.  ``run`` names a batch that may be replayed."""
+    known = table.read_or_empty().select("response_id", "item").alias("known")
+    same = F.expr("known.response_id = found.response_id and known.item <=> found.item")
+    new = rejects.dropDuplicates(["response_id", "item"]).alias("found").join(known, same, "left_anti")
+    if not (table.exists() and new.isEmpty()):
+        table.append(new, run or uuid.uuid4().hex)
 
 
 def upsert_candles(spark: SparkSession, stored: IncrementalTable, responses: DataFrame, markets: DataFrame,
@@ -300,7 +308,7 @@ def upsert_candles(spark: SparkSession, stored: IncrementalTable, responses: Dat
     """
     S.prepare_session(spark)
     parsed = responses if "candles" in responses.columns else ingest.parsed_candles(responses)
-    add_rejects(rejects, ingest.rejects_from_parsed(parsed), version, base_at_most)
+    add_rejects(rejects, ingest.rejects_from_parsed(parsed), version and f"batch{version}")
     incoming = with_year_month(ingest.candle_candidates(responses, markets, parsed), "open_time").persist()
     try:
         touched = touched_partitions(incoming)
@@ -317,7 +325,7 @@ def upsert_index(spark: SparkSession, stored: IncrementalTable, responses: DataF
     """Merge newly saved index responses into a stored index table and return it;
     only the months holding incoming readings are rewritten, and rejected ones are added to ``rejects``."""
     S.prepare_session(spark)
-    add_rejects(rejects, ingest.index_rejects(responses), version, base_at_most)
+    add_rejects(rejects, ingest.index_rejects(responses), version and f"batch{version}")
     incoming = with_year_month(ingest.index_candidates(responses), "date").persist()
     try:
         touched = touched_partitions(incoming)
@@ -358,7 +366,7 @@ def daily_refresh(spark: SparkSession, data_dir: str, as_of: dt.datetime,
     counts.append(("scored_posts", scored_rows.count()))
     forecast, remarks = forecast_prices(candles.select(*[f.name for f in CANDLES.fields]))
     ft = table(spark, data_dir, "forecast", FORECAST)
-    fc = ft.read(ft.write(forecast, check=checker(FORECAST_SPEC)))
+    fc = publish(spark, data_dir, "forecast", ft, ft.write(forecast, check=checker(FORECAST_SPEC)), FORECAST)
     store_remarks(spark, data_dir, remarks, "forecast_remarks")
     counts.append(("forecast", fc.count()))
     log.info("daily refresh done: %s", counts)
@@ -369,9 +377,7 @@ def table_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     """Row count and time span of the dashboard's four stored tables, read by name, so that
     an empty or stale one shows."""
     times = {"candles": "close_time", "sentiment_index": "date", "scored_posts": "date", "forecast": "ds"}
-    spans = [IncrementalTable(spark, S.table_path(spark, data_dir, name), schema).read() if schema is not None
-             else VersionedTable(spark, S.table_path(spark, data_dir, name)).read()
-             for name, schema in zip(times, (STORED_CANDLES, STORED_INDEX, None, None))]
+    named = scan_tables(spark, [S.table_name(spark, data_dir, name) for name in times])
     spans = [rows.agg(F.count("*").alias("row_count"), F.min(time).alias("first_time"), F.max(time).alias("last_time"))
-             .select(F.lit(name).alias("table_name"), "*") for rows, (name, time) in zip(spans, times.items())]
+             .select(F.lit(name).alias("table_name"), "*") for rows, (name, time) in zip(named.values(), times.items())]
     return spans[0].unionByName(spans[1]).unionByName(spans[2]).unionByName(spans[3])

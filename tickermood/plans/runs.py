@@ -18,7 +18,7 @@ from tickermood import session as S
 from tickermood.functions import text as X
 from tickermood.functions import time as TM
 from tickermood.operators import (dedupe, filters, indicators, joins, normalize, panels, quality, ranking, sentiment,
-                                  stats)
+                                  stats, trading)
 from tickermood.plans import ingest
 from tickermood.schemas import (CANDLES, CANDLES_DECLARED_SPEC, INDEX_DECLARED_SPEC, POSTS, SCORED_POSTS,
                                 SENTIMENT_INDEX)
@@ -348,6 +348,26 @@ def rollup_candles(spark: SparkSession, data_dir: str) -> DataFrame:
     return panels.rollup_candles(_candles(spark, data_dir))
 
 
+def returns_after_mood(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How prices moved in the 1, 7 and 30 days after days of fear or greed."""
+    return trading.returns_after_mood(_candles(spark, data_dir), _index(spark, data_dir))
+
+
+def risk_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each symbol's volatility, worst fall from a peak, and beta against BTCUSDT."""
+    return trading.risk_profile(_candles(spark, data_dir))
+
+
+def crossover_returns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What trading by two moving averages would have returned, for every pair of periods."""
+    return trading.crossover_returns(_candles(spark, data_dir))
+
+
+def price_peers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five markets whose daily returns follow each symbol's most closely."""
+    return trading.price_peers(_candles(spark, data_dir))
+
+
 def candle_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """The days missing from every saved candle response, so that they can be fetched again."""
     return quality.candle_gaps(read_candle_payloads(spark, data_dir))
@@ -521,12 +541,6 @@ def split_history_future(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # ------------------------------------------------------------------ tables
 
-def _catalog_name(spark: SparkSession, data_dir: str, table_name: str) -> str:
-    db = S.namespace_for(data_dir)
-    spark.sql(f"CREATE DATABASE IF NOT EXISTS {db}")
-    return f"{db}.{table_name}"
-
-
 def _fresh_folder(spark: SparkSession, data_dir: str, name: str) -> str:
     """A folder of this run's own under the storage root."""
     import uuid
@@ -555,7 +569,7 @@ def write_partitioned(spark: SparkSession, data_dir: str) -> DataFrame:
 def replace_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Save the candles as a named table, then replace it with the BTCUSDT rows only."""
     candles = _candles(spark, data_dir).select(*CANDLE_COLS)
-    name = _catalog_name(spark, data_dir, "candles_named")
+    name = S.table_name(spark, data_dir, "candles_named")
     t = tables.VersionedTable(spark, S.table_path(spark, data_dir, "candles_named"), CANDLES, ("year", "month"))
     tables.replace_table(candles, name, t)
     tables.replace_table(spark.table(name).where(F.col("symbol") == "BTCUSDT"), name, t)
@@ -565,7 +579,7 @@ def replace_table(spark: SparkSession, data_dir: str) -> DataFrame:
 def rewrite_in_place(spark: SparkSession, data_dir: str) -> DataFrame:
     """Save the posts as a named table, then enrich it with sentiment under the same name."""
     posts = _posts(spark, data_dir).select(*POST_COLS)
-    name = _catalog_name(spark, data_dir, "posts_named")
+    name = S.table_name(spark, data_dir, "posts_named")
     t = tables.VersionedTable(spark, S.table_path(spark, data_dir, "posts_named"), None, ("year", "month"))
     tables.replace_table(posts, name, t)
 

@@ -91,7 +91,7 @@ def storage_root(spark: SparkSession) -> str:
 
 
 #: Raised when a stored format or rule changes, so that older tables are left alone.
-STORED_FORMAT = 2
+STORED_FORMAT = 3
 
 
 def namespace_for(data_dir: str) -> str:
@@ -100,6 +100,12 @@ def namespace_for(data_dir: str) -> str:
     return "ns_" + hashlib.sha1(key.encode("utf-8")).hexdigest()[:12] + f"_v{STORED_FORMAT}"
 
 
+def table_name(spark: SparkSession, data_dir: str, name: str) -> str:
+    """Catalog name of a stored table derived from ``data_dir``, in a database of that folder's own."""
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {namespace_for(data_dir)}")
+    return f"{namespace_for(data_dir)}.{name}"
+
+
 def table_path(spark: SparkSession, data_dir: str, name: str) -> str:
     """Location of a stored table derived from ``data_dir``."""
     return f"{storage_root(spark)}/{namespace_for(data_dir)}/{name}"

@@ -20,9 +20,11 @@ Two kinds of storage are offered:
 from __future__ import annotations
 
 import json
+import os
 import re
 import uuid
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -31,6 +33,8 @@ from pyspark.sql import types as T
 PARTITION_COLUMNS = ("year", "month")
 _VERSION = re.compile(r"^v(\d{8})-([0-9a-f]{12})$")
 COMMIT_MARKER = "_COMMITTED"
+#: Rows added to a snapshot lie beside it, in a folder of its name with this ending.
+ADDED = ".added"
 
 
 class SelfOverwriteError(ValueError):
@@ -167,6 +171,14 @@ class VersionedTable:
                 return f"{self.path}/{name}"
         raise FileNotFoundError(f"snapshot {version} of {self.path} is not committed")
 
+    def paths(self, version: int) -> list[str]:
+        """Paths to read a snapshot from: its own folder and those of completed additions.
+        Partitioned folders must be read one by one."""
+        own = self.version_path(version)
+        added = [f"{own}{ADDED}/{name}" for name in sorted(list_children(self.spark, f"{own}{ADDED}"))]
+        folders = [own, *[folder for folder in added if path_exists(self.spark, f"{folder}/{COMMIT_MARKER}")]]
+        return folders if self.partition_by else [_pattern(folders)]
+
     def committed_versions(self) -> list[int]:
         return sorted({v for v, name in self._candidates() if self._committed(name)})
 
@@ -185,7 +197,8 @@ class VersionedTable:
         v = self.current_version() if version is None else version
         if v is None:
             raise FileNotFoundError(f"no committed snapshot under {self.path}")
-        return self._read_folder(self.version_path(v))
+        reader = self.spark.read if self.schema is None else self.spark.read.schema(self.schema)
+        return reduce(DataFrame.unionByName, [reader.parquet(path) for path in self.paths(v)])
 
     def read_or_empty(self, version: int | None = None) -> DataFrame:
         if version is None and not self.exists():
@@ -204,7 +217,26 @@ class VersionedTable:
         if version is None:
             current = self.current_version()
             version = 1 if current is None else current + 1
-        target = f"{self.path}/v{version:08d}-{uuid.uuid4().hex[:12]}"
+        self._write(df, f"{self.path}/v{version:08d}-{uuid.uuid4().hex[:12]}", check)
+        return version
+
+    def append(self, df: DataFrame, run: str, check=None) -> int:
+        """Add rows to the current snapshot (a new one if there is none) and return it.
+
+        They go to a folder of their own, so stored files stay as they are.  ``run`` names
+        what is added: once that is complete, adding it again does nothing, so a job that
+        stopped anywhere can be repeated.  Writing the table anew merges its additions.
+        """
+        version = self.current_version()
+        if version is None:
+            version = self.write(df.limit(0))
+        added = f"{self.version_path(version)}{ADDED}"
+        done = [name for name in list_children(self.spark, added) if name.rsplit("-", 1)[0] == run]
+        if not any(path_exists(self.spark, f"{added}/{name}/{COMMIT_MARKER}") for name in done):
+            self._write(df, f"{added}/{run}-{uuid.uuid4().hex[:12]}", check)
+        return version
+
+    def _write(self, df: DataFrame, target: str, check) -> None:
         out = df
         if self.schema is not None:
             out = out.select(*[F.col(f.name).cast(f.dataType) for f in self.schema.fields])
@@ -219,58 +251,37 @@ class VersionedTable:
             check.verify()
         fs, jpath = _fs(self.spark, f"{target}/{COMMIT_MARKER}")
         fs.create(jpath, False).close()
-        return version
 
-    def _read_folder(self, folder: str) -> DataFrame:
-        reader = self.spark.read
-        if self.schema is not None:
-            reader = reader.schema(self.schema)
-        return reader.parquet(folder)
 
+def _pattern(folders: Sequence[str]) -> str:
+    """One path that stands for all of the folders."""
+    if len(folders) == 1:
+        return folders[0]
+    parent = os.path.commonprefix(folders).rpartition("/")[0] + "/"
+    return parent + "{" + ",".join(f.removeprefix(parent) for f in folders) + "}"
 
-def register_table(spark: SparkSession, name: str, location: str, schema: T.StructType,
-                   partition_by: Sequence[str] = ()) -> None:
-    """Point the session catalog's table ``name`` at ``location``.
 
-    The new entry is made ready under a name of its own and takes over by renaming.  A
-    failure at any step leaves the old entry, or one that the next call puts back.
-    """
-    ready, old = f"{name}__ready", f"{name}__old"
-    if spark.catalog.tableExists(old) and not spark.catalog.tableExists(name):
-        _rename_table(spark, old, name)
-    cols = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
-    parts = f" PARTITIONED BY ({', '.join(partition_by)})" if partition_by else ""
-    spark.sql(f"DROP TABLE IF EXISTS {ready}")
-    spark.sql(f"CREATE TABLE {ready} ({cols}) USING parquet{parts} LOCATION '{location}'")
-    if partition_by:
-        spark.catalog.recoverPartitions(ready)
-    replaced = spark.catalog.tableExists(name)
-    if replaced:
-        spark.sql(f"DROP TABLE IF EXISTS {old}")
-        _rename_table(spark, name, old)
-    try:
-        _rename_table(spark, ready, name)
-    except Exception:
-        if replaced:
-            _rename_table(spark, old, name)
-        raise
-    spark.sql(f"DROP TABLE IF EXISTS {old}")
+def name_rows(spark: SparkSession, name: str, table: VersionedTable | IncrementalTable, version: int, schema: T.StructType) -> None:
+    """Make ``name`` in the session catalog read a snapshot of ``table``.
 
-
-def _rename_table(spark: SparkSession, name: str, to: str) -> None:
-    spark.sql(f"ALTER TABLE {name} RENAME TO {to}")
+    The name is a view, and changing what it reads is a single catalog step: before it the
+    old rows are read, after it the new ones.  A table of that name that isn't a view is an error.
+    """
+    rows = [f"SELECT {', '.join(f'CAST(`{f.name}` AS {f.dataType.simpleString()}) AS `{f.name}`' for f in schema.fields)} "
+            f"FROM parquet.`{path}`" for path in table.paths(version)]
+    none = f"SELECT {', '.join(f'CAST(NULL AS {f.dataType.simpleString()}) AS `{f.name}`' for f in schema.fields)} WHERE false"
+    change = "ALTER" if spark.catalog.tableExists(name) else "CREATE"
+    spark.sql(f"{change} VIEW {name} AS {' UNION ALL '.join(rows) or none}")
 
 
 def replace_table(df: DataFrame, name: str, table: VersionedTable) -> int:
     """Create or replace the named table ``name`` with ``df``.
 
-    The rows go to a new snapshot; the catalog entry is re-pointed only after
-    the write succeeded, so a failed job leaves the old table in place.
+    The rows go to a new snapshot, which the name reads once it is complete.  A job that
+    stops at any point leaves the old rows or the new ones under the name.
     """
     version = table.write(df)
-    schema = table.schema or df.select(*[c for c in df.columns if c not in table.partition_by],
-                                       *table.partition_by).schema
-    register_table(df.sparkSession, name, table.version_path(version), schema, table.partition_by)
+    name_rows(df.sparkSession, name, table, version, table.schema or df.schema)
     return version
 
 
@@ -293,8 +304,8 @@ def rewrite_in_place(spark: SparkSession, name: str, table: VersionedTable, tran
     """Read the named table, apply ``transform`` and store the result under the same name.
 
     The result is staged as a new snapshot; the name moves to it only after the
-    write succeeded.  If ``transform`` or the write raises, the named table
-    still holds the original rows and schema.
+    write succeeded.  Wherever the job stops before that, the name still reads the
+    original rows and schema.
     """
     source = spark.table(name)
     result = transform(source)
@@ -372,6 +383,10 @@ class IncrementalTable:
             self._manifests[version] = [(r[0], r[1], r[2]) for r in rows]
         return list(self._manifests[version])
 
+    def paths(self, version: int) -> list[str]:
+        leaves = [leaf for _, _, leaf in self.entries(version)]
+        return [_pattern(leaves)] if leaves else []
+
     # reads
     def empty(self) -> DataFrame:
         return self.spark.createDataFrame([], self.schema)
