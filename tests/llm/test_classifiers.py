@@ -148,12 +148,23 @@ def test_url_rules_and_parts(spark):
     assert url_filter.judge_urls(pages.limit(0), RULES, model).count() == 0
 
 
-def test_url_model_held_out():
-    halves = [[e for k, e in enumerate(EXAMPLES) if k // 2 % 4 == part] for part in range(4)]
-    wrong = 0
-    for part in range(4):
-        train = [e for k, h in enumerate(halves) if k != part for e in h]
-        model = url_filter.fit_urls([url.split("://")[1].split("/", 1) for url, _ in train], [b for _, b in train])
-        scores = model.scores(*zip(*[url.split("://")[1].split("/", 1) for url, _ in halves[part]]))
-        wrong += sum((s >= 0.5) != b for s, (_, b) in zip(scores, halves[part]))
-    assert wrong <= 0.2 * len(EXAMPLES)
+# Made-up hosts of shapes and with words that the training table lacks.
+UNWANTED = """casinoroyale pokerstarz win-jackpots hotporntube cheapviagrapills torrentz2 warezfiles vegasslots777 sexcamslive
+    free-lottery-prizes onlinepharmacyrx replicawatches paydaycashloans spamlinks bettingtips adservers.net""".split()
+WANTED = """smithfamily lakeviewschool gardeners-corner springfield oxfordhistory trainspotting birdwatch mathhelp thinking stadtbibliothek
+    openstreetmaps quantumphysics grandmasrecipes bostonmarathon kindergarten localnewspaper musiclessons coffeehouse danielsblog""".split()
+
+
+def test_url_model_on_hosts_of_another_shape():
+    model = url_filter.fit_urls([tuple(url.split("://")[1].split("/", 1)) for url, _ in EXAMPLES], [b for _, b in EXAMPLES])
+    hosts = [f"{name}.test" for name in UNWANTED + WANTED]
+    wrong = (model.scores(hosts, ["news/x"] * len(hosts)) >= 0.5) != np.array([True] * len(UNWANTED) + [False] * len(WANTED))
+    assert wrong.sum() < 0.1 * len(hosts)
+
+
+def test_long_and_repeated_urls(spark):
+    model = url_filter.UrlModel(np.zeros(url_filter.FEATURES), -1.0)
+    rows = [("https://a.example/" + "x/" * 100_000, 1), ("https://b.net/en/", 2), ("https://b.net/en/", 2)]
+    got = url_filter.judge_urls(spark.createDataFrame(rows, "url string, Host int"), RULES, model).collect()
+    assert len(got) == 3 and got[0].asDict().keys() == {"url", "host", "path", "rule", "verdict"}
+    assert [r["verdict"] for r in got if r["url"].startswith("https://b")] == ["block", "block"]

@@ -146,6 +146,24 @@ def test_vector_links(spark, monkeypatch, piece_rows):
     assert all((got[k]["n_links"], got[k]["component_id"]) == (0, k) for k, _ in odd)
 
 
+def test_planted_links_are_found_over_several_tables(spark):
+    rng = np.random.default_rng(11)
+    base = rng.standard_normal((6_000, 48))
+    base /= np.linalg.norm(base, axis=1, keepdims=True)
+    side = rng.standard_normal((600, 48))
+    side -= (side * base[:600]).sum(axis=1, keepdims=True) * base[:600]
+    side /= np.linalg.norm(side, axis=1, keepdims=True)
+    cosine = rng.uniform(0.901, 0.93, (600, 1))
+    near = cosine * base[:600] + np.sqrt(1 - cosine ** 2) * side
+    bits, tables = vector_dedup.table_plan(6_600, 0.9)
+    assert bits >= 4 and tables > 1
+    rows = [(k, v.tolist()) for k, v in enumerate(np.concatenate([base, near]))] + [(9_000, [1.0, 0.0]), (9_001, [1.0, 0.1])]
+    docs = spark.createDataFrame(rows, "vec_id long, embedding array<double>").selectExpr("*", "1 as N_links", "2 as id", "3 as vector")
+    got = {r["id"]: r for r in vector_dedup.link_vectors(docs).collect()}
+    assert sum(got[6_000 + k]["component_id"] == k for k in range(600)) >= 594
+    assert got[9_001]["component_id"] == 9_000 and len(got) == 6_602
+
+
 def test_vectors_of_an_empty_table(spark):
     assert vector_dedup.link_vectors(spark.createDataFrame([], "vec_id long, embedding array<float>")).count() == 0
 

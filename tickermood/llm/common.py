@@ -2,13 +2,12 @@
 
 from __future__ import annotations
 
-import tempfile
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tickermood.session import prepare_session
+from tickermood.session import prepare_session, settled
 
 #: Rows of a side that may be broadcast: at most some tens of megabytes of narrow rows.
 BROADCAST_ROWS = 200_000
@@ -30,20 +29,6 @@ def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
 
 
-def settled(df: DataFrame) -> DataFrame:
-    """The rows written once to the cluster's checkpoint folder and read from there, so
-    that later steps neither repeat the work nor depend on the executors that did it."""
-    context = df.sparkSession.sparkContext
-    if not context.getCheckpointDir():
-        folder = context.getConf().get("spark.checkpoint.dir") or df.sparkSession.conf.get("spark.checkpoint.dir", None)
-        if not folder:
-            if not context.master.startswith("local"):
-                raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
-            folder = tempfile.mkdtemp(prefix="tickermood-checkpoints-")
-        context.setCheckpointDir(folder)
-    return df.checkpoint()
-
-
 def small_side(df: DataFrame, rows: int = BROADCAST_ROWS) -> DataFrame:
     """Hint a join side as broadcast when it has at most ``rows`` rows; a larger one is
     left to a shuffle join.  ``df`` should be cheap to count."""

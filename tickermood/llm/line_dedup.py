@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tickermood.llm.common import settled, small_side, without
+from tickermood.llm.common import BROADCAST_ROWS, settled, small_side, without
 
 
 def _lines(text: Column) -> Column:
@@ -47,7 +47,9 @@ def drop_boilerplate(docs: DataFrame, ratio: float = 0.05, min_pages: int = 5, t
     Null texts stay null, and null hosts are one host.  A document that loses every line
     stays, with an empty text.  An input column ``lines_dropped`` is replaced.
     """
-    side = small_side(settled(boilerplate_lines(docs, ratio, min_pages, text_col, host_col)))
+    side = settled(boilerplate_lines(docs, ratio, min_pages, text_col, host_col))
+    if (side.agg(F.sum(F.size("lines") + 1)).first()[0] or 0) <= BROADCAST_ROWS:
+        side = F.broadcast(side)
     side = side.select(F.col("host").alias("line_host"), F.col("lines").alias("host_lines"))
     rows = docs.select(F.struct(*without(docs, "lines_dropped")).alias("row"))
     text = F.col(f"row.`{text_col}`")

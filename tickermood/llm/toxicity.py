@@ -24,7 +24,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tickermood.llm.common import small_side
+from tickermood.llm.common import small_side, without
 
 LETTERS, DECAY = 3, 0.6
 #: Longer words are read in overlapping windows; sequences span at most ``SPAN`` letters.
@@ -264,14 +264,16 @@ def fit_toxicity(texts: list[str], toxic: np.ndarray) -> ToxicityModel:
 def train_toxicity(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                    label_col: str = "toxic", texts: int = TEXTS_PER_LABEL, chars: int = TEXT_CHARS) -> ToxicityModel:
     """Learn from up to ``texts`` labelled documents of each label, the first by the hash of
-    their id, leaving out those of more than ``chars`` characters and null texts."""
+    their id, leaving out those of more than ``chars`` characters and null texts.  Of rows
+    that repeat an id and label a single one teaches, so no more texts are gathered."""
     known = labels.select(F.col(id_col).alias("id"), F.col(label_col).cast("int").alias("toxic")).where("id is not null")
     chosen = None
     for value in (0, 1):
         first = known.where(F.col("toxic") == value).orderBy(F.xxhash64("id"), "id").limit(texts)
         chosen = first if chosen is None else chosen.unionByName(first)
     rows = docs.where(F.length(text_col) <= chars).select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
-    sample = rows.join(small_side(chosen), "id").toPandas().sort_values(["id", "text"])
+    taught = rows.join(small_side(chosen), "id").groupBy("id", "toxic").agg(F.min("text").alias("text"))
+    sample = taught.toPandas().sort_values(["id", "toxic"])
     return fit_toxicity(sample["text"].tolist(), sample["toxic"].to_numpy())
 
 
@@ -290,7 +292,8 @@ def toxicity_of(text: Column, model: ToxicityModel, spark) -> Column:
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel, text_col: str = "text") -> DataFrame:
     """All documents with their own columns, ``score`` and ``predicted`` (1 from a score of
-    0.5 on).  Input columns of the same names are replaced."""
-    row = F.struct(*[F.col(f"`{c}`") for c in docs.columns if c not in ("score", "predicted")]).alias("row")
+    0.5 on).  Input columns of the same names are replaced; repeated rows are scored alike,
+    and an empty table gives no rows."""
+    row = F.struct(*without(docs, "score", "predicted")).alias("row")
     scored = docs.select(row, toxicity_of(F.col(text_col), model, docs.sparkSession).alias("score"))
     return scored.select("row.*", "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))

@@ -1,34 +1,40 @@
-"""A small labelled table of made-up URLs: hosts to leave out and hosts to keep.
+"""A small labelled table of made-up URLs, built from words that hosts are named for.
 
-Left out: gambling, adult content, advertising, pharmacy spam, link farms, piracy, fraud.
+Both kinds of word get the same company (prefixes, endings, subdomains and paths), so that
+the word itself decides.
 """
 
-from itertools import cycle, product
+from itertools import cycle
 
-BLOCKED_HOSTS = (
-    "best-casino.example", "casino-bonus.example", "www.poker-casino.example", "casino-slots.example", "m.online-bets.example",
-    "sure-bets.example", "www.bets-today.example", "jackpot-win.example", "lotto-win.example", "adult-videos.example",
-    "www.hot-adult.example", "adult-cams.example", "xxx-porn.example", "porn-tube.example", "sex-dating.example",
-    "ads-server.example", "www.ads-network.example", "track-ads.example", "click-track.example", "ads-click.example",
-    "cheap-pills-online.example", "www.diet-pills.example", "cheap-viagra.example", "cheap-pharmacy.example", "spam-links.example",
-    "seo-spam.example", "link-farm.example", "www.content-farm.example", "click-farm.example", "free-crack.example",
-    "free-downloads-warez.example", "torrent-movies.example", "payday-loans.example", "fast-cash-loans.example",
-    "get-rich-crypto.example", "double-your-money.example", "cheap-replica-watches.example", "www.win-free-phone.example",
-    "blog.free-followers.example", "m.free-spins.example",
-)
-KEPT_HOSTS = (
-    "www.city-library.example", "news.example", "www.daily-herald.example", "blog.gardening.example", "blog.travelnotes.example",
-    "m.weather.example", "www.university.example", "physics.university.example", "docs.opensource.example", "wiki.history.example",
-    "encyclopedia.example", "www.museum.example", "recipes.example", "forum.cycling.example", "www.parliament.example",
-    "health.ministry.example", "schools.example", "www.theatre.example", "therapy-journal.example", "northern-times.example",
-    "m.thestation.example", "thinking.example", "blog.other-stories.example", "www.engineering.example", "tidewater.example",
-    "orchestra.example", "www.transport.example", "astronomy.example", "blog.thornhill.example", "www.archive.example",
-    "m.football.example", "blog.thesis.example", "nation.example", "www.the-observer.example", "ethnology.example",
-    "mathematics.example", "www.translation.example", "thunderstorm.example", "stationery.example", "blog.knitting.example",
-)
-#: Both kinds of host use the same paths, so that the host decides.
-PATHS = ("/en/12", "/fr/825.html", "/de/7/", "/es/301", "/en/44/", "/article/9.html", "/")
+#: Gambling, adult content, advertising, pharmacy spam, link farms, piracy and fraud.
+BLOCKED_WORDS = """
+    adserver adult affiliate backlinks bets betting bingo bonus camgirls casino cashloans clickbait clicks cracked crackz
+    dating doubler erotic escorts followers freespins gambling giveaway hookup jackpot keygen linkfarm lottery lotto nudes
+    payday pharmacy pills poker popunder porn prizes replica roulette seoboost sexcams sexy slots spam steroids sweepstakes
+    torrents tracker viagra warez xxx
+""".split()
+#: What other sites are about, in the languages that the pages are written in.
+KEPT_WORDS = """
+    academy airport archive astronomy atlas ayuntamiento bakery ballet biblioteca bibliothek biology bridge bulletin calendar
+    castle chemistry choir cinema city climate coast college computing cooking council courier cuisine cycling design
+    dictionary economy ecole education encyclopedia engineering escuela family farm festival fishing football forest forum
+    gallery garden geography government guitar harbour health herald hiking history hospital journal kitchen kultur language
+    law library literature magazine mairie maps market maths medicine meteo mountain musee museum music nature noticias ocean
+    opera orchestra parliament philosophy photo physics poetry post press radio railway rathaus recipes research river
+    schule science software sport station stories theatre times tourism travel universidad university verein village voyages
+    weather wetter wiki wildlife world writers zeitung
+""".split()
+HOSTS = ("www.{}.example", "{}-online.example", "best-{}.example", "my{}.example", "{}24.example", "the{}site.example", "m.{}-club.example",
+         "free-{}.example", "blog.{}.example", "{}world.example", "{}s.example", "top{}.example")
+PATHS = ("/", "/en/12", "/fr/825.html", "/de/7/", "/es/301", "/article/9.html", "/index.html")
+#: URLs for every word of each list; the shorter list gets more of them, so that both weigh alike.
+URLS_PER_WORD = {"blocked": 10, "kept": 5}
 
-EXAMPLES = [(f"https://{host}{path}", hosts is BLOCKED_HOSTS)
-            for hosts in (BLOCKED_HOSTS, KEPT_HOSTS)
-            for (host, _), path in zip(product(hosts, range(2)), cycle(PATHS))]
+
+def _urls(words: list[str], each: int) -> list[str]:
+    named = (word for word in words for _ in range(each))
+    return [f"https://{host.format(word)}{path}" for word, host, path in zip(named, cycle(HOSTS), cycle(PATHS))]
+
+
+EXAMPLES = [(url, True) for url in _urls(BLOCKED_WORDS, URLS_PER_WORD["blocked"])] + [
+    (url, False) for url in _urls(KEPT_WORDS, URLS_PER_WORD["kept"])]

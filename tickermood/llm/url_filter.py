@@ -11,6 +11,8 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tickermood.llm.common import without
+
 #: Lengths of the character n-grams and the number of features they are hashed to.
 GRAMS, FEATURES = (3, 4, 5), 1 << 16
 
@@ -102,8 +104,7 @@ def judge_urls(pages: DataFrame, rules: Sequence[tuple[str, str]], model: UrlMod
         return pd.Series(shared.value.scores(hosts, paths))
 
     host, path = url_parts(F.col(url_col))
-    own = [c for c in pages.columns if c not in ("host", "path", "rule", "verdict")]
-    parted = pages.select(F.struct(*[F.col(f"`{c}`") for c in own]).alias("row"), host.alias("host"), path.alias("path"))
+    parted = pages.select(F.struct(*without(pages, "host", "path", "rule", "verdict")).alias("row"), host.alias("host"), path.alias("path"))
     ruled = parted.select("*", matching_rule(F.col("host"), F.col("path"), rules).alias("found"), score("host", "path").alias("score"))
     judged = F.when(F.col("score") >= 0.5, "block").otherwise("allow")
     return ruled.select("row.*", "host", "path", F.col("found.rule").alias("rule"), F.coalesce("found.verdict", judged).alias("verdict"))

@@ -63,8 +63,9 @@ def _bucket_links(rows: pd.DataFrame, threshold: float) -> pd.DataFrame:
         if low == high:
             i, j = i[i < j], j[i < j]
         # A pair that shares an earlier table's bucket was counted there.
-        new = ~(keys[i, :at] == keys[j, :at]).any(axis=1)
-        i, j = i[new], j[new]
+        for earlier in range(at):
+            new = keys[i, earlier] != keys[j, earlier]
+            i, j = i[new], j[new]
         np.add.at(found, i, copies[j])
         np.add.at(found, j, copies[i])
         merge_links(root, i, j)
