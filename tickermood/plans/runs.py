@@ -10,6 +10,7 @@ folder, as versioned snapshots, and return the stored result read back.
 from __future__ import annotations
 
 import datetime as dt
+import logging
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,6 +26,8 @@ from tickermood.schemas import (CANDLES, CANDLES_DECLARED_SPEC, INDEX_DECLARED_S
 from tickermood.sources import payloads, tables
 from tickermood.sources.raw import read_raw
 
+log = logging.getLogger(__name__)
+
 # Run parameters of the daily job.
 AS_OF = dt.datetime(2025, 1, 1)
 SUMMARY_START_DAY = dt.date(2024, 12, 24)
@@ -348,6 +351,17 @@ def rollup_candles(spark: SparkSession, data_dir: str) -> DataFrame:
     return panels.rollup_candles(_candles(spark, data_dir))
 
 
+def predict_direction(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each close rises by the next day, predicted for the last fifth of all days.
+    How often that is right is stored as ``direction_accuracy`` and logged."""
+    from tickermood.operators.direction import predict_direction as predict
+    panel = panels.market_panel(_candles(spark, data_dir), _index(spark, data_dir), _scored(spark, data_dir))
+    found, accuracy = predict(panel)
+    t = tables.VersionedTable(spark, S.table_path(spark, data_dir, "direction_accuracy"), accuracy.schema)
+    log.info("next day's direction: %s", t.read(t.write(accuracy)).first())
+    return found
+
+
 def returns_after_mood(spark: SparkSession, data_dir: str) -> DataFrame:
     """How prices moved in the 1, 7 and 30 days after days of fear or greed."""
     return trading.returns_after_mood(_candles(spark, data_dir), _index(spark, data_dir))
