@@ -362,6 +362,20 @@ def predict_direction(spark: SparkSession, data_dir: str) -> DataFrame:
     return found
 
 
+def post_topics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each post is about: one of twenty topics.  The topics' words are stored as
+    ``topics``, and their posts and mean positive score by month as ``topic_months``."""
+    from tickermood.operators import topics
+    posts = dedupe.merge_post_fetches(_raw(spark, data_dir, "post_fetches")).select(
+        "id", X.combine_title_body(F.col("title"), F.col("selftext")).alias("text"),
+        F.date_trunc("month", F.timestamp_seconds("created_utc")).alias("month"))
+    found = S.settled(topics.post_topics(posts))
+    scored = sentiment.sentiment_scores(sentiment.score_text(posts, "text"), ("id", "month"))
+    for name, report in (("topics", topics.topic_words(found)), ("topic_months", topics.topic_months(found, scored))):
+        tables.VersionedTable(spark, S.table_path(spark, data_dir, name), report.schema).write(report)
+    return found.select("id", "topic")
+
+
 def returns_after_mood(spark: SparkSession, data_dir: str) -> DataFrame:
     """How prices moved in the 1, 7 and 30 days after days of fear or greed."""
     return trading.returns_after_mood(_candles(spark, data_dir), _index(spark, data_dir))
