@@ -22,6 +22,8 @@ from tickermood.session import storage_root
 
 #: A text whose best code takes as many bits as its bytes do is in none of the languages.
 BITS_PER_BYTE = 8.0
+#: Bits that a text may take beyond that, so that one unusual word in a short text does no harm.
+SPARE_BITS = 64
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -32,7 +34,7 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> D
     prepare(spark)
     found = language_id.language_of(F.col("text"), language_id.train_language_model(docs), spark)
     known = docs.select(F.struct("*").alias("row"), found.alias("found")).where(
-        (F.col("found.lang") != language_id.NO_LANGUAGE) & (F.col("found.bits") < BITS_PER_BYTE))
+        (F.col("found.lang") != language_id.NO_LANGUAGE) & (F.col("found.bits") < BITS_PER_BYTE + SPARE_BITS / F.octet_length("row.text")))
     return known.select(F.col("row").withField("lang", F.coalesce("row.lang", "found.lang")).alias("row")).select("row.*")
 
 
