@@ -23,7 +23,7 @@ from tickermood.session import storage_root
 #: A text whose best code takes as many bits as its bytes do is in none of the languages.
 BITS_PER_BYTE = 8.0
 #: Bits that a text may take beyond that, so that one unusual word in a short text does no harm.
-SPARE_BITS = 64
+SPARE_BITS = 128
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
