@@ -4,11 +4,14 @@ input partitioning, and the daily job stops cleanly on a failing stage."""
 
 from __future__ import annotations
 
+import datetime as dt
+import json
+
 import pytest
 
 from tickermood import session as S
 from tickermood.plans import ingest, jobs, runs
-from tickermood.schemas import CANDLES, FORECAST, SCORED_POSTS
+from tickermood.schemas import CANDLES, FORECAST, RAW_TABLES, SCORED_POSTS
 from tickermood.sources.raw import read_raw
 from tickermood.sources.tables import VersionedTable
 
@@ -99,6 +102,25 @@ def read_stored(spark, data_dir):
     return jobs.candle_store(spark, S.table_path(spark, data_dir, "candles")).read()
 
 
+def test_backtest_reports_series_too_short_for_a_fold(spark, tmp_path):
+    """The daily candles are made up for the test."""
+    def payload(days):
+        day, start = 86_400_000, 1_700_006_400_000
+        return json.dumps([[start + k * day, "1", "2", "1", str(10 + k % 7), "5", start + (k + 1) * day - 1, "5", 1, "1", "1", "0"]
+                           for k in range(days)])
+
+    asked = dt.datetime(2024, 12, 1)
+    tables = {"candle_responses": [(1, "LONG", "1d", asked, 0, payload(150)), (2, "SHORT", "1d", asked, 0, payload(20))],
+              "markets": []}
+    for name, rows in tables.items():
+        spark.createDataFrame(rows, RAW_TABLES[name]).write.parquet(f"{tmp_path}/{name}.parquet")
+    folds = runs.backtest(spark, str(tmp_path)).collect()
+    # Of 120 training days, the newest cutoff is day 89; the one before, day 59, comes too early.
+    assert {r.symbol for r in folds} == {"LONG"} and len({r.cutoff for r in folds}) == 1 and len(folds) == 30
+    remarks = VersionedTable(spark, S.table_path(spark, str(tmp_path), "backtest_remarks")).read().collect()
+    assert [tuple(r) for r in remarks] == [("SHORT", "too short for a backtest fold")]
+
+
 def test_stored_volume_profile_of_the_chart(spark, small_dir):
     from tests.compare import assert_same_rows
     from tickermood.plans import expected_sql as R
