@@ -296,3 +296,18 @@ def test_accuracy_on_days_after_training(spark):
     assert got["LINE"].mape < 0.01
     assert got["LINE"].naive_mape == pytest.approx(np.mean([(k + 1) / (130.0 + k) for k in range(30)]))
     assert [got[s][c] for s in ("ONE", "ZEROS") for c in ("mape", "naive_mape")] == [None] * 4
+
+
+def test_one_path_solves_nearly_all_settings(monkeypatch):
+    """Tuning many series is only fast while few settings need the interior-point method."""
+    inside, slow = M._solve_inside, []
+    monkeypatch.setattr(M, "_solve_inside", lambda *args: slow.append(len(args[-1])) or inside(*args))
+    priors = [(c, s) for _, c, s in FO.candidate_priors()]
+    for seed in range(8):
+        times, y = made_up_prices(seed, 90 + 40 * seed)
+        layout, scale, fits = M.fit_many(times, y, priors)
+        assert all(f.converged for f in fits)
+        x, ys = M.design(times, layout), y / scale
+        beta = inside(x.T @ x, x.T @ ys, float(ys @ ys), len(ys), len(layout.cp_t), np.array(priors))[0]
+        assert np.abs(x @ (M.coefficient_matrix(fits) - beta.T)).max() < 1e-3
+    assert sum(slow) <= 8

@@ -6,10 +6,10 @@ with ``t`` the time scaled to [0, 1] over the fitted history and ``y`` divided
 by its largest magnitude.  Priors: normal(0, 5) on ``k`` and ``m``, Laplace(0,
 changepoint_prior_scale) on each ``delta``, normal(0, seasonality_prior_scale)
 on the Fourier weights.  The MAP fit is a least-squares problem with L1 and L2
-penalties; an interior-point method solves it on the small Gram matrix,
-re-estimating the noise variance as it goes, and certifies the result by its
-duality gap.  The Gram matrix depends only on the rows, so many prior settings
-reuse one (``fit_many``).
+penalties, solved on the small Gram matrix with the noise variance re-estimated
+on the way, and certified by its duality gap.  The Gram matrix depends only on
+the rows, so many prior settings reuse one (``fit_many``), and one path of
+solutions tells which changepoints each of them uses.
 
 Based on the model of Taylor and Letham, *Forecasting at Scale* (2018); the
 numbers are not meant to equal any particular library's.
@@ -32,6 +32,8 @@ DEFAULT_SEASONALITY_PRIOR = 10.0
 BAND_Z = 1.2815515655446004  # two-sided 80% normal interval
 # Rounds are a safeguard: nearly all settings meet the tolerance (in units of log posterior) within 60.
 _ROUNDS, _TOLERANCE = 500, 1e-4
+# Wrong signs are rare after the path, so a setting that keeps some for long is left to the slower method.
+_SIGN_ROUNDS = 8
 _EPS = 1e-8
 
 
@@ -109,9 +111,129 @@ def _solve_all(gram: np.ndarray, xty: np.ndarray, yty: float, n: int, n_cp: int,
                priors: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """MAP coefficients for every prior setting at once.
 
-    ``priors`` is (C, 2): changepoint and seasonality prior scales.  Only the noise
-    variance changes between rounds, so the coefficients without an L1 penalty are
-    diagonalized once and eliminated, which leaves a system in the changepoints alone.
+    ``priors`` is (C, 2): changepoint and seasonality prior scales.  Nearly all settings
+    are solved from the changepoints that one path gives them; those that can't be
+    certified so are left to the interior-point method.
+
+    Returns (C, p) coefficients, (C,) noise standard deviations and (C,) whether each is done.
+    """
+    beta, sigma, done = np.zeros((len(priors), len(gram))), np.zeros(len(priors)), np.zeros(len(priors), bool)
+    if n_cp:
+        signs, variance = _follow_path(gram, xty, yty, n, n_cp, priors)
+        at = np.flatnonzero(variance)
+        beta[at], sigma[at], done[at] = _solve_signs(gram, xty, yty, n, priors[at], signs[at], variance[at])
+    if not done.all():
+        beta[~done], sigma[~done], done[~done] = _solve_inside(gram, xty, yty, n, n_cp, priors[~done])
+    return beta, sigma, done
+
+
+def _follow_path(gram: np.ndarray, xty: np.ndarray, yty: float, n: int, n_cp: int,
+                 priors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Which changepoints bend the trend up (1), down (-1) or not (0) in each setting, and
+    its noise variance (0 if not found): a start that is exact but for the L2 penalties.
+
+    The changes of slope depend on a setting through its penalty alone, the noise variance
+    over the changepoint prior scale.  As the penalty falls from where no changepoint is
+    used, they are linear in it until one of them starts or ends (Osborne, Presnell and
+    Turlach, 2000), and the squared residuals are quadratic.  A setting stops where these give its variance.
+    """
+    cp, rest = slice(2, 2 + n_cp), np.r_[0:2, 2 + n_cp:len(gram)]
+    # The L2 penalties hardly matter here, so they are those of a noise of a thousandth of the mean square.
+    ridge = np.full(len(rest), np.median(priors[:, 1]) ** -2.0)
+    ridge[:2] = TREND_PRIOR_SCALE ** -2.0
+    cross = np.column_stack([gram[rest, cp], xty[rest]])
+    out = np.linalg.solve(gram[np.ix_(rest, rest)] + np.diag(_EPS + ridge * yty / n * 1e-3), cross)
+    a, right = gram[cp, cp] - cross[:, :-1].T @ out[:, :-1], xty[cp] - cross[:, :-1].T @ out[:, -1]
+    unexplained = max(yty - xty[rest] @ out[:, -1], _EPS * n)
+
+    scale, sign = priors[:, 0], np.zeros(n_cp)
+    signs, variance = np.zeros((len(priors), n_cp)), np.zeros(len(priors))
+    last = int(np.abs(right).argmax())
+    penalty = abs(right[last])
+    sign[last] = np.sign(right[last])
+    waiting = penalty * scale > unexplained / n
+    variance[~waiting] = unexplained / n
+    for _ in range(_ROUNDS):
+        on = np.flatnonzero(sign)
+        if not waiting.any() or not len(on):
+            break
+        try:
+            start, turn = np.linalg.solve(a[np.ix_(on, on)], np.column_stack([right[on], sign[on]])).T
+        except np.linalg.LinAlgError:
+            break
+        pull, drift = right - a[:, on] @ start, a[:, on] @ turn
+        # Penalties at which a change of slope ends, or starts upwards or downwards.
+        events = np.zeros((3, n_cp))
+        with np.errstate(all="ignore"):
+            events[0, on], events[1], events[2] = start / turn, pull / (1 - drift), -pull / (1 + drift)
+        events[1:, on] = 0
+        events.flat[last] = 0
+        events[~(events < penalty)] = 0
+        last = int(events.argmax())
+        penalty = max(events.flat[last], 0.0)
+        fixed, growing = max(unexplained - start @ right[on], _EPS * n), turn @ sign[on]
+        here = waiting & ((fixed + growing * penalty ** 2) / n >= penalty * scale)
+        root = np.sqrt(np.maximum(n * n - 4 * fixed * growing / scale[here] ** 2, 0))
+        signs[here], variance[here] = sign, 2 * fixed / (n + root)
+        waiting &= ~here
+        kind, one = divmod(last, n_cp)
+        # What has just happened to a changepoint can't be the next event too.
+        last = one if kind else (n_cp if sign[one] > 0 else 2 * n_cp) + one
+        sign[one] = (0, 1, -1)[kind]
+    return signs, variance
+
+
+def _solve_signs(gram: np.ndarray, xty: np.ndarray, yty: float, n: int, priors: np.ndarray, signs: np.ndarray,
+                 variance: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Coefficients, noise standard deviations and whether each setting is done, from the
+    signs of the changes of slope and a first variance.
+
+    With known signs the coefficients are linear in the variance, and the variance that
+    equals that of the residuals is the root of a quadratic.  A setting is done when its
+    duality gap, what its equations are off and the change of its log variance are within
+    the tolerance.  Otherwise signs that turn out wrong are changed and it is solved again.
+    """
+    c, p, n_cp = len(priors), len(gram), signs.shape[1]
+    cp, diagonal = slice(2, 2 + n_cp), np.arange(p)
+    ridge = np.repeat(priors[:, 1:] ** -2.0, p, axis=1)
+    ridge[:, :2], ridge[:, cp] = TREND_PRIOR_SCALE ** -2.0, 0
+    beta, done, rows = np.zeros((c, p)), np.zeros(c, bool), np.arange(c)
+    for _ in range(min(_ROUNDS, _SIGN_ROUNDS)):
+        sign, scale, before = signs[rows], priors[rows, :1], variance[rows, None]
+        used = np.ones((len(rows), p))
+        used[:, cp] = sign != 0
+        system = gram * used[:, :, None] * used[:, None, :]
+        system[:, diagonal, diagonal] += before * ridge[rows] + 1 - used
+        right = np.zeros((len(rows), p, 2))
+        right[:, :, 0], right[:, cp, 1] = xty * used, sign / scale
+        try:
+            start, turn = np.moveaxis(np.linalg.solve(system, right), 2, 0)
+        except np.linalg.LinAlgError:
+            break
+        start_fit, turn_fit = start @ gram, turn @ gram
+        fixed = np.maximum(yty - 2 * start @ xty + (start * start_fit).sum(axis=1), 0)
+        linear = n - 2 * (turn @ xty - (turn * start_fit).sum(axis=1))
+        root = np.sqrt(np.maximum(linear ** 2 - 4 * (turn * turn_fit).sum(axis=1) * fixed, 0))
+        now = np.maximum(2 * fixed / (linear + root), _EPS)[:, None]
+        new = start - now * turn
+        change, pull = new[:, cp], (xty - start_fit + now * turn_fit)[:, cp] / now * scale  # pulls are within -1 and 1 at the best
+        gap = ((np.abs(change) - pull * change) / scale).sum(axis=1)
+        off = np.maximum(np.abs(pull) - 1, 0).max(axis=1)
+        ready = np.maximum(np.maximum(gap, off), np.abs(np.log(now / before))[:, 0]) <= _TOLERANCE
+        beta[rows], variance[rows], done[rows] = new, now[:, 0], ready
+        signs[rows] = np.where(sign != 0, sign * (change * sign >= 0), np.sign(pull) * (np.abs(pull) > 1))
+        rows = rows[~ready]
+        if not len(rows):
+            break
+    return beta, np.sqrt(variance), done
+
+
+def _solve_inside(gram: np.ndarray, xty: np.ndarray, yty: float, n: int, n_cp: int,
+                  priors: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """``_solve_all`` by an interior-point method, which needs no start.
+
+    Only the noise variance changes between rounds, so the coefficients without an L1
+    penalty are diagonalized once and eliminated, which leaves a system in the changepoints alone.
 
     That system is solved by a primal-dual interior-point method.  Each changepoint's
     change of slope is ``up - down``, both positive, and each of the two has a positive
@@ -120,8 +242,6 @@ def _solve_all(gram: np.ndarray, xty: np.ndarray, yty: float, n: int, n_cp: int,
     residuals.  The products add up to the duality gap: no coefficients have a log
     posterior better by more than that for this variance.  A setting is done when its gap,
     what its equations are off and the change of its log variance are within the tolerance.
-
-    Returns (C, p) coefficients, (C,) noise standard deviations and (C,) whether each is done.
     """
     c, p = len(priors), len(gram)
     cp, diagonal = slice(2, 2 + n_cp), np.arange(n_cp)

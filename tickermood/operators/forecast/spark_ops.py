@@ -29,8 +29,8 @@ from tickermood.operators.indicators import chronological_split  # re-exported
 
 SECONDS_PER_DAY = 86400
 INITIAL_DAYS, PERIOD_DAYS, HORIZON_DAYS = 60, 30, 30
-#: Groups over which the backtest folds of one series are spread.
-FOLD_TASKS = 8
+#: Backtest folds of one series that a group takes, while the series has no more than so many groups.
+FOLDS_PER_TASK, FOLD_TASKS = 16, 8
 TRAIN_RATIO = 0.8
 N_TRIALS = 100
 TRIAL_SEED = 20240101
@@ -199,13 +199,15 @@ def predict_forecast(models: DataFrame, times: DataFrame, series: DataFrame | No
 # ---------------------------------------------------------------- backtests
 
 def _fold_numbers(train: DataFrame, keys: Sequence[str], initial_days: int, period_days: int, horizon_days: int) -> DataFrame:
-    """Folds per series, numbered from the newest (0), with the series' last time ``_max``."""
+    """Folds per series, numbered from the newest (0), with the series' last time ``_max``
+    and the number of groups ``_tasks`` that share them."""
     b = train.groupBy(*keys).agg(F.min("ds").alias("_min"), F.max("ds").alias("_max"))
     span = (F.unix_seconds(F.col("_max")) - F.unix_seconds(F.col("_min"))
             - F.lit((horizon_days + initial_days) * SECONDS_PER_DAY))
     k_max = F.floor(span / F.lit(period_days * SECONDS_PER_DAY))
     steps = F.when(k_max >= 0, F.sequence(F.lit(0), k_max.cast("int"))).otherwise(F.array().cast("array<int>"))
-    return b.select(*keys, "_max", F.explode(steps).alias("_k"))
+    tasks = F.least(F.lit(FOLD_TASKS), F.ceil((k_max + 1) / F.lit(FOLDS_PER_TASK)).cast("int"))
+    return b.select(*keys, "_max", tasks.alias("_tasks"), F.explode(steps).alias("_k"))
 
 
 def cutoffs(train: DataFrame, keys: Sequence[str] = ("symbol",), initial_days: int = INITIAL_DAYS,
@@ -234,16 +236,17 @@ def fold_tests(train: DataFrame, keys: Sequence[str] = ("symbol",), horizon_days
 
 def _per_fold(train: DataFrame, keys: Sequence[str], run: Callable[[np.ndarray, np.ndarray, pd.DataFrame], pd.DataFrame | None],
               schema: T.StructType, initial_days: int = INITIAL_DAYS, period_days: int = PERIOD_DAYS,
-              horizon_days: int = HORIZON_DAYS) -> DataFrame:
+              horizon_days: int = HORIZON_DAYS, add_by: Sequence[str] = ()) -> DataFrame:
     """What ``run`` returns for every fold with training and test rows.
 
     It gets the training times and values and the test rows (keys, cutoff, ds, y).  A
     series is sent to at most ``FOLD_TASKS`` groups, which cut their folds out of it, so
-    the rows sent grow with its length and not with its square.
+    the rows sent grow with its length and not with its square.  With ``add_by``, rows of
+    a group's folds that are equal in these columns are added up before they leave it.
     """
     keys = list(keys)
     steps = _fold_numbers(train, keys, initial_days, period_days, horizon_days)
-    tasks = steps.groupBy(*keys, F.pmod("_k", F.lit(FOLD_TASKS)).alias("_task")).agg(
+    tasks = steps.groupBy(*keys, "_tasks", F.pmod("_k", "_tasks").alias("_task")).agg(
         F.max("_k").alias("_last"), F.first("_max").alias("_max"))
     rows = train.where(F.col("y").isNotNull()).select(*keys, "ds", "y").join(tasks, keys)
 
@@ -251,13 +254,18 @@ def _per_fold(train: DataFrame, keys: Sequence[str], run: Callable[[np.ndarray,
         group = group.sort_values("ds", kind="mergesort")
         times, values = _seconds(group["ds"]), group["y"].to_numpy(dtype=float)
         last, out = group["_max"].iloc[0], []
-        for k in range(int(group["_task"].iloc[0]), int(group["_last"].iloc[0]) + 1, FOLD_TASKS):
+        for k in range(int(group["_task"].iloc[0]), int(group["_last"].iloc[0]) + 1, int(group["_tasks"].iloc[0])):
             cutoff = last - pd.Timedelta(days=horizon_days + k * period_days)
             n, end = (int(group["ds"].searchsorted(t, side="right")) for t in (cutoff, cutoff + pd.Timedelta(days=horizon_days)))
             if 0 < n < end:
                 out.append(run(times[:n], values[:n], group.iloc[n:end][[*keys, "ds", "y"]].assign(cutoff=cutoff)))
         out = [part for part in out if part is not None]
-        return pd.concat(out)[schema.names] if out else pd.DataFrame(columns=schema.names)
+        if not out:
+            return pd.DataFrame(columns=schema.names)
+        found = pd.concat(out)
+        if add_by:
+            found = found.groupby(list(add_by), as_index=False).sum(numeric_only=True).assign(**{k: group[k].iloc[0] for k in keys})
+        return found[schema.names]
 
     return spread_groups(rows, [*keys, "_task"]).groupBy(*keys, "_task").applyInPandas(cut, schema)
 
@@ -350,7 +358,7 @@ def trial_horizon_sums(train: DataFrame, candidates: list[tuple[int, float, floa
     """Per (keys, trial, horizon): error sum and count over all folds.
 
     Each fold fits every candidate on one shared Gram matrix and gives only
-    per-horizon sums, which Spark then adds across folds.
+    per-horizon sums, which are added up across folds before and after the shuffle.
     """
     keys = list(keys)
     schema = T.StructType([train.schema[k] for k in keys] + [
@@ -370,12 +378,11 @@ def trial_horizon_sums(train: DataFrame, candidates: list[tuple[int, float, floa
         # Rows are in time order, so those of one horizon lie together.
         levels, first, counts = np.unique(horizon, return_index=True, return_counts=True)
         sums = np.add.reduceat(np.abs(y - yhat) / np.abs(y), first, axis=0)  # (horizons, trials)
-        return pd.DataFrame({**{k: test[k].iloc[0] for k in keys}, "trial": np.tile(trial_ids, len(levels)),
-                             "horizon": np.repeat(levels, len(priors)), "err_sum": sums.ravel(),
-                             "err_n": np.repeat(counts, len(priors))})
+        return pd.DataFrame({"trial": np.tile(trial_ids, len(levels)), "horizon": np.repeat(levels, len(priors)),
+                             "err_sum": sums.ravel(), "err_n": np.repeat(counts, len(priors))})
 
     # Dealt by series, so that all steps up to the choice of a trial need no further shuffle.
-    return spread_groups(_per_fold(train, keys, run, schema, **fold_kw), keys).groupBy(*keys, "trial", "horizon").agg(
+    return spread_groups(_per_fold(train, keys, run, schema, add_by=("trial", "horizon"), **fold_kw), keys).groupBy(*keys, "trial", "horizon").agg(
         F.sum("err_sum").alias("err_sum"), F.sum("err_n").alias("err_n"))
 
 
