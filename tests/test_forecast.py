@@ -151,6 +151,21 @@ def test_tuning_picks_lowest_loss_and_defaults_short_series(spark):
     assert s.changepoint_prior_scale.iloc[0] == 0.05 and s.seasonality_prior_scale.iloc[0] == 10.0
 
 
+def test_tuning_sends_one_row_per_horizon_and_scores_trials_as_their_own_backtests(spark):
+    """The daily values are made up: 700 days, whose 18 folds are shared by two groups, with some zeros and gaps."""
+    rng = np.random.default_rng(12)
+    values = 20 + 0.05 * np.arange(700) + rng.normal(0, 1, 700)
+    values[[400, 555, 690]] = 0
+    df = series_df(spark, {"A": list(values)}).where("dayofmonth(ds) != 11").persist()
+    candidates = FO.candidate_priors(3, 4)
+    sums = FO.trial_horizon_sums(df, candidates).collect()
+    assert len(sums) == 2 * 30 and all(len(r.err_sum) == 3 for r in sums)
+    losses = {r.trial: r.loss for r in FO.tune_forecast(df, n_trials=3, seed=4).collect()}
+    for trial, changepoint, seasonality in candidates:
+        alone = FO.forecast_error(FO.backtest(df, ("symbol",), changepoint, seasonality)).first().loss
+        assert losses[trial] == pytest.approx(alone, rel=1e-3)  # each fit is certified to a tolerance only
+
+
 def test_candidates_are_seeded():
     assert FO.candidate_priors(5, 1) == FO.candidate_priors(5, 1)
     assert FO.candidate_priors(5, 1) != FO.candidate_priors(5, 2)

@@ -154,11 +154,11 @@ def _follow_path(gram: np.ndarray, xty: np.ndarray, yty: float, n: int, n_cp: in
     waiting = penalty * scale > unexplained / n
     variance[~waiting] = unexplained / n
     for _ in range(_ROUNDS):
-        on = np.flatnonzero(sign)
+        on = sign.nonzero()[0]
         if not waiting.any() or not len(on):
             break
         try:
-            start, turn = np.linalg.solve(a[np.ix_(on, on)], np.column_stack([right[on], sign[on]])).T
+            start, turn = np.linalg.solve(a[on][:, on], np.array([right[on], sign[on]]).T).T
         except np.linalg.LinAlgError:
             break
         pull, drift = right - a[:, on] @ start, a[:, on] @ turn
@@ -173,9 +173,10 @@ def _follow_path(gram: np.ndarray, xty: np.ndarray, yty: float, n: int, n_cp: in
         penalty = max(events.flat[last], 0.0)
         fixed, growing = max(unexplained - start @ right[on], _EPS * n), turn @ sign[on]
         here = waiting & ((fixed + growing * penalty ** 2) / n >= penalty * scale)
-        root = np.sqrt(np.maximum(n * n - 4 * fixed * growing / scale[here] ** 2, 0))
-        signs[here], variance[here] = sign, 2 * fixed / (n + root)
-        waiting &= ~here
+        if here.any():
+            root = np.sqrt(np.maximum(n * n - 4 * fixed * growing / scale[here] ** 2, 0))
+            signs[here], variance[here] = sign, 2 * fixed / (n + root)
+            waiting &= ~here
         kind, one = divmod(last, n_cp)
         # What has just happened to a changepoint can't be the next event too.
         last = one if kind else (n_cp if sign[one] > 0 else 2 * n_cp) + one
@@ -302,11 +303,10 @@ def _solve_inside(gram: np.ndarray, xty: np.ndarray, yty: float, n: int, n_cp: i
     return beta, np.exp(log_variance / 2), done
 
 
-def fit_many(times: np.ndarray, y: np.ndarray, priors: list[tuple[float, float]]):
-    """Fit one history under several (changepoint, seasonality) prior scales.
+def _solve_history(times: np.ndarray, y: np.ndarray, priors: list[tuple[float, float]]):
+    """Layout and y scale of one history, and what ``_solve_all`` returns for it.
 
-    Returns the layout, the y scale and one ``Fit`` per prior setting.  The
-    Gram matrix is built once and shared by all settings.
+    The Gram matrix is built once and shared by all settings.
     """
     lay = layout(times)
     y_scale = float(np.max(np.abs(y))) if len(y) else 1.0
@@ -314,13 +314,27 @@ def fit_many(times: np.ndarray, y: np.ndarray, priors: list[tuple[float, float]]
     ys = y / y_scale
     x = design(times, lay)
     gram, xty, yty = x.T @ x, x.T @ ys, float(ys @ ys)
+    return lay, y_scale, _solve_all(gram, xty, yty, len(ys), len(lay.cp_t), np.asarray(priors, dtype=float).reshape(-1, 2))
+
+
+def fit_many(times: np.ndarray, y: np.ndarray, priors: list[tuple[float, float]]):
+    """Fit one history under several (changepoint, seasonality) prior scales.
+
+    Returns the layout, the y scale and one ``Fit`` per prior setting.
+    """
+    lay, y_scale, (betas, sigmas, done) = _solve_history(times, y, priors)
     n_cp = len(lay.cp_t)
-    betas, sigmas, done = _solve_all(gram, xty, yty, len(ys), n_cp, np.asarray(priors, dtype=float).reshape(-1, 2))
     fits = [Fit(k=float(b[1]), m=float(b[0]), deltas=b[2:2 + n_cp].copy(), seasonal=b[2 + n_cp:].copy(),
                 sigma=float(sg), converged=bool(ok)) for b, sg, ok in zip(betas, sigmas, done)]
     return lay, y_scale, fits
 
 
+def fit_coefficients(times: np.ndarray, y: np.ndarray, priors: list[tuple[float, float]]):
+    """``fit_many`` for predictions alone: the layout, the y scale and the ``coefficient_matrix``."""
+    lay, y_scale, (betas, _, _) = _solve_history(times, y, priors)
+    return lay, y_scale, betas.T
+
+
 def coefficient_matrix(fits: list[Fit]) -> np.ndarray:
     """(p, C) coefficients of several fits of one layout, in design-matrix order."""
     return np.stack([np.concatenate([[f.m, f.k], f.deltas, f.seasonal]) for f in fits], axis=1)

@@ -9,9 +9,9 @@
   ``cos`` for the seasonal terms), so predicting stays in the JVM.
 * ``backtest`` / ``tune_forecast`` - a series' folds are dealt to a few groups that
   each get the series once and fit every fold once per candidate prior, reusing
-  one Gram matrix per fold.  Tuning emits per-horizon error sums, so only small
-  partial aggregates are shuffled.
-* ``forecast_error`` - rolling MAPE by horizon with range-frame windows.
+  one Gram matrix per fold.  Tuning emits one array of the candidates' error sums
+  per horizon, so little is shuffled.
+* ``forecast_error`` - rolling MAPE by horizon, one group of horizon sums per series.
 """
 
 from __future__ import annotations
@@ -20,6 +20,7 @@ from collections.abc import Callable, Sequence
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -234,15 +235,16 @@ def fold_tests(train: DataFrame, keys: Sequence[str] = ("symbol",), horizon_days
         *keys, "cutoff", "ds", "y")
 
 
-def _per_fold(train: DataFrame, keys: Sequence[str], run: Callable[[np.ndarray, np.ndarray, pd.DataFrame], pd.DataFrame | None],
+def _per_fold(train: DataFrame, keys: Sequence[str],
+              run: Callable[[pd.DataFrame, np.ndarray, np.ndarray, list[tuple[pd.Timestamp, int, int]]], pd.DataFrame],
               schema: T.StructType, initial_days: int = INITIAL_DAYS, period_days: int = PERIOD_DAYS,
-              horizon_days: int = HORIZON_DAYS, add_by: Sequence[str] = ()) -> DataFrame:
-    """What ``run`` returns for every fold with training and test rows.
+              horizon_days: int = HORIZON_DAYS) -> DataFrame:
+    """What ``run`` returns for every group of folds with training and test rows.
 
-    It gets the training times and values and the test rows (keys, cutoff, ds, y).  A
-    series is sent to at most ``FOLD_TASKS`` groups, which cut their folds out of it, so
-    the rows sent grow with its length and not with its square.  With ``add_by``, rows of
-    a group's folds that are equal in these columns are added up before they leave it.
+    It gets the series' rows in time order, their times and values, and for each fold its
+    cutoff and the positions where its test rows start (after the training rows) and end.
+    A series is sent to at most ``FOLD_TASKS`` groups, which cut their folds out of it, so
+    the rows sent grow with its length and not with its square.
     """
     keys = list(keys)
     steps = _fold_numbers(train, keys, initial_days, period_days, horizon_days)
@@ -252,20 +254,15 @@ def _per_fold(train: DataFrame, keys: Sequence[str], run: Callable[[np.ndarray,
 
     def cut(group: pd.DataFrame) -> pd.DataFrame:
         group = group.sort_values("ds", kind="mergesort")
-        times, values = _seconds(group["ds"]), group["y"].to_numpy(dtype=float)
-        last, out = group["_max"].iloc[0], []
-        for k in range(int(group["_task"].iloc[0]), int(group["_last"].iloc[0]) + 1, int(group["_tasks"].iloc[0])):
-            cutoff = last - pd.Timedelta(days=horizon_days + k * period_days)
-            n, end = (int(group["ds"].searchsorted(t, side="right")) for t in (cutoff, cutoff + pd.Timedelta(days=horizon_days)))
-            if 0 < n < end:
-                out.append(run(times[:n], values[:n], group.iloc[n:end][[*keys, "ds", "y"]].assign(cutoff=cutoff)))
-        out = [part for part in out if part is not None]
-        if not out:
+        first = group.iloc[0]
+        steps = np.arange(first["_task"], first["_last"] + 1, first["_tasks"])
+        cutoffs = first["_max"] - pd.to_timedelta(horizon_days + steps * period_days, unit="D")
+        starts = group["ds"].searchsorted(cutoffs, side="right")
+        ends = group["ds"].searchsorted(cutoffs + pd.Timedelta(days=horizon_days), side="right")
+        folds = [(cutoff, int(n), int(end)) for cutoff, n, end in zip(cutoffs, starts, ends) if 0 < n < end]
+        if not folds:
             return pd.DataFrame(columns=schema.names)
-        found = pd.concat(out)
-        if add_by:
-            found = found.groupby(list(add_by), as_index=False).sum(numeric_only=True).assign(**{k: group[k].iloc[0] for k in keys})
-        return found[schema.names]
+        return run(group, _seconds(group["ds"]), group["y"].to_numpy(dtype=float), folds)[schema.names]
 
     return spread_groups(rows, [*keys, "_task"]).groupBy(*keys, "_task").applyInPandas(cut, schema)
 
@@ -279,9 +276,12 @@ def backtest(train: DataFrame, keys: Sequence[str] = ("symbol",),
         T.StructField("y", T.DoubleType()), T.StructField("yhat", T.DoubleType())])
     priors = [(changepoint_prior_scale, seasonality_prior_scale)]
 
-    def run(times: np.ndarray, values: np.ndarray, test: pd.DataFrame) -> pd.DataFrame:
-        lay, y_scale, fits = M.fit_many(times, values, priors)
-        return test.assign(yhat=M.predict(_seconds(test["ds"]), lay, y_scale, fits[0]))
+    def run(group: pd.DataFrame, times: np.ndarray, values: np.ndarray, folds: list) -> pd.DataFrame:
+        out = []
+        for cutoff, n, end in folds:
+            lay, y_scale, fits = M.fit_many(times[:n], values[:n], priors)
+            out.append(group.iloc[n:end].assign(cutoff=cutoff, yhat=M.predict(times[n:end], lay, y_scale, fits[0])))
+        return pd.concat(out)
 
     return _per_fold(train, keys, run, schema, **fold_kw)
 
@@ -296,6 +296,21 @@ def horizon_sums(folds: DataFrame, keys: Sequence[str] = ("symbol",)) -> DataFra
             .agg(F.sum(ape).alias("err_sum"), F.count(F.lit(1)).alias("err_n")))
 
 
+def _rolling(errors: np.ndarray, counts: np.ndarray, rolling_window: float) -> tuple[np.ndarray, np.ndarray]:
+    """Positions of the horizons that ``rolling_mape`` keeps and their MAPE, from the
+    horizons' error sums (one column per forecast) and row counts.
+
+    With running totals of rows, the earliest horizon used by another is the first whose
+    total exceeds that one's by less than the window.
+    """
+    rows, total = counts.cumsum(), errors.cumsum(axis=0)
+    w = max(1, int(np.floor(rows[-1] * rolling_window)))
+    kept = np.flatnonzero(rows >= w)
+    first = np.searchsorted(rows, rows[kept] - w, side="right")
+    excess = (rows[kept] - rows[first] + counts[first] - w)[:, None]
+    return kept, (total[kept] - (total[first] - errors[first]) - excess * errors[first] / counts[first][:, None]) / w
+
+
 def rolling_mape(sums: DataFrame, keys: Sequence[str] = ("symbol",), rolling_window: float = ROLLING_WINDOW) -> DataFrame:
     """MAPE by horizon over a trailing window of ``w = max(1, floor(window x rows))`` rows.
 
@@ -304,32 +319,20 @@ def rolling_mape(sums: DataFrame, keys: Sequence[str] = ("symbol",), rolling_win
     error for the part needed.  Horizons with fewer than ``w`` rows up to them
     are dropped.  ``loss`` is the mean of the kept horizons' MAPE.
 
-    The per-horizon sums of one series (one entry per horizon day, so bounded by
-    the backtest horizon) are gathered into a sorted array and the window is
-    evaluated with higher-order functions: with running totals ``C`` (rows) and
-    ``E`` (errors), the earliest horizon used by ``h`` is the first whose ``C``
-    exceeds ``C_h - w``.
+    A group holds the per-horizon sums of one series: one row per horizon day, so it
+    is bounded by the backtest horizon.
     """
     keys = list(keys)
-    per_series = sums.groupBy(*keys).agg(
-        F.array_sort(F.collect_list(F.struct("horizon", "err_sum", "err_n"))).alias("_a"))
-    running = F.expr(
-        "transform(_a, (x, i) -> named_struct('horizon', x.horizon, 's', x.err_sum, 'n', x.err_n, "
-        "'C', aggregate(slice(_a, 1, i + 1), 0L, (acc, y) -> acc + y.err_n), "
-        "'E', aggregate(slice(_a, 1, i + 1), 0D, (acc, y) -> acc + y.err_sum)))")
-    staged = per_series.select(*keys, running.alias("_c")).withColumn(
-        "_w", F.greatest(F.lit(1), F.floor(F.element_at("_c", -1)["C"] * F.lit(rolling_window))).cast("long"))
-    windows = F.expr(
-        "filter(transform(_c, (x, i) -> named_struct('horizon', x.horizon, 'C', x.C, 'E', x.E, "
-        "  'j', get(filter(sequence(0, i), j -> _c[j].C > x.C - _w), 0))), r -> r.C >= _w)")
-    exploded = staged.select(*keys, "_c", "_w", F.explode(windows).alias("_r"))
-    e = F.expr("_c[_r.j]")
-    before_c = e["C"] - e["n"]
-    before_e = e["E"] - e["s"]
-    excess = F.col("_r.C") - before_c - F.col("_w")
-    mape = (F.col("_r.E") - before_e - excess * e["s"] / e["n"]) / F.col("_w")
-    out = exploded.select(*keys, F.col("_r.horizon").alias("horizon"), mape.alias("mape"))
-    return out.withColumn("loss", F.avg("mape").over(Window.partitionBy(*keys)))
+    schema = T.StructType([sums.schema[k] for k in [*keys, "horizon"]] + [
+        T.StructField("mape", T.DoubleType()), T.StructField("loss", T.DoubleType())])
+
+    def run(group: pa.Table) -> pa.Table:
+        group = group.sort_by("horizon")
+        kept, mape = _rolling(group["err_sum"].to_numpy()[:, None], group["err_n"].to_numpy(), rolling_window)
+        return group.select([*keys, "horizon"]).take(kept).append_column("mape", pa.array(mape[:, 0])).append_column(
+            "loss", pa.array(np.full(len(kept), mape.mean())))
+
+    return sums.select(*keys, "horizon", "err_sum", "err_n").groupBy(*keys).applyInArrow(run, schema)
 
 
 def forecast_error(folds: DataFrame, keys: Sequence[str] = ("symbol",),
@@ -355,35 +358,57 @@ def candidate_priors(n_trials: int = N_TRIALS, seed: int = TRIAL_SEED) -> list[t
 
 def trial_horizon_sums(train: DataFrame, candidates: list[tuple[int, float, float]],
                        keys: Sequence[str] = ("symbol",), **fold_kw) -> DataFrame:
-    """Per (keys, trial, horizon): error sum and count over all folds.
+    """Per horizon, the error sums of all candidates (an array in their order) and the
+    number of rows.  A series has one such row per horizon and group of its folds.
 
-    Each fold fits every candidate on one shared Gram matrix and gives only
-    per-horizon sums, which are added up across folds before and after the shuffle.
+    Each fold fits every candidate on one shared Gram matrix.
     """
     keys = list(keys)
     schema = T.StructType([train.schema[k] for k in keys] + [
-        T.StructField("trial", T.IntegerType()), T.StructField("horizon", T.IntegerType()),
-        T.StructField("err_sum", T.DoubleType()), T.StructField("err_n", T.LongType())])
+        T.StructField("horizon", T.IntegerType()), T.StructField("err_sum", T.ArrayType(T.DoubleType())),
+        T.StructField("err_n", T.LongType())])
     priors = [(c, s) for _t, c, s in candidates]
-    trial_ids = np.array([t for t, _c, _s in candidates], dtype=np.int32)
-
-    def run(times: np.ndarray, values: np.ndarray, test: pd.DataFrame) -> pd.DataFrame | None:
-        test = test[test["y"] != 0]
-        if not len(test):
-            return None
-        at, y = _seconds(test["ds"]), test["y"].to_numpy(dtype=float)[:, None]
-        horizon = np.floor((at - _seconds(test["cutoff"])) / SECONDS_PER_DAY).astype(np.int32)
-        lay, y_scale, fits = M.fit_many(times, values, priors)
-        yhat = (M.design(at, lay) @ M.coefficient_matrix(fits)) * y_scale   # (rows, trials)
-        # Rows are in time order, so those of one horizon lie together.
-        levels, first, counts = np.unique(horizon, return_index=True, return_counts=True)
-        sums = np.add.reduceat(np.abs(y - yhat) / np.abs(y), first, axis=0)  # (horizons, trials)
-        return pd.DataFrame({"trial": np.tile(trial_ids, len(levels)), "horizon": np.repeat(levels, len(priors)),
-                             "err_sum": sums.ravel(), "err_n": np.repeat(counts, len(priors))})
-
-    # Dealt by series, so that all steps up to the choice of a trial need no further shuffle.
-    return spread_groups(_per_fold(train, keys, run, schema, add_by=("trial", "horizon"), **fold_kw), keys).groupBy(*keys, "trial", "horizon").agg(
-        F.sum("err_sum").alias("err_sum"), F.sum("err_n").alias("err_n"))
+
+    def run(group: pd.DataFrame, times: np.ndarray, values: np.ndarray, folds: list) -> pd.DataFrame:
+        horizons, errors = [], []
+        for cutoff, n, end in folds:
+            scored = n + np.flatnonzero(values[n:end])
+            if len(scored):
+                lay, y_scale, coefficients = M.fit_coefficients(times[:n], values[:n], priors)
+                at, y = times[scored], values[scored, None]
+                errors.append(np.abs(y - M.design(at, lay) @ coefficients * y_scale) / np.abs(y))  # (rows, trials)
+                horizons.append((at - cutoff.timestamp()) // SECONDS_PER_DAY)
+        if not errors:
+            return pd.DataFrame(columns=schema.names)
+        # An error that isn't a number adds nothing to its sum.
+        levels, sums, counts = _sum_by(np.concatenate(horizons), np.nan_to_num(np.concatenate(errors), posinf=np.inf))
+        return pd.DataFrame({**{k: group[k].iloc[0] for k in keys}, "horizon": levels.astype(np.int32),
+                             "err_sum": list(sums), "err_n": counts})
+
+    return _per_fold(train, keys, run, schema, **fold_kw)
+
+
+def _sum_by(labels: np.ndarray, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Distinct labels in order, the sum of each one's rows and their number."""
+    order = labels.argsort(kind="stable")
+    levels, first, counts = np.unique(labels[order], return_index=True, return_counts=True)
+    return levels, np.add.reduceat(rows[order], first, axis=0), counts
+
+
+def trial_losses(sums: DataFrame, candidates: list[tuple[int, float, float]], keys: Sequence[str] = ("symbol",),
+                 rolling_window: float = ROLLING_WINDOW) -> DataFrame:
+    """(keys, trial, loss): the loss of ``rolling_mape`` for every candidate, from ``trial_horizon_sums``."""
+    keys = list(keys)
+    schema = T.StructType([sums.schema[k] for k in keys] + [
+        T.StructField("trial", T.IntegerType()), T.StructField("loss", T.DoubleType())])
+    trials = [t for t, _c, _s in candidates]
+
+    def run(group: pd.DataFrame) -> pd.DataFrame:
+        _, both, _ = _sum_by(group["horizon"].to_numpy(), np.column_stack([np.stack(group["err_sum"]), group["err_n"]]))
+        mape = _rolling(both[:, :-1], both[:, -1].astype(np.int64), rolling_window)[1]
+        return pd.DataFrame({**{k: group[k].iloc[0] for k in keys}, "trial": trials, "loss": mape.mean(axis=0)})
+
+    return spread_groups(sums, keys).groupBy(*keys).applyInPandas(run, schema)
 
 
 def tune_forecast(train: DataFrame, keys: Sequence[str] = ("symbol",), n_trials: int = N_TRIALS,
@@ -396,8 +421,8 @@ def tune_forecast(train: DataFrame, keys: Sequence[str] = ("symbol",), n_trials:
     spark = train.sparkSession
     cand_df = spark.createDataFrame(cands, "trial int, changepoint_prior_scale double, seasonality_prior_scale double")
     sums = trial_horizon_sums(train, cands, keys, **fold_kw)
-    losses = (rolling_mape(sums, [*keys, "trial"]).groupBy(*keys, "trial").agg(F.first("loss").alias("loss"))
-              .join(F.broadcast(cand_df), "trial"))
+    # Dealt by series, so that the choice of a trial and the fits after it stay spread over all cores.
+    losses = spread_groups(trial_losses(sums, cands, keys), keys).join(F.broadcast(cand_df), "trial")
     best = F.row_number().over(Window.partitionBy(*keys).orderBy(F.col("loss").asc_nulls_last(), "trial"))
     tried = losses.withColumn("chosen", best == 1)
     default = {"trial": F.lit(0), "changepoint_prior_scale": F.lit(M.DEFAULT_CHANGEPOINT_PRIOR),
