@@ -326,3 +326,17 @@ def test_one_path_solves_nearly_all_settings(monkeypatch):
         beta = inside(x.T @ x, x.T @ ys, float(ys @ ys), len(ys), len(layout.cp_t), np.array(priors))[0]
         assert np.abs(x @ (M.coefficient_matrix(fits) - beta.T)).max() < 1e-3
     assert sum(slow) <= 8
+
+
+def test_settings_with_the_same_changepoints_share_their_equations(monkeypatch):
+    """Tuning many series spends most of its time on these systems."""
+    solved = []
+    for name in ("solve", "inv"):
+        usual = getattr(np.linalg, name)
+        monkeypatch.setattr(np.linalg, name, lambda a, *b, usual=usual: solved.append(a.size // a.shape[-1] ** 2) or usual(a, *b))
+    priors = [(c, s) for _, c, s in FO.candidate_priors()]
+    for seed in range(8):
+        times, y = made_up_prices(seed, 90 + 40 * seed)
+        fits = M.fit_many(times, y, priors)[2]
+        assert all(f.converged for f in fits)
+    assert sum(solved) < 8 * len(priors) / 2

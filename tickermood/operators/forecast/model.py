@@ -146,41 +146,47 @@ def _follow_path(gram: np.ndarray, xty: np.ndarray, yty: float, n: int, n_cp: in
     a, right = gram[cp, cp] - cross[:, :-1].T @ out[:, :-1], xty[cp] - cross[:, :-1].T @ out[:, -1]
     unexplained = max(yty - xty[rest] @ out[:, -1], _EPS * n)
 
-    scale, sign = priors[:, 0], np.zeros(n_cp)
+    # Sweeping a changepoint (Goodnight, 1979) in or out of use updates all that a step needs in one matrix.
+    table = np.block([[a, right[:, None]], [right, unexplained]])
+    sign, kinds = np.zeros(n_cp), np.array([[0.0], [1.0], [-1.0]])
+    one = int(np.abs(right).argmax())
+    kind, penalty = 1 if right[one] > 0 else 2, abs(right[one])
+    # Each step's signs and squared residuals, and the largest changepoint prior scale that stops there.
+    steps, reach = [(sign.copy(), unexplained, 0.0)], [unexplained / n / penalty if penalty > 0 else np.inf]
+    with np.errstate(all="ignore"):
+        for _ in range(_ROUNDS):
+            column, pivot = table[one].copy(), table[one, one]
+            if not reach[-1] < priors[:, 0].max() or abs(pivot) < 1e-12 * a[one, one]:
+                break
+            # What has just happened to a changepoint can't be the next event too.
+            last = one if kind else (n_cp if sign[one] > 0 else 2 * n_cp) + one
+            sign[one] = (0, 1, -1)[kind]
+            if not sign.any():
+                break
+            share = column / pivot
+            table -= column[:, None] * share
+            table[one] = table[:, one] = share if kind else -share
+            table[one, one] = -1 / pivot
+            # Penalties at which a change of slope ends, or starts upwards or downwards.
+            drift = table[:-1, :-1] @ sign
+            events = table[:-1, -1] / (kinds - drift)
+            possible = events < penalty
+            possible[0] &= sign != 0
+            possible[1:] &= sign == 0
+            possible.flat[last] = False
+            events = np.where(possible, events, 0)
+            kind, one = divmod(int(events.argmax()), n_cp)
+            penalty = max(events[kind, one], 0.0)
+            fixed, growing = max(table[-1, -1], _EPS * n), -(drift @ sign)
+            steps.append((sign.copy(), fixed, growing))
+            reach.append((fixed + growing * penalty ** 2) / n / penalty if penalty > 0 else np.inf)
+
+    stops = np.searchsorted(np.maximum.accumulate(reach), priors[:, 0])
+    found = stops < len(steps)
+    sign, fixed, growing = (np.array(part)[stops[found]] for part in zip(*steps))
+    root = np.sqrt(np.maximum(n * n - 4 * fixed * growing / priors[found, 0] ** 2, 0))
     signs, variance = np.zeros((len(priors), n_cp)), np.zeros(len(priors))
-    last = int(np.abs(right).argmax())
-    penalty = abs(right[last])
-    sign[last] = np.sign(right[last])
-    waiting = penalty * scale > unexplained / n
-    variance[~waiting] = unexplained / n
-    for _ in range(_ROUNDS):
-        on = sign.nonzero()[0]
-        if not waiting.any() or not len(on):
-            break
-        try:
-            start, turn = np.linalg.solve(a[on][:, on], np.array([right[on], sign[on]]).T).T
-        except np.linalg.LinAlgError:
-            break
-        pull, drift = right - a[:, on] @ start, a[:, on] @ turn
-        # Penalties at which a change of slope ends, or starts upwards or downwards.
-        events = np.zeros((3, n_cp))
-        with np.errstate(all="ignore"):
-            events[0, on], events[1], events[2] = start / turn, pull / (1 - drift), -pull / (1 + drift)
-        events[1:, on] = 0
-        events.flat[last] = 0
-        events[~(events < penalty)] = 0
-        last = int(events.argmax())
-        penalty = max(events.flat[last], 0.0)
-        fixed, growing = max(unexplained - start @ right[on], _EPS * n), turn @ sign[on]
-        here = waiting & ((fixed + growing * penalty ** 2) / n >= penalty * scale)
-        if here.any():
-            root = np.sqrt(np.maximum(n * n - 4 * fixed * growing / scale[here] ** 2, 0))
-            signs[here], variance[here] = sign, 2 * fixed / (n + root)
-            waiting &= ~here
-        kind, one = divmod(last, n_cp)
-        # What has just happened to a changepoint can't be the next event too.
-        last = one if kind else (n_cp if sign[one] > 0 else 2 * n_cp) + one
-        sign[one] = (0, 1, -1)[kind]
+    signs[found], variance[found] = sign, 2 * fixed / (n + root)
     return signs, variance
 
 
@@ -193,37 +199,50 @@ def _solve_signs(gram: np.ndarray, xty: np.ndarray, yty: float, n: int, priors:
     equals that of the residuals is the root of a quadratic.  A setting is done when its
     duality gap, what its equations are off and the change of its log variance are within
     the tolerance.  Otherwise signs that turn out wrong are changed and it is solved again.
+
+    Settings that use the same changepoints share one inverse, that of the first of them.
+    Their L2 penalties are nearly equal, so two refinements make up for the difference.
     """
     c, p, n_cp = len(priors), len(gram), signs.shape[1]
-    cp, diagonal = slice(2, 2 + n_cp), np.arange(p)
+    cp, rest, diagonal = slice(2, 2 + n_cp), np.r_[0:2, 2 + n_cp:p], np.arange(p)
     ridge = np.repeat(priors[:, 1:] ** -2.0, p, axis=1)
     ridge[:, :2], ridge[:, cp] = TREND_PRIOR_SCALE ** -2.0, 0
     beta, done, rows = np.zeros((c, p)), np.zeros(c, bool), np.arange(c)
+    group, inverses, shared, changed = np.zeros(c, int), np.zeros((0, p, p)), np.zeros((0, p)), rows
     for _ in range(min(_ROUNDS, _SIGN_ROUNDS)):
-        sign, scale, before = signs[rows], priors[rows, :1], variance[rows, None]
-        used = np.ones((len(rows), p))
-        used[:, cp] = sign != 0
-        system = gram * used[:, :, None] * used[:, None, :]
-        system[:, diagonal, diagonal] += before * ridge[rows] + 1 - used
+        if len(changed):
+            _, first, kind = np.unique((signs[changed] != 0) @ (1 << np.arange(n_cp)), return_index=True, return_inverse=True)
+            first, group[changed] = changed[first], len(shared) + kind
+            used, penalty = np.ones((len(first), p)), variance[first, None] * ridge[first]
+            used[:, cp] = signs[first] != 0
+            system = gram * (used[:, :, None] * used[:, None, :])
+            system[:, diagonal, diagonal] += penalty + 1 - used
+            try:
+                inverses, shared = np.concatenate([inverses, np.linalg.inv(system)]), np.concatenate([shared, penalty])
+            except np.linalg.LinAlgError:
+                break
+        sign, scale, before, inverse = signs[rows], priors[rows, :1], variance[rows, None], inverses[group[rows]]
         right = np.zeros((len(rows), p, 2))
-        right[:, :, 0], right[:, cp, 1] = xty * used, sign / scale
-        try:
-            start, turn = np.moveaxis(np.linalg.solve(system, right), 2, 0)
-        except np.linalg.LinAlgError:
-            break
+        right[:, :, 0], right[:, cp, 0], right[:, cp, 1] = xty, xty[cp] * (sign != 0), sign / scale
+        penalty = before * ridge[rows]
+        excess, both = (penalty - shared[group[rows]])[:, :, None], inverse @ right
+        for _ in range(2):
+            both = inverse @ (right - excess * both)
+        start, turn = both[:, :, 0], both[:, :, 1]
         start_fit, turn_fit = start @ gram, turn @ gram
         fixed = np.maximum(yty - 2 * start @ xty + (start * start_fit).sum(axis=1), 0)
         linear = n - 2 * (turn @ xty - (turn * start_fit).sum(axis=1))
         root = np.sqrt(np.maximum(linear ** 2 - 4 * (turn * turn_fit).sum(axis=1) * fixed, 0))
         now = np.maximum(2 * fixed / (linear + root), _EPS)[:, None]
-        new = start - now * turn
-        change, pull = new[:, cp], (xty - start_fit + now * turn_fit)[:, cp] / now * scale  # pulls are within -1 and 1 at the best
-        gap = ((np.abs(change) - pull * change) / scale).sum(axis=1)
+        new, pull = start - now * turn, xty - start_fit + now * turn_fit
+        lost = ((pull - penalty * new)[:, rest] ** 2 / (penalty[:, rest] * now)).sum(axis=1) / 2  # by inexact refinement
+        change, pull = new[:, cp], pull[:, cp] / now * scale  # pulls are within -1 and 1 at the best
+        gap = ((np.abs(change) - pull * change) / scale).sum(axis=1) + lost
         off = np.maximum(np.abs(pull) - 1, 0).max(axis=1)
         ready = np.maximum(np.maximum(gap, off), np.abs(np.log(now / before))[:, 0]) <= _TOLERANCE
         beta[rows], variance[rows], done[rows] = new, now[:, 0], ready
         signs[rows] = np.where(sign != 0, sign * (change * sign >= 0), np.sign(pull) * (np.abs(pull) > 1))
-        rows = rows[~ready]
+        changed, rows = rows[~ready & (signs[rows] != sign).any(axis=1)], rows[~ready]
         if not len(rows):
             break
     return beta, np.sqrt(variance), done

@@ -177,17 +177,17 @@ def predict_forecast(models: DataFrame, times: DataFrame, series: DataFrame | No
     """
     keys = list(keys)
     own_y = F.col("y") if series is None and "y" in times.columns else F.lit(None).cast("double").alias("y")
-    joined = times.select(*keys, "ds", own_y).join(models, keys)
-    t = "((unix_micros(ds) / 1e6 - t0) / span)"
-    td = "(unix_micros(ds) / 1e6 / 86400)"
-    trend = (f"(m + k * {t} + aggregate(zip_with(deltas, cp_t, (d, s) -> d * greatest({t} - s, 0D)), 0D, "
+    # What a lambda or several expressions use is computed once: per model, or per row.
+    lam = "CASE WHEN size(deltas) > 0 THEN aggregate(deltas, 0D, (a, x) -> a + abs(x)) / size(deltas) ELSE 0D END"
+    joined = times.select(*keys, "ds", own_y).join(models.withColumn("_lam", F.expr(lam)), keys).withColumns({
+        "_t": F.expr("(unix_micros(ds) / 1e6 - t0) / span"), "_td": F.expr("unix_micros(ds) / 1e6 / 86400")})
+    trend = ("(m + k * _t + aggregate(zip_with(deltas, cp_t, (d, s) -> d * greatest(_t - s, 0D)), 0D, "
              "(acc, x) -> acc + x))")
-    lam = "(CASE WHEN size(deltas) > 0 THEN aggregate(deltas, 0D, (a, x) -> a + abs(x)) / size(deltas) ELSE 0D END)"
-    h = f"greatest({t} - 1D, 0D)"
-    var = f"(sigma * sigma + 2D * {lam} * {lam} * size(deltas) * pow({h}, 3) / 3D)"
+    h = "greatest(_t - 1D, 0D)"
+    var = f"(sigma * sigma + 2D * _lam * _lam * size(deltas) * pow({h}, 3) / 3D)"
     out = joined.select(
         *keys, "ds", "y",
-        (F.expr(f"({trend} + {_seasonal_expr(td)}) * y_scale")).alias("yhat"),
+        (F.expr(f"({trend} + {_seasonal_expr('_td')}) * y_scale")).alias("yhat"),
         (F.expr(f"sqrt({var}) * y_scale") * F.lit(band_z)).alias("_half"))
     out = out.select(*keys, "ds", "y", "yhat", (F.col("yhat") - F.col("_half")).alias("yhat_lower"),
                      (F.col("yhat") + F.col("_half")).alias("yhat_upper"))
