@@ -37,6 +37,15 @@ def test_crossover_holds_while_the_short_average_leads(spark):
     assert {v[1:3] for k, v in rows.items() if k[0] == "FLAT"} == {(0, 0.0)} and not any(k[0] == "SHORT" for k in rows)
 
 
+def test_crossover_repeats_steps_per_long_period_not_per_pair(spark):
+    closes = [3.0, 1.0, 2.0, 5.0, 4.0, 7.0, 6.0]
+    found = trading.crossover_returns(candles(spark, {"A": closes, None: closes}), (1, 2, 3, 4))
+    plan = found._jdf.queryExecution().optimizedPlan().toString().splitlines()
+    assert [line for line in plan if "Generate" in line][-1].count("struct(") == 4
+    rows = {s: sorted(tuple(r)[1:] for r in found.collect() if r["symbol"] == s) for s in ("A", None)}
+    assert rows[None] == rows["A"] and [r[:3] for r in rows["A"]] == [(1, 2, 5), (1, 3, 4), (1, 4, 3), (2, 3, 4), (2, 4, 3), (3, 4, 3)]
+
+
 def test_mood_of_the_day_and_the_close_days_later(spark):
     index = spark.createDataFrame([(START, "Fear"), (START + DAY, "fear"), (START + 2 * DAY, None)], "date timestamp, classification string")
     got = trading.returns_after_mood(candles(spark, {"A": [1.0, 2.0, 1.0, 0.0], "B": [0.0, 5.0]}), index, (1, 2)).collect()

crossover_returns: total each rule without a row per pair of periods

Symptom: most of the query's time went into its last stage, which held 253 rows for every candle, one for each pair of periods.
Evidence: over 1.4 million candles that stage took 641 of the query's 758 CPU seconds.
Fix: repeat a candle once per long period (23 rows) and total all short periods as columns of the same aggregation; the pairs are unfolded from the totals.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 649 -> 212 s, shuffle 0.18 -> 0.18 GB, spill 0.00 -> 0.00 GB, read 0.10 -> 0.10 GB, longest task 42 -> 7 s, peak JVM execution memory of a task 110 -> 105 MB; at 6 GB of input CPU 2994 -> 614 s, shuffle 1.05 -> 1.05 GB, spill 0.00 -> 0.00 GB, read 0.60 -> 0.60 GB, longest task 211 -> 21 s, peak JVM execution memory of a task 218 -> 153 MB; with hot keys, at 1 GB of input CPU 584 -> 210 s, shuffle 0.18 -> 0.18 GB, spill 0.00 -> 0.00 GB, read 0.10 -> 0.10 GB, longest task 39 -> 7 s, peak JVM execution memory of a task 110 -> 105 MB.

@@ -85,13 +85,18 @@ def crossover_returns(candles: DataFrame, periods: Sequence[int] = CROSSOVER_PER
     means = {p: (F.col("total") - F.lag("total", p, 0.0).over(order)) / p for p in periods}
     steps = closes.select("symbol", "n", (F.col("next") / F.col("close")).alias("growth"),
                           *[mean.alias(f"mean_{p}") for p, mean in means.items()]).where("growth is not null")
-    pairs = [F.struct(F.lit(short).alias("short"), F.lit(long).alias("long"), (F.col(f"mean_{short}") > F.col(f"mean_{long}") * LEAD).alias("held"))
-             for short in periods for long in periods if short < long]
-    steps = steps.select("symbol", "n", "growth", F.inline(F.array(*pairs))).where(F.col("n") >= F.col("long"))
-    return steps.groupBy("symbol", "short", "long").agg(
-        F.count("*").alias("n_steps"), F.count_if("held").alias("n_held"),
-        (F.product(F.when(F.col("held"), F.col("growth")).otherwise(1.0)) - 1).alias("rule_return"),
-        (F.product("growth") - 1).alias("hold_return"))
+    # A step is repeated for each long period only; the short ones are columns of the totals.
+    longs = [F.struct(F.lit(p).alias("long"), F.col(f"mean_{p}").alias("mean")) for p in means]
+    steps = steps.select("*", F.inline(F.array(*longs))).where(F.col("n") >= F.col("long"))
+    rules = {}
+    for p in means:
+        held = F.col(f"mean_{p}") > F.col("mean") * LEAD
+        rules[f"rule_{p}"] = F.struct(F.lit(p).alias("short"), F.count_if(held).alias("n_held"),
+                                      (F.product(F.when(held, F.col("growth")).otherwise(1.0)) - 1).alias("rule_return"))
+    totals = steps.groupBy("symbol", "long").agg(
+        F.count("*").alias("n_steps"), (F.product("growth") - 1).alias("hold_return"), *[rule.alias(name) for name, rule in rules.items()])
+    return totals.select("*", F.inline(F.array(*rules))).where("short < long").select(
+        "symbol", "short", "long", "n_steps", "n_held", "rule_return", "hold_return")
 
 
 def _correlations(left: np.ndarray, right: np.ndarray, least: int) -> tuple[np.ndarray, np.ndarray]:
