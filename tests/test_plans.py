@@ -49,6 +49,19 @@ def test_no_python_outside_scoring_and_fitting(spark, small_dir, name):
     assert not any(node in plan for node in PYTHON_NODES), plan
 
 
+def test_posts_written_twice_are_ingested_once(spark, tiny_dir, monkeypatch):
+    plans, write = [], runs.tables.write_partitioned
+
+    def noted(df, path):
+        plans.append(df.select("*")._jdf.queryExecution().withCachedData().collectLeaves().toString())
+        write(df, path)
+
+    monkeypatch.setattr(runs.tables, "write_partitioned", noted)
+    found = runs.write_partitioned(spark, tiny_dir)
+    assert len(plans) == 2 and all("InMemoryRelation" in plan for plan in plans)
+    assert sorted(found.collect()) == sorted(runs.ingest_posts(spark, tiny_dir).select(*found.columns).collect())
+
+
 def test_results_do_not_depend_on_partitioning(spark, small_dir):
     responses = read_raw(spark, small_dir, "candle_responses")
     markets = read_raw(spark, small_dir, "markets")

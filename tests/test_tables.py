@@ -39,6 +39,10 @@ def test_refuses_to_overwrite_its_own_input(spark):
     src = tables.scan_partitioned(spark, path)
     with pytest.raises(tables.SelfOverwriteError):
         tables.write_partitioned(src.withColumn("score", F.col("score") + 1), path)
+    kept = src.persist()
+    with pytest.raises(tables.SelfOverwriteError):
+        tables.write_partitioned(kept, path)
+    kept.unpersist()
     assert tables.scan_partitioned(spark, path).count() == 6
 
 

write_partitioned: ingest the posts once for both writes

Symptom: the query shuffled 335 MB for 0.05 GB of input.
Evidence: the posts table is written twice, and each write read and deduplicated all fetched posts again (808,176 rows read for 400,000 fetches).
Fix: keep the ingested posts on the executors' disks until both writes are done. The check against overwriting a job's own input still sees what they were read from.
Effect: at 1 GB of input CPU 256 -> 198 s, shuffle 2.79 -> 1.40 GB, spill 0.00 -> 0.00 GB, read 0.96 -> 0.49 GB, longest task 6 -> 6 s, peak JVM execution memory of a task 312 -> 312 MB; at 6 GB of input CPU 813 -> 472 s, shuffle 16.87 -> 8.44 GB, spill 0.00 -> 0.00 GB, read 5.73 -> 2.88 GB, longest task 10 -> 9 s, peak JVM execution memory of a task 487 -> 487 MB; with hot keys, at 1 GB of input CPU 235 -> 226 s, shuffle 2.79 -> 1.40 GB, spill 0.00 -> 0.00 GB, read 0.96 -> 0.49 GB, longest task 6 -> 7 s, peak JVM execution memory of a task 312 -> 312 MB.

@@ -12,6 +12,7 @@ from __future__ import annotations
 import datetime as dt
 import logging
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -588,11 +589,14 @@ def scan_partitioned(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def write_partitioned(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the posts table twice to the same partitioned folder; the second write
-    replaces the first."""
-    posts = _posts(spark, data_dir).select(*POST_COLS)
+    replaces the first.  Both writes take the posts from disk, so these are ingested once."""
+    posts = _posts(spark, data_dir).select(*POST_COLS).persist(StorageLevel.DISK_ONLY)
     path = _fresh_folder(spark, data_dir, "posts_by_month")
-    tables.write_partitioned(posts, path)
-    tables.write_partitioned(posts, path)
+    try:
+        tables.write_partitioned(posts, path)
+        tables.write_partitioned(posts, path)
+    finally:
+        posts.unpersist()
     return tables.scan_partitioned(spark, path, POSTS).select(*POST_COLS)
 
 
