@@ -6,6 +6,7 @@ import hashlib
 from collections import defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from tests.llm.odd_rows import documents, frame
@@ -164,6 +165,13 @@ def test_planted_links_are_found_over_several_tables(spark):
     assert got[9_001]["component_id"] == 9_000 and len(got) == 6_602
 
 
+def test_a_pair_counts_in_the_first_table_it_shares():
+    rows = {"id": [7, 3, 9], "copies": [1, 2, 1], "piece": [0, 0, 0], "low": [0] * 3, "high": [0] * 3, "bucket_table": [1] * 3}
+    rows = pa.table(rows | {"vector": [[1.0, 0.0], [2.0, 0.1], [3.0, 0.1]], "keys": [[0, 5], [1, 5], [0, 5]]})
+    found = vector_dedup._bucket_links(rows, 0.9).to_pydict()  # 7 and 9 met in table 0
+    assert found == {"id": [7, 3, 9], "found": [2, 2, 2], "root": [7, 7, 7]}
+
+
 def test_vectors_of_an_empty_table(spark):
     assert vector_dedup.link_vectors(spark.createDataFrame([], "vec_id long, embedding array<float>")).count() == 0
 

op3_embedding_near_dedup: compare buckets on Arrow arrays

Symptom: the query took 2,273 CPU seconds per input GB, 1,520 of them in Python workers.
Evidence: one stage took 29 of the query's task seconds, and only 4 of these in the JVM; it turned every vector and key list of 1.4 million rows into a Python object and stacked them again bucket by bucket.
Fix: sort the rows of a task by bucket and read vectors and keys as matrices straight from the Arrow columns; send keys as ints, which they fit.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 252 -> 212 s, shuffle 1.01 -> 0.96 GB, spill 0.00 -> 0.00 GB, read 0.05 -> 0.05 GB, longest task 5 -> 3 s, peak JVM execution memory of a task 68 -> 68 MB; at 6 GB of input CPU 1671 -> 1052 s, shuffle 19.12 -> 18.13 GB, spill 0.00 -> 0.00 GB, read 0.51 -> 0.51 GB, longest task 28 -> 26 s, peak JVM execution memory of a task 76 -> 76 MB; with hot keys, at 0.6 GB of input CPU 256 -> 225 s, shuffle 0.68 -> 0.67 GB, spill 0.00 -> 0.00 GB, read 0.05 -> 0.05 GB, longest task 7 -> 5 s, peak JVM execution memory of a task 69 -> 69 MB.

@@ -7,6 +7,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -48,20 +49,26 @@ def _unit(rows: np.ndarray) -> np.ndarray:
     return rows / np.sqrt((rows * rows).sum(axis=1, keepdims=True))
 
 
-def _bucket_links(rows: pd.DataFrame, threshold: float) -> pd.DataFrame:
+def _lists(column: pa.ChunkedArray) -> np.ndarray:
+    """Lists of one length as the rows of a matrix."""
+    return column.combine_chunks().flatten().to_numpy(zero_copy_only=False).reshape(len(column), -1)
+
+
+def _bucket_links(rows: pa.Table, threshold: float) -> pa.RecordBatch:
     """Links inside one bucket of one table, or between two pieces of a large one."""
-    ids, copies = rows["id"].to_numpy(), rows["copies"].to_numpy()
-    units, keys, at = _unit(_matrix(rows["vector"])), np.stack(rows["keys"].to_numpy()), int(rows["bucket_table"].iloc[0])
-    low, high = rows["low"].iloc[0], rows["high"].iloc[0]
-    left = np.flatnonzero(rows["piece"].to_numpy() == low)
-    right = np.flatnonzero(rows["piece"].to_numpy() == high)
-    found, root = np.zeros(len(rows), np.int64), np.arange(len(rows))
+    ids, copies, piece = (rows[name].to_numpy() for name in ("id", "copies", "piece"))
+    units, keys = _unit(_lists(rows["vector"]).astype(np.float64)), _lists(rows["keys"])
+    at, low, high = (rows[name][0].as_py() for name in ("bucket_table", "low", "high"))
+    left, right = np.flatnonzero(piece == low), np.flatnonzero(piece == high)
+    found, root = np.zeros(len(ids), np.int64), np.arange(len(ids))
     for start in range(0, len(left), 1024):
         block = left[start:start + 1024]
         i, j = np.nonzero(units[block] @ units[right].T >= threshold)
         i, j = block[i], right[j]
         if low == high:
             i, j = i[i < j], j[i < j]
+        if not len(i):
+            continue
         # A pair that shares an earlier table's bucket was counted there.
         for earlier in range(at):
             new = keys[i, earlier] != keys[j, earlier]
@@ -70,7 +77,7 @@ def _bucket_links(rows: pd.DataFrame, threshold: float) -> pd.DataFrame:
         np.add.at(found, j, copies[i])
         merge_links(root, i, j)
     some = found > 0
-    return pd.DataFrame({"id": ids[some], "found": found[some], "root": ids[root[some]]})
+    return pa.record_batch({"id": ids[some].astype(np.int64), "found": found[some], "root": ids[root[some]].astype(np.int64)})
 
 
 def link_vectors(vectors: DataFrame, id_col: str = "vec_id", vector_col: str = "embedding",
@@ -95,7 +102,7 @@ def link_vectors(vectors: DataFrame, id_col: str = "vec_id", vector_col: str = "
                      .agg(F.min("id").alias("id"), F.count("*").alias("copies")))
     bits, tables = table_plan(groups.count(), threshold)
 
-    @F.pandas_udf("array<long>")
+    @F.pandas_udf("array<int>")
     def buckets(column: pd.Series) -> pd.Series:
         out: list = [None] * len(column)
         lengths = column.map(len).to_numpy()
@@ -111,14 +118,18 @@ def link_vectors(vectors: DataFrame, id_col: str = "vec_id", vector_col: str = "
     dealt = split_hot_buckets(tabled, keys, F.col("id"), PIECE_ROWS)
     where = [*keys, "low", "high"]
 
-    def join(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def join(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         part = list(batches)
         if part:
-            for _, bucket in pd.concat(part, ignore_index=True).groupby(where, sort=False):
+            part = pa.Table.from_batches(part).combine_chunks()
+            places = [part[name].to_numpy() for name in where]
+            order = np.lexsort(places)
+            new = np.any([place[order][1:] != place[order][:-1] for place in places], axis=0)
+            for bucket in np.split(order, np.flatnonzero(new) + 1):
                 if len(bucket) > 1:
-                    yield _bucket_links(bucket, threshold)
+                    yield _bucket_links(part.take(bucket), threshold)
 
-    found = settled(dealt.repartition(*where).mapInPandas(join, "id long, found long, root long"))
+    found = settled(dealt.repartition(*where).mapInArrow(join, "id long, found long, root long"))
     counts = found.groupBy("id").agg(F.sum("found").alias("found"))
     labels = connected_components(found.select(F.col("id").alias("a"), F.col("root").alias("b")))
     groups = (groups.withColumnRenamed("id", "first_id")
