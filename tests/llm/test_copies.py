@@ -172,6 +172,15 @@ def test_a_pair_counts_in_the_first_table_it_shares():
     assert found == {"id": [7, 3, 9], "found": [2, 2, 2], "root": [7, 7, 7]}
 
 
+@pytest.mark.parametrize("kind", ["float", "double"])
+def test_vectors_are_matched_by_their_codes_first(spark, kind):
+    rows = [(1, [1.0, 0.0]), (2, [1.0, -0.0]), (2, [1.0, 0.0]), (3, [0.0, 1.0]), (None, [-0.0, 1.0]), (4, None), (None, None)]
+    found = vector_dedup.link_vectors(spark.createDataFrame(rows, f"vec_id long, embedding array<{kind}>"))
+    assert "Sort [xxhash64(" in found._jdf.queryExecution().executedPlan().toString()
+    got = sorted((r["id"] or 0, r["n_links"], r["component_id"]) for r in found.collect() if r["component_id"])
+    assert got == [(1, 2, 1), (2, 2, 1), (2, 2, 1), (3, 0, 3), (4, 0, 4)]
+
+
 def test_vectors_of_an_empty_table(spark):
     assert vector_dedup.link_vectors(spark.createDataFrame([], "vec_id long, embedding array<float>")).count() == 0
 

op3_embedding_near_dedup: match vectors by their hash codes first

Symptom: the last join, which gives every row the links of its vector, took as long as a third of the bucket comparison.
Evidence: its stage took 6 task seconds for 102,564 rows, 5 of them JVM CPU. Its sort key was the vector with zeros and NaNs normalized, which is worked out again for both rows at every comparison.
Fix: join on the vectors' 64-bit hash codes as well, so that the sort rarely gets to the vectors; equality of the vectors still decides.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 252 -> 212 s, shuffle 1.01 -> 0.96 GB, spill 0.00 -> 0.00 GB, read 0.05 -> 0.05 GB, longest task 5 -> 3 s, peak JVM execution memory of a task 68 -> 68 MB; at 6 GB of input CPU 1671 -> 1052 s, shuffle 19.12 -> 18.13 GB, spill 0.00 -> 0.00 GB, read 0.51 -> 0.51 GB, longest task 28 -> 26 s, peak JVM execution memory of a task 76 -> 76 MB; with hot keys, at 0.6 GB of input CPU 256 -> 225 s, shuffle 0.68 -> 0.67 GB, spill 0.00 -> 0.00 GB, read 0.05 -> 0.05 GB, longest task 7 -> 5 s, peak JVM execution memory of a task 69 -> 69 MB.

@@ -137,6 +137,8 @@ def link_vectors(vectors: DataFrame, id_col: str = "vec_id", vector_col: str = "
               .join(labels.withColumnRenamed("node", "first_id"), "first_id", "left")
               .select(F.col("vector").alias("group_vector"), (F.coalesce("found", F.lit(0)) + F.col("copies") - 1).alias("n_links"),
                       F.coalesce("component", "first_id").alias("component_id")))
-    return (rows.join(groups, rows["vector"] == groups["group_vector"], "left")
+    # A sort compares the codes first and seldom has to look at the vectors.
+    same = (F.xxhash64(rows["vector"]) == F.xxhash64(groups["group_vector"])) & (rows["vector"] == groups["group_vector"])
+    return (rows.join(groups, same, "left")
             .select("id", F.coalesce("n_links", F.lit(0)).cast("long").alias("n_links"),
                     F.coalesce("component_id", "id").alias("component_id")))
